@@ -14,6 +14,7 @@ from shelflake.advice.shortlists import PRIOR_REVIEWS
 from shelflake.advice.timing import price_verdict
 from shelflake.functions.specs import specifications
 from shelflake.functions.text import brand
+from shelflake.operators.lookup import attach
 from shelflake.plans.offers import OFFER_KEY, PRODUCT, usable_listings, winning_listings
 from shelflake.plans.silver import DEFAULT_IMAGE
 from shelflake.schemas import SILVER_STARS
@@ -41,7 +42,7 @@ def product_facts(silver: DataFrame, default_image: str = DEFAULT_IMAGE) -> Data
     )
     reviews = F.col("reviews").cast("double")
     weighted = (reviews * F.col("rating") + PRIOR_REVIEWS * F.col("category_rating")) / (reviews + PRIOR_REVIEWS)
-    facts = products.join(categories, "category").select(
+    facts = attach(products, categories, ["category"], spread_by="title").select(
         F.sha2(F.to_json(F.array(*PRODUCT)), 256).alias("product_key"),
         *PRODUCT,
         brand(F.col("title")).alias("brand"),

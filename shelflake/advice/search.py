@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import words
+from shelflake.operators.lookup import attach
 from shelflake.operators.ranking import top_k
 from shelflake.operators.tiled_join import TILE_SIDE, assign_tiles, join_tiles
 from shelflake.sources.scratch import materialize
@@ -24,39 +25,54 @@ def search_titles(
     Requests with the same words and category share one search. Each search looks only at the
     titles that hold its rarest word, which is an inverted-index lookup done as a join.
     """
-    # A scope is a category in a struct, so that "all categories" is a key that joins.
-    search = F.struct(F.struct("category").alias("scope"), F.sort_array(words(F.col("keywords"))).alias("words"))
-    asked = materialize(requests.where("keywords IS NOT NULL").select("request_id", search.alias("search")))
-    titles = materialize(
-        offers.select(*_SHOWN, words(F.col("title")).alias("words"), F.monotonically_increasing_id().alias("offer"))
-    )
-    scopes = F.array(F.struct("category"), F.struct(F.lit(None).cast("string").alias("category")))
-    postings = titles.select("offer", F.explode(scopes).alias("scope"), F.explode("words").alias("word"))
+    phrase = F.array_join(F.sort_array(words(F.col("keywords"))), " ")
+    search = F.concat(phrase, _scope(F.col("category"))).alias("search")
+    asked = requests.where("keywords IS NOT NULL").select("request_id", search)
+
+    titles = materialize(offers.select(*_SHOWN, words(F.col("title")).alias("words")))
+    scopes = F.array(_scope(F.col("category")), _scope(F.lit(None)))
+    postings = titles.select("*", F.explode(scopes).alias("scope"), F.explode("words").alias("word"))
 
     anchored = _anchor_on_rarest_word(asked.select("search").distinct(), postings)
-    searches, holders = assign_tiles(anchored, postings, _ANCHOR, "search", "offer", tile_side)
-    matches = join_tiles(searches, holders.join(titles, "offer"), _ANCHOR).where(
-        F.size(F.array_except("search.words", "words")) == 0
-    )
-    return asked.join(_best_matches(matches, count), "search").select("request_id", "place", *_SHOWN, "matches")
+    searches, holders = assign_tiles(anchored, postings, _ANCHOR, "search", "title", tile_side)
+    matches = join_tiles(searches, holders, _ANCHOR).where("size(array_except(wanted, words)) = 0")
+    answers = attach(asked, _best_matches(matches, count), ["search"], spread_by="request_id")
+    return answers.select("request_id", "place", *_SHOWN, "matches")
+
+
+def _scope(category: Column) -> Column:
+    """Where to search, as text that joins: ``/`` for all categories, ``/=name`` for one."""
+    return F.concat_ws("=", F.lit("/"), category)
 
 
 def _anchor_on_rarest_word(searches: DataFrame, postings: DataFrame) -> DataFrame:
-    wanted = searches.select("search", "search.scope", F.explode("search.words").alias("word"))
-    counted = wanted.join(postings.groupBy(*_ANCHOR).count(), _ANCHOR, "left")
+    # No word holds a slash, so a search is its words up to the first one and then its scope.
+    wanted = F.split(F.substring_index("search", "/", 1), " ")
+    scope = F.expr("substring(search, instr(search, '/'))").alias("scope")
+    counted = attach(
+        searches.select("search", scope, F.explode(wanted).alias("word")),
+        postings.groupBy(*_ANCHOR).count(),
+        _ANCHOR,
+        spread_by="search",
+        how="left",
+    )
     # A word that no title holds has a null count, which sorts first and then finds nothing.
     rarest = F.min(F.struct("count", "word"))["word"].alias("word")
-    return materialize(counted.groupBy("search", "scope").agg(rarest))
+    return materialize(counted.groupBy("search", "scope").agg(rarest).withColumn("wanted", wanted))
 
 
 def _best_matches(matches: DataFrame, count: int) -> DataFrame:
     """Count and rank within each tile, where the join left the rows, and then across tiles."""
     order = [F.desc("reviews"), "price", "title", "category"]
-    in_tile = Window.partitionBy(*_ANCHOR, "tile", "search").orderBy(*order)
+    # Sorts compare a short prefix first, and a leading hash lets that prefix tell searches apart.
+    in_tile = Window.partitionBy("hash", "search", *_ANCHOR, "tile").orderBy(*order)
     whole_tile = in_tile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = matches.select(
-        "search", *_SHOWN, F.row_number().over(in_tile).alias("place"), F.count("*").over(whole_tile).alias("found")
+    ranked = matches.withColumn("hash", F.xxhash64("search")).select(
+        "search",
+        *_SHOWN,
+        F.row_number().over(in_tile).alias("place"),
+        F.count("*").over(whole_tile).alias("found"),
     )
     finalists = materialize(ranked.where(F.col("place") <= count))
     totals = finalists.where("place = 1").groupBy("search").agg(F.sum("found").alias("matches"))
-    return top_k(finalists, ["search"], order, count).join(totals, "search")
+    return top_k(finalists, ["search"], order, count).join(totals, "search").drop("found")

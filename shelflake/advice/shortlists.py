@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelflake.operators.lookup import attach
 from shelflake.operators.ranking import top_k
 from shelflake.operators.running import EARLIER_ROWS, price_bucket, with_preceding
 from shelflake.plans.offers import PRODUCT, rated
@@ -28,7 +29,8 @@ def rating_leaders(offers: DataFrame, count: int = TOP_RATED, prior_reviews: int
     score = (reviews * F.col("rating") + prior_reviews * F.col("mean")) / (reviews + prior_reviews)
     # Rounding keeps floating-point noise from deciding between equal scores.
     order = [F.round("score", 9).desc(), F.desc("reviews"), "title"]
-    ranked = top_k(products.join(means, "category").withColumn("score", score), ["category"], order, count)
+    scored = attach(products, means, ["category"], spread_by="title").withColumn("score", score)
+    ranked = top_k(scored, ["category"], order, count)
     return ranked.select("category", "place", "title", "price", "rating", "reviews", "score")
 
 
@@ -50,7 +52,8 @@ def unbeaten_offers(offers: DataFrame) -> DataFrame:
     bucket = price_bucket(F.col("price"))
     swept = with_preceding(rivals, ["category", "level"], bucket, ["price"], F.col("reviews"), F.max)
     unbeaten = swept.where((level == own_level) & (F.col("reviews") > F.coalesce("preceding", F.lit(0))))
-    return products.join(unbeaten, ["category", "price", "rating", "reviews"], "left_semi").select(*_SHOWN)
+    point = ["category", "price", "rating", "reviews"]
+    return attach(products, unbeaten.select(point), point, spread_by="title").select(*_SHOWN)
 
 
 def _unbeaten_at_own_rating(products: DataFrame) -> DataFrame:
@@ -84,8 +87,9 @@ def cheaper_alternatives(offers: DataFrame) -> DataFrame:
     cheaper_here = F.min(F.when(own, F.col("choice"))).over(piece.orderBy("price").rowsBetween(*EARLIER_ROWS))
     reaching_here = F.min(F.when(~own, F.col("choice"))).over(piece.orderBy(F.desc("price")))
     best = marks.withColumn("best", F.least(cheaper_here, reaching_here)).where(own)
+    point = ["category", "price"]
     return (
-        products.join(best.select("category", "price", "best"), ["category", "price"])
+        attach(products, best.select(*point, "best"), point, spread_by="title")
         .withColumn("best", F.when(F.col("best.rating") >= F.col("rating"), F.col("best")))
         .selectExpr(
             *products.columns,

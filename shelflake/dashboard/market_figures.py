@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import brand
+from shelflake.operators.lookup import attach
 from shelflake.operators.ranking import top_k
 from shelflake.operators.running import price_quantile, with_price_ranks
 from shelflake.plans.offers import CATEGORY_MONTH, OFFER_KEY
@@ -58,7 +59,7 @@ def brand_shares(offers: DataFrame) -> DataFrame:
     totals = brands.groupBy(*CATEGORY_MONTH).agg(
         F.sum("products").alias("all_products"), F.sum("units_bought").alias("all_units")
     )
-    return brands.join(totals, CATEGORY_MONTH).selectExpr(
+    return attach(brands, totals, CATEGORY_MONTH, spread_by="brand").selectExpr(
         *brands.columns,
         "products / all_products AS product_share",
         "try_divide(units_bought, all_units) AS bought_share",
@@ -93,5 +94,5 @@ def outlying_prices(offers: DataFrame, factor: float = OUTLIER_FACTOR) -> DataFr
     )
     price = F.col("price")
     side = F.when(price < F.col("q1") / factor, "low").when(price > F.col("q3") * factor, "high")
-    flagged = prices.join(quartiles, CATEGORY_MONTH).withColumn("side", side)
+    flagged = attach(prices, quartiles, CATEGORY_MONTH, spread_by="title").withColumn("side", side)
     return flagged.where("side IS NOT NULL").select(*prices.columns, "q1", "q3", "side")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.operators.columns import one_row_each
+from shelflake.operators.columns import one_row_each, with_costly_columns
 from shelflake.operators.ranking import top_k
 from shelflake.operators.running import price_quantile, with_price_ranks
 from shelflake.schemas import GOLD_STARS, STARS
@@ -86,8 +86,12 @@ def price_histogram(snapshot: DataFrame, bands: Sequence[int] = PRICE_BANDS) ->
 
 def star_mix(mart: DataFrame) -> DataFrame:
     """How the reviews of each category and date split over the stars, by review count."""
-    reviewed = categorised(mart).where(f"total_reviews > 0 AND {' + '.join(GOLD_STARS)} > 0")
-    estimates = [F.expr(f"sum(total_reviews * double({name}) / 100) AS {name}") for name in GOLD_STARS]
+    read = with_costly_columns(
+        categorised(mart), reviews=F.col("total_reviews"), shares=F.struct(*GOLD_STARS)
+    )
+    shares = {name: F.col("shares")[name].cast("double") for name in GOLD_STARS}
+    reviewed = read.where((F.col("reviews") > 0) & (sum(shares.values()) > 0))
+    estimates = [F.sum(F.col("reviews") * shares[name] / 100).alias(name) for name in GOLD_STARS]
     overall = sum(F.col(name) for name in GOLD_STARS)
     rows = {
         star: {"estimated_reviews": F.col(name), "review_share": F.try_divide(name, overall)}

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.dashboard import market_figures, mart_figures, summaries
 from shelflake.plans import inputs
-from shelflake.plans.gold import latest_snapshot
 from shelflake.sources.scratch import scratch_folder
 
 
@@ -17,12 +16,12 @@ def category_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten deepest discounts per category in the newest snapshot."""
-    return mart_figures.deepest_discounts(latest_snapshot(inputs.gold(spark, data_dir)))
+    return mart_figures.deepest_discounts(inputs.latest_gold(spark, data_dir))
 
 
 def price_band_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each category's newest listings spread over price bands."""
-    return mart_figures.price_histogram(latest_snapshot(inputs.gold(spark, data_dir)))
+    return mart_figures.price_histogram(inputs.latest_gold(spark, data_dir))
 
 
 def category_star_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from shelflake.dashboard.market_figures import at_all_grains
 from shelflake.dashboard.mart_figures import categorised
 from shelflake.functions.dates import month_start
 from shelflake.functions.text import words
+from shelflake.operators.lookup import attach
 from shelflake.sources.journal import Journal
 from shelflake.sources.scratch import materialize
 
@@ -79,7 +80,7 @@ def frequent_words(silver: DataFrame, min_share: float = FREQUENT_SHARE) -> Data
         .agg(F.sum("count").alias("count"))
     )
     sizes = counts.where("word = ''").selectExpr("category", "count AS listings")
-    shares = counts.where("word <> ''").join(sizes, "category").selectExpr(
+    shares = attach(counts.where("word <> ''"), sizes, ["category"], spread_by="word").selectExpr(
         "category", "word", "listings", "count / listings AS title_share"
     )
     return shares.where(F.col("title_share") >= min_share)

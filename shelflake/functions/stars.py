@@ -1,7 +1,7 @@
 """Star histograms, which travel as Python dictionary text: ``{5: '61%', ..., 1: '6%'}``.
 
-Both readers first rewrite the text as five lines, five stars first, and then split it. Keys may be
-numbers or quoted, in any order, and of a repeated key the last counts.
+Keys may be numbers or quoted, in any order, and of a repeated key the last counts. To read such
+text, it is first rewritten as five lines, five stars first, and then split.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ _TEMPLATE = "{" + ", ".join(f"{star}: '%s'" for star in STARS) + "}"
 EMPTY_HISTOGRAM = _TEMPLATE % ((MISSING,) * len(STARS))
 
 # A complete histogram exactly as the crawl writes it, which nearly every row is.
-_AS_CRAWLED = r"\A\{" + ", ".join(f"{star}: '([0-9]{{1,3}}+)%'" for star in STARS) + r"\}\z"
+_AS_CRAWLED = r"\A\{" + ", ".join(f"{star}: '[0-9]{{1,3}}+%'" for star in STARS) + r"\}\z"
 
 # Any flat dictionary of quoted text, numbers and constants, with one group per star.
 _QUOTED = r"""'(?:[^'\\\r\n]++|\\.)*+'|"(?:[^"\\\r\n]++|\\.)*+\""""
@@ -26,10 +26,11 @@ _ENTRY = "|".join([*_STAR_ENTRIES, rf"{_LITERAL}\s*+:\s*+{_LITERAL}"])
 _AFTER_ENTRY = r"\s*+(?:,\s*+|(?=.\s*+\z))"
 _DICTIONARY = rf"\A\s*+\{{\s*+(?:(?:{_ENTRY}){_AFTER_ENTRY})*+\}}\s*+\z"
 
-_AS_LINES = "$1\n$2\n$3\n$4\n$5"
-_QUOTES_AND_NONE = r"""(?md)^['"]|['"]$|^None$"""
-# A line that is not a decimal small enough for a 32-bit float.
-_UNREADABLE_LINE = r"(?md)^(?![ \t]*+[+-]?(?=\.?[0-9])0*+[0-9]{0,38}+(?:\.[0-9]*+)?[ \t]*+$).++"
+_QUOTES = r"""(?md)^['"]|['"]$"""
+_NO_VALUE = rf"""None|['"]{MISSING}['"]"""
+# A decimal that is small enough for a 32-bit float.
+_SHARE = r"""['"]?[ \t]*+[+-]?(?=\.?[0-9])0*+[0-9]{0,38}+(?:\.[0-9]*+)?[ \t]*+['"]?"""
+_UNREADABLE_LINE = rf"(?md)^(?!(?:{_SHARE}|{_NO_VALUE})$).++"
 
 
 def histogram_text(values: Column) -> Column:
@@ -43,21 +44,28 @@ def histogram_text(values: Column) -> Column:
 
 def histogram_values(text: Column) -> Column:
     """The five values as unchanged text: null for an absent key, no array for malformed text."""
-    literals = F.split(_literal_lines(text), "\n")
     return F.transform(
-        literals,
-        lambda value: F.when(~value.isin("", "None"), F.regexp_replace(value, _QUOTES_AND_NONE, "")),
+        F.split(_literal_lines(text), "\n"),
+        lambda value: F.when(~value.isin("", "None"), F.regexp_replace(value, _QUOTES, "")),
     )
 
 
 def histogram_shares(text: Column) -> Column:
-    """The five percentages as floats: null where unreadable, no array if none can be read."""
-    unquoted = F.regexp_replace(_literal_lines(text), f"{_QUOTES_AND_NONE}|%", "")
-    lines = F.when(text.rlike(_AS_CRAWLED), F.regexp_replace(text, _AS_CRAWLED, _AS_LINES)).when(
-        text != EMPTY_HISTOGRAM, F.regexp_replace(unquoted, _UNREADABLE_LINE, "")
-    )
-    return F.split(lines, "\n").try_cast("array<float>")
+    """The five percentages as floats: null for a missing value and NaN for an unreadable one.
+
+    There is no array if the text is malformed or is the histogram without any value.
+    """
+    before_each_percent_sign = [
+        F.substring_index(F.substring_index(text, "%", place), "'", -1)
+        for place in range(1, len(STARS) + 1)
+    ]
+    lines = F.regexp_replace(F.replace(_literal_lines(text), F.lit("%")), _UNREADABLE_LINE, "NaN")
+    bare_lines = F.regexp_replace(lines, f"(?md)^(?:{_NO_VALUE})$|{_QUOTES}", "")
+    as_crawled = F.when(text.rlike(_AS_CRAWLED), F.array(*before_each_percent_sign))
+    shares = as_crawled.when(text != EMPTY_HISTOGRAM, F.split(bare_lines, "\n"))
+    return shares.try_cast("array<float>")
 
 
 def _literal_lines(text: Column) -> Column:
-    return F.when(text.rlike(_DICTIONARY), F.regexp_replace(text, _DICTIONARY, _AS_LINES))
+    lines = F.regexp_replace(text, _DICTIONARY, "$1\n$2\n$3\n$4\n$5")
+    return F.when(text.rlike(_DICTIONARY), lines)

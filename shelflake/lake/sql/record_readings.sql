@@ -26,6 +26,7 @@ SELECT
         try_cast(regexp_extract(replace(star, '%', ''), '^\s*([+-]?[\d.]+)\s*$', 1) AS FLOAT)
         FOR star IN star_texts
     ] AS read_stars,
+    [coalesce(star_texts[place], 'null') = 'null' FOR place IN [1, 2, 3, 4, 5]] AS missing_stars,
     CASE
         WHEN scrape_date IS NULL THEN 'bad_timestamp'
         WHEN nullif(title, 'null') IS NULL THEN 'missing_title'

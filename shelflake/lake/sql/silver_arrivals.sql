@@ -9,11 +9,11 @@ SELECT
     nullif(category, 'null') AS category,
     run_timestamp,
     scrape_date,
-    coalesce(read_stars[1], if(reviews = 0, 0, NULL)) AS "5_star_percentage",
-    coalesce(read_stars[2], if(reviews = 0, 0, NULL)) AS "4_star_percentage",
-    coalesce(read_stars[3], if(reviews = 0, 0, NULL)) AS "3_star_percentage",
-    coalesce(read_stars[4], if(reviews = 0, 0, NULL)) AS "2_star_percentage",
-    coalesce(read_stars[5], if(reviews = 0, 0, NULL)) AS "1_star_percentage",
+    if(reviews = 0 AND missing_stars[1], 0, read_stars[1]) AS "5_star_percentage",
+    if(reviews = 0 AND missing_stars[2], 0, read_stars[2]) AS "4_star_percentage",
+    if(reviews = 0 AND missing_stars[3], 0, read_stars[3]) AS "3_star_percentage",
+    if(reviews = 0 AND missing_stars[4], 0, read_stars[4]) AS "2_star_percentage",
+    if(reviews = 0 AND missing_stars[5], 0, read_stars[5]) AS "1_star_percentage",
     if(nullif(bought_last_month, 'null') IS NULL, 0, read_bought) AS bought_last_month,
     if(nullif(rating, 'null') IS NULL AND reviews = 0, 0, read_rating) AS rating,
     coalesce(read_price, read_mrp) AS price_after_discount,

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.operators.components import connected_components
+from shelflake.operators.lookup import attach
 from shelflake.plans.silver import DEFAULT_IMAGE
 from shelflake.sources.scratch import materialize
 
@@ -18,15 +19,22 @@ def title_clusters(silver: DataFrame, default_image: str = DEFAULT_IMAGE) -> Dat
     """
     photo = F.when(~F.col("image_url").isin("", default_image), F.col("image_url")).alias("photo")
     sightings = materialize(silver.select("title", photo).distinct())
-    hubs = sightings.groupBy("photo").agg(F.min("title").alias("a"))
-    edges = sightings.join(hubs, "photo").selectExpr("a", "title AS b")
+    hubs = (
+        sightings.where("photo IS NOT NULL")
+        .groupBy("photo")
+        .agg(F.min("title").alias("a"), F.count("*").alias("titles"))
+        .where("titles > 1")
+    )
+    edges = attach(sightings, hubs, ["photo"], spread_by="title").selectExpr("a", "title AS b")
 
-    linked = materialize(connected_components(edges).toDF("title", "component"))
-    clusters = linked.groupBy("component").agg(F.min("title").alias("least"), F.count("*").alias("size"))
+    linked = connected_components(edges).toDF("title", "component")
+    clusters = linked.groupBy("component").agg(
+        F.min("title").alias("least"), F.count("*").alias("size")
+    )
     return (
         sightings.select("title")
         .distinct()
-        .join(linked.join(clusters, "component"), "title", "left")
+        .join(attach(linked, clusters, ["component"], spread_by="title"), "title", "left")
         .selectExpr("title", "coalesce(least, title) AS cluster_title", "coalesce(size, 1L) AS cluster_size")
     )
 

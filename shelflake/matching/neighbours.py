@@ -1,100 +1,175 @@
 """Each product's nearest neighbours in its category, by the cosine of their weighted title words.
 
-A first pass compares each title with a few promising ones, which gives it a similarity to beat.
-A second pass then looks at every title that could still beat it. With words sorted from rare to
-common, two titles whose first shared word is ``w`` can share no more weight than either has left
-from ``w`` on (Bayardo, Ma and Srikant, WWW 2007). That bound rules out the common words, whose
-blocks are the large ones.
+Titles are compared in blocks of bounded size, each as one matrix product inside a task, and only
+each title's best few leave the task. A category that fits one block is searched exactly.
+
+A larger category is searched as in an LSH forest (Bawa, Condie and Ganesan, WWW 2005). Each tree
+draws an order of the words in which heavy ones tend to come first, sorts the titles by their words
+in that order, and cuts the sorted list into blocks, so that alike titles tend to meet. The work per
+tree is linear in the number of titles. The number of trees is not fixed: some titles are also
+searched exactly, and trees are added until their neighbours show that the accuracy is reached.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.matching.title_words import rarest_first
+from shelflake.operators.lookup import attach
 from shelflake.operators.ranking import top_k
-from shelflake.operators.tiled_join import assign_tiles, join_tiles
+from shelflake.operators.running import with_offset
 from shelflake.sources.scratch import materialize
 
 NEIGHBOURS = 5
-ACCURACY = 0.92
+ACCURACY = 0.95
+
+BLOCK_SIZE = 1000
+FIRST_TREES = 3
+# The accuracy measured on this many titles has a standard error of about half a percent.
+CHECKED_TITLES = 400
 
-# The first pass goes through this many of a title's rarest shared words. It steers only the speed.
-SEED_WORDS = 4
+_PAIR_SCHEMA = "id bigint, other bigint, similarity double"
+_WORDS_PER_SLICE = 2048
+# Similarities are rounded to this many places, so that the order of adding decides no tie.
+_PLACES = 14
 
 
-def nearest_titles(products: DataFrame, count: int = NEIGHBOURS, accuracy: float = ACCURACY) -> DataFrame:
+def nearest_titles(
+    products: DataFrame,
+    count: int = NEIGHBOURS,
+    accuracy: float = ACCURACY,
+    block_size: int = BLOCK_SIZE,
+) -> DataFrame:
     """The ``count`` most similar other products of each distinct product's category.
 
-    A word held by ``d`` of a category's ``n`` titles weighs ``ln(n / d)``. Similarities are exact.
-    At every place the similarity returned is at least ``accuracy`` times the true one, so an
-    accuracy of 1 makes the search exact.
+    A word held by ``d`` of a category's ``n`` titles weighs ``ln(n / d)``. Every similarity is
+    exact. In large categories, those found add up to about ``accuracy`` times the best possible.
     """
-    titles = materialize(_with_weights(rarest_first(products)))
-    postings = materialize(_postings(titles))
-
-    seeds = materialize(_best(_scored(_seed_pairs(postings, count), titles), count))
-    to_beat = seeds.where(F.col("place") == count).select("id", (F.col("similarity") / accuracy).alias("bar"))
-    challengers = _challengers(postings, to_beat).join(seeds, ["id", "other"], "left_anti")
-    best = _best(seeds.drop("place").unionByName(_scored(challengers, titles)), count)
+    if not 0 < accuracy < 1:
+        raise ValueError("accuracy must lie between 0 and 1")
+    titles = materialize(_as_unit_vectors(rarest_first(products)))
+    fits = F.col("category_size") <= block_size
+    pairs = _best_in_blocks(titles.where(fits), ["category"], count)
+    if not titles.where(~fits).isEmpty():
+        pairs = pairs.unionByName(_search_forest(titles.where(~fits), count, accuracy, block_size))
 
     others = titles.selectExpr("id AS other", "title AS similar_title")
-    named = best.join(titles, "id").join(others, "other")
-    return named.select("category", "title", "similar_title", "place", "similarity")
-
-
-def _with_weights(titles: DataFrame) -> DataFrame:
-    squares = F.transform("holders", lambda holders: F.pow(F.log(F.col("category_size") / holders), 2))
-    return titles.withColumn("squares", squares).withColumn("norm", F.sqrt(_sum(F.col("squares"))))
-
-
-def _postings(titles: DataFrame) -> DataFrame:
-    """The words that can make titles alike, with ``remaining``: the squared weight from there on."""
-    lone_words = F.size(F.filter("holders", lambda holders: holders == 1))
-    return (
-        titles.withColumn("lone_words", lone_words)
-        .select("*", F.posexplode("words").alias("position", "word"))
-        .where("holders[position] > 1 AND holders[position] < category_size")
-        .select(
-            "word",
-            "id",
-            "norm",
-            _sum(F.slice("squares", F.col("position") + 1, F.size("squares"))).alias("remaining"),
-            (F.col("position") - F.col("lone_words")).alias("rarity"),
-        )
+    named = attach(materialize(pairs), others, ["other"], spread_by="id")
+    ranked = top_k(named, ["id"], [F.desc("similarity"), "similar_title"], count)
+    return ranked.join(titles, "id").select(
+        "category", "title", "similar_title", "place", "similarity"
+    )
+
+
+def _as_unit_vectors(titles: DataFrame) -> DataFrame:
+    """Keep, of each title's normalised vector, the words that can make it like another."""
+    size = F.col("category_size")
+
+    def weight(holders: Column) -> Column:
+        return F.log(size / holders)
+
+    def entry(word: Column, holders: Column) -> Column:
+        value = (weight(holders) / F.col("norm")).alias("weight")
+        return F.when((holders > 1) & (holders < size), F.struct(word.alias("word"), value))
+
+    squares = F.aggregate("holders", F.lit(0.0), lambda total, held: total + weight(held) ** 2)
+    return titles.withColumn("norm", F.sqrt(squares)).select(
+        "id",
+        "category",
+        "title",
+        "category_size",
+        F.xxhash64("category", "title").alias("lot"),
+        F.array_compact(F.zip_with("words", "holders", entry)).alias("vector"),
     )
 
 
-def _seed_pairs(postings: DataFrame, count: int) -> DataFrame:
-    """Pair each title with the shortest holders of its rarest words, in which those words weigh most."""
-    shortest = top_k(postings, ["word"], ["norm", "id"], count + 1).selectExpr("word", "id AS other")
-    pairs = postings.where(F.col("rarity") < SEED_WORDS).join(shortest, "word")
-    return pairs.where("id <> other").select("id", "other").distinct()
+def _search_forest(titles: DataFrame, count: int, accuracy: float, block_size: int) -> DataFrame:
+    titles = titles.where(F.size("vector") > 0).select("id", "category", "lot", "vector")
+    checked = materialize(titles.orderBy("lot").limit(CHECKED_TITLES))
+    goal = accuracy * _total(_best(_search_exactly(checked.toArrow(), titles, count), count))
+    trees, found = range(FIRST_TREES), None
+    while True:
+        blocks = _cut_into_blocks(titles, trees, block_size)
+        pairs = _best_in_blocks(blocks, ["category", "tree", "block"], count)
+        found = materialize(_best(pairs if found is None else pairs.unionByName(found), count))
+        if _total(found.join(F.broadcast(checked.select("id")), "id")) >= goal:
+            return found
+        trees = range(trees.stop, 2 * trees.stop)
+
+
+def _cut_into_blocks(titles: DataFrame, trees: Sequence[int], block_size: int) -> DataFrame:
+    def drawn(entry: Column) -> Column:
+        # An exponential race, which a word wins with the share that it has of the squared norm.
+        uniform = (F.xxhash64("tree", entry["word"]).bitwiseAND(2**32 - 1) + 1) / 2**32
+        time = -F.log(uniform) / entry["weight"] ** 2
+        return F.struct(time.alias("time"), entry["word"].alias("word"))
+
+    placed = titles.withColumn("tree", F.explode(F.lit(list(trees)))).withColumns(
+        {"path": F.sort_array(F.transform("vector", drawn))["word"], "turn": F.hash("tree", "lot")}
+    )
+    numbered = with_offset(placed, ["tree", "category"], ["path", "turn"], F.lit(1))
+    return numbered.withColumn("block", F.floor(F.col("offset") / block_size))
+
+
+def _best_in_blocks(titles: DataFrame, block: Sequence[str], count: int) -> DataFrame:
+    def compare(members: pa.Table) -> pa.Table:
+        members = members.sort_by("lot")
+        return _most_similar(members, members, count)
+
+    blocks = titles.select(*block, "id", "lot", "vector").groupBy(*block)
+    return blocks.applyInArrow(compare, _PAIR_SCHEMA)
+
+
+def _search_exactly(checked: pa.Table, titles: DataFrame, count: int) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _most_similar(checked, pa.table(batch), count).to_batches()
+
+    return titles.select("id", "vector").mapInArrow(compare, _PAIR_SCHEMA)
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    distinct = pairs.groupBy("id", "other").agg(F.max("similarity").alias("similarity"))
+    return top_k(distinct, ["id"], [F.desc("similarity"), "other"], count).drop("place")
 
 
-def _challengers(postings: DataFrame, to_beat: DataFrame) -> DataFrame:
-    """All pairs whose bound lies above the first title's bar."""
-    barred = postings.join(to_beat, "id", "left").fillna({"bar": 0.0})
-    probes = materialize(barred.where("sqrt(remaining) > bar * norm"))
-    holders = postings.selectExpr("word", "id AS other", "norm AS other_norm", "remaining AS other_remaining")
-    pairs = join_tiles(*assign_tiles(probes, holders, ["word"], "id", "other"), ["word"])
-    promising = pairs.where("id <> other AND least(remaining, other_remaining) > bar * norm * other_norm")
-    return promising.select("id", "other").distinct()
+def _total(pairs: DataFrame) -> float:
+    return pairs.agg(F.sum("similarity")).first()[0] or 0.0
 
 
-def _scored(pairs: DataFrame, titles: DataFrame) -> DataFrame:
-    own = titles.select("id", "norm", F.map_from_arrays("words", "squares").alias("squares"))
-    others = titles.selectExpr("id AS other", "norm AS other_norm", "words AS other_words")
-    shared = F.array_intersect(F.map_keys("squares"), "other_words")
-    product = F.aggregate(shared, F.lit(0.0), lambda total, word: total + F.col("squares")[word])
-    similarity = F.least(product / (F.col("norm") * F.col("other_norm")), F.lit(1.0))
-    return pairs.join(others, "other").join(own, "id").select("id", "other", similarity.alias("similarity"))
+def _most_similar(titles: pa.Table, others: pa.Table, count: int) -> pa.Table:
+    """For each of ``titles``, its ``count`` most similar of ``others``, itself excepted."""
+    ids, other_ids = titles["id"].to_numpy(), others["id"].to_numpy()
+    cosines = _cosines(titles["vector"].combine_chunks(), others["vector"].combine_chunks())
+    cosines[ids[:, None] == other_ids] = 0
+    rows, places = np.arange(len(ids)), []
+    for _ in range(count):
+        best = cosines.argmax(axis=1)
+        similarity = np.minimum(cosines[rows, best], 1.0)
+        place = pa.table({"id": ids, "other": other_ids[best], "similarity": similarity})
+        places.append(place.filter(similarity > 0))
+        cosines[rows, best] = 0
+    return pa.concat_tables(places)
 
 
-def _best(scored: DataFrame, count: int) -> DataFrame:
-    return top_k(scored, ["id"], [F.desc("similarity"), "other"], count)
+def _cosines(vectors: pa.ListArray, others: pa.ListArray) -> np.ndarray:
+    """Multiply over the words that both sides hold, a slice at a time to bound the memory."""
+    shared = np.intersect1d(vectors.flatten().field("word"), others.flatten().field("word"))
+    cosines = np.zeros((len(vectors), len(others)))
+    for start in range(0, len(shared), _WORDS_PER_SLICE):
+        words = shared[start : start + _WORDS_PER_SLICE]
+        cosines += _dense(vectors, words) @ _dense(others, words).T
+    return cosines.round(_PLACES)
 
 
-def _sum(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+def _dense(vectors: pa.ListArray, words: np.ndarray) -> np.ndarray:
+    held, weights = (field.to_numpy() for field in vectors.flatten().flatten())
+    rows, wanted = vectors.value_parent_indices().to_numpy(), np.isin(held, words)
+    matrix = np.zeros((len(vectors), len(words)))
+    matrix[rows[wanted], np.searchsorted(words, held[wanted])] = weights[wanted]
+    return matrix

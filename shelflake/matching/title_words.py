@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import words
+from shelflake.operators.lookup import attach
 from shelflake.plans.offers import PRODUCT
 from shelflake.sources.scratch import materialize
 
@@ -22,10 +23,10 @@ def rarest_first(products: DataFrame) -> DataFrame:
     postings = materialize(postings.select("id", F.xxhash64("category", "word").alias("word")))
     frequencies = postings.groupBy("word").agg(F.count("*").alias("holders"))
     ordered = (
-        postings.join(frequencies.hint("shuffle_hash"), "word")
+        attach(postings, frequencies, ["word"], spread_by="id")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "word"))).alias("ordered"))
         .selectExpr("id", "ordered.word AS words", "ordered.holders AS holders")
     )
     sizes = titles.groupBy("category").agg(F.count("*").alias("category_size"))
-    return ordered.join(titles.join(sizes, "category"), "id")
+    return ordered.join(attach(titles, sizes, ["category"], spread_by="id"), "id")

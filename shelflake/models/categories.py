@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import is_missing, words
+from shelflake.operators.lookup import Lookup
 from shelflake.operators.ranking import top_k
 from shelflake.plans.offers import PRODUCT
 from shelflake.sources.scratch import materialize
@@ -35,7 +36,8 @@ class CategoryModel:
         totals = uses.groupBy("word").agg(F.sum("uses").alias("all_uses"))
         share = F.col("uses") / (F.col("all_uses") + 1)
         vote = (share * share * FULL_VOTE).cast("bigint").alias("vote")
-        self.votes = uses.join(totals, "word").where(share >= MIN_SHARE).select("word", "category", vote)
+        votes = uses.join(totals, "word").where(share >= MIN_SHARE).select("word", "category", vote)
+        self.votes = Lookup(votes, ["word"])
         sizes = examples.groupBy("category").agg(F.sum("weight").alias("size"))
         self.largest_category = sizes.orderBy(F.desc("size"), "category").limit(1).select("category")
 
@@ -43,7 +45,7 @@ class CategoryModel:
         """Add ``predicted_category`` to distinct rows. Without a known word it is the largest one."""
         ballots = titles.withColumn("word", F.explode_outer(words(F.col("title"))))
         tallies = (
-            ballots.join(self.votes, "word", "left")
+            self.votes.attach(ballots, spread_by="title", how="left")
             .groupBy(*titles.columns, "category")
             .agg(F.sum("vote").alias("votes"))
         )

@@ -17,6 +17,7 @@ from shelflake.functions.specs import first_specification
 from shelflake.functions.text import brand, words
 from shelflake.history.price_moves import median_of
 from shelflake.models.linear import clip, fit_regression
+from shelflake.operators.lookup import Lookup
 from shelflake.plans.offers import PRODUCT
 from shelflake.sources.scratch import materialize
 
@@ -34,7 +35,7 @@ class FairPriceModel:
 
     def __init__(self, products: DataFrame) -> None:
         self._steps: list[Step] = []
-        examples = materialize(_describe(products).withColumn("level", F.log("price")).drop("title"))
+        examples = materialize(_describe(products).withColumn("level", F.log("price")))
         overall = examples.agg(F.avg("level")).first()[0] or 0.0
         examples = self._add(lambda rows: rows.withColumn("estimate", F.lit(overall)), examples)
         examples = self._add(_relative_size(examples), examples)
@@ -85,16 +86,21 @@ def _describe(products: DataFrame) -> DataFrame:
 
 def _relative_size(examples: DataFrame) -> Step:
     keys = ["category", "unit"]
-    typical = materialize(examples.groupBy(*keys).agg(F.avg("size").alias("typical_size")))
+    typical = Lookup(examples.groupBy(*keys).agg(F.avg("size").alias("typical_size")), keys)
     relative = clip(F.col("size") - F.col("typical_size"), -2.0, 2.0)
-    return lambda rows: rows.join(typical, keys, "left").withColumn("relative_size", relative)
+    return lambda rows: typical.attach(rows, "title", "left").withColumn("relative_size", relative)
 
 
 def _group_effect(examples: DataFrame, key: str) -> Step:
     effect = F.sum(F.col("level") - F.col("estimate")) / (F.count("*") + PRIOR_PRODUCTS[key])
-    effects = materialize(examples.groupBy(key).agg(effect.alias("effect")))
+    effects = Lookup(examples.groupBy(key).agg(effect.alias("effect")), [key])
     corrected = F.col("estimate") + F.coalesce("effect", F.lit(0.0))
-    return lambda rows: rows.join(effects, key, "left").withColumn("estimate", corrected).drop("effect")
+
+    def correct(rows: DataFrame) -> DataFrame:
+        found = effects.attach(rows, spread_by="title", how="left")
+        return found.withColumn("estimate", corrected).drop("effect")
+
+    return correct
 
 
 def _numeric_effect(examples: DataFrame) -> Step:

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.operators.lookup import Lookup, attach
 from shelflake.operators.running import price_at, with_price_ranks
 from shelflake.plans.offers import PRODUCT
 from shelflake.sources.scratch import materialize
@@ -30,15 +31,17 @@ def assign_tiers(offers: DataFrame, prices_per_task: int = PRICES_PER_TASK) -> D
     """Each offer's ``tier``, counted from the cheapest, and that tier's geometric mean price."""
     products = materialize(offers.select(*PRODUCT, "price"))
     counts = products.groupBy("category", "price").count()
-    large = materialize(counts.groupBy("category").count().where(F.col("count") > prices_per_task))
+    sizes = counts.groupBy("category").count()
+    large = Lookup(sizes.where(F.col("count") > prices_per_task).select("category"), ["category"])
 
-    small_counts = counts.join(large, "category", "left_anti")
+    small_counts = large.attach(counts, spread_by="price", how="left_anti")
     tiers = small_counts.groupBy("category").applyInPandas(_cluster_in_task, _TIER_SCHEMA)
-    if not large.isEmpty():
-        tiers = tiers.unionByName(_cluster_in_passes(counts.join(large, "category", "left_semi")))
+    if not large.is_empty():
+        large_counts = large.attach(counts, spread_by="price")
+        tiers = tiers.unionByName(_cluster_in_passes(large_counts))
 
     reached = F.filter("tiers", lambda tier: tier["lowest"] <= F.col("price"))
-    return products.join(_per_category(tiers), "category").select(
+    return attach(products, _per_category(tiers), ["category"], spread_by="title").select(
         *products.columns,
         F.size(reached).alias("tier"),
         F.exp(F.array_max(reached)["centre"]).alias("tier_price"),
@@ -73,8 +76,8 @@ def _cluster_in_passes(counts: DataFrame) -> DataFrame:
     distances = F.transform("tiers", lambda tier: F.abs(level - tier["centre"]))
     nearest = F.array_position(distances, F.array_min(distances)).alias("nearest")
     for _ in range(MAX_ITERATIONS):
-        assigned = ranked.join(_per_category(tiers), "category").select("*", nearest)
-        moved = assigned.groupBy("category", "nearest").agg(
+        assigned = attach(ranked, _per_category(tiers), ["category"], spread_by="price")
+        moved = assigned.groupBy("category", nearest).agg(
             F.min("price").alias("lowest"), (F.sum(level * weight) / F.sum(weight)).alias("centre")
         )
         previous, tiers = tiers, materialize(moved.drop("nearest"))

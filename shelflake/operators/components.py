@@ -1,17 +1,24 @@
 """Connected components by randomised contraction.
 
 After Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020). In each
-pass every node joins the first of itself and its neighbours in a fresh pseudo-random order, and the
-edges are rewritten between those groups. The graph shrinks by a constant factor per pass, so even a
-long chain needs a logarithmic number. A hub only ever meets partial aggregates and joins against
-one row per node, both of which Spark spreads.
+pass every node joins the first node in its reach, in a fresh pseudo-random order, and the edges are
+rewritten between those groups. The graph shrinks by a constant factor per pass, so even a long
+chain needs a logarithmic number of passes.
+
+A node's reach is whatever the edges of one Arrow batch connect it to. That is at least its
+neighbours, and once few edges are left it is its whole component, which saves the last passes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.operators.lookup import Lookup
 from shelflake.sources.scratch import materialize
 
 
@@ -21,22 +28,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. Nodes that link only to themselves are left out.
     """
     edges = _simplify(edges)
-    passes: list[DataFrame] = []
+    passes: list[Lookup] = []
     while not passes or not edges.isEmpty():
-        groups = materialize(_choose_groups(edges, len(passes)))
-        passes.append(groups)
-        for end in ("a", "b"):
-            edges = edges.join(groups.withColumnRenamed("node", end), end)
-            edges = edges.drop(end).withColumnRenamed("component", end)
-        edges = _simplify(edges)
+        passes.append(Lookup(_choose_groups(edges, len(passes)), ["node"]))
+        edges = _simplify(_rename(_rename(edges, "a", "b", passes[-1]), "b", "a", passes[-1]))
 
     labels = passes.pop()
     for groups in reversed(passes):
-        later = labels.toDF("component", "final")
-        labels = groups.join(later, "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
-        )
-    return labels
+        members = _rename(groups.table.toDF("member", "leader"), "leader", "member", labels)
+        labels = Lookup(members.toDF("node", "component"), ["node"])
+    return labels.table
 
 
 def _simplify(edges: DataFrame) -> DataFrame:
@@ -44,13 +45,42 @@ def _simplify(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where("a <> b").distinct())
 
 
-def _choose_groups(edges: DataFrame, pass_no: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        # The first pass keeps the nodes' own order, which collapses stars around their least node.
-        rank = F.xxhash64(F.lit(pass_no), end) if pass_no else F.lit(0)
-        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+def _rename(pairs: DataFrame, end: str, other_end: str, groups: Lookup) -> DataFrame:
+    """Replace the node at one end of each pair by its group, if it has one."""
+    found = groups.attach(pairs.withColumnRenamed(end, "node"), other_end, "left")
+    return found.select(other_end, F.coalesce("component", "node").alias(end))
+
 
-    ends = edges.select(
-        F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("first")
+def _choose_groups(edges: DataFrame, pass_no: int) -> DataFrame:
+    node_type = edges.schema["a"].dataType.simpleString()
+    ranks = [F.xxhash64(F.lit(pass_no), end).alias(f"{end}_rank") for end in ("a", "b")]
+    proposals = edges.select("a", "b", *ranks).mapInArrow(
+        _first_in_reach, f"node {node_type}, rank bigint, first {node_type}"
     )
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("component"))
+    return proposals.groupBy("node").agg(
+        F.min(F.struct("rank", "first"))["first"].alias("component")
+    )
+
+
+def _first_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for edges in batches:
+        ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        ranks = np.empty(len(ends.dictionary), np.int64)
+        ranks[codes] = np.concatenate([edges["a_rank"], edges["b_rank"]])
+        order = np.argsort(ranks)
+        nodes = ends.dictionary.take(order)
+        first = _least_connected(np.argsort(order)[codes].reshape(2, len(edges)), len(nodes))
+        yield pa.record_batch(
+            {"node": nodes, "rank": ranks[order][first], "first": nodes.take(first)}
+        )
+
+
+def _least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the least number connected to each: hook roots, then compress."""
+    root = np.arange(nodes)
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+    return root

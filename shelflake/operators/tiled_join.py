@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.sources.scratch import materialize
+from shelflake.operators.lookup import Lookup, shuffle_partitions
 
 TILE_SIDE = 2000
 
@@ -27,18 +27,18 @@ def assign_tiles(
 ) -> tuple[DataFrame, DataFrame]:
     """Give both sides a ``tile`` that holds about ``side`` rows of each, for ``join_tiles``.
 
-    Rows whose key is absent from the other side drop out, so wide columns are best attached
-    afterwards. Both sides are read twice.
+    The ids name a column of each side that varies within a key. Rows whose key is absent from the
+    other side drop out. Both sides are read more than once, so materialize costly ones.
     """
-    marked = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
-    grids = marked.groupBy(*keys).agg(
+    marked = left.selectExpr(*keys, "true AS is_left").union(right.selectExpr(*keys, "false"))
+    sizes = marked.groupBy(*keys).agg(
         F.ceil(F.count_if("is_left") / side).alias("_rows"),
         F.ceil(F.count_if(~F.col("is_left")) / side).alias("_columns"),
     )
-    grids = materialize(grids.where("_rows > 0 AND _columns > 0"))
+    grids = Lookup(sizes.where("_rows > 0 AND _columns > 0"), keys)
 
-    def place(rows: DataFrame, row: Column, column: Column) -> DataFrame:
-        placed = rows.join(grids, list(keys)).select("*", row.alias("_row"), column.alias("_column"))
+    def place(rows: DataFrame, identity: str, row: Column, column: Column) -> DataFrame:
+        placed = grids.attach(rows, identity).withColumn("_row", row).withColumn("_column", column)
         return placed.selectExpr(*rows.columns, "_row * _columns + _column AS tile")
 
     def one_of(count: str, identity: str) -> Column:
@@ -48,8 +48,8 @@ def assign_tiles(
         return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
     return (
-        place(left, one_of("_rows", left_id), all_of("_columns")),
-        place(right, all_of("_rows"), one_of("_columns", right_id)),
+        place(left, left_id, one_of("_rows", left_id), all_of("_columns")),
+        place(right, right_id, all_of("_rows"), one_of("_columns", right_id)),
     )
 
 
@@ -57,6 +57,6 @@ def join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     """Join two sides from ``assign_tiles``: the same rows as an inner join on ``keys``."""
     on = [*keys, "tile"]
     # An explicit partition count keeps adaptive execution from merging small inputs into one task.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(left.sparkSession)
     left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
     return left.hint("merge").join(right, on)

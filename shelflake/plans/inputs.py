@@ -2,34 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shelflake.functions.dates import month_start
 from shelflake.plans import offers as offer_plans
 from shelflake.plans.bronze import to_bronze
-from shelflake.plans.gold import to_gold
+from shelflake.plans.gold import latest_snapshot, to_gold
 from shelflake.plans.silver import to_silver
 from shelflake.sources.tables import read_table
 
 
 def raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The crawl history as it was delivered."""
     return read_table(spark, data_dir, "raw_listings")
 
 
 def bronze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated records."""
     return to_bronze(raw(spark, data_dir))
 
 
 def silver(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned listings."""
     return to_silver(bronze(spark, data_dir))
 
 
 def gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard mart."""
     return to_gold(silver(spark, data_dir))
 
 
 def offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One offer per product and month."""
     return offer_plans.monthly_offers(silver(spark, data_dir))
 
 
+def latest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart's newest date. Older records are cleaned only if the last crawl gave nothing."""
+    records = bronze(spark, data_dir)
+    last_day = to_gold(to_silver(_last_period(records, lambda day: day)))
+    return latest_snapshot(to_gold(to_silver(records))) if last_day.isEmpty() else last_day
+
+
 def current_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return offer_plans.current_offers(silver(spark, data_dir))
+    """The newest month's offers. Older records are cleaned only if the last month gave none."""
+    records = bronze(spark, data_dir)
+    last_month = to_silver(_last_period(records, month_start))
+    if offer_plans.usable_listings(last_month).isEmpty():
+        return offer_plans.current_offers(to_silver(records))
+    return offer_plans.monthly_offers(last_month)
+
+
+def _last_period(records: DataFrame, start_of: Callable[[Column], Column]) -> DataFrame:
+    """A bound on the stored timestamp text reaches the scan, which then skips older row groups."""
+    start = records.agg(start_of(F.max("scrape_date")).cast("string")).first()[0]
+    return records.where(F.col("run_timestamp") >= start)

@@ -47,8 +47,8 @@ def to_silver(
 ) -> DataFrame:
     """Clean and type bronze rows, carrying along the columns named in ``keep``.
 
-    Missing counts become 0, and price and list price fill each other. Rating and star shares
-    become 0 only for a product without reviews; for the others they stay unknown.
+    Missing counts become 0, and price and list price fill each other. A missing rating or star
+    share becomes 0 only for a product without reviews. Text that cannot be read stays unknown.
     """
     return accepted_readings(bronze).select(*keep, *_silver_columns(default_image))
 
@@ -77,13 +77,14 @@ def _silver_columns(default_image: str) -> list[Column]:
     reviews = zero_if_missing("number_of_reviews", "read_reviews")
     unreviewed = reviews == 0
     default_share = F.when(unreviewed, F.lit(0).cast("float"))
+    unknown_share = F.lit(None).cast("float")
     unrated = unreviewed & is_missing(F.col("rating"))
     cleaned = {
         "number_of_reviews": reviews,
         "image_url": F.coalesce(without_marker(F.col("image_url")), F.lit(default_image)),
         "category": without_marker(F.col("category")),
         **{
-            name: F.coalesce(F.get("read_stars", place), default_share)
+            name: F.nanvl(F.coalesce(F.get("read_stars", place), default_share), unknown_share)
             for place, name in enumerate(SILVER_STARS)
         },
         "bought_last_month": zero_if_missing("bought_last_month", "read_bought"),

@@ -9,6 +9,7 @@ from shelflake.functions import csv_text
 from shelflake.functions.dates import is_run_timestamp
 from shelflake.functions.numbers import SIGNED_DECIMAL
 from shelflake.functions.text import is_missing, matches_whole
+from shelflake.operators.lookup import attach
 from shelflake.operators.running import with_offset
 from shelflake.schemas import RAW_HEADERS
 from shelflake.sources.landing import header_status, is_eligible, raw_records, with_header
@@ -46,7 +47,9 @@ def audit_files(files: DataFrame) -> DataFrame:
     originals = (
         judged.where(is_ok)
         .groupBy("digest")
-        .agg(F.min(F.struct("modified_at", "file_path"))["file_path"].alias("original"))
+        .agg(F.min(F.struct("modified_at", "file_path")).alias("first"), F.count("*").alias("files"))
+        .where("files > 1")
+        .selectExpr("digest", "first.file_path AS original")
     )
     counts = {
         "records": F.count("*"),
@@ -59,7 +62,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
     return (
-        judged.join(originals, "digest", "left")
+        attach(judged, originals, ["digest"], spread_by="file_path", how="left")
         .join(counted, "file_path", "left")
         .select(
             "file_path",

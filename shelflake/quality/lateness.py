@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shelflake.lake.incremental import FIRST_MARK
 from shelflake.operators.columns import one_row_each
+from shelflake.operators.lookup import attach
 from shelflake.operators.running import EARLIER_ROWS
 from shelflake.plans.bronze import to_bronze
 from shelflake.plans.silver import has_title, selling_price, with_readings
@@ -51,7 +52,7 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("missed_rows"))
         .withColumn("arrival_day", F.col("arrived_at").cast("date"))
     )
-    # This window holds one row per calendar day.
+    # There is one mark per calendar day, which bounds both this window and the broadcast.
     earlier_days = Window.orderBy("arrival_day").rowsBetween(*EARLIER_ROWS)
     marks = (
         deliveries.groupBy("arrival_day")
@@ -59,17 +60,13 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
         .select("arrival_day", F.max("newest").over(earlier_days).alias("prior_mark"))
     )
     first_arrivals = deliveries.groupBy("source_file").agg(F.min("arrived_at").alias("first_arrival"))
-    return (
-        deliveries.join(marks, "arrival_day")
-        .where("scrape_date <= prior_mark")
-        .join(first_arrivals, "source_file")
-        .selectExpr(
-            "source_file",
-            "arrived_at",
-            "scrape_date",
-            "prior_mark",
-            "datediff(prior_mark, scrape_date) AS days_behind",
-            "missed_rows",
-            "first_arrival < arrived_at AS redelivered",
-        )
+    late = deliveries.join(F.broadcast(marks), "arrival_day").where("scrape_date <= prior_mark")
+    return attach(late, first_arrivals, ["source_file"], spread_by="arrived_at").selectExpr(
+        "source_file",
+        "arrived_at",
+        "scrape_date",
+        "prior_mark",
+        "datediff(prior_mark, scrape_date) AS days_behind",
+        "missed_rows",
+        "first_arrival < arrived_at AS redelivered",
     )

@@ -51,9 +51,14 @@ def rows_by_date(rows: DataFrame) -> DataFrame:
 
 
 def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
-    """The first rows of the newest data, ordered by every column so that they never vary."""
+    """The first rows of the newest data, ordered by every column so that they never vary.
+
+    The dates alone tell how far back those rows reach, and no other column of older ones is read.
+    """
+    dates = rows.select("scrape_date").orderBy(F.desc("scrape_date")).limit(count)
+    newest = rows.where(F.col("scrape_date") >= dates.agg(F.min("scrape_date")).scalar())
     others = [F.asc_nulls_last(name) for name in rows.columns if name != "scrape_date"]
-    return rows.orderBy(F.desc("scrape_date"), *others).limit(count)
+    return newest.orderBy(F.desc("scrape_date"), *others).limit(count)
 
 
 def _per_column(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:

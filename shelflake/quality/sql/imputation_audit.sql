@@ -9,7 +9,7 @@ SELECT
     count(*) - count(nullif(bought_last_month, 'null')) AS bought_defaulted,
     count(*) - count(nullif(image_url, 'null')) AS image_defaulted,
     count(*) FILTER (reviews = 0 AND nullif(rating, 'null') IS NULL) AS rating_defaulted,
-    count(*) FILTER (reviews = 0 AND coalesce(list_count(read_stars), 0) < 5) AS stars_defaulted
+    count(*) FILTER (reviews = 0 AND list_bool_or(missing_stars)) AS stars_defaulted
 FROM record_readings
 WHERE reason IS NULL
 GROUP BY scrape_date

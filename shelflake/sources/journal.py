@@ -20,6 +20,9 @@ from shelflake.sources.tables import no_rows
 
 COMMIT_COLUMN = "commit_no"
 
+# Readers open every commit since the last snapshot, so one is written when there are this many.
+COMMITS_PER_SNAPSHOT = 32
+
 _MARKERS = "commits"
 _MARKER_NAME = re.compile(r"(\d+)-(\w+)\.(changes|snapshot)")
 
@@ -62,8 +65,11 @@ class Journal:
         """
         upcoming = self.next_number()
         number = upcoming if number is None else number
-        if number >= upcoming:
-            self._write(rows, Commit(number, False, token or new_token()))
+        if number < upcoming:
+            return
+        if len(self.commits()) >= COMMITS_PER_SNAPSHOT:
+            self.compact()
+        self._write(rows, Commit(number, False, token or new_token()))
 
     def read(self) -> DataFrame:
         """All committed rows."""

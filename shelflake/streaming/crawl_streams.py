@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelflake.crawl.extract import card_count, page_cards, with_histogram
 from shelflake.functions.dates import epoch_micros, hour_start
-from shelflake.schemas import ddl
 from shelflake.sources.files import Folder
 from shelflake.sources.journal import UpsertTable
 from shelflake.streaming.runner import keep_current
@@ -21,17 +17,25 @@ POPOVER_WAIT = "10 minutes"
 # How far out of time order each of the two streams may be.
 MAX_DISORDER = "1 hour"
 
+_CARD = ["page_id", "card_no"]
 _CARD_SCHEMA = (
     "page_id bigint, card_no int, category string, title string, matched boolean, "
     "star_rating_percentage string"
 )
+_HEALTH_SCHEMA = (
+    "category string, hour_start timestamp_ntz, fetches bigint, lost_pages bigint, "
+    "empty_pages bigint, cards bigint"
+)
 
 
 class RatedCards:
     """A table of product cards with their star histograms, joined from two streams.
 
-    A card without a popover is written once both streams have moved past its wait. Crawls pause
-    for weeks, so ``end_crawl`` moves the streams' time on when no further page will do it.
+    A card and its popover meet in one session window. Unlike a stream-stream join, that reduces
+    repeated popovers before the shuffle and keeps a single row of state per card.
+
+    A card is written once both streams have moved past its wait. Crawls pause for weeks, so
+    ``end_crawl`` moves the streams' time on when no further page will do it.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -40,40 +44,38 @@ class RatedCards:
         self.folder.create("crawl_ends")
 
     def read(self) -> DataFrame:
+        """The cards written so far."""
         return self.spark.read.schema(_CARD_SCHEMA).parquet(self.folder / "cards")
 
     def end_crawl(self, pages: DataFrame) -> None:
         """Declare that the crawl of ``pages`` is over, and that none starts within two hours."""
         quiet_until = _event_time(F.max("fetched_at")) + F.expr(f"2 * INTERVAL {MAX_DISORDER}")
-        end = pages.agg(F.max("page_id").alias("page_id"), quiet_until.alias("time")).dropna()
+        end = pages.agg(quiet_until.alias("time")).dropna()
         end.write.mode("append").parquet(self.folder / "crawl_ends")
 
     def follow(self, pages: DataFrame, popovers: DataFrame) -> DataStreamWriter:
-        """Join the streams. Watermarks bound the state to the rows of about the last hour."""
-        cards = page_cards(pages).select("page_id", "card_no", "category", "title", _event_time(F.col("fetched_at")))
+        """Join the streams. Watermarks bound the state to the cards of about the last hour."""
+        fetched, captured = _event_time(F.col("fetched_at")), _event_time(F.col("captured_at"))
+        cards = page_cards(pages).select(
+            *_CARD, fetched, F.struct(fetched, "category", "title").alias("card")
+        )
         histograms = with_histogram(popovers).select(
-            "page_id", "card_no", "star_rating_percentage", _event_time(F.col("captured_at"))
+            *_CARD, captured, F.struct(captured, "star_rating_percentage").alias("popover")
         )
-        histograms = histograms.mapInArrow(_drop_nearby_copies, ddl(dict(histograms.dtypes)))
-        distinct = self._with_watermark(histograms).dropDuplicates(["page_id", "card_no", "time"])
-        belongs = F.expr(
-            "card.page_id = popover.page_id AND card.card_no = popover.card_no "
-            f"AND popover.time >= card.time AND popover.time <= card.time + INTERVAL {POPOVER_WAIT}"
+        events = self._with_watermark(cards).unionByName(
+            self._with_watermark(histograms), allowMissingColumns=True
         )
-        joined = self._with_watermark(cards).alias("card").join(distinct.alias("popover"), belongs, "left")
-        # A plain filter would be pushed below the watermark, which then never saw a crawl's end.
-        rows = joined.selectExpr(
-            "inline(if(card.card_no > 0, array(struct(card.page_id, card.card_no, category, title, "
-            "popover.page_id IS NOT NULL AS matched, star_rating_percentage)), NULL))"
+        sessions = events.groupBy(*_CARD, F.session_window("time", f"{POPOVER_WAIT} 1 second")).agg(
+            F.min("card").alias("card"), F.collect_set("popover").alias("popovers")
         )
-        return rows.writeStream.format("parquet").options(
+        writer = _rate_cards(sessions.where("card IS NOT NULL")).writeStream.format("parquet")
+        return writer.options(
             path=self.folder / "cards", checkpointLocation=self.folder / "checkpoint"
         )
 
     def _with_watermark(self, events: DataFrame) -> DataFrame:
-        """Mix in the ends of crawls as card number 0, which no real card has."""
-        ends = self.spark.readStream.schema("page_id bigint, time timestamp").parquet(self.folder / "crawl_ends")
-        both = events.unionByName(ends.withColumn("card_no", F.lit(0)), allowMissingColumns=True)
+        ends = self.spark.readStream.schema("time timestamp").parquet(self.folder / "crawl_ends")
+        both = events.unionByName(ends, allowMissingColumns=True)
         return both.withWatermark("time", MAX_DISORDER)
 
 
@@ -81,19 +83,20 @@ class CrawlHealth:
     """Fetches, lost pages, empty pages and cards per category and clock hour."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = (
-            "category string, hour_start timestamp_ntz, fetches bigint, lost_pages bigint, "
-            "empty_pages bigint, cards bigint"
-        )
-        self.table = UpsertTable(spark, path, schema, ["category", "hour_start"])
+        self.table = UpsertTable(spark, path, _HEALTH_SCHEMA, ["category", "hour_start"])
 
     def read(self) -> DataFrame:
+        """The current figures of every hour."""
         return self.table.read()
 
     def follow(self, pages: DataFrame) -> DataStreamWriter:
-        """Count a stream of fetches in. A late fetch counts in its own hour, however late it is."""
-        hour = hour_start(F.col("fetched_at")).alias("hour_start")
-        fetches = pages.select("category", hour, F.isnull("html").alias("lost"), card_count().alias("cards"))
+        """Count a stream of fetches in. A fetch counts in its own hour, however late it is."""
+        fetches = pages.select(
+            "category",
+            hour_start(F.col("fetched_at")).alias("hour_start"),
+            F.isnull("html").alias("lost"),
+            card_count().alias("cards"),
+        )
         figures = fetches.groupBy(*self.table.keys).agg(
             F.count("*").alias("fetches"),
             F.count_if("lost").alias("lost_pages"),
@@ -103,12 +106,20 @@ class CrawlHealth:
         return keep_current(figures, self.table)
 
 
+def _rate_cards(sessions: DataFrame) -> DataFrame:
+    """Give each card the first of its session's popovers that was captured within the wait."""
+    fetched = F.col("card.time")
+    deadline = fetched + F.expr(f"INTERVAL {POPOVER_WAIT}")
+    in_time = F.filter("popovers", lambda popover: popover["time"].between(fetched, deadline))
+    return sessions.withColumn("popover", F.array_min(in_time)).select(
+        *_CARD,
+        "card.category",
+        "card.title",
+        F.isnotnull("popover").alias("matched"),
+        "popover.star_rating_percentage",
+    )
+
+
 def _event_time(moment: Column) -> Column:
     """Watermarks need instants, so zone-free times are read as UTC."""
     return F.timestamp_micros(epoch_micros(moment)).alias("time")
-
-
-def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Streaming deduplication sends all copies of a row to one task, so thin them out before it."""
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelflake.lake import catalog
 from shelflake.lake.layout import Lake
+from shelflake.operators.lookup import attach
 from shelflake.plans.bronze import to_bronze
 from shelflake.plans.gold import to_gold
 from shelflake.plans.silver import to_silver
@@ -68,7 +69,8 @@ def unseen_records_to_bronze(lake: Lake, raw: DataFrame) -> DataStreamWriter:
         rows = materialize(batch.distinct())
         if lake.bronze.dates():
             runs = rows.select("run_timestamp").distinct()
-            stored = on_dates(lake.bronze.read(), dates_of(rows)).join(runs, "run_timestamp", "left_semi")
+            same_dates = on_dates(lake.bronze.read(), dates_of(rows))
+            stored = attach(same_dates, runs, ["run_timestamp"], spread_by="product_id")
             whole_row = F.struct(*BRONZE).alias("row")
             rows = rows.select(whole_row).join(stored.select(whole_row), "row", "left_anti").select("row.*")
         lake.bronze.append(cluster_by_date(rows))

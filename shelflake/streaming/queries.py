@@ -97,10 +97,11 @@ def stream_card_popover_join(spark: SparkSession, data_dir: str) -> DataFrame:
     cards = RatedCards(spark, scratch_folder(spark, "rated_cards"))
     pages = read_documents(spark, data_dir, "result_pages")
     popovers = read_documents(spark, data_dir, "rating_popovers")
-    for streams in zip(replay.arrivals(pages, "fetched_at"), replay.arrivals(popovers, "captured_at")):
-        catch_up(cards.follow(*streams))
+    streams = zip(replay.arrivals(pages, "fetched_at"), replay.arrivals(popovers, "captured_at"))
+    catch_up(cards.follow(*next(streams)))
+    last_delivery = next(streams)
     cards.end_crawl(pages)
-    catch_up(cards.follow(*streams))
+    catch_up(cards.follow(*last_delivery))
     return cards.read()
 
 
