@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from shelflake.advice.shortlists import PRIOR_REVIEWS
 from shelflake.advice.timing import price_verdict
 from shelflake.functions.specs import specifications
+from shelflake.functions.stars import PLAUSIBLE_SUM
 from shelflake.functions.text import brand
 from shelflake.operators.lookup import attach
 from shelflake.plans.offers import OFFER_KEY, PRODUCT, usable_listings, winning_listings
@@ -74,7 +75,7 @@ def _product_histories(silver: DataFrame, default_image: str) -> DataFrame:
     # Each is led by the run time, so that the greatest is the newest one that was really scraped.
     scraped = {
         "opinions": F.when(
-            (five + four + three + two + one).between(97, 103),
+            (five + four + three + two + one).between(*PLAUSIBLE_SUM),
             F.struct("run_timestamp", (five + four).alias("positive"), (two + one).alias("critical")),
         ),
         "photo": F.when(~F.col("image_url").isin("", default_image), F.struct("run_timestamp", "image_url")),

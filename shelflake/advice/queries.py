@@ -20,6 +20,11 @@ def best_offer_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.replay_requests(inputs.offers(spark, data_dir), _requests(spark, data_dir))
 
 
+def unmet_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the shoppers that the current offers leave without an answer, and why."""
+    return requests.unmet_demand(inputs.current_offers(spark, data_dir), _requests(spark, data_dir))
+
+
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most reviewed current products whose titles hold all of a shopper's keywords."""
     return search.search_titles(inputs.current_offers(spark, data_dir), _requests(spark, data_dir))

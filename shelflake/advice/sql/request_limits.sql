@@ -1,6 +1,6 @@
 -- The requests, with infinite limits where they set none.
 SELECT * REPLACE (
-    coalesce(nullif(budget, 'nan'), 'inf') AS budget,
-    coalesce(nullif(min_rating, 'nan'), '-inf') AS min_rating
+    if(NOT isnan(budget), budget, 'inf') AS budget,
+    if(NOT isnan(min_rating), min_rating, '-inf') AS min_rating
 )
 FROM shopper_requests

@@ -14,6 +14,9 @@ from shelflake.schemas import MISSING, STARS
 _TEMPLATE = "{" + ", ".join(f"{star}: '%s'" for star in STARS) + "}"
 EMPTY_HISTOGRAM = _TEMPLATE % ((MISSING,) * len(STARS))
 
+# The shop rounds each percentage, so the five of a sound histogram add up to about 100.
+PLAUSIBLE_SUM = (97, 103)
+
 # A complete histogram exactly as the crawl writes it, which nearly every row is.
 _AS_CRAWLED = r"\A\{" + ", ".join(f"{star}: '[0-9]{{1,3}}+%'" for star in STARS) + r"\}\z"
 

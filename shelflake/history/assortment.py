@@ -9,7 +9,8 @@ from shelflake.functions.dates import month_number, month_start
 from shelflake.functions.text import is_missing, matches_whole
 from shelflake.history.price_moves import with_previous_offer
 from shelflake.operators.ranking import top_k
-from shelflake.plans.offers import CATEGORY_MONTH, PRODUCT, product_timeline
+from shelflake.operators.running import EARLIER_ROWS
+from shelflake.plans.offers import CATEGORY_MONTH, OFFER_KEY, PRODUCT, in_month_before
 
 TOP_MOVERS = 10
 
@@ -55,23 +56,81 @@ def churn(offers: DataFrame) -> DataFrame:
     return months.withColumn("dropped_products", before - F.col("kept_products"))
 
 
-def rank_movers(bronze: DataFrame, count: int = TOP_MOVERS) -> DataFrame:
-    """Per category and month, the products whose best position rose most since the month before."""
-    placed = bronze.where(
-        ~is_missing(F.col("title"))
-        & ~is_missing(F.col("category"))
-        & matches_whole(F.col("product_id"), "[0-9]{1,9}")
+def survival(offers: DataFrame) -> DataFrame:
+    """Per category, the share of new products still listed after each number of months.
+
+    This is the Kaplan-Meier estimate, with a row for each age at which some product left. A product
+    of the category's first crawl is of unknown age and is left out. One of its last crawl has not
+    left yet, and counts as at risk only at the ages that it has already outlived.
+    """
+    # Both windows run over counts per pair of months, whose number only the calendar decides.
+    category = Window.partitionBy("category")
+    cohorts = (
+        offers.groupBy(*PRODUCT)
+        .agg(F.min("scrape_month").alias("first"), F.max("scrape_month").alias("last"))
+        .groupBy("category", "first", "last")
+        .count()
+        .withColumn("is_new", F.col("first") > F.min("first").over(category))
+        .withColumn("has_left", F.col("last") < F.max("last").over(category))
+    )
+    age = (month_number(F.col("last")) - month_number(F.col("first")) + 1).alias("months_listed")
+    ages = (
+        cohorts.where("is_new")
+        .groupBy("category", age)
+        .agg(F.sum("count").alias("products"), F.expr("sum(if(has_left, count, 0)) AS delisted"))
     )
-    months = placed.groupBy(*PRODUCT, month_start(F.col("scrape_date")).alias("scrape_month")).agg(
-        F.min(F.col("product_id").try_cast("int")).alias("best_position")
+    older = category.orderBy(F.desc("months_listed")).rowsBetween(*EARLIER_ROWS)
+    at_risk = F.coalesce(F.sum("products").over(older), F.lit(0)) + F.col("delisted")
+    staying = F.product(1 - F.col("delisted") / F.col("at_risk"))
+    return (
+        ages.select("category", "months_listed", at_risk.alias("at_risk"), "delisted")
+        .where("delisted > 0")
+        .withColumn("survival", staying.over(category.orderBy("months_listed")))
+    )
+
+
+def repeat_placements(bronze: DataFrame) -> DataFrame:
+    """Per category and month, the share of result positions that show a product once more.
+
+    The shop repeats sponsored products within one search, so this measures its advertising load.
+    A record that was merely delivered twice has one position and is no repeat.
+    """
+    shown = (
+        _placements(bronze)
+        .groupBy(*OFFER_KEY, "run_timestamp")
+        .agg(F.count_distinct("position").alias("positions"))
     )
-    timeline = product_timeline()
-    consecutive = F.lag("scrape_month").over(timeline) == F.add_months("scrape_month", -1)
+    placements, repeats = F.sum("positions"), F.sum(F.col("positions") - 1)
+    return shown.groupBy(*CATEGORY_MONTH).agg(
+        placements.alias("placements"),
+        repeats.alias("repeats"),
+        (repeats / placements).alias("repeat_share"),
+    )
+
+
+def rank_movers(bronze: DataFrame, count: int = TOP_MOVERS) -> DataFrame:
+    """Per category and month, the products whose best position rose most since the month before."""
+    months = _placements(bronze).groupBy(*OFFER_KEY).agg(F.min("position").alias("best_position"))
     climbers = (
-        months.withColumn("previous_position", F.when(consecutive, F.lag("best_position").over(timeline)))
+        months.withColumn("previous_position", in_month_before("best_position"))
         .withColumn("climb", F.col("previous_position") - F.col("best_position"))
         .where("climb > 0")
     )
     return top_k(climbers, CATEGORY_MONTH, [F.desc("climb"), "title"], count).select(
         *CATEGORY_MONTH, "place", "title", "previous_position", "best_position", "climb"
     )
+
+
+def _placements(bronze: DataFrame) -> DataFrame:
+    """The records that name a product and its ``position``, which the crawl calls its id."""
+    placed = bronze.where(
+        ~is_missing(F.col("title"))
+        & ~is_missing(F.col("category"))
+        & matches_whole(F.col("product_id"), "[0-9]{1,9}")
+    )
+    return placed.select(
+        *PRODUCT,
+        month_start(F.col("scrape_date")).alias("scrape_month"),
+        "run_timestamp",
+        F.col("product_id").try_cast("int").alias("position"),
+    )

@@ -12,14 +12,11 @@ LOOKBACK_MONTHS = 6
 MIN_LOOKBACK_OFFERS = 3
 
 
-def with_previous_offer(offers: DataFrame) -> DataFrame:
-    """Add ``previous_month`` and ``previous_price`` of the product's nearest earlier offer."""
-    return offers.withColumns(
-        {
-            "previous_month": F.lag("scrape_month").over(product_timeline()),
-            "previous_price": F.lag("price").over(product_timeline()),
-        }
-    )
+def with_previous_offer(offers: DataFrame, *others: str) -> DataFrame:
+    """Add ``previous_month``, ``previous_price`` and so on from the product's offer before."""
+    timeline = product_timeline()
+    values = {f"previous_{name}": F.lag(name).over(timeline) for name in ("price", *others)}
+    return offers.withColumns({"previous_month": F.lag("scrape_month").over(timeline), **values})
 
 
 def changes(offers: DataFrame) -> DataFrame:

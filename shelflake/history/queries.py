@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelflake.history import assortment, price_index, price_moves
+from shelflake.history import assortment, demand, price_index, price_moves
 from shelflake.history.price_versions import PriceHistory
 from shelflake.history.product_catalog import ProductCatalog
 from shelflake.plans import inputs
@@ -55,6 +55,26 @@ def search_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     return assortment.rank_movers(inputs.bronze(spark, data_dir))
 
 
+def repeat_placements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each category's result positions that sponsored repeats take up."""
+    return assortment.repeat_placements(inputs.bronze(spark, data_dir))
+
+
+def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months the new products of each category stay listed."""
+    return assortment.survival(inputs.offers(spark, data_dir))
+
+
+def review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews that each product gains between sightings, with falls and bursts marked."""
+    return demand.review_growth(inputs.offers(spark, data_dir))
+
+
+def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly a product's purchases react to its own price changes, per category."""
+    return demand.price_elasticity(inputs.offers(spark, data_dir))
+
+
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained like-for-like monthly price index per category."""
     return price_index.chained_index(inputs.offers(spark, data_dir))

@@ -18,20 +18,20 @@ from shelflake.lake.layout import Lake
 from shelflake.plans.gold import to_gold
 from shelflake.plans.silver import to_silver
 from shelflake.sources.dated_table import DatedTable
-from shelflake.sources.journal import Journal, new_token
+from shelflake.sources.journal import UpsertTable, new_token
 
 FIRST_MARK = date(1970, 1, 1)
 
 
 def load_mark(lake: Lake, layer: str) -> date:
     """The mark of ``silver`` or ``gold``; ``FIRST_MARK`` before the layer's first run."""
-    stored = _marks(lake, layer).read_last().first()
+    stored = _marks(lake, layer).read().first()
     return stored.last_date if stored else FIRST_MARK
 
 
 def adopt_mark(lake: Lake, layer: str, marks: DataFrame) -> None:
     """Take over the layer's mark from a table of ``layer`` and ``last_date``."""
-    _marks(lake, layer).commit(marks.where(F.col("layer") == layer).select("last_date"))
+    _marks(lake, layer).commit(marks.where(F.col("layer") == layer).select("layer", "last_date"))
 
 
 def run_silver(lake: Lake) -> date:
@@ -49,8 +49,9 @@ def run_gold(lake: Lake) -> date:
     return mark
 
 
-def _marks(lake: Lake, layer: str) -> Journal:
-    return Journal(lake.spark, f"{lake.state}/{layer}_mark", "last_date date")
+def _marks(lake: Lake, layer: str) -> UpsertTable:
+    schema = "layer string, last_date date"
+    return UpsertTable(lake.spark, f"{lake.state}/{layer}_mark", schema, ["layer"])
 
 
 def _advance(
@@ -70,6 +71,7 @@ def _advance(
         return mark
     token = new_token()
     mark = target.stage(rows, token).dates()[-1]
-    journal.commit(lake.spark.sql("SELECT ? AS last_date", args=[mark]), token=token)
+    entry = lake.spark.sql("SELECT ? AS layer, ? AS last_date", args=[layer, mark])
+    journal.commit(entry, token=token)
     target.publish_committed(journal)
     return mark

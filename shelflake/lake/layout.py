@@ -11,6 +11,7 @@ from shelflake.sources.dated_table import DEFAULT_FORMAT, DatedTable
 from shelflake.sources.scratch import scratch_folder
 
 DEFAULT_DATABASE = "shelflake"
+LAYERS = ("bronze", "silver", "gold")
 
 
 class Lake:

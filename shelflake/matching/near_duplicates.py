@@ -72,10 +72,9 @@ def _signatures(titles: DataFrame, threshold: Fraction) -> tuple[DataFrame, Data
     roles = titles.withColumn("limits", F.array_distinct(limits)).withColumn(
         "is_longer", F.explode(F.lit([True, False]))
     )
-    picks = roles.select(
-        "*",
-        (length - least_shared).cast("int").alias("skips"),
-        F.explode(F.when(is_longer, F.slice("limits", 1, 1)).otherwise(F.col("limits"))).alias("longest"),
+    served = F.when(is_longer, F.slice("limits", 1, 1)).otherwise(F.col("limits"))
+    picks = roles.withColumn("longest", F.explode(served)).withColumn(
+        "skips", (length - F.greatest(least_shared, "longest")).cast("int")
     )
     picks = materialize(_grow_picks(picks).select("is_longer", "signature", "id", "length"))
     return picks.where(is_longer).drop("is_longer"), picks.where(~is_longer).drop("is_longer")

@@ -7,12 +7,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflake.history.price_moves import median_of
 from shelflake.models.linear import clip, fit_probability, fit_regression
-from shelflake.plans.offers import OFFER_KEY, PRODUCT, product_timeline
+from shelflake.plans.offers import (
+    OFFER_KEY,
+    PRODUCT,
+    in_month_after,
+    in_month_before,
+    product_timeline,
+)
 from shelflake.sources.scratch import materialize
 
 RECENT_OFFERS = 12
@@ -27,11 +33,9 @@ def forecast_purchases(offers: DataFrame) -> DataFrame:
     The shop's counts are coarse and often missing, so a product's recent average says more than
     its last count. A price below its usual one adds to that. The fit is on the log scale.
     """
-    timeline = product_timeline()
-    consecutive = F.lag("scrape_month").over(timeline) == F.add_months("scrape_month", -1)
     demand = {
-        "previous_bought": F.when(consecutive, F.lag("bought").over(timeline)),
-        "usual_demand": F.avg(F.log1p("bought")).over(timeline.rowsBetween(-RECENT_OFFERS, -1)),
+        "previous_bought": in_month_before("bought"),
+        "usual_demand": F.avg(F.log1p("bought")).over(_recent_offers()),
     }
     history = materialize(_with_price_context(offers).withColumns(demand))
     is_current = F.col("scrape_month") == _newest_month(history)
@@ -51,11 +55,9 @@ def drop_chances(offers: DataFrame, percent: int = DROP_PERCENT) -> DataFrame:
     the month before it is an honest test. Prices tend to return to their usual level, and the
     features say how far above it each one stands.
     """
-    timeline, month = product_timeline(), F.col("scrape_month")
-    followed = F.lead(month).over(timeline) == F.add_months(month, 1)
-    dropped = F.lead("price").over(timeline) * 100 <= F.col("price") * (100 - percent)
-    history = materialize(_with_price_context(offers).withColumn("dropped", F.when(followed, dropped)))
-    is_recent = F.add_months(month, 1) >= _newest_month(history)
+    dropped = in_month_after("price") * 100 <= F.col("price") * (100 - percent)
+    history = materialize(_with_price_context(offers).withColumn("dropped", dropped))
+    is_recent = F.add_months("scrape_month", 1) >= _newest_month(history)
 
     moves = [F.col("over_last"), F.col("over_usual")]
     rises = [F.greatest(move, F.lit(0.0)) for move in moves]
@@ -66,7 +68,7 @@ def drop_chances(offers: DataFrame, percent: int = DROP_PERCENT) -> DataFrame:
 
 def _with_price_context(offers: DataFrame) -> DataFrame:
     """Add how each offer's price stands to its list price and to the product's recent prices."""
-    recent = F.collect_list("price").over(product_timeline().rowsBetween(-RECENT_OFFERS, -1))
+    recent = F.collect_list("price").over(_recent_offers())
     price, prices = F.col("price"), F.col("recent_prices")
     benchmarks = {
         "over_last": F.try_element_at(prices, F.lit(-1)),
@@ -79,5 +81,9 @@ def _with_price_context(offers: DataFrame) -> DataFrame:
     return offers.withColumn("recent_prices", recent).withColumns(context).drop("recent_prices")
 
 
+def _recent_offers() -> WindowSpec:
+    return product_timeline().rowsBetween(-RECENT_OFFERS, -1)
+
+
 def _newest_month(offers: DataFrame) -> date | None:
     return offers.agg(F.max("scrape_month")).first()[0]

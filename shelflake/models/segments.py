@@ -63,7 +63,8 @@ def _centres(points: DataFrame, count: int, seed: int) -> list[Sequence[float]]:
     cells = points.groupBy(cell).agg(mean.alias("features"), F.count("*").alias("offers"))
     # The seeded start of k-means depends on the layout of its input, so that layout is fixed here.
     cells = materialize(cells.repartition(_CELL_PARTITIONS, "cell").sortWithinPartitions("cell"))
-    if cells.isEmpty():
-        return [[0.0] * len(FEATURES)]
+    first_cells = cells.take(count + 1)
+    if len(first_cells) <= count:
+        return sorted(tuple(cell.features) for cell in first_cells) or [(0.0,) * len(FEATURES)]
     model = KMeans(k=count, seed=seed, weightCol="offers").fit(cells)
     return sorted(map(tuple, model.clusterCenters()))

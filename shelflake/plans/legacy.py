@@ -11,11 +11,18 @@ from shelflake.functions.text import is_missing, repair_rupee
 from shelflake.schemas import RAW_COLUMNS, SILVER_STARS
 from shelflake.sources.exports import read_csv
 
+EXPORT_COLUMNS = tuple(name for name in RAW_COLUMNS if name not in ("category", "run_timestamp"))
+
 
 def read_exports(spark: SparkSession, path: str) -> DataFrame:
-    """Read export files as text. Headers may spell ``Number of Reviews`` with spaces or not."""
+    """Read export files that share one header, as text. A column that they lack is null.
+
+    The header may spell ``Number of Reviews`` with spaces or with underscores.
+    """
     rows = read_csv(spark, path, infer_types=False)
-    columns = [rows[f"`{name}`"].alias(name.lower().replace(" ", "_")) for name in rows.columns]
+    present = {name.lower().replace(" ", "_"): rows[f"`{name}`"] for name in rows.columns}
+    absent = F.lit(None).cast("string")
+    columns = [present.get(name, absent).alias(name) for name in EXPORT_COLUMNS]
     return rows.select(F.col("_metadata.file_name").alias("export_file"), *columns)
 
 

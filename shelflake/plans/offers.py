@@ -77,3 +77,19 @@ def rated(offers: DataFrame) -> DataFrame:
 def product_timeline() -> WindowSpec:
     """One product's offers in time order. It holds at most one row per calendar month."""
     return Window.partitionBy(*PRODUCT).orderBy("scrape_month")
+
+
+def in_month_before(name: str) -> Column:
+    """The product's value in the calendar month before an offer's; null if it had no offer then."""
+    return _in_adjacent_month(name, -1)
+
+
+def in_month_after(name: str) -> Column:
+    """The product's value in the calendar month after an offer's; null if it has no offer then."""
+    return _in_adjacent_month(name, 1)
+
+
+def _in_adjacent_month(name: str, step: int) -> Column:
+    timeline = product_timeline()
+    adjacent = F.lead("scrape_month", step).over(timeline) == F.add_months("scrape_month", step)
+    return F.when(adjacent, F.lead(name, step).over(timeline))

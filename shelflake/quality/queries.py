@@ -78,6 +78,11 @@ def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.count_imputations(inputs.bronze(spark, data_dir))
 
 
+def star_rating_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings whose rating contradicts their star histogram, the sign of a misread card."""
+    return validation.rating_mismatches(inputs.silver(spark, data_dir))
+
+
 def unparsed_value_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes of the raw values that silver cannot read, which reveal new text formats."""
     return drift.unparsed_shapes(inputs.bronze(spark, data_dir))

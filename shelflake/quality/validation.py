@@ -6,13 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.dates import is_run_timestamp
+from shelflake.functions.stars import PLAUSIBLE_SUM
 from shelflake.functions.text import is_missing
-from shelflake.operators.columns import one_row_each
+from shelflake.operators.columns import one_row_each, with_costly_columns
 from shelflake.plans.silver import accepted_readings, has_title, selling_price, with_readings
-from shelflake.schemas import GOLD, GOLD_STARS, STARS
+from shelflake.schemas import GOLD, GOLD_STARS, SILVER_STARS, STARS
+
+# A rating may lie this many stars from the mean of its histogram.
+RATING_TOLERANCE = 0.5
 
 _STARS = ", ".join(GOLD_STARS)
 _STAR_SUM = " + ".join(GOLD_STARS)
+_PLAUSIBLE = "BETWEEN {} AND {}".format(*PLAUSIBLE_SUM)
 
 # Rule -> the condition under which a mart row fails it. A condition that is null passes.
 MART_RULES = {
@@ -21,7 +26,7 @@ MART_RULES = {
     "rating_range": "avg_rating NOT BETWEEN 0 AND 5",
     "star_range": f"least({_STARS}) < 0 OR greatest({_STARS}) > 100",
     "stars_together": f"({_STAR_SUM}) IS NULL AND coalesce({_STARS}) IS NOT NULL",
-    "star_sum": f"total_reviews > 0 AND (0D + {_STAR_SUM}) NOT BETWEEN 97 AND 103",
+    "star_sum": f"total_reviews > 0 AND (0D + {_STAR_SUM}) NOT {_PLAUSIBLE}",
     "required_values": " OR ".join(f"{name} IS NULL" for name in GOLD if name not in GOLD_STARS),
 }
 
@@ -85,6 +90,26 @@ def count_imputations(bronze: DataFrame) -> DataFrame:
     return accepted_readings(bronze).groupBy("scrape_date").agg(F.count("*").alias("silver_rows"), *counts)
 
 
+def rating_mismatches(silver: DataFrame, tolerance: float = RATING_TOLERANCE) -> DataFrame:
+    """The listings whose rating and star histogram cannot both be right.
+
+    Either the rating text was misread, as ``3,7`` is, or the crawler read another card's popover.
+    """
+    read = with_costly_columns(
+        silver, stated=F.struct("rating", "number_of_reviews"), shares=F.struct(*SILVER_STARS)
+    )
+    shares = [F.col("shares")[name].cast("double") for name in SILVER_STARS]
+    implied = F.try_divide(sum(star * share for star, share in zip(STARS, shares)), sum(shares))
+    contradicted = read.where(
+        (F.col("stated.number_of_reviews") > 0)
+        & sum(shares).between(*PLAUSIBLE_SUM)
+        & (F.round(F.abs(F.col("stated.rating") - implied), 6) > tolerance)
+    )
+    return contradicted.select(
+        "category", "title", "run_timestamp", "stated.rating", implied.alias("histogram_rating")
+    ).distinct()
+
+
 def _rejection_reason() -> Column:
     return (
         F.when(~is_run_timestamp(F.col("run_timestamp")), "bad_timestamp")

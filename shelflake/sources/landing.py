@@ -2,7 +2,8 @@
 
 Files are handled as rows of ``file_path`` and ``file_text``, whether they come from a real folder,
 from a stream over it or from a table that archives it. A path is the folder's own name and the
-file's, such as ``data/20250106_181500.csv``, so it stays valid when the folder moves.
+file's, such as ``data/20250106_181500.csv``, so it stays valid when the folder moves. Spark
+passes over a file of zero bytes, so a batch job sees such a file only once it has content.
 """
 
 from __future__ import annotations
