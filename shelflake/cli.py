@@ -19,7 +19,7 @@ from shelflake.quality import profiles, validation
 from shelflake.registry import named_queries
 from shelflake.reports import REPORTS, publish_reports
 from shelflake.session import build_session
-from shelflake.sources.dated_table import DEFAULT_FORMAT
+from shelflake.sources.dated_table import DEFAULT_FORMAT, FORMATS
 from shelflake.sources.exports import csv_writer
 from shelflake.streaming.layers import run_all_layers
 
@@ -44,7 +44,7 @@ def _land(spark: SparkSession, options: Namespace) -> None:
 def _bronze(spark: SparkSession, options: Namespace) -> None:
     """Load the landing files that no earlier run has loaded."""
     report = ingest.ingest_new_files(_lake(spark, options), options.landing)
-    print(f"files loaded: {report.loaded}, refused: {sum(report.refused.values())}")
+    print(f"files loaded: {report.loaded}, refused: {report.refused.total()}")
 
 
 def _silver(spark: SparkSession, options: Namespace) -> None:
@@ -59,7 +59,8 @@ def _gold(spark: SparkSession, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Stream all new landing files through bronze, silver and gold, then end."""
-    run_all_layers(_lake(spark, options), options.landing, options.files_per_batch)
+    refused = run_all_layers(_lake(spark, options), options.landing, options.files_per_batch)
+    print(f"files refused: {refused}")
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -185,7 +186,7 @@ def _lake_options() -> ArgumentParser:
     options.add_argument("--lake", required=True, help="folder of the layers and the job state")
     for name in (*LAYERS, "state"):
         options.add_argument(f"--{name}", help=f"use this folder instead of <lake>/{name}")
-    options.add_argument("--format", default=DEFAULT_FORMAT, choices=("parquet", "orc"))
+    options.add_argument("--format", default=DEFAULT_FORMAT, choices=FORMATS)
     options.add_argument("--database", default=DEFAULT_DATABASE, help="catalog database")
     return options
 

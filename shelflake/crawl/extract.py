@@ -93,7 +93,10 @@ def _from_html(
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         finder = Selectors(selectors)
         for documents in batches:
-            yield pa.array([read(finder.find(html.as_py())) for html in documents], arrow_type)
+            # Blocked pages and repeated captures are copies, and each is read once per batch.
+            encoded = documents.dictionary_encode(null_encoding="encode")
+            results = [read(finder.find(html.as_py())) for html in encoded.dictionary]
+            yield pa.array(results, arrow_type).take(encoded.indices)
 
     return F.arrow_udf(extract, result)("html")
 

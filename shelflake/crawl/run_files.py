@@ -16,6 +16,9 @@ from shelflake.sources.journal import new_token
 from shelflake.sources.scratch import materialize
 
 _RUN_FOLDER = "file_name="
+_SEARCH = ["run_timestamp", "category"]
+_PAGE_ORDER = ["page_no", "page_id"]
+_CARD = ["page_id", "card_no"]
 
 
 def run_records(pages: DataFrame, popovers: DataFrame) -> DataFrame:
@@ -25,13 +28,15 @@ def run_records(pages: DataFrame, popovers: DataFrame) -> DataFrame:
     of the pages' card counts, so cards are never sorted.
     """
     run_timestamp = format_run_timestamp(F.col("run_ended_at")).alias("run_timestamp")
-    read = materialize(with_cards(pages.select(run_timestamp, "category", "page_no", "page_id", "html")))
-    placed = with_offset(read, ["run_timestamp", "category"], ["page_no", "page_id"], F.size("cards"))
-    cards = explode_cards(placed).join(card_histograms(popovers), ["page_id", "card_no"], "left")
+    read = materialize(with_cards(pages.select(run_timestamp, "category", *_PAGE_ORDER, "html")))
+    cards = (
+        explode_cards(read)
+        .join(_positions(read), _CARD)
+        .join(card_histograms(popovers), _CARD, "left")
+    )
     return cards.withColumns(
         {
             "file_name": run_file_name(F.col("run_timestamp")),
-            "product_id": (F.col("offset") + F.col("card_no")).cast("string"),
             "star_rating_percentage": F.coalesce("star_rating_percentage", F.lit(EMPTY_HISTOGRAM)),
         }
     ).select("file_name", *RAW_COLUMNS)
@@ -68,3 +73,12 @@ def land_runs(records: DataFrame, landing_dir: str) -> None:
         for number, part in enumerate(folder.names(f"{staging}/{run}"), start=1):
             suffix = f"_{number}" if number > 1 else ""
             folder.move(f"{staging}/{run}/{part}", f"{stem}{suffix}.csv")
+
+
+def _positions(pages: DataFrame) -> DataFrame:
+    counts = materialize(pages.select(*_SEARCH, *_PAGE_ORDER, F.size("cards").alias("count")))
+    return (
+        with_offset(counts.where("count > 0"), _SEARCH, _PAGE_ORDER, F.col("count"))
+        .withColumn("card_no", F.explode(F.sequence(F.lit(1), "count")))
+        .selectExpr(*_CARD, "string(offset + card_no) AS product_id")
+    )

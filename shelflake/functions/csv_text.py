@@ -42,4 +42,7 @@ def _unquote(field: Column) -> Column:
     parts = rf'(?s)\A"({_INSIDE_QUOTES})"?+(.*+)'
     inside, after = (F.regexp_extract(field, parts, group) for group in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
-    return F.when(field.startswith('"'), unquoted).otherwise(field)
+    # Most quoted fields hold no further quote, and need no pattern.
+    bare = F.replace(field, F.lit('"'))
+    is_simple = F.octet_length(field) - F.octet_length(bare) <= 2
+    return F.when(~field.startswith('"'), field).when(is_simple, bare).otherwise(unquoted)

@@ -47,10 +47,12 @@ def histogram_text(values: Column) -> Column:
 
 def histogram_values(text: Column) -> Column:
     """The five values as unchanged text: null for an absent key, no array for malformed text."""
-    return F.transform(
+    in_any_form = F.transform(
         F.split(_literal_lines(text), "\n"),
         lambda value: F.when(~value.isin("", "None"), F.regexp_replace(value, _QUOTES, "")),
     )
+    as_crawled = F.array(*(F.concat(digits, F.lit("%")) for digits in _crawled_digits(text)))
+    return F.when(text.rlike(_AS_CRAWLED), as_crawled).otherwise(in_any_form)
 
 
 def histogram_shares(text: Column) -> Column:
@@ -58,17 +60,20 @@ def histogram_shares(text: Column) -> Column:
 
     There is no array if the text is malformed or is the histogram without any value.
     """
-    before_each_percent_sign = [
-        F.substring_index(F.substring_index(text, "%", place), "'", -1)
-        for place in range(1, len(STARS) + 1)
-    ]
     lines = F.regexp_replace(F.replace(_literal_lines(text), F.lit("%")), _UNREADABLE_LINE, "NaN")
     bare_lines = F.regexp_replace(lines, f"(?md)^(?:{_NO_VALUE})$|{_QUOTES}", "")
-    as_crawled = F.when(text.rlike(_AS_CRAWLED), F.array(*before_each_percent_sign))
+    as_crawled = F.when(text.rlike(_AS_CRAWLED), F.array(*_crawled_digits(text)))
     shares = as_crawled.when(text != EMPTY_HISTOGRAM, F.split(bare_lines, "\n"))
     return shares.try_cast("array<float>")
 
 
+def _crawled_digits(text: Column) -> list[Column]:
+    return [
+        F.substring_index(F.substring_index(text, "%", place), "'", -1)
+        for place in range(1, len(STARS) + 1)
+    ]
+
+
 def _literal_lines(text: Column) -> Column:
     lines = F.regexp_replace(text, _DICTIONARY, "$1\n$2\n$3\n$4\n$5")
     return F.when(text.rlike(_DICTIONARY), lines)

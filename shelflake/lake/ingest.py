@@ -7,6 +7,7 @@ table. A stop before the commit leaves no trace, and after it the next run finis
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,8 @@ from shelflake.sources.journal import Journal, new_token
 
 log = logging.getLogger(__name__)
 
-# A backlog is worked off in loads of this many files, which bounds what a stop can undo.
+# A backlog is worked off in loads of this many files. That bounds both what a stop can undo and
+# the list of file names that a load holds in memory.
 FILES_PER_LOAD = 50_000
 
 LEDGER_SCHEMA = "file_path string, modified_at timestamp, status string"
@@ -31,7 +33,7 @@ class IngestReport:
     """What one run did: the number of files loaded, and of files refused per reason."""
 
     loaded: int = 0
-    refused: dict[str, int] = field(default_factory=dict)
+    refused: Counter[str] = field(default_factory=Counter)
 
 
 def ledger(lake: Lake) -> Journal:
@@ -68,16 +70,16 @@ def _unseen(files: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def _load(lake: Lake, files: DataFrame, journal: Journal, report: IngestReport) -> None:
-    token = new_token()
+    token, files = new_token(), landing.with_header(files)
     rows = to_bronze(landing.raw_records(files), keep=["file_path"])
     lake.bronze.stage(cluster_by_date(rows), token)
-    verdicts = landing.with_header(files).withColumn("status", landing.header_status())
-    journal.commit(verdicts.select("file_path", "modified_at", "status").hint("rebalance"), token=token)
+    verdicts = files.select("file_path", "modified_at", landing.header_status().alias("status"))
+    journal.commit(verdicts.hint("rebalance"), token=token)
     lake.bronze.publish_committed(journal)
 
-    for status, count in journal.read_last().groupBy("status").count().collect():
-        if status == "ok":
-            report.loaded += count
+    for file in journal.read_last().select("file_path", "status").collect():
+        if file.status == "ok":
+            report.loaded += 1
         else:
-            report.refused[status] = report.refused.get(status, 0) + count
-            log.warning("refused %d landing files as %s; the ledger names them", count, status)
+            report.refused[file.status] += 1
+            log.warning("refused %s: %s", file.file_path, file.status)

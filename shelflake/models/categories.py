@@ -43,7 +43,8 @@ class CategoryModel:
 
     def predict(self, titles: DataFrame) -> DataFrame:
         """Add ``predicted_category`` to distinct rows. Without a known word it is the largest one."""
-        ballots = titles.withColumn("word", F.explode_outer(words(F.col("title"))))
+        # Spread by title first, so that with broadcast votes no ballot is ever shuffled.
+        ballots = titles.repartition("title").withColumn("word", F.explode_outer(words(F.col("title"))))
         tallies = (
             self.votes.attach(ballots, spread_by="title", how="left")
             .groupBy(*titles.columns, "category")

@@ -65,14 +65,15 @@ def with_preceding(
 
 
 def with_offset(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: Column) -> DataFrame:
-    """Add ``offset``, the sum of ``size`` over the group's earlier rows, for any kind of order.
+    """Add ``offset`` and ``total``: the sum of ``size`` over the group's earlier rows, and over all.
 
-    The buckets are Spark's range partitions, stored so that both readings see the same ones.
+    The order may be of any kind. The buckets are Spark's range partitions, stored so that both
+    readings see the same ones.
     """
     ranged = rows.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
     summed = with_preceding(materialize(ranged), keys, F.col("_range"), order, size)
     offset = F.coalesce("preceding", F.lit(0))
-    return summed.withColumn("offset", offset).drop("_range", "preceding", "total")
+    return summed.withColumn("offset", offset).drop("_range", "preceding")
 
 
 def with_price_ranks(price_counts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -30,7 +30,7 @@ def to_gold(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     is not repaired, so both measures can be negative.
     """
     columns = [f"{MART_EXPRESSIONS.get(name, name)} AS {name}" for name in GOLD]
-    return silver.selectExpr(*keep, *columns)
+    return silver.selectExpr(*(f"`{name}`" for name in keep), *columns)
 
 
 def latest_snapshot(mart: DataFrame) -> DataFrame:

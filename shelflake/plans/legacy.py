@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from shelflake.functions import numbers
 from shelflake.functions.stars import histogram_values
-from shelflake.functions.text import is_missing, repair_rupee
-from shelflake.schemas import RAW_COLUMNS, SILVER_STARS
+from shelflake.functions.text import repair_rupee
+from shelflake.schemas import MISSING, RAW_COLUMNS, SILVER_STARS
 from shelflake.sources.exports import read_csv
 
 EXPORT_COLUMNS = tuple(name for name in RAW_COLUMNS if name not in ("category", "run_timestamp"))
@@ -27,16 +27,17 @@ def read_exports(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clean_exports(legacy: DataFrame) -> DataFrame:
-    """Type the exports by the legacy rules. No row is dropped and no price is filled in."""
-    reviews = F.col("number_of_reviews")
-    no_reviews = is_missing(reviews) | (reviews == "")
-    return legacy.withColumn("stars", histogram_values(F.col("star_rating_percentage"))).select(
+    """Type the exports by the legacy rules. No row is dropped and no price is filled in.
+
+    In every column, empty text and the missing-value marker become null.
+    """
+    known = legacy.replace(["", MISSING], None, subset=list(EXPORT_COLUMNS))
+    reviews = F.coalesce("number_of_reviews", F.lit("0"))
+    return known.withColumn("stars", histogram_values(F.col("star_rating_percentage"))).select(
         "export_file",
         "product_id",
         "title",
-        F.when(no_reviews, 0)
-        .otherwise(numbers.review_count(reviews, "bigint"))
-        .alias("number_of_reviews"),
+        numbers.review_count(reviews, "bigint").alias("number_of_reviews"),
         numbers.legacy_rating(F.col("rating")).alias("rating"),
         "bought_last_month",
         numbers.legacy_money(F.col("price_after_discount")).alias("price_after_discount"),

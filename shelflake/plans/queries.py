@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.plans import inputs, legacy
 from shelflake.sources.exports import csv_writer
-from shelflake.sources.scratch import materialize, scratch_folder
+from shelflake.sources.scratch import scratch_folder
 from shelflake.sources.tables import read_table
 
 
@@ -17,7 +17,7 @@ def product_monthly_offers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def legacy_export_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the older exports, write them out as CSV and return the rows written."""
-    cleaned = materialize(legacy.clean_exports(read_table(spark, data_dir, "legacy_listings")))
+    cleaned = legacy.clean_exports(read_table(spark, data_dir, "legacy_listings"))
     csv_writer(cleaned).save(f"{scratch_folder(spark, 'exports')}/cleaned")
     return cleaned
 

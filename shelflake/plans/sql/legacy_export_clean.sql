@@ -2,8 +2,8 @@
 -- uses: legacy_readings, star_dictionaries
 SELECT
     export_file,
-    product_id,
-    title,
+    nullif(nullif(product_id, ''), 'null') AS product_id,
+    nullif(nullif(title, ''), 'null') AS title,
     CASE
         WHEN coalesce(number_of_reviews, '') IN ('', 'null') THEN 0
         ELSE try_cast(trunc(try_cast(
@@ -12,11 +12,11 @@ SELECT
         )) AS BIGINT)
     END AS number_of_reviews,
     (SELECT as_rating FROM legacy_readings WHERE raw_text = export.rating) AS rating,
-    bought_last_month,
+    nullif(nullif(bought_last_month, ''), 'null') AS bought_last_month,
     (SELECT as_money FROM legacy_readings WHERE raw_text = export.price_after_discount)
         AS price_after_discount,
     (SELECT as_money FROM legacy_readings WHERE raw_text = export.mrp) AS mrp,
-    image_url,
+    nullif(nullif(image_url, ''), 'null') AS image_url,
     star_texts[1] AS "5_star_percentage",
     star_texts[2] AS "4_star_percentage",
     star_texts[3] AS "3_star_percentage",

@@ -57,7 +57,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         "loadable_records": F.count_if(is_run_timestamp(F.col("run_timestamp"))),
     }
     counted = (
-        raw_records(files.where(eligible))
+        raw_records(with_header(files.where(eligible)))
         .groupBy("file_path")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )

@@ -6,13 +6,15 @@ into one row per column.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.functions.numbers import decimal_number
-from shelflake.schemas import MISSING
+from shelflake.plans.gold import to_gold
+from shelflake.plans.silver import to_silver
+from shelflake.schemas import GOLD, MISSING, SILVER
 
 PREVIEW_ROWS = 5
 
@@ -28,6 +30,24 @@ def null_profile(rows: DataFrame) -> DataFrame:
     return _per_column(rows, {name: counts(name, data_type) for name, data_type in rows.dtypes})
 
 
+def layer_null_profiles(bronze: DataFrame) -> DataFrame:
+    """The ``null_profile`` of bronze and of the silver and gold that it yields, cleaning it once."""
+
+    def labelled(layer: str, names: Iterable[str]) -> dict[str, str]:
+        return {name: f"{layer}:{name}" for name in names}
+
+    kept = labelled("silver", SILVER)
+    silver = to_silver(bronze).withColumns({label: F.col(name) for name, label in kept.items()})
+    cleaned = to_gold(silver, keep=list(kept.values())).withColumnsRenamed(labelled("gold", GOLD))
+    raw = bronze.withColumnsRenamed(labelled("bronze", bronze.columns))
+    profiles = null_profile(raw).unionByName(null_profile(cleaned))
+    return profiles.selectExpr(
+        "substring_index(column_name, ':', 1) AS layer",
+        "substring_index(column_name, ':', -1) AS column_name",
+        "* EXCEPT (column_name)",
+    )
+
+
 def text_summary(rows: DataFrame) -> DataFrame:
     """Per text column, its count and extremes, and mean and deviation of the numeric values."""
     names = [name for name, data_type in rows.dtypes if data_type == "string"]

@@ -2,14 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelflake.plans import inputs
-from shelflake.plans.gold import to_gold
-from shelflake.plans.silver import to_silver
 from shelflake.quality import drift, landing_audit, lateness, profiles, sampling, validation
 from shelflake.sources.scratch import write_scratch_table
 from shelflake.sources.tables import read_documents, read_table
@@ -33,14 +28,7 @@ def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile_by_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real nulls and missing-value markers in every column of bronze, silver and gold."""
-    bronze = inputs.bronze(spark, data_dir)
-    silver = to_silver(bronze)
-    layers = {"bronze": bronze, "silver": silver, "gold": to_gold(silver)}
-    parts = [
-        profiles.null_profile(rows).select(F.lit(layer).alias("layer"), "*")
-        for layer, rows in layers.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    return profiles.layer_null_profiles(inputs.bronze(spark, data_dir))
 
 
 def bronze_rows_by_date(spark: SparkSession, data_dir: str) -> DataFrame:

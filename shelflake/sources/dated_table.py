@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelflake.schemas import ddl
-from shelflake.sources.files import Folder
+from shelflake.sources.files import Folder, one_listing_task_per_core
 from shelflake.sources.journal import Journal
 from shelflake.sources.tables import no_rows
 
+# Rows join a table by moving files into it, so a format with a log of its own would not see them.
+FORMATS = ("parquet", "orc")
 DEFAULT_FORMAT = "parquet"
 PARTITION = "scrape_date"
 
@@ -53,6 +55,8 @@ class DatedTable:
         columns: dict[str, str],
         storage_format: str = DEFAULT_FORMAT,
     ) -> None:
+        if storage_format not in FORMATS:
+            raise ValueError(f"the storage format must be one of {', '.join(FORMATS)}")
         self.spark = spark
         self.folder = Folder(spark, path)
         self.columns = columns
@@ -63,6 +67,7 @@ class DatedTable:
 
     @property
     def path(self) -> str:
+        """The table's folder as a full URI."""
         return self.folder.path
 
     def is_stream_output(self) -> bool:
@@ -80,7 +85,8 @@ class DatedTable:
         if not self.folder.exists():
             return no_rows(self.spark, ddl(self.columns))
         reader = self.spark.read.format(self.format).schema(self.stored_schema)
-        return reader.load(self.path).select(*self.columns)
+        with one_listing_task_per_core(self.spark):
+            return reader.load(self.path).select(*self.columns)
 
     def read_stream(self) -> DataFrame:
         """The rows of each new file, once."""

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from shelflake.sources.files import one_listing_task_per_core
+
 # Spark's defaults escape quotes with a backslash, trim on writing and end records at any line
 # break; each of these damages product titles.
 DIALECT = {
@@ -34,4 +36,5 @@ def read_csv(
     """
     reader = spark.read.options(**DIALECT, multiLine="true", enforceSchema="false", **options)
     reader = reader.schema(schema) if schema else reader.option("inferSchema", infer_types)
-    return reader.csv(path)
+    with one_listing_task_per_core(spark):
+        return reader.csv(path)

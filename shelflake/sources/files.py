@@ -3,9 +3,31 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+@contextmanager
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Within the block, list files in as many tasks as there are cores, unless configured otherwise.
+
+    Spark's default is a task for every folder, and in a stream for every file. With thousands of
+    small files, starting those tasks takes longer than reading the files.
+    """
+    if spark.conf.get(_LISTING_TASKS, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS)
+
 
 class Folder:
     """A folder, which need not exist yet. Names given to its methods are relative to it."""
@@ -20,6 +42,7 @@ class Folder:
         return f"{self.path}/{name}"
 
     def exists(self, name: str = "") -> bool:
+        """Whether this folder, or the named entry in it, exists."""
         return self._system.exists(self._resolve(name))
 
     def names(self, name: str = "") -> list[str]:
@@ -30,6 +53,7 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def create(self, name: str = "") -> None:
+        """Create this folder or a subfolder, unless it exists."""
         self._system.mkdirs(self._resolve(name))
 
     def create_marker(self, name: str) -> None:
@@ -52,5 +76,5 @@ class Folder:
         self._system.deleteOnExit(self._resolve(name))
         return self / name
 
-    def _resolve(self, name: str):
+    def _resolve(self, name: str) -> JavaObject:
         return self._path_type(self / name)

@@ -72,9 +72,10 @@ def header_status() -> Column:
 def raw_records(files: DataFrame) -> DataFrame:
     """The records of all files with a good header: ``file_path``, ``field_count``, raw columns.
 
-    Columns bind by header name. Empty and absent fields are null; surplus fields are ignored.
+    ``files`` come from ``with_header``. Columns bind by header name. Empty and absent fields are
+    null; surplus fields are ignored.
     """
-    accepted = with_header(files).where(header_status() == "ok")
+    accepted = files.where(header_status() == "ok")
     positions = F.array(*(F.array_position("header", name) for name in RAW_HEADERS.values()))
     lines = (
         accepted.select("file_path", "file_text", positions.cast("array<int>").alias("positions"))

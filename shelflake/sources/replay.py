@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.dates import wall_clock
-from shelflake.functions.text import percent_decode
+from shelflake.functions.text import matches_whole, percent_decode
 from shelflake.sources.files import Folder
 from shelflake.sources.landing import LANDING_NAME
 from shelflake.sources.scratch import scratch_folder
@@ -25,6 +25,7 @@ from shelflake.sources.scratch import scratch_folder
 # The named queries that replay a history stop their job at this moment and then start it again.
 RESTART_AT = datetime(2025, 12, 6, 12)
 
+_INSIDE_LANDING = f"{LANDING_NAME}(?:/[^/]++)++"
 # Hadoop hides names that start with "_" or "." and cannot open names that hold ":".
 _NAME_ESCAPES = (("%", "%25"), (":", "%3A"), ("(?<=/)_", "%5F"), (r"(?<=/)\.", "%2E"))
 
@@ -59,7 +60,7 @@ def unpack_landing_files(files: DataFrame, root: str) -> str:
             _write_files(location, batch)
             yield batch.select(["file_path"])
 
-    inside = as_unpacked(files.where(F.col("file_path").startswith(f"{LANDING_NAME}/")))
+    inside = as_unpacked(files.where(matches_whole(F.col("file_path"), _INSIDE_LANDING)))
     written = inside.select("file_path", "file_text").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
     return folder / LANDING_NAME

@@ -24,12 +24,16 @@ from shelflake.sources.scratch import materialize
 from shelflake.streaming.runner import catch_up, for_each_batch
 
 
-def run_all_layers(lake: Lake, landing_dir: str, files_per_batch: int | None = None) -> None:
-    """Carry all new landing files through to the mart, and register the tables and the view."""
-    catch_up(landing_to_bronze(lake, landing_dir, files_per_batch))
+def run_all_layers(lake: Lake, landing_dir: str, files_per_batch: int | None = None) -> int:
+    """Carry all new landing files through to the mart, and register the tables and the view.
+
+    Returns the number of files that were refused for their header.
+    """
+    batches = catch_up(landing_to_bronze(lake, landing_dir, files_per_batch))
     follow_bronze(lake)
     catalog.register_silver(lake)
     catalog.register_gold(lake)
+    return sum(seen.refused_files for batch in batches for seen in batch.observedMetrics.values())
 
 
 def follow_bronze(lake: Lake) -> None:
@@ -39,9 +43,14 @@ def follow_bronze(lake: Lake) -> None:
 
 
 def landing_to_bronze(lake: Lake, landing_dir: str, files_per_batch: int | None = None) -> DataStreamWriter:
-    """Load each CSV file once as it lands. A file with a wrong header adds nothing."""
-    records = landing.raw_records(landing.stream_files(lake.spark, landing_dir, files_per_batch))
-    return _append(lake, "bronze", lake.bronze, cluster_by_date(to_bronze(records, keep=["file_path"])))
+    """Load each CSV file once as it lands.
+
+    A file with a wrong header adds nothing, and is counted in the stream's ``landing`` metric.
+    """
+    files = landing.with_header(landing.stream_files(lake.spark, landing_dir, files_per_batch))
+    refused = F.count_if(landing.header_status() != "ok").alias("refused_files")
+    records = to_bronze(landing.raw_records(files.observe("landing", refused)), keep=["file_path"])
+    return _append(lake, "bronze", lake.bronze, cluster_by_date(records))
 
 
 def records_to_bronze(lake: Lake, raw: DataFrame) -> DataStreamWriter:
@@ -50,10 +59,12 @@ def records_to_bronze(lake: Lake, raw: DataFrame) -> DataStreamWriter:
 
 
 def bronze_to_silver(lake: Lake) -> DataStreamWriter:
+    """Clean each new bronze file into silver."""
     return _append(lake, "silver", lake.silver, to_silver(lake.bronze.read_stream()))
 
 
 def silver_to_gold(lake: Lake) -> DataStreamWriter:
+    """Shape each new silver file into the mart."""
     return _append(lake, "gold", lake.gold, to_gold(lake.silver.read_stream()))
 
 

@@ -50,7 +50,8 @@ def test_batch_jobs_carry_a_crawl_to_the_dashboard(run, tmp_path):
 def test_the_streaming_run_takes_another_storage_format(run, spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "run.csv").write_text(csv_text([listing()]))
-    run("run LAKE --landing @/in --format orc --gold @/mart")
+    (tmp_path / "in" / "other.csv").write_text("Title,Colour\n")
+    assert run("run LAKE --landing @/in --format orc --gold @/mart") == "files refused: 1\n"
     assert list((tmp_path / "mart").glob("scrape_date=2025-01-06/*.orc"))
     run("publish LAKE --format orc --gold @/mart --output @/reports --reports top_discounts")
     assert spark.read.parquet(f"{tmp_path}/reports/top_discounts").count() == 1
