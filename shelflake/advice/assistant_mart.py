@@ -10,24 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.advice.shortlists import PRIOR_REVIEWS
+from shelflake.advice.fact_sheets import fact_sheet, specs_text
+from shelflake.advice.shortlists import weighted_rating
 from shelflake.advice.timing import price_verdict
-from shelflake.functions.specs import specifications
 from shelflake.functions.stars import PLAUSIBLE_SUM
 from shelflake.functions.text import brand
+from shelflake.operators.columns import sorted_structs
 from shelflake.operators.lookup import attach
 from shelflake.plans.offers import OFFER_KEY, PRODUCT, usable_listings, winning_listings
 from shelflake.plans.silver import DEFAULT_IMAGE
 from shelflake.schemas import SILVER_STARS
 from shelflake.sources.scratch import materialize
 
-_VERDICT_SENTENCES = {
-    "new": "It has no earlier price to compare with.",
-    "record_low": "That is its lowest price so far.",
-    "equal_low": "That matches its lowest price so far.",
-    "seen_cheaper": "It has been cheaper.",
-}
-
 
 def product_facts(silver: DataFrame, default_image: str = DEFAULT_IMAGE) -> DataFrame:
     """One row per product ever listed: its last offer, its history and its place in its category.
@@ -41,13 +35,11 @@ def product_facts(silver: DataFrame, default_image: str = DEFAULT_IMAGE) -> Data
         F.round(F.exp(F.avg(F.log("price"))), 2).alias("category_typical_price"),
         F.avg("rating").alias("category_rating"),
     )
-    reviews = F.col("reviews").cast("double")
-    weighted = (reviews * F.col("rating") + PRIOR_REVIEWS * F.col("category_rating")) / (reviews + PRIOR_REVIEWS)
     facts = attach(products, categories, ["category"], spread_by="title").select(
         F.sha2(F.to_json(F.array(*PRODUCT)), 256).alias("product_key"),
         *PRODUCT,
         brand(F.col("title")).alias("brand"),
-        _specs_text().alias("specs"),
+        specs_text(F.col("title")).alias("specs"),
         (F.col("scrape_month") == newest_month).alias("is_current"),
         "first_seen",
         "last_seen",
@@ -61,40 +53,34 @@ def product_facts(silver: DataFrame, default_image: str = DEFAULT_IMAGE) -> Data
         "category_typical_price",
         "rating",
         "reviews",
-        F.round(weighted, 2).alias("weighted_rating"),
+        F.round(weighted_rating(F.col("category_rating")), 2).alias("weighted_rating"),
         "positive_percentage",
         "critical_percentage",
         "bought",
         "image_url",
     )
-    return facts.withColumn("fact_sheet", _fact_sheet()).withColumn("fact_digest", F.sha2("fact_sheet", 256))
+    sheets = facts.withColumn("fact_sheet", fact_sheet())
+    return sheets.withColumn("fact_digest", F.sha2("fact_sheet", 256))
 
 
 def _product_histories(silver: DataFrame, default_image: str) -> DataFrame:
-    five, four, three, two, one = (F.col(name).cast("double") for name in SILVER_STARS)
-    # Each is led by the run time, so that the greatest is the newest one that was really scraped.
-    scraped = {
-        "opinions": F.when(
-            (five + four + three + two + one).between(*PLAUSIBLE_SUM),
-            F.struct("run_timestamp", (five + four).alias("positive"), (two + one).alias("critical")),
-        ),
-        "photo": F.when(~F.col("image_url").isin("", default_image), F.struct("run_timestamp", "image_url")),
-    }
+    details = _scraped_details(default_image)
     months = winning_listings(
-        usable_listings(silver.withColumns(scraped), keep=list(scraped)),
+        usable_listings(silver.withColumns(details), keep=list(details)),
         OFFER_KEY,
         first_seen=F.min("scrape_date"),
         last_seen=F.max("scrape_date"),
-        **{name: F.max(name) for name in scraped},
+        **{name: F.max(name) for name in details},
     )
-    offer = F.struct("scrape_month", "price", "mrp", "reviews", "rating", "bought")
+    offers = sorted_structs("scrape_month", "price", "mrp", "reviews", "rating", "bought")
     products = months.groupBy(*PRODUCT).agg(
-        F.sort_array(F.collect_list(offer), asc=False).alias("offers"),
+        F.reverse(offers).alias("newest_first"),
         F.min("first_seen").alias("first_seen"),
-        *(F.max(name).alias(name) for name in ("last_seen", *scraped)),
+        *(F.max(name).alias(name) for name in ("last_seen", *details)),
     )
-    last, prices = F.col("offers")[0], F.col("offers.price")
+    last, prices = F.col("newest_first")[0], F.col("newest_first.price")
     lowest_earlier = F.array_min(F.slice(prices, 2, F.size(prices)))
+    is_rated = (last["reviews"] > 0) & last["rating"].between(1, 5)
     return products.select(
         *PRODUCT,
         "first_seen",
@@ -102,51 +88,25 @@ def _product_histories(silver: DataFrame, default_image: str) -> DataFrame:
         F.size(prices).alias("months_seen"),
         *(last[name].alias(name) for name in ("scrape_month", "price", "reviews")),
         F.when(last["mrp"] > last["price"], last["mrp"]).alias("mrp"),
-        F.when((last["reviews"] > 0) & last["rating"].between(1, 5), last["rating"]).alias("rating"),
+        F.when(is_rated, last["rating"]).alias("rating"),
         F.when(last["bought"] > 0, last["bought"]).alias("bought"),
         F.array_min(prices).alias("lowest_price"),
         F.array_max(prices).alias("highest_price"),
         price_verdict(last["price"], lowest_earlier).alias("price_verdict"),
-        F.col("opinions.positive").alias("positive_percentage"),
-        F.col("opinions.critical").alias("critical_percentage"),
+        "opinions.positive_percentage",
+        "opinions.critical_percentage",
         "photo.image_url",
     )
 
 
-def _specs_text() -> Column:
-    def spell(spec: Column) -> Column:
-        return F.concat_ws(" ", F.regexp_replace(spec["amount"].cast("string"), r"\.0$", ""), spec["unit"])
-
-    return F.nullif(F.array_join(F.transform(specifications(F.col("title")), spell), ", "), F.lit(""))
-
-
-def _fact_sheet() -> Column:
-    """A few plain sentences. A sentence that would hold an unknown value is null and is skipped."""
-
-    def sentence(*parts: str | Column) -> Column:
-        return F.concat(*map(F.lit, parts))
-
-    def whole(name: str, scale: int = 1) -> Column:
-        return F.format_number(F.col(name) * scale, 0)
-
-    def one_line(name: str) -> Column:
-        return F.trim(F.regexp_replace(name, r"(?U)\s+", " "))
-
-    verdicts = F.create_map(*(F.lit(text) for entry in _VERDICT_SENTENCES.items() for text in entry))
-    return F.concat_ws(
-        " ",
-        sentence(one_line("title"), ". Category: ", one_line("category"), "."),
-        sentence("Specifications: ", F.col("specs"), "."),
-        sentence("Price on ", F.col("last_seen"), ": ₹", whole("price"), "."),
-        verdicts[F.col("price_verdict")],
-        sentence("List price ₹", whole("mrp"), ", so ", whole("discount", 100), "% off."),
-        F.when(
-            F.col("lowest_price") < F.col("highest_price"),
-            sentence("Its price has ranged from ₹", whole("lowest_price"), " to ₹", whole("highest_price"), "."),
-        ),
-        sentence("Rated ", F.col("rating"), " of 5 in ", whole("reviews"), " reviews."),
-        sentence(whole("positive_percentage"), "% gave four or five stars."),
-        sentence(whole("critical_percentage"), "% gave one or two."),
-        sentence("Bought at least ", whole("bought"), " times in the month before."),
-        F.when(~F.col("is_current"), "It was not found in the newest crawl."),
-    )
+def _scraped_details(default_image: str) -> dict[str, Column]:
+    """Structs led by the run time, so that the greatest is the newest that was really scraped."""
+    five, four, three, two, one = (F.col(name).cast("double") for name in SILVER_STARS)
+    has_histogram = (five + four + three + two + one).between(*PLAUSIBLE_SUM)
+    positive = (five + four).alias("positive_percentage")
+    critical = (two + one).alias("critical_percentage")
+    has_photo = ~F.col("image_url").isin("", default_image)
+    return {
+        "opinions": F.when(has_histogram, F.struct("run_timestamp", positive, critical)),
+        "photo": F.when(has_photo, F.struct("run_timestamp", "image_url")),
+    }

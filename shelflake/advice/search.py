@@ -31,7 +31,9 @@ def search_titles(
 
     titles = materialize(offers.select(*_SHOWN, words(F.col("title")).alias("words")))
     scopes = F.array(_scope(F.col("category")), _scope(F.lit(None)))
-    postings = titles.select("*", F.explode(scopes).alias("scope"), F.explode("words").alias("word"))
+    postings = titles.select(
+        "*", F.explode(scopes).alias("scope"), F.explode("words").alias("word")
+    )
 
     anchored = _anchor_on_rarest_word(asked.select("search").distinct(), postings)
     searches, holders = assign_tiles(anchored, postings, _ANCHOR, "search", "title", tile_side)

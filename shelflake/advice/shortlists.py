@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelflake.operators.lookup import attach
@@ -21,12 +21,19 @@ LOWEST_LEVEL = 10
 _SHOWN = [*PRODUCT, "price", "rating", "reviews"]
 
 
-def rating_leaders(offers: DataFrame, count: int = TOP_RATED, prior_reviews: int = PRIOR_REVIEWS) -> DataFrame:
+def weighted_rating(category_mean: Column, prior_reviews: int = PRIOR_REVIEWS) -> Column:
+    """An offer's rating, pulled towards the category's mean the fewer reviews it has."""
+    reviews = F.col("reviews").cast("double")
+    return (reviews * F.col("rating") + prior_reviews * category_mean) / (reviews + prior_reviews)
+
+
+def rating_leaders(
+    offers: DataFrame, count: int = TOP_RATED, prior_reviews: int = PRIOR_REVIEWS
+) -> DataFrame:
     """Each category's best-rated products, with thinly reviewed ones pulled towards the mean."""
     products = materialize(rated(offers).select(*_SHOWN))
     means = products.groupBy("category").agg(F.avg("rating").alias("mean"))
-    reviews = F.col("reviews").cast("double")
-    score = (reviews * F.col("rating") + prior_reviews * F.col("mean")) / (reviews + prior_reviews)
+    score = weighted_rating(F.col("mean"), prior_reviews)
     # Rounding keeps floating-point noise from deciding between equal scores.
     order = [F.round("score", 9).desc(), F.desc("reviews"), "title"]
     scored = attach(products, means, ["category"], spread_by="title").withColumn("score", score)
@@ -49,9 +56,9 @@ def unbeaten_offers(offers: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("reviews", "rating")).alias("strongest"))
         .select("category", "level", "price", "strongest.*")
     )
-    bucket = price_bucket(F.col("price"))
-    swept = with_preceding(rivals, ["category", "level"], bucket, ["price"], F.col("reviews"), F.max)
-    unbeaten = swept.where((level == own_level) & (F.col("reviews") > F.coalesce("preceding", F.lit(0))))
+    bucket, reviews = price_bucket(F.col("price")), F.col("reviews")
+    swept = with_preceding(rivals, ["category", "level"], bucket, ["price"], reviews, F.max)
+    unbeaten = swept.where((level == own_level) & (reviews > F.coalesce("preceding", F.lit(0))))
     point = ["category", "price", "rating", "reviews"]
     return attach(products, unbeaten.select(point), point, spread_by="title").select(*_SHOWN)
 
@@ -84,7 +91,8 @@ def cheaper_alternatives(offers: DataFrame) -> DataFrame:
     marks = marks.withColumn("piece", F.floor(F.log2("price") + 1e-9))
     piece = Window.partitionBy("category", "piece")
     own = F.col("factor") == 1
-    cheaper_here = F.min(F.when(own, F.col("choice"))).over(piece.orderBy("price").rowsBetween(*EARLIER_ROWS))
+    lower_prices = piece.orderBy("price").rowsBetween(*EARLIER_ROWS)
+    cheaper_here = F.min(F.when(own, F.col("choice"))).over(lower_prices)
     reaching_here = F.min(F.when(~own, F.col("choice"))).over(piece.orderBy(F.desc("price")))
     best = marks.withColumn("best", F.least(cheaper_here, reaching_here)).where(own)
     point = ["category", "price"]

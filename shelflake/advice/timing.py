@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.operators.columns import sorted_structs
 from shelflake.plans.offers import PRODUCT
 from shelflake.sources.scratch import materialize
 
@@ -22,11 +23,13 @@ def price_verdict(price: Column, lowest_earlier: Column) -> Column:
 def price_signals(offers: DataFrame) -> DataFrame:
     """Set each offer of the newest month against all earlier offers of its product."""
     # A product has at most one offer per calendar month, which bounds these arrays.
-    series = F.sort_array(F.collect_list(F.struct("scrape_month", "price")))
+    series = sorted_structs("scrape_month", "price")
     products = materialize(
         offers.groupBy(*PRODUCT)
         .agg(series.alias("series"))
-        .selectExpr(*PRODUCT, "element_at(series, -1) AS last", "slice(series, 1, size(series) - 1) AS past")
+        .selectExpr(
+            *PRODUCT, "element_at(series, -1) AS last", "slice(series, 1, size(series) - 1) AS past"
+        )
     )
     newest = products.agg(F.max("last.scrape_month")).scalar()
     current = products.where(F.col("last.scrape_month") == newest).withColumns(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.specs import specifications
+from shelflake.operators.columns import sorted_structs
 from shelflake.plans.offers import OFFER_KEY, PRODUCT
 
 
@@ -14,7 +15,7 @@ def price_per_unit(offers: DataFrame) -> DataFrame:
 
     A product's months are gathered first, so that its title is searched once.
     """
-    products = offers.groupBy(*PRODUCT).agg(F.collect_list(F.struct("scrape_month", "price")).alias("offers"))
+    products = offers.groupBy(*PRODUCT).agg(sorted_structs("scrape_month", "price").alias("offers"))
     return (
         products.select(*PRODUCT, "offers", F.inline(specifications(F.col("title"))))
         .select(*PRODUCT, "unit", "amount", F.inline("offers"))

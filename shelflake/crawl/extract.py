@@ -46,7 +46,7 @@ Matches = Mapping[str, list[Element]]
 
 
 def page_cards(pages: DataFrame) -> DataFrame:
-    """One row per product card: the page's other columns, ``card_no`` from 1, and the card's fields.
+    """One row per product card: the page's other columns, ``card_no`` from 1, and its fields.
 
     A field without an element is the missing-value marker; one whose element lacks the attribute
     is null.

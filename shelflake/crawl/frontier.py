@@ -10,9 +10,11 @@ from shelflake.crawl.extract import card_count
 SEARCH_URL = "https://shop.example/s?k="
 PAGES_PER_CATEGORY = 19
 
+_SEARCH = ["run_ended_at", "category"]
+
 
 def page_url(search_url: str = SEARCH_URL) -> Column:
-    """The URL of ``page_no`` of the search for ``category``. The first page has no page parameter."""
+    """The URL of ``page_no`` of the search for ``category``; page 1 has no page parameter."""
     page_no = F.col("page_no")
     suffix = F.when(page_no > 1, F.concat(F.lit("&page="), page_no)).otherwise("")
     return F.concat(F.lit(search_url), "category", suffix).alias("url")
@@ -26,23 +28,13 @@ def frontier(
     return searches.select("category", _page_numbers(pages)).select("*", page_url(search_url))
 
 
-def gaps(fetches: DataFrame, pages: int = PAGES_PER_CATEGORY, search_url: str = SEARCH_URL) -> DataFrame:
+def gaps(
+    fetches: DataFrame, pages: int = PAGES_PER_CATEGORY, search_url: str = SEARCH_URL
+) -> DataFrame:
     """The pages of each run and category that gave no product card, with the reason.
 
     A page without cards is only a gap if a later page has some. Otherwise the results have ended.
     """
-    search = ["run_ended_at", "category"]
-    outcomes = (
-        fetches.select(*search, "page_no", F.col("html").isNotNull().alias("kept"), card_count().alias("cards"))
-        # Pages outside the expected range only show that the search took place.
-        .withColumn("page_no", F.when(F.col("page_no").between(1, pages), F.col("page_no")).otherwise(0))
-        .groupBy(*search, "page_no")
-        .agg(F.expr("struct(count(*) AS fetches, bool_or(kept) AS kept, max(cards) > 0 AS good)").alias("page"))
-    )
-    searches = outcomes.groupBy(*search).agg(
-        F.map_from_entries(F.collect_list(F.struct("page_no", "page"))).alias("outcomes"),
-        F.max(F.when(F.col("page.good"), F.col("page_no"))).alias("last_good"),
-    )
     page = F.try_element_at("outcomes", "page_no")
     reason = (
         F.when(page.isNull(), "not_fetched")
@@ -50,9 +42,10 @@ def gaps(fetches: DataFrame, pages: int = PAGES_PER_CATEGORY, search_url: str =
         .when(~page.good & (F.col("page_no") < F.col("last_good")), "no_cards")
     )
     return (
-        searches.select("*", _page_numbers(pages))
+        _outcomes_per_search(fetches, pages)
+        .select("*", _page_numbers(pages))
         .select(
-            *search,
+            *_SEARCH,
             "page_no",
             reason.alias("reason"),
             F.coalesce(page.fetches, F.lit(0)).alias("fetches"),
@@ -62,5 +55,23 @@ def gaps(fetches: DataFrame, pages: int = PAGES_PER_CATEGORY, search_url: str =
     )
 
 
+def _outcomes_per_search(fetches: DataFrame, pages: int) -> DataFrame:
+    """Per run and category, a map from page numbers to how they fared, and the last good page."""
+    page_no = F.col("page_no")
+    read = fetches.select(
+        *_SEARCH,
+        # Pages outside the expected range only show that the search took place.
+        F.when(page_no.between(1, pages), page_no).otherwise(0).alias("page_no"),
+        F.isnotnull("html").alias("kept"),
+        card_count().alias("cards"),
+    )
+    outcome = F.expr("struct(count(*) AS fetches, bool_or(kept) AS kept, max(cards) > 0 AS good)")
+    outcomes = read.groupBy(*_SEARCH, "page_no").agg(outcome.alias("page"))
+    return outcomes.groupBy(*_SEARCH).agg(
+        F.map_from_entries(F.collect_list(F.struct("page_no", "page"))).alias("outcomes"),
+        F.max(F.when(F.col("page.good"), page_no)).alias("last_good"),
+    )
+
+
 def _page_numbers(pages: int) -> Column:
     return F.explode(F.sequence(F.lit(1), F.lit(pages))).alias("page_no")

@@ -21,7 +21,8 @@ def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_card_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw fields of every product card on the stored result pages."""
-    return extract.page_cards(read_documents(spark, data_dir, "result_pages").select("page_id", "html"))
+    pages = read_documents(spark, data_dir, "result_pages")
+    return extract.page_cards(pages.select("page_id", "html"))
 
 
 def popover_star_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,9 @@ def write_runs(records: DataFrame, path: str) -> None:
     each with the header.
     """
     gathered = records.hint("rebalance", "file_name")
-    ordered = gathered.sortWithinPartitions("file_name", "category", F.length("product_id"), "product_id")
+    ordered = gathered.sortWithinPartitions(
+        "file_name", "category", F.length("product_id"), "product_id"
+    )
     csv_writer(ordered.withColumnsRenamed(RAW_HEADERS)).partitionBy("file_name").save(path)
 
 

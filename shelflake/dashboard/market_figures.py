@@ -53,7 +53,8 @@ def brand_shares(offers: DataFrame) -> DataFrame:
     """Each brand's share of the products and of the purchases of a category and month."""
     brands = materialize(
         offers.groupBy(*CATEGORY_MONTH, brand(F.col("title")).alias("brand")).agg(
-            F.count("*").alias("products"), F.sum(F.coalesce("bought", F.lit(0))).alias("units_bought")
+            F.count("*").alias("products"),
+            F.sum(F.coalesce("bought", F.lit(0))).alias("units_bought"),
         )
     )
     totals = brands.groupBy(*CATEGORY_MONTH).agg(

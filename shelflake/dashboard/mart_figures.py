@@ -64,7 +64,8 @@ def deepest_discounts(snapshot: DataFrame, count: int = TOP_DISCOUNTS) -> DataFr
     shown = ["product_name", "mrp", "current_price", "discount_amount", "discount_percentage"]
     discounted = categorised(snapshot).where("current_price > 0 AND mrp > current_price")
     order = [F.desc("discount_percentage"), "current_price", "product_name", F.desc("mrp")]
-    ranked = top_k(discounted.select("product_category", *shown).distinct(), ["product_category"], order, count)
+    offers = discounted.select("product_category", *shown).distinct()
+    ranked = top_k(offers, ["product_category"], order, count)
     return ranked.select("product_category", "place", *shown)
 
 
@@ -97,4 +98,8 @@ def star_mix(mart: DataFrame) -> DataFrame:
         star: {"estimated_reviews": F.col(name), "review_share": F.try_divide(name, overall)}
         for star, name in zip(STARS, GOLD_STARS)
     }
-    return reviewed.groupBy(*CATEGORY_DATE).agg(*estimates).select(*CATEGORY_DATE, one_row_each("stars", rows))
+    return (
+        reviewed.groupBy(*CATEGORY_DATE)
+        .agg(*estimates)
+        .select(*CATEGORY_DATE, one_row_each("stars", rows))
+    )

@@ -53,7 +53,9 @@ class TitleSketches:
         )
 
 
-def price_percentiles(mart: DataFrame, percentiles: Sequence[int] = SLIDER_PERCENTILES) -> DataFrame:
+def price_percentiles(
+    mart: DataFrame, percentiles: Sequence[int] = SLIDER_PERCENTILES
+) -> DataFrame:
     """Approximate price percentiles per category, from summaries that merge across tasks."""
     fractions = [percentile / 100 for percentile in percentiles]
     categories = categorised(mart).groupBy("product_category").agg(

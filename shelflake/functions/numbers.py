@@ -40,7 +40,8 @@ def bought_count(text: Column) -> Column:
     """Purchases from ``2.5K+ bought`` (2500), or else the first digits, as in ``300+ bought``."""
     thousands = r"(?<![0-9])([0-9]++)\.?+([0-9]*+)K"
     scaled = F.when(text.contains("K") & text.rlike(thousands), _times_thousand(text, thousands))
-    return F.nullif(scaled.otherwise(F.regexp_extract(text, "[0-9]+", 0)), F.lit("")).try_cast("int")
+    digits = scaled.otherwise(F.regexp_extract(text, "[0-9]+", 0))
+    return F.nullif(digits, F.lit("")).try_cast("int")
 
 
 def rating_value(text: Column) -> Column:
@@ -68,8 +69,8 @@ def legacy_bought_count(text: Column) -> Column:
     """The decimal that starts the text, in thousands before ``k`` or ``K``; 0 without one."""
     thousands = r"\A\s*+([0-9]++)(?:\.([0-9]++))?[kK]"
     units = F.concat(F.lit("0"), F.regexp_extract(text, r"\A\s*+([0-9]++)", 1))
-    digits = F.when(text.isNull(), "0").when(text.rlike(thousands), _times_thousand(text, thousands))
-    return digits.otherwise(units).try_cast("bigint")
+    scaled = F.when(text.rlike(thousands), _times_thousand(text, thousands))
+    return F.coalesce(scaled, units, F.lit("0")).try_cast("bigint")
 
 
 def _unsigned(digits: Column, data_type: str) -> Column:

@@ -19,7 +19,9 @@ def specifications(title: Column) -> Column:
         known = F.array_contains(kept["unit"], spec["unit"])
         return F.when(known, kept).otherwise(F.array_append(kept, spec))
 
-    return F.aggregate(found, F.array().cast("array<struct<unit string, amount double>>"), add_if_new)
+    return F.aggregate(
+        found, F.array().cast("array<struct<unit string, amount double>>"), add_if_new
+    )
 
 
 def first_specification(title: Column) -> Column:

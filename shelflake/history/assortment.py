@@ -32,7 +32,8 @@ def month_transitions(offers: DataFrame, *aggregates: Column) -> DataFrame:
         .agg(F.count("*").alias("products"), *aggregates)
     )
     by_month = Window.partitionBy("category").orderBy(month_number(F.col("scrape_month")))
-    previous_crawl = F.max("scrape_month").over(by_month.rangeBetween(Window.unboundedPreceding, -1))
+    earlier_months = by_month.rangeBetween(Window.unboundedPreceding, -1)
+    previous_crawl = F.max("scrape_month").over(earlier_months)
     return transitions.withColumn("in_previous_crawl", F.col("previous_month") == previous_crawl)
 
 

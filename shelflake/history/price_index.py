@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.history.assortment import category_timeline, month_transitions
+from shelflake.operators.columns import sorted_structs
 from shelflake.plans.offers import CATEGORY_MONTH, PRODUCT
 
 BASE_LEVEL = 100
@@ -15,14 +16,14 @@ BASE_LEVEL = 100
 
 def chained_index(offers: DataFrame) -> DataFrame:
     """Chain, from crawl to crawl, the geometric mean price change of the products seen in both."""
-    log_changes = F.sum(F.log(F.col("price") / F.col("previous_price"))).alias("log_changes")
+    log_change = F.avg(F.log(F.col("price") / F.col("previous_price"))).alias("log_change")
     matched = F.col("in_previous_crawl")
     months = (
-        month_transitions(offers, log_changes)
+        month_transitions(offers, log_change)
         .groupBy(*CATEGORY_MONTH)
         .agg(
             F.sum(F.when(matched, F.col("products")).otherwise(0)).alias("matched_products"),
-            F.sum(F.when(matched, F.col("log_changes") / F.col("products")).otherwise(0.0)).alias("log_link"),
+            F.sum(F.when(matched, F.col("log_change")).otherwise(0.0)).alias("log_link"),
         )
     )
     return months.select(
@@ -42,14 +43,19 @@ def fixed_effects_index(offers: DataFrame) -> DataFrame:
     first has no index.
     """
     sightings = offers.groupBy(*PRODUCT).agg(
-        F.sort_array(F.collect_list(F.struct("scrape_month", F.log("price").alias("level")))).alias("seen"),
+        sorted_structs("scrape_month", F.log("price").alias("level")).alias("seen"),
         F.avg(F.log("price")).alias("mean_level"),
     )
     # Products seen in the same months add the same terms to the matrix, so they are summed first.
     patterns = (
-        sightings.select("category", "mean_level", F.col("seen.scrape_month").alias("months"), F.inline("seen"))
+        sightings.select(
+            "category", "mean_level", F.col("seen.scrape_month").alias("months"), F.inline("seen")
+        )
         .groupBy(*CATEGORY_MONTH, "months")
-        .agg(F.count("*").alias("products"), F.sum(F.col("level") - F.col("mean_level")).alias("deviation"))
+        .agg(
+            F.count("*").alias("products"),
+            F.sum(F.col("level") - F.col("mean_level")).alias("deviation"),
+        )
     )
     cells = (
         patterns.withColumn("other_month", F.explode("months"))
@@ -76,7 +82,8 @@ def _solve_month_effects(cells: pd.DataFrame) -> pd.DataFrame:
         connected = wider
     free = np.flatnonzero(connected)[1:]
     effects = np.where(connected, 0.0, np.nan)
-    effects[free] = np.linalg.solve((np.diag(offers) - overlap)[np.ix_(free, free)], deviation[free])
+    normal_matrix = np.diag(offers) - overlap
+    effects[free] = np.linalg.solve(normal_matrix[np.ix_(free, free)], deviation[free])
     return pd.DataFrame(
         {
             "category": cells["category"].iloc[0],

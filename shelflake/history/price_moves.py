@@ -65,7 +65,9 @@ def inflated_list_prices(
     return (
         offers.withColumn("lookback", F.collect_list(F.struct("price", "mrp")).over(lookback))
         .where((F.size("lookback") >= min_offers) & (F.col("mrp") > F.col("price")))
-        .withColumns({f"usual_{name}": median_of(F.col(f"lookback.{name}")) for name in ("price", "mrp")})
+        .withColumns(
+            {f"usual_{name}": median_of(F.col(f"lookback.{name}")) for name in ("price", "mrp")}
+        )
         .where("mrp > usual_mrp AND price >= usual_price")
         .selectExpr(
             *OFFER_KEY,

@@ -61,11 +61,14 @@ class PriceHistory:
         self.versions = UpsertTable(spark, f"{path}/versions", _VERSION_SCHEMA, PRODUCT)
 
     def read(self) -> DataFrame:
+        """All versions of every product."""
         return self.versions.read()
 
     def merge(self, silver: DataFrame) -> None:
         """Work newly arrived silver rows in. After a stop, merge the same rows again."""
-        offers = materialize(winning_listings(usable_listings(silver), OFFER_KEY, arrived=F.lit(True)))
+        offers = materialize(
+            winning_listings(usable_listings(silver), OFFER_KEY, arrived=F.lit(True))
+        )
         if self.offers.commits():
             known = self.offers.read().join(offers, PRODUCT, "left_semi")
             both = known.unionByName(offers, allowMissingColumns=True)

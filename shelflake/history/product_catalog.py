@@ -23,6 +23,7 @@ class ProductCatalog:
         self.table = UpsertTable(spark, path, _SCHEMA, PRODUCT)
 
     def read(self) -> DataFrame:
+        """The current entry of every product ever listed."""
         return self.table.read().drop("run_timestamp")
 
     def merge(self, silver: DataFrame) -> None:
@@ -37,4 +38,6 @@ class ProductCatalog:
 
 
 def _one_entry_each(entries: DataFrame) -> DataFrame:
-    return winning_listings(entries, PRODUCT, first_seen=F.min("first_seen"), last_seen=F.max("last_seen"))
+    return winning_listings(
+        entries, PRODUCT, first_seen=F.min("first_seen"), last_seen=F.max("last_seen")
+    )

@@ -11,7 +11,6 @@ from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelflake.lake.layout import Lake
 from shelflake.plans.bronze import to_bronze
@@ -47,7 +46,9 @@ def adopt_ledger(lake: Lake, loaded: DataFrame) -> None:
     ledger(lake).commit(entries)
 
 
-def ingest_new_files(lake: Lake, landing_dir: str, files_per_load: int = FILES_PER_LOAD) -> IngestReport:
+def ingest_new_files(
+    lake: Lake, landing_dir: str, files_per_load: int = FILES_PER_LOAD
+) -> IngestReport:
     """Append the records of all new CSV files in ``landing_dir`` to bronze, in path order.
 
     A file with a wrong header is refused without stopping the others. The ledger names it, and it

@@ -30,7 +30,7 @@ def bronze_ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     files = read_table(spark, data_dir, "landing_files")
     landing_dir = replay.unpack_landing_files(files, scratch_folder(spark, "landing"))
-    ingest.adopt_ledger(lake, read_table(spark, data_dir, "ingest_ledger").transform(replay.as_unpacked))
+    ingest.adopt_ledger(lake, replay.as_unpacked(read_table(spark, data_dir, "ingest_ledger")))
     ingest.ingest_new_files(lake, landing_dir)
     return replay.as_archived(lake.bronze.read())
 
@@ -80,7 +80,7 @@ def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair a bronze table with repeated rows: the rows that remain, and how often each was there."""
+    """Repair bronze after repeated loads: the rows that remain, and how often each was there."""
     return repair.deduplicate_bronze(_lake_with_bronze(spark, data_dir))
 
 
@@ -91,7 +91,9 @@ def late_partition_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     full_load.append_history(lake, earlier)
     full_load.build_silver(lake)
     lake.gold.append(to_gold(lake.silver.read()))
-    before = materialize(lake.gold.read().groupBy("scrape_date").agg(F.count("*").alias("rows_before")))
+    before = materialize(
+        lake.gold.read().groupBy("scrape_date").agg(F.count("*").alias("rows_before"))
+    )
 
     full_load.append_history(lake, later)
     repair.backfill(lake, dates_of(to_bronze(later)))
@@ -99,10 +101,16 @@ def late_partition_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     after = lake.gold.read().groupBy("scrape_date").agg(
         F.count("*").alias("rows_after"), F.sum("current_price").alias("price_total")
     )
-    return after.join(before, "scrape_date", "left").fillna({"rows_before": 0}).selectExpr(
+    rows_before = F.coalesce("rows_before", F.lit(0))
+    action = (
+        F.when(rows_before == 0, "added")
+        .when(rows_before == F.col("rows_after"), "untouched")
+        .otherwise("rebuilt")
+    )
+    return after.join(before, "scrape_date", "left").select(
         "scrape_date",
-        "CASE rows_before WHEN 0 THEN 'added' WHEN rows_after THEN 'untouched' ELSE 'rebuilt' END AS action",
-        "rows_before",
+        action.alias("action"),
+        rows_before.alias("rows_before"),
         "rows_after",
         "price_total",
     )

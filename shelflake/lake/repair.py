@@ -23,7 +23,9 @@ def deduplicate_bronze(lake: Lake) -> DataFrame:
     Dates without repeats stay as stored. Of several files that held a row, the first is kept.
     """
     groups = lake.bronze.read().groupBy(*BRONZE)
-    distinct = materialize(groups.agg(F.min("file_path").alias("file_path"), F.count("*").alias("copies")))
+    distinct = materialize(
+        groups.agg(F.min("file_path").alias("file_path"), F.count("*").alias("copies"))
+    )
     repeated = dates_of(distinct.where("copies > 1"))
     if repeated:
         lake.bronze.replace_dates(cluster_by_date(on_dates(distinct, repeated).drop("copies")))
@@ -35,7 +37,11 @@ def stale_dates(lake: Lake, candidates: Collection[date] | None = None) -> list[
 
     ``candidates`` limits the check, and the reading, to the dates that late files have touched.
     """
-    layers = {"due": to_silver(lake.bronze.read()), "silver": lake.silver.read(), "gold": lake.gold.read()}
+    layers = {
+        "due": to_silver(lake.bronze.read()),
+        "silver": lake.silver.read(),
+        "gold": lake.gold.read(),
+    }
     rows = reduce(
         DataFrame.unionByName,
         (layer.select("scrape_date", F.lit(name).alias("layer")) for name, layer in layers.items()),

@@ -35,7 +35,9 @@ def title_clusters(silver: DataFrame, default_image: str = DEFAULT_IMAGE) -> Dat
         sightings.select("title")
         .distinct()
         .join(attach(linked, clusters, ["component"], spread_by="title"), "title", "left")
-        .selectExpr("title", "coalesce(least, title) AS cluster_title", "coalesce(size, 1L) AS cluster_size")
+        .selectExpr(
+            "title", "coalesce(least, title) AS cluster_title", "coalesce(size, 1L) AS cluster_size"
+        )
     )
 
 

@@ -32,11 +32,15 @@ PICKS_PER_TITLE = 256
 
 
 def near_duplicate_pairs(products: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
-    """The pairs of distinct products of one category whose word sets reach this Jaccard similarity."""
+    """The pairs of a category's distinct products whose word sets reach this Jaccard index."""
     titles = materialize(rarest_first(products).withColumn("length", F.size("words")))
     as_longer, as_shorter = _signatures(titles, threshold)
     longer, shorter = assign_tiles(
-        as_longer, as_shorter.toDF("signature", "other", "other_length"), ["signature"], "id", "other"
+        as_longer,
+        as_shorter.toDF("signature", "other", "other_length"),
+        ["signature"],
+        "id",
+        "other",
     )
     candidates = (
         join_tiles(longer, shorter, ["signature"])
@@ -60,7 +64,7 @@ def near_duplicate_pairs(products: DataFrame, threshold: Fraction = MIN_SIMILARI
 
 
 def _signatures(titles: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
-    """Each title's ``(signature, id, length)`` as the longer title of a pair, and as the shorter."""
+    """Each title's ``(signature, id, length)`` as the longer of a pair, and as the shorter."""
     length = F.col("length")
     # The longer title decides how long a pick may be, so the shorter one serves every such limit.
     longest_partner = F.floor(length * threshold.denominator / threshold.numerator).cast("int")
@@ -81,19 +85,24 @@ def _signatures(titles: DataFrame, threshold: Fraction) -> tuple[DataFrame, Data
 
 
 def _grow_picks(picks: DataFrame) -> DataFrame:
-    """Extend every incomplete pick by each word that its remaining skips allow, one word per step."""
-    picks = picks.selectExpr("*", "-1 AS last", "0L AS signature", "double(category_size) AS expected")
+    """Extend every incomplete pick by each word that its skips allow, one word per step."""
+    picks = picks.selectExpr(
+        "*", "-1 AS last", "0L AS signature", "double(category_size) AS expected"
+    )
     for size in range(LONGEST_PICK):
         complete = f"{size} > 0 AND (expected <= {SMALL_BLOCK} OR longest <= {size})"
         choices = F.expr(f"if({complete}, NULL, sequence(last + 1, skips + {size}))")
         # Words with equal counts mostly form one phrase, and a second word of it narrows nothing.
-        narrowing = "if(next IS NULL OR holders[next] <=> get(holders, last), 1, holders[next] / category_size)"
+        adds_nothing = "next IS NULL OR holders[next] <=> get(holders, last)"
+        narrowing = f"if({adds_nothing}, 1, holders[next] / category_size)"
         picks = (
             picks.withColumn("next", F.explode_outer(choices))
             .where("next IS NULL OR holders[next] > 1")
             .withColumns(
                 {
-                    "signature": F.expr("if(next IS NULL, signature, xxhash64(signature, words[next]))"),
+                    "signature": F.expr(
+                        "if(next IS NULL, signature, xxhash64(signature, words[next]))"
+                    ),
                     "expected": F.expr(f"expected * {narrowing}"),
                     "last": F.col("next"),
                 }
@@ -110,7 +119,9 @@ def _longest_pick(length: Column, threshold: Fraction) -> Column:
     least_shared = _share_of(length, threshold)
     limit = F.lit(1)
     for size in range(2, LONGEST_PICK + 1):
-        affordable = max(s for s in range(PICKS_PER_TITLE) if math.comb(s + size, size) <= PICKS_PER_TITLE)
+        affordable = max(
+            s for s in range(PICKS_PER_TITLE) if math.comb(s + size, size) <= PICKS_PER_TITLE
+        )
         limit = F.when(length - least_shared <= affordable, size).otherwise(limit)
     return F.least(limit, least_shared)
 

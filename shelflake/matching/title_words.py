@@ -1,4 +1,4 @@
-"""Titles as lists of words from rare to common, the form that both similarity searches start from."""
+"""Titles as lists of words from rare to common, which both similarity searches start from."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import words
+from shelflake.operators.columns import sorted_structs
 from shelflake.operators.lookup import attach
 from shelflake.plans.offers import PRODUCT
 from shelflake.sources.scratch import materialize
@@ -25,7 +26,7 @@ def rarest_first(products: DataFrame) -> DataFrame:
     ordered = (
         attach(postings, frequencies, ["word"], spread_by="id")
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("holders", "word"))).alias("ordered"))
+        .agg(sorted_structs("holders", "word").alias("ordered"))
         .selectExpr("id", "ordered.word AS words", "ordered.holders AS holders")
     )
     sizes = titles.groupBy("category").agg(F.count("*").alias("category_size"))

@@ -1 +1 @@
-"""Estimates learned from the listings. Training is distributed and gives the same model each run."""
+"""Estimates learned from the listings. Training is distributed and repeatable."""

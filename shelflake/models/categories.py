@@ -39,12 +39,13 @@ class CategoryModel:
         votes = uses.join(totals, "word").where(share >= MIN_SHARE).select("word", "category", vote)
         self.votes = Lookup(votes, ["word"])
         sizes = examples.groupBy("category").agg(F.sum("weight").alias("size"))
-        self.largest_category = sizes.orderBy(F.desc("size"), "category").limit(1).select("category")
+        self.largest_category = sizes.orderBy(F.desc("size"), "category").limit(1).drop("size")
 
     def predict(self, titles: DataFrame) -> DataFrame:
-        """Add ``predicted_category`` to distinct rows. Without a known word it is the largest one."""
+        """Add ``predicted_category`` to distinct rows; the largest one if no word is known."""
         # Spread by title first, so that with broadcast votes no ballot is ever shuffled.
-        ballots = titles.repartition("title").withColumn("word", F.explode_outer(words(F.col("title"))))
+        titles = titles.repartition("title")
+        ballots = titles.withColumn("word", F.explode_outer(words(F.col("title"))))
         tallies = (
             self.votes.attach(ballots, spread_by="title", how="left")
             .groupBy(*titles.columns, "category")
@@ -60,8 +61,11 @@ def categorise_exports(offers: DataFrame, exports: DataFrame, since: date) -> Da
 
     The offer titles first seen from then on are predicted too, as a holdout to check the model by.
     """
-    products = materialize(offers.groupBy(*PRODUCT).agg(F.count_if(F.col("scrape_month") < since).alias("weight")))
+    products = materialize(
+        offers.groupBy(*PRODUCT).agg(F.count_if(F.col("scrape_month") < since).alias("weight"))
+    )
     holdout = products.groupBy("title").agg(F.sum("weight").alias("weight")).where("weight = 0")
-    legacy = exports.where(~is_missing(F.col("title")) & (F.col("title") != "")).select("title").distinct()
-    titles = legacy.selectExpr("'legacy' AS origin", "title").union(holdout.selectExpr("'holdout'", "title"))
+    titled = exports.where(~is_missing(F.col("title")) & (F.col("title") != ""))
+    legacy = titled.selectExpr("'legacy' AS origin", "title").distinct()
+    titles = legacy.unionByName(holdout.selectExpr("'holdout' AS origin", "title"))
     return CategoryModel(products.where("weight > 0")).predict(titles)

@@ -7,10 +7,9 @@ table with one row per group, so the model grows with the assortment and is appl
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.specs import first_specification
@@ -27,33 +26,39 @@ LINE_WORDS = 3
 # Each group's effect is shrunk as if it also had this many products that need no correction.
 PRIOR_PRODUCTS = {"category": 0.1, "brand": 2.0, "line": 0.25}
 
-Step = Callable[[DataFrame], DataFrame]
+# Bounds that keep every feature and every fair price finite.
+_LARGEST_AMOUNT = 1e9
+_LARGEST_LOG_PRICE = 80.0
 
 
 class FairPriceModel:
     """Fitted on products with ``category``, ``title``, ``rating``, ``reviews`` and ``price``."""
 
     def __init__(self, products: DataFrame) -> None:
-        self._steps: list[Step] = []
-        examples = materialize(_describe(products).withColumn("level", F.log("price")))
-        overall = examples.agg(F.avg("level")).first()[0] or 0.0
-        examples = self._add(lambda rows: rows.withColumn("estimate", F.lit(overall)), examples)
-        examples = self._add(_relative_size(examples), examples)
-        examples = materialize(self._add(_group_effect(examples, "category"), examples))
-        examples = self._add(_numeric_effect(examples), examples)
-        examples = self._add(_group_effect(examples, "brand"), examples)
-        self._add(_group_effect(examples, "line"), examples)
+        examples = materialize(_describe(products))
+        self.overall = examples.agg(F.avg(F.log("price"))).first()[0] or 0.0
+        sizes = examples.groupBy("category", "unit").agg(F.avg("size").alias("typical_size"))
+        self.sizes = Lookup(sizes, ["category", "unit"])
+
+        examples = self._start(examples)
+        self.categories = _fit_effects(examples, "category")
+        examples = materialize(_add_effects(examples, self.categories))
+        self.numeric = fit_regression(examples, _features(), _residual(), untrained=F.lit(0.0))
+        examples = _add(examples, self.numeric)
+        self.brands = _fit_effects(examples, "brand")
+        self.lines = _fit_effects(_add_effects(examples, self.brands), "line")
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add ``fair_price``. Whatever the model has not seen has no effect on it."""
-        rows = _describe(products)
-        for step in self._steps:
-            rows = step(rows)
-        return rows.select(*products.columns, F.exp(clip(F.col("estimate"), -80.0, 80.0)).alias("fair_price"))
+        rows = _add_effects(self._start(_describe(products)), self.categories)
+        rows = _add(materialize(rows), self.numeric)
+        rows = _add_effects(_add_effects(rows, self.brands), self.lines)
+        level = clip(F.col("estimate"), -_LARGEST_LOG_PRICE, _LARGEST_LOG_PRICE)
+        return rows.select(*products.columns, F.exp(level).alias("fair_price"))
 
-    def _add(self, step: Step, examples: DataFrame) -> DataFrame:
-        self._steps.append(step)
-        return step(examples)
+    def _start(self, described: DataFrame) -> DataFrame:
+        rows = self.sizes.attach(described, spread_by="title", how="left")
+        return rows.withColumn("estimate", F.lit(self.overall))
 
 
 def judge_newcomers(offers: DataFrame, since: date) -> DataFrame:
@@ -68,8 +73,9 @@ def judge_newcomers(offers: DataFrame, since: date) -> DataFrame:
         )
         .select(*PRODUCT, "first.*", "usual_price")
     )
-    model = FairPriceModel(products.where("usual_price IS NOT NULL").withColumn("price", F.col("usual_price")))
-    return model.predict(products.where("usual_price IS NULL")).select(*PRODUCT, "price", "fair_price")
+    known = products.where("usual_price IS NOT NULL").withColumn("price", F.col("usual_price"))
+    newcomers = products.where("usual_price IS NULL")
+    return FairPriceModel(known).predict(newcomers).select(*PRODUCT, "price", "fair_price")
 
 
 def _describe(products: DataFrame) -> DataFrame:
@@ -79,31 +85,32 @@ def _describe(products: DataFrame) -> DataFrame:
             "brand": brand(title),
             "line": F.concat_ws(" ", "category", F.slice(words(title), 1, LINE_WORDS)),
             "unit": spec["unit"],
-            "size": F.when(spec["amount"] < 1e9, F.log1p(spec["amount"])),
+            "size": F.when(spec["amount"] < _LARGEST_AMOUNT, F.log1p(spec["amount"])),
         }
     )
 
 
-def _relative_size(examples: DataFrame) -> Step:
-    keys = ["category", "unit"]
-    typical = Lookup(examples.groupBy(*keys).agg(F.avg("size").alias("typical_size")), keys)
-    relative = clip(F.col("size") - F.col("typical_size"), -2.0, 2.0)
-    return lambda rows: typical.attach(rows, "title", "left").withColumn("relative_size", relative)
+def _features() -> list[Column]:
+    return [
+        clip(F.col("size") - F.col("typical_size"), -2.0, 2.0),
+        clip(F.col("rating"), 0.0, 5.0),
+        clip(F.log1p("reviews"), 0.0, 15.0),
+    ]
 
 
-def _group_effect(examples: DataFrame, key: str) -> Step:
-    effect = F.sum(F.col("level") - F.col("estimate")) / (F.count("*") + PRIOR_PRODUCTS[key])
-    effects = Lookup(examples.groupBy(key).agg(effect.alias("effect")), [key])
-    corrected = F.col("estimate") + F.coalesce("effect", F.lit(0.0))
+def _residual() -> Column:
+    return F.log("price") - F.col("estimate")
 
-    def correct(rows: DataFrame) -> DataFrame:
-        found = effects.attach(rows, spread_by="title", how="left")
-        return found.withColumn("estimate", corrected).drop("effect")
 
-    return correct
+def _fit_effects(examples: DataFrame, key: str) -> Lookup:
+    effect = F.sum(_residual()) / (F.count("*") + PRIOR_PRODUCTS[key])
+    return Lookup(examples.groupBy(key).agg(effect.alias("effect")), [key])
 
 
-def _numeric_effect(examples: DataFrame) -> Step:
-    features = [F.col("relative_size"), clip(F.col("rating"), 0.0, 5.0), clip(F.log1p("reviews"), 0.0, 15.0)]
-    effect = fit_regression(examples, features, F.col("level") - F.col("estimate"), untrained=F.lit(0.0))
-    return lambda rows: rows.withColumn("estimate", F.col("estimate") + effect)
+def _add_effects(rows: DataFrame, effects: Lookup) -> DataFrame:
+    found = effects.attach(rows, spread_by="title", how="left")
+    return _add(found, F.coalesce("effect", F.lit(0.0))).drop("effect")
+
+
+def _add(rows: DataFrame, effect: Column) -> DataFrame:
+    return rows.withColumn("estimate", F.col("estimate") + effect)

@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 RIDGE = 1e-4
 
 
-def fit_regression(examples: DataFrame, features: Sequence[Column], label: Column, untrained: Column) -> Column:
+def fit_regression(
+    examples: DataFrame, features: Sequence[Column], label: Column, untrained: Column
+) -> Column:
     """The least-squares estimate of ``label``, or ``untrained`` if there are no examples."""
     if examples.isEmpty():
         return untrained
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(_vectors(examples, features, label))
+    estimator = LinearRegression(solver="normal", regParam=RIDGE)
+    model = estimator.fit(_vectors(examples, features, label))
     return _weighted_sum(features, model.coefficients, model.intercept)
 
 
@@ -29,7 +32,8 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Co
     """The logistic estimate of the chance of ``outcome``; one half if there are no examples."""
     if examples.isEmpty():
         return F.lit(0.5)
-    model = LogisticRegression(family="binomial", regParam=RIDGE).fit(_vectors(examples, features, outcome))
+    estimator = LogisticRegression(family="binomial", regParam=RIDGE)
+    model = estimator.fit(_vectors(examples, features, outcome))
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 
 

@@ -42,8 +42,16 @@ def forecast_purchases(offers: DataFrame) -> DataFrame:
     cases = history.where("bought IS NOT NULL AND previous_bought IS NOT NULL")
 
     last_demand = F.log1p("previous_bought")
-    features = [last_demand, F.col("usual_demand"), F.col("over_last"), F.col("over_usual"), F.col("discount")]
-    estimate = fit_regression(cases.where(~is_current), features, F.log1p("bought"), untrained=last_demand)
+    features = [
+        last_demand,
+        F.col("usual_demand"),
+        F.col("over_last"),
+        F.col("over_usual"),
+        F.col("discount"),
+    ]
+    estimate = fit_regression(
+        cases.where(~is_current), features, F.log1p("bought"), untrained=last_demand
+    )
     predicted = F.expm1(F.greatest(estimate, F.lit(0.0))).alias("predicted_bought")
     return cases.where(is_current).select(*PRODUCT, "previous_bought", "bought", predicted)
 
@@ -61,9 +69,20 @@ def drop_chances(offers: DataFrame, percent: int = DROP_PERCENT) -> DataFrame:
 
     moves = [F.col("over_last"), F.col("over_usual")]
     rises = [F.greatest(move, F.lit(0.0)) for move in moves]
-    features = [*moves, *rises, F.col("over_lowest"), F.col("discount"), F.col("discount") == 0, F.col("is_first")]
-    chance = fit_probability(history.where(~is_recent & F.isnotnull("dropped")), features, F.col("dropped"))
-    return history.where(is_recent).select(*OFFER_KEY, "price", "dropped", chance.alias("drop_chance"))
+    features = [
+        *moves,
+        *rises,
+        F.col("over_lowest"),
+        F.col("discount"),
+        F.col("discount") == 0,
+        F.col("is_first"),
+    ]
+    chance = fit_probability(
+        history.where(~is_recent & F.isnotnull("dropped")), features, F.col("dropped")
+    )
+    return history.where(is_recent).select(
+        *OFFER_KEY, "price", "dropped", chance.alias("drop_chance")
+    )
 
 
 def _with_price_context(offers: DataFrame) -> DataFrame:
@@ -75,7 +94,10 @@ def _with_price_context(offers: DataFrame) -> DataFrame:
         "over_usual": median_of(prices),
         "over_lowest": F.array_min(prices),
     }
-    context = {name: clip(F.log(price / past), -LARGEST_MOVE, LARGEST_MOVE) for name, past in benchmarks.items()}
+    context = {
+        name: clip(F.log(price / past), -LARGEST_MOVE, LARGEST_MOVE)
+        for name, past in benchmarks.items()
+    }
     context["discount"] = clip(1 - F.try_divide(price, F.col("mrp")), 0.0, 1.0)
     context["is_first"] = F.size(prices) == 0
     return offers.withColumn("recent_prices", recent).withColumns(context).drop("recent_prices")

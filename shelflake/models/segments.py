@@ -33,7 +33,9 @@ def segment_offers(offers: DataFrame, count: int = SEGMENTS, seed: int = 0) -> D
     same for any number of offers. Every offer is then assigned to its own nearest centre.
     """
     levels = [f"{expression} AS {name}" for name, expression in FEATURES.items()]
-    points = _standardise(materialize(rated(offers).where("bought IS NOT NULL").selectExpr(*PRODUCT, *levels)))
+    points = _standardise(
+        materialize(rated(offers).where("bought IS NOT NULL").selectExpr(*PRODUCT, *levels))
+    )
     distances = ", ".join(
         " + ".join(f"pow({name} - {float(value)!r}D, 2)" for name, value in zip(FEATURES, centre))
         for centre in _centres(points, count, seed)
@@ -46,7 +48,10 @@ def segment_offers(offers: DataFrame, count: int = SEGMENTS, seed: int = 0) -> D
 def _standardise(points: DataFrame) -> DataFrame:
     # A constant feature is told by its extremes; its computed deviation can be rounding noise.
     moments = points.selectExpr(
-        *(f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), NULL))" for name in FEATURES)
+        *(
+            f"struct(avg({name}), if(min({name}) < max({name}), stddev_pop({name}), NULL))"
+            for name in FEATURES
+        )
     ).first()
     return points.withColumns(
         {

@@ -36,7 +36,11 @@ def estimate_star_shares(mart: DataFrame) -> DataFrame:
         name: 100 * math.comb(4, star - 1) * F.pow(high, star - 1) * F.pow(1 - high, 5 - star)
         for name, star in zip(ESTIMATES, STARS)
     }
-    wanted = reviewed.where(F.col("scrape_date") == newest).drop("histograms", *GOLD_STARS).withColumns(binomial)
+    wanted = (
+        reviewed.where(F.col("scrape_date") == newest)
+        .drop("histograms", *GOLD_STARS)
+        .withColumns(binomial)
+    )
     for keys in (["avg_rating"], ["avg_rating", "review_band"]):
         wanted = _refine(wanted, earlier, keys)
     return wanted.select("avg_rating", "total_reviews", "incomplete_rows", *ESTIMATES)
@@ -51,7 +55,10 @@ def _summarise(mart: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(star_sum IS NULL) AS incomplete_rows"),
             F.expr(f"count_if({usable}) AS histograms"),
-            *(F.expr(f"sum(if({usable}, 100D * {name} / star_sum, 0D)) AS {name}") for name in GOLD_STARS),
+            *(
+                F.expr(f"sum(if({usable}, 100D * {name} / star_sum, 0D)) AS {name}")
+                for name in GOLD_STARS
+            ),
         )
     )
 

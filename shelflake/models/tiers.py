@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelflake.operators.columns import sorted_structs
 from shelflake.operators.lookup import Lookup, attach
 from shelflake.operators.running import price_at, with_price_ranks
 from shelflake.plans.offers import PRODUCT
@@ -61,13 +62,17 @@ def _cluster_in_task(counts: pd.DataFrame) -> pd.DataFrame:
         if np.array_equal(previous, starts):
             break
         centres = np.add.reduceat(levels * weights, starts) / np.add.reduceat(weights, starts)
-    return pd.DataFrame({"category": counts["category"].iloc[0], "lowest": prices[starts], "centre": centres})
+    return pd.DataFrame(
+        {"category": counts["category"].iloc[0], "lowest": prices[starts], "centre": centres}
+    )
 
 
 def _cluster_in_passes(counts: DataFrame) -> DataFrame:
     ranked = materialize(with_price_ranks(counts, ["category"]))
     level, weight = F.log("price"), F.col("count")
-    seeds = F.array(*(price_at(F.ceil(F.col("total") * sixth / 6) - 1) for sixth in STARTING_SIXTHS))
+    seeds = F.array(
+        *(price_at(F.ceil(F.col("total") * sixth / 6) - 1) for sixth in STARTING_SIXTHS)
+    )
     tiers = (
         ranked.groupBy("category")
         .agg(F.explode(F.array_distinct(seeds)).alias("price"))
@@ -87,4 +92,4 @@ def _cluster_in_passes(counts: DataFrame) -> DataFrame:
 
 
 def _per_category(tiers: DataFrame) -> DataFrame:
-    return tiers.groupBy("category").agg(F.sort_array(F.collect_list(F.struct("centre", "lowest"))).alias("tiers"))
+    return tiers.groupBy("category").agg(sorted_structs("centre", "lowest").alias("tiers"))

@@ -24,5 +24,10 @@ def one_row_each(label: str, rows: Mapping[object, Mapping[str, Column]]) -> Col
     return F.inline(F.array(*structs))
 
 
+def sorted_structs(*fields: Column | str) -> Column:
+    """Aggregate a group into a sorted array of structs. Only for groups of bounded size."""
+    return F.sort_array(F.collect_list(F.struct(*fields)))
+
+
 def _struct(columns: Mapping[str, Column]) -> Column:
     return F.struct(*(column.alias(name) for name, column in columns.items()))

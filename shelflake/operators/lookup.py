@@ -32,6 +32,7 @@ class Lookup:
         self.size_in_bytes = _measure(self.table)
 
     def is_empty(self) -> bool:
+        """Whether the table has no rows, which is known without a further job."""
         return self.size_in_bytes == 0
 
     def attach(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:

@@ -43,6 +43,7 @@ def with_preceding(
     rows = rows.withColumns({"_bucket": bucket, "_value": value, "_is_row": F.lit(True)})
     value = F.col("_value")
     group = Window.partitionBy(*keys)
+    earlier_buckets = group.orderBy("_bucket").rowsBetween(*EARLIER_ROWS)
     # One extra row opens each bucket and carries in what all earlier buckets amount to.
     openers = (
         rows.groupBy(*keys, "_bucket")
@@ -50,22 +51,27 @@ def with_preceding(
         .select(
             *keys,
             "_bucket",
-            aggregate(value).over(group.orderBy("_bucket").rowsBetween(*EARLIER_ROWS)).alias("_value"),
+            aggregate(value).over(earlier_buckets).alias("_value"),
             aggregate(value).over(group).alias("total"),
             F.lit(False).alias("_is_row"),
         )
     )
-    earlier = Window.partitionBy(*keys, "_bucket").orderBy("_is_row", *order).rowsBetween(*EARLIER_ROWS)
+    in_bucket = Window.partitionBy(*keys, "_bucket").orderBy("_is_row", *order)
+    earlier = in_bucket.rowsBetween(*EARLIER_ROWS)
     return (
         rows.unionByName(openers, allowMissingColumns=True)
-        .withColumns({"preceding": aggregate(value).over(earlier), "total": F.max("total").over(earlier)})
+        .withColumns(
+            {"preceding": aggregate(value).over(earlier), "total": F.max("total").over(earlier)}
+        )
         .where("_is_row")
         .drop("_bucket", "_value", "_is_row")
     )
 
 
-def with_offset(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: Column) -> DataFrame:
-    """Add ``offset`` and ``total``: the sum of ``size`` over the group's earlier rows, and over all.
+def with_offset(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: Column
+) -> DataFrame:
+    """Add ``offset`` and ``total``: ``size`` summed over the group's earlier rows, and over all.
 
     The order may be of any kind. The buckets are Spark's range partitions, stored so that both
     readings see the same ones.

@@ -17,7 +17,9 @@ OFFER_KEY = [*PRODUCT, "scrape_month"]
 CATEGORY_MONTH = ["category", "scrape_month"]
 
 # What ``winning_listings`` keeps of a group's winner.
-WINNER_SCHEMA = "run_timestamp string, price double, mrp double, reviews int, rating double, bought int"
+WINNER_SCHEMA = (
+    "run_timestamp string, price double, mrp double, reviews int, rating double, bought int"
+)
 
 # The greatest of these structs wins: the newest run, then the lowest price, then the highest of
 # each other value. A null sorts lowest, so a known value beats an unknown one.
@@ -52,7 +54,11 @@ def winning_listings(listings: DataFrame, keys: Sequence[str], **others: Column)
     )
     values = [f"winner.{name} AS {name}" for name in ("mrp", "reviews", "rating", "bought")]
     return winners.selectExpr(
-        *keys, *others, "winner.run_timestamp AS run_timestamp", "-winner.cheapness AS price", *values
+        *keys,
+        *others,
+        "winner.run_timestamp AS run_timestamp",
+        "-winner.cheapness AS price",
+        *values,
     )
 
 

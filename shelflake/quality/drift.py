@@ -37,7 +37,9 @@ BREAKAGE_MARGIN = Fraction(3, 10)
 
 def unparsed_shapes(bronze: DataFrame) -> DataFrame:
     """Group the values that silver cannot read by their shape, each run of digits being a 9."""
-    texts = with_costly_columns(_distinct_texts(bronze, SILVER_READERS), number=_read(SILVER_READERS))
+    texts = with_costly_columns(
+        _distinct_texts(bronze, SILVER_READERS), number=_read(SILVER_READERS)
+    )
     return (
         texts.where("number IS NULL")
         .groupBy("column_name", F.regexp_replace("raw_text", "[0-9]+", "9").alias("shape"))
@@ -56,7 +58,9 @@ def reader_disagreements(bronze: DataFrame) -> DataFrame:
     wide_money = partial(numbers.money, data_type="double")
     silver_readers = {**SILVER_READERS, "price_after_discount": wide_money, "mrp": wide_money}
     texts = _distinct_texts(bronze, LEGACY_READERS).where("raw_text <> ''")
-    read = with_costly_columns(texts, silver_value=_read(silver_readers), legacy_value=_read(LEGACY_READERS))
+    read = with_costly_columns(
+        texts, silver_value=_read(silver_readers), legacy_value=_read(LEGACY_READERS)
+    )
     return read.where("NOT silver_value <=> legacy_value").select(
         "column_name", "raw_text", "silver_value", "legacy_value", "row_count"
     )
@@ -67,20 +71,22 @@ def field_breakage(raw: DataFrame, margin: Fraction = BREAKAGE_MARGIN) -> DataFr
     missing = [F.count_if(is_missing(F.col(name))).alias(name) for name in CARD_FIELDS]
     files = materialize(raw.groupBy("source_file").agg(F.count("*").alias("row_count"), *missing))
     sums = F.struct(*(F.sum(name).alias(name) for name in ["row_count", *CARD_FIELDS]))
+    counts = {
+        name: {"own": F.col(name), "other": F.col("overall")[name] - F.col(name)}
+        for name in CARD_FIELDS
+    }
     fields = files.withColumn("overall", files.agg(sums).scalar()).select(
         "source_file",
         "row_count",
         F.expr("overall.row_count - row_count").alias("other_rows"),
-        one_row_each(
-            "column_name",
-            {name: {"own": F.col(name), "other": F.expr(f"overall.{name} - {name}")} for name in CARD_FIELDS},
-        ),
+        one_row_each("column_name", counts),
     )
     # The shares are cross-multiplied as whole numbers, so a gap of exactly the margin passes.
     own, rows, other, other_rows = (
         F.col(name).cast("decimal(16, 0)") for name in ("own", "row_count", "other", "other_rows")
     )
-    broken = (own * other_rows - other * rows) * margin.denominator > rows * other_rows * margin.numerator
+    excess = own * other_rows - other * rows
+    broken = excess * margin.denominator > rows * other_rows * margin.numerator
     return fields.select(
         "source_file",
         "column_name",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions import csv_text
@@ -20,12 +20,16 @@ INFERRED_TYPES = ("empty", "bigint", "double", "string")
 
 
 def ledger_diff(files: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Each path as ``new``, ``loaded`` or ``gone``, and the order in which the new ones will load."""
+    """Each path as ``new``, ``loaded`` or ``gone``, and the order in which new ones will load."""
     eligible = files.where(is_eligible(F.col("file_path")))
-    sizes = eligible.select("file_path", F.octet_length("file_text").cast("bigint").alias("size_bytes"))
+    sizes = eligible.select(
+        "file_path", F.octet_length("file_text").cast("bigint").alias("size_bytes")
+    )
     listed = ledger.select("file_path", F.lit(True).alias("listed"))
     status = F.when(F.isnull("size_bytes"), "gone").when(F.col("listed"), "loaded").otherwise("new")
-    paths = sizes.join(listed, "file_path", "full").select("file_path", status.alias("status"), "size_bytes")
+    paths = sizes.join(listed, "file_path", "full").select(
+        "file_path", status.alias("status"), "size_bytes"
+    )
     is_new = F.col("status") == "new"
     numbered = with_offset(paths, [], ["file_path"], is_new.cast("int"))
     return numbered.select(*paths.columns, F.when(is_new, F.col("offset") + 1).alias("load_order"))
@@ -41,15 +45,18 @@ def audit_files(files: DataFrame) -> DataFrame:
     is_ok = F.col("status") == "ok"
     judged = materialize(
         with_header(files).select(
-            "file_path", "modified_at", status.alias("status"), F.sha2("file_text", 256).alias("digest")
+            "file_path",
+            "modified_at",
+            status.alias("status"),
+            F.sha2("file_text", 256).alias("digest"),
         )
     )
+    first_landed = F.min(F.struct("modified_at", "file_path"))["file_path"]
     originals = (
         judged.where(is_ok)
         .groupBy("digest")
-        .agg(F.min(F.struct("modified_at", "file_path")).alias("first"), F.count("*").alias("files"))
+        .agg(first_landed.alias("original"), F.count("*").alias("files"))
         .where("files > 1")
-        .selectExpr("digest", "first.file_path AS original")
     )
     counts = {
         "records": F.count("*"),
@@ -76,26 +83,32 @@ def audit_files(files: DataFrame) -> DataFrame:
 def infer_column_types(files: DataFrame) -> DataFrame:
     """The narrowest type that holds all values of each column of each file, whatever its header."""
     records = with_header(files.where(is_eligible(F.col("file_path")))).select(
-        "file_path", "header", F.posexplode(csv_text.records(F.col("file_text"))).alias("line", "record")
+        "file_path",
+        "header",
+        F.posexplode(csv_text.records(F.col("file_text"))).alias("line", "record"),
     )
     # The header line stays among the records, so that a file with nothing else has its columns.
     cells = records.withColumn("fields", csv_text.fields(F.col("record"))).select(
         "file_path", "line", "fields", F.posexplode("header").alias("place", "column_name")
     )
-    value = F.get("fields", F.col("place"))
-    narrowest = (
-        F.when(F.col("line") == 0, None)
-        .when(is_missing(value) | (value == ""), 0)
-        .when(matches_whole(value, " *[+-]?[0-9]+ *") & value.try_cast("bigint").isNotNull(), 1)
-        .when(matches_whole(value, f" *{SIGNED_DECIMAL}(?:[eE][+-]?[0-9]+)? *"), 2)
-        .otherwise(3)
-    )
+    cell_type = F.when(F.col("line") > 0, _narrowest_type(F.get("fields", F.col("place"))))
+    widest = F.coalesce(F.max("type"), F.lit(0))
     return (
-        cells.select("file_path", (F.col("place") + 1).alias("column_no"), "column_name", narrowest.alias("type"))
-        .groupBy("file_path", "column_no", "column_name")
+        cells.withColumn("type", cell_type)
+        .groupBy("file_path", (F.col("place") + 1).alias("column_no"), "column_name")
         .agg(
-            F.get(F.lit(list(INFERRED_TYPES)), F.coalesce(F.max("type"), F.lit(0))).alias("inferred_type"),
+            F.get(F.lit(list(INFERRED_TYPES)), widest).alias("inferred_type"),
             F.count_if(F.col("type") > 0).alias("value_count"),
             F.count_if(F.col("type") == 0).alias("missing_count"),
         )
     )
+
+
+def _narrowest_type(value: Column) -> Column:
+    """The place in ``INFERRED_TYPES`` of the first type that can hold the value."""
+    return (
+        F.when(is_missing(value) | (value == ""), 0)
+        .when(matches_whole(value, " *[+-]?[0-9]+ *") & value.try_cast("bigint").isNotNull(), 1)
+        .when(matches_whole(value, f" *{SIGNED_DECIMAL}(?:[eE][+-]?[0-9]+)? *"), 2)
+        .otherwise(3)
+    )

@@ -45,7 +45,7 @@ def backlog(bronze: DataFrame, marks: DataFrame) -> DataFrame:
 
 
 def late_arrivals(raw: DataFrame) -> DataFrame:
-    """The deliveries whose dates a job that runs each midnight had already passed when they came."""
+    """The deliveries whose dates a nightly job had already passed when they came."""
     deliveries = materialize(
         to_bronze(raw, keep=["source_file", "arrived_at"])
         .groupBy("source_file", "arrived_at", "scrape_date")
@@ -59,7 +59,9 @@ def late_arrivals(raw: DataFrame) -> DataFrame:
         .agg(F.max("scrape_date").alias("newest"))
         .select("arrival_day", F.max("newest").over(earlier_days).alias("prior_mark"))
     )
-    first_arrivals = deliveries.groupBy("source_file").agg(F.min("arrived_at").alias("first_arrival"))
+    first_arrivals = deliveries.groupBy("source_file").agg(
+        F.min("arrived_at").alias("first_arrival")
+    )
     late = deliveries.join(F.broadcast(marks), "arrival_day").where("scrape_date <= prior_mark")
     return attach(late, first_arrivals, ["source_file"], spread_by="arrived_at").selectExpr(
         "source_file",

@@ -31,7 +31,7 @@ def null_profile(rows: DataFrame) -> DataFrame:
 
 
 def layer_null_profiles(bronze: DataFrame) -> DataFrame:
-    """The ``null_profile`` of bronze and of the silver and gold that it yields, cleaning it once."""
+    """The ``null_profile`` of bronze and of the silver and gold it yields, in one cleaning."""
 
     def labelled(layer: str, names: Iterable[str]) -> dict[str, str]:
         return {name: f"{layer}:{name}" for name in names}
@@ -82,5 +82,7 @@ def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def _per_column(rows: DataFrame, aggregates: Mapping[str, str]) -> DataFrame:
-    structs = ", ".join(f"struct('{name}' AS column_name, {text})" for name, text in aggregates.items())
+    structs = ", ".join(
+        f"struct('{name}' AS column_name, {text})" for name, text in aggregates.items()
+    )
     return rows.selectExpr(f"array({structs}) AS profile").select(F.inline_outer("profile"))

@@ -48,7 +48,8 @@ def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the raw records that bronze or silver drop to a quarantine table, with the reason."""
-    return write_scratch_table(validation.rejected_records(inputs.raw(spark, data_dir)), "quarantine")
+    rejected = validation.rejected_records(inputs.raw(spark, data_dir))
+    return write_scratch_table(rejected, "quarantine")
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def extraction_breakage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether silver and gold have work waiting, and where their marks would move."""
-    return lateness.backlog(inputs.bronze(spark, data_dir), read_table(spark, data_dir, "layer_marks"))
+    marks = read_table(spark, data_dir, "layer_marks")
+    return lateness.backlog(inputs.bronze(spark, data_dir), marks)
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Account for every record: what is dropped, what is filled in, and what breaks the mart's rules."""
+"""Account for every record: what is dropped, what is filled in, and what breaks a rule."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelflake.functions.dates import is_run_timestamp
 from shelflake.functions.stars import PLAUSIBLE_SUM
 from shelflake.functions.text import is_missing
-from shelflake.operators.columns import one_row_each, with_costly_columns
+from shelflake.operators.columns import with_costly_columns
 from shelflake.plans.silver import accepted_readings, has_title, selling_price, with_readings
 from shelflake.schemas import GOLD, GOLD_STARS, SILVER_STARS, STARS
 
@@ -33,7 +33,9 @@ MART_RULES = {
 
 def rejected_records(raw: DataFrame) -> DataFrame:
     """The raw records that never reach silver, with the layer that drops them and why."""
-    judged = with_readings(raw).withColumn("reason", _rejection_reason()).where("reason IS NOT NULL")
+    judged = (
+        with_readings(raw).withColumn("reason", _rejection_reason()).where("reason IS NOT NULL")
+    )
     layer = F.when(F.col("reason") == "bad_timestamp", "bronze").otherwise("silver")
     return judged.select(layer.alias("layer"), "reason", *raw.columns)
 
@@ -66,7 +68,9 @@ def validate_mart(mart: DataFrame) -> DataFrame:
     """Check all of ``MART_RULES`` in one pass: one row per scrape date and rule."""
     failures = [F.count_if(F.expr(condition)).alias(rule) for rule, condition in MART_RULES.items()]
     dates = mart.groupBy("scrape_date").agg(F.count("*").alias("checked_rows"), *failures)
-    report = dates.unpivot(["scrape_date", "checked_rows"], list(MART_RULES), "rule_name", "failed_rows")
+    report = dates.unpivot(
+        ["scrape_date", "checked_rows"], list(MART_RULES), "rule_name", "failed_rows"
+    )
     return report.selectExpr(
         "scrape_date", "rule_name", "checked_rows", "failed_rows", "failed_rows = 0 AS passed"
     )
@@ -87,7 +91,11 @@ def count_imputations(bronze: DataFrame) -> DataFrame:
         "stars_defaulted": unreviewed & star_sum.isNull(),
     }
     counts = [F.count_if(condition).alias(name) for name, condition in supplied.items()]
-    return accepted_readings(bronze).groupBy("scrape_date").agg(F.count("*").alias("silver_rows"), *counts)
+    return (
+        accepted_readings(bronze)
+        .groupBy("scrape_date")
+        .agg(F.count("*").alias("silver_rows"), *counts)
+    )
 
 
 def rating_mismatches(silver: DataFrame, tolerance: float = RATING_TOLERANCE) -> DataFrame:

@@ -1,4 +1,4 @@
-"""All named queries: the public functions of ``(spark, data_dir)`` in each package's ``queries``."""
+"""The named queries: the public functions of ``(spark, data_dir)`` in each ``queries`` module."""
 
 from __future__ import annotations
 

@@ -113,7 +113,9 @@ class DatedTable:
         They join the table once a journal has a commit with this token; see ``publish_committed``.
         """
         self._refuse_stream_output()
-        staged = DatedTable(self.spark, self.folder / f"{_STAGING}/{token}", self.columns, self.format)
+        staged = DatedTable(
+            self.spark, self.folder / f"{_STAGING}/{token}", self.columns, self.format
+        )
         staged.append(rows)
         return staged
 

@@ -14,7 +14,7 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 @contextmanager
 def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
-    """Within the block, list files in as many tasks as there are cores, unless configured otherwise.
+    """Within the block, list files in one task per core, unless the session says otherwise.
 
     Spark's default is a task for every folder, and in a stream for every file. With thousands of
     small files, starting those tasks takes longer than reading the files.

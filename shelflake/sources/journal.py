@@ -28,6 +28,8 @@ _MARKER_NAME = re.compile(r"(\d+)-(\w+)\.(changes|snapshot)")
 
 
 class Commit(NamedTuple):
+    """One commit. A snapshot holds the whole table; the token names the folder of its rows."""
+
     number: int
     is_snapshot: bool
     token: str
@@ -54,6 +56,7 @@ class Journal:
         return commits[start:]
 
     def next_number(self) -> int:
+        """The lowest number that a new commit can have."""
         commits = self.commits()
         return commits[-1].number + 1 if commits else 0
 

@@ -64,7 +64,7 @@ def with_header(files: DataFrame) -> DataFrame:
 
 
 def header_status() -> Column:
-    """``ok`` if ``header`` is the raw header names in any order, else ``empty`` or ``bad_header``."""
+    """``ok`` if ``header`` is the raw names in any order, else ``empty`` or ``bad_header``."""
     complete = F.sort_array("header") == F.lit(sorted(RAW_HEADERS.values()))
     return F.when(F.col("header").isNull(), "empty").when(complete, "ok").otherwise("bad_header")
 

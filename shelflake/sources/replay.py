@@ -30,7 +30,9 @@ _INSIDE_LANDING = f"{LANDING_NAME}(?:/[^/]++)++"
 _NAME_ESCAPES = (("%", "%25"), (":", "%3A"), ("(?<=/)_", "%5F"), (r"(?<=/)\.", "%2E"))
 
 
-def deliveries(rows: DataFrame, time: str, cuts: Sequence[datetime] = (RESTART_AT,)) -> list[DataFrame]:
+def deliveries(
+    rows: DataFrame, time: str, cuts: Sequence[datetime] = (RESTART_AT,)
+) -> list[DataFrame]:
     """Split rows at the given moments into consecutive parts; equal times stay together."""
     parts = []
     for cut in cuts:
@@ -40,7 +42,9 @@ def deliveries(rows: DataFrame, time: str, cuts: Sequence[datetime] = (RESTART_A
     return [*parts, rows]
 
 
-def arrivals(rows: DataFrame, time: str, cuts: Sequence[datetime] = (RESTART_AT,)) -> Iterator[DataFrame]:
+def arrivals(
+    rows: DataFrame, time: str, cuts: Sequence[datetime] = (RESTART_AT,)
+) -> Iterator[DataFrame]:
     """Put one delivery after another into a folder, yielding the folder's stream after each."""
     spark = rows.sparkSession
     inbox = scratch_folder(spark, "inbox")

@@ -27,7 +27,8 @@ from shelflake.streaming.runner import catch_up, for_each_batch
 def run_all_layers(lake: Lake, landing_dir: str, files_per_batch: int | None = None) -> int:
     """Carry all new landing files through to the mart, and register the tables and the view.
 
-    Returns the number of files that were refused for their header.
+    Returns the number of files refused for their header, in the batches that Spark still keeps
+    progress reports of: by default the last hundred.
     """
     batches = catch_up(landing_to_bronze(lake, landing_dir, files_per_batch))
     follow_bronze(lake)
@@ -42,7 +43,9 @@ def follow_bronze(lake: Lake) -> None:
     catch_up(silver_to_gold(lake))
 
 
-def landing_to_bronze(lake: Lake, landing_dir: str, files_per_batch: int | None = None) -> DataStreamWriter:
+def landing_to_bronze(
+    lake: Lake, landing_dir: str, files_per_batch: int | None = None
+) -> DataStreamWriter:
     """Load each CSV file once as it lands.
 
     A file with a wrong header adds nothing, and is counted in the stream's ``landing`` metric.
@@ -79,16 +82,21 @@ def unseen_records_to_bronze(lake: Lake, raw: DataFrame) -> DataStreamWriter:
     def append_unseen(batch: DataFrame, _: int) -> None:
         rows = materialize(batch.distinct())
         if lake.bronze.dates():
-            runs = rows.select("run_timestamp").distinct()
-            same_dates = on_dates(lake.bronze.read(), dates_of(rows))
-            stored = attach(same_dates, runs, ["run_timestamp"], spread_by="product_id")
-            whole_row = F.struct(*BRONZE).alias("row")
-            rows = rows.select(whole_row).join(stored.select(whole_row), "row", "left_anti").select("row.*")
+            rows = _not_yet_in(lake.bronze, rows)
         lake.bronze.append(cluster_by_date(rows))
 
     return for_each_batch(to_bronze(raw), append_unseen, _checkpoint(lake, "bronze"))
 
 
+def _not_yet_in(bronze: DatedTable, rows: DataFrame) -> DataFrame:
+    runs = rows.select("run_timestamp").distinct()
+    same_dates = on_dates(bronze.read(), dates_of(rows))
+    same_runs = attach(same_dates, runs, ["run_timestamp"], spread_by="product_id")
+    # Inside a struct, null equals null.
+    whole = F.struct(*BRONZE).alias("row")
+    return rows.select(whole).join(same_runs.select(whole), "row", "left_anti").select("row.*")
+
+
 def _append(lake: Lake, layer: str, table: DatedTable, rows: DataFrame) -> DataStreamWriter:
     return table.stream_writer(rows).option("checkpointLocation", _checkpoint(lake, layer))
 

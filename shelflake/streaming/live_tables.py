@@ -8,21 +8,24 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelflake.dashboard.mart_figures import CATEGORY_DATE, categorised
 from shelflake.history.product_catalog import ProductCatalog
+from shelflake.schemas import SILVER_STARS
 from shelflake.sources.journal import UpsertTable
 from shelflake.streaming.runner import for_each_batch, keep_current
 
+_FIGURE_SCHEMA = (
+    "product_category string, scrape_date date, listings bigint, discounted_listings bigint, "
+    "min_price double, avg_price double, max_price double, units_bought bigint"
+)
+
 
 class LiveFigures:
     """Running dashboard figures per category and scrape date."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = (
-            "product_category string, scrape_date date, listings bigint, discounted_listings bigint, "
-            "min_price double, avg_price double, max_price double, units_bought bigint"
-        )
-        self.table = UpsertTable(spark, path, schema, CATEGORY_DATE)
+        self.table = UpsertTable(spark, path, _FIGURE_SCHEMA, CATEGORY_DATE)
 
     def read(self) -> DataFrame:
+        """The current figures of every category and date."""
         return self.table.read()
 
     def follow(self, mart: DataFrame) -> DataStreamWriter:
@@ -45,4 +48,7 @@ class LiveFigures:
 
 def upsert_products(catalog: ProductCatalog, silver: DataFrame) -> DataStreamWriter:
     """Merge a stream of silver rows into the catalog. A replayed batch changes nothing."""
-    return for_each_batch(silver, lambda batch, _: catalog.merge(batch), catalog.table.folder / "checkpoint")
+    checkpoint = catalog.table.folder / "checkpoint"
+    # A batch is handed over with all its columns, so those that the catalog ignores go first.
+    needed = silver.drop("image_url", "product_name", *SILVER_STARS)
+    return for_each_batch(needed, lambda batch, _: catalog.merge(batch), checkpoint)

@@ -14,7 +14,11 @@ from shelflake.streaming.runner import for_each_batch
 
 DROP_PERCENT = 10
 
-_ALERT_SCHEMA = "category string, title string, arrived_at timestamp_ntz, price double, previous_low double"
+_ALERT_SCHEMA = (
+    "category string, title string, arrived_at timestamp_ntz, price double, previous_low double"
+)
+_LOW_SCHEMA = "category string, title string, low double"
+_ARRIVAL = [*PRODUCT, "arrived_at"]
 
 
 class PriceDropAlerts:
@@ -28,27 +32,30 @@ class PriceDropAlerts:
         self.path = path
         self.percent = percent
         self.alerts = Journal(spark, f"{path}/alerts", _ALERT_SCHEMA)
-        self.lows = UpsertTable(spark, f"{path}/lows", "category string, title string, low double", PRODUCT)
+        self.lows = UpsertTable(spark, f"{path}/lows", _LOW_SCHEMA, PRODUCT)
 
     def read(self) -> DataFrame:
+        """All alerts so far."""
         return self.alerts.read()
 
     def follow(self, silver: DataFrame) -> DataStreamWriter:
-        """Watch silver rows that come in the order of their ``arrived_at``, equal times together."""
-        listings = usable_listings(silver, keep=["arrived_at"]).select(*PRODUCT, "arrived_at", "price")
+        """Watch silver rows that come in ``arrived_at`` order, those of equal times together."""
+        listings = usable_listings(silver, keep=["arrived_at"]).select(*_ARRIVAL, "price")
         return for_each_batch(listings, self._process, f"{self.path}/checkpoint")
 
     def _process(self, listings: DataFrame, batch_id: int) -> None:
-        arrivals = materialize(listings.groupBy(*PRODUCT, "arrived_at").agg(F.min("price").alias("price")))
+        arrivals = materialize(listings.groupBy(*_ARRIVAL).agg(F.min("price").alias("price")))
         day = F.col("arrived_at").cast("date")
         running = with_preceding(arrivals, PRODUCT, day, ["arrived_at"], F.col("price"), F.min)
         is_drop = F.col("price") * 100 <= F.col("previous_low") * (100 - self.percent)
+        # A product's first row of the batch, the one with nothing preceding, reports its new low.
         is_new_low = F.expr("preceding IS NULL AND (low IS NULL OR total < low)")
         events = materialize(
             running.join(self.lows.read(), PRODUCT, "left")
             .withColumn("previous_low", F.least("preceding", "low"))
             .where(is_drop | is_new_low)
         )
+        alerts = events.where(is_drop).select(*arrivals.columns, "previous_low")
         # Alerts go first: until they are committed, a replayed batch must find the old lows.
-        self.alerts.commit(events.where(is_drop).select(*arrivals.columns, "previous_low"), batch_id)
+        self.alerts.commit(alerts, batch_id)
         self.lows.commit(events.where(is_new_low).selectExpr(*PRODUCT, "total AS low"), batch_id)

@@ -1,4 +1,4 @@
-"""Awkward rows for every input table. All of this text, damaged or not, is made up for the tests."""
+"""Awkward rows for every input table. All text, damaged or not, is made up for the tests."""
 
 from __future__ import annotations
 

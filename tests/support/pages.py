@@ -20,7 +20,9 @@ def card_html(title: str = "Zenko Kettle", price: str = "1,499", extra: str = ""
     )
 
 
-def popover_html(shares: Sequence[str], labels: Sequence[str] = STAR_LABELS, style: str = "") -> str:
+def popover_html(
+    shares: Sequence[str], labels: Sequence[str] = STAR_LABELS, style: str = ""
+) -> str:
     """A rating popover with one entry per share."""
     entries = "".join(
         f'<li><div class="a-text-left">{label}</div><div class="a-text-right">{share}</div></li>'

@@ -1,4 +1,4 @@
-"""Build input tables from plain rows. All products, shops and shoppers are made up for the tests."""
+"""Build input tables from plain rows. All products and shoppers are made up for the tests."""
 
 from __future__ import annotations
 

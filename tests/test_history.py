@@ -83,7 +83,8 @@ def test_fixed_effects_index_equals_a_regression_on_dummies(spark):
     expected = {("Kettle", month(n)): 100 * math.exp(effects[n] - effects[1]) for n in range(1, 7)}
     expected |= {("Kettle", month(8)): None, ("Kettle", month(9)): None, ("", month(4)): 100}
 
-    index = price_index.fixed_effects_index(frame(spark, OFFER, [*offers, *cut_off, alone])).collect()
+    table = frame(spark, OFFER, [*offers, *cut_off, alone])
+    index = price_index.fixed_effects_index(table).collect()
     found = {(row.category, row.scrape_month): row.price_index for row in index}
     assert found == pytest.approx(expected)
     assert sum(row.offers for row in index) == len(offers) + 3

@@ -95,7 +95,9 @@ def test_keyword_search_counts_and_ranks_across_tiles(spark, products):
         )
         for number in range(80)
     ]
-    ranked = sorted(products, key=lambda row: (-(row["reviews"] or 0), row["title"], row["category"]))
+    ranked = sorted(
+        products, key=lambda row: (-(row["reviews"] or 0), row["title"], row["category"])
+    )
     expected = []
     for wish in filter(lambda wish: wish["keywords"], wishes):
         matches = [

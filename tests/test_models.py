@@ -56,7 +56,9 @@ def test_fair_prices_beat_the_category_median_without_seeing_later_prices(
     products = [grouped(rows, "category", "title").keys() for rows in (newcomers, offers, known)]
     assert products[0] == products[1] - products[2]
 
-    medians = {key: median(r["price"] for r in rows) for key, rows in grouped(known, "category").items()}
+    medians = {
+        key: median(r["price"] for r in rows) for key, rows in grouped(known, "category").items()
+    }
     baseline = median(abs(math.log(medians[(r["category"],)] / r["price"])) for r in newcomers)
     assert median(abs(math.log(r["fair_price"] / r["price"])) for r in newcomers) < baseline / 2
 
@@ -85,7 +87,9 @@ def test_the_forecast_beats_last_month_without_seeing_the_answer(spark, market,
     assert len(forecasts) > 300
     assert squared_error("predicted_bought") < 0.6 * squared_error("previous_bought")
     recounted = changed_market(tmp_path, RUNS[-1], bought_last_month="1")
-    assert_same_estimates(forecasts, queries.purchase_forecast(spark, recounted), "predicted_bought")
+    assert_same_estimates(
+        forecasts, queries.purchase_forecast(spark, recounted), "predicted_bought"
+    )
 
 
 def test_drop_chances_rank_real_drops_higher_without_seeing_them(spark, market, tmp_path):
@@ -124,7 +128,10 @@ def test_segments_are_tight_and_repeatable(spark, market):
 
     members = segments.join(inputs.current_offers(spark, market), ["category", "title"]).collect()
     points = np.array(
-        [[math.log(r.price), r.rating, math.log1p(r.reviews), math.log1p(r.bought)] for r in members]
+        [
+            [math.log(r.price), r.rating, math.log1p(r.reviews), math.log1p(r.bought)]
+            for r in members
+        ]
     )
     points, labels = points / points.std(axis=0), np.array([row.segment for row in members])
     assert set(labels) <= set(range(1, 9))
@@ -165,5 +172,7 @@ def test_tiers_equal_plain_k_means_in_one_task_and_in_passes(spark, prices_per_t
         for category, group in prices.items()
         for number, price in enumerate(group)
     ]
-    expected = [row for group in grouped(products, "category").values() for row in plain_tiers(group)]
+    expected = [
+        row for group in grouped(products, "category").values() for row in plain_tiers(group)
+    ]
     assert_same_rows(assign_tiers(frame(spark, OFFER, products), prices_per_task), expected)

@@ -2,7 +2,7 @@
 
 import math
 import random
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pytest
@@ -95,7 +95,7 @@ def test_best_within_budget_equals_trying_every_item(spark):
     budgets += [item["price"] + nudge for item in items[:40] for nudge in (-1e-9, 0, 1e-9)]
     shoppers = [
         {"request_id": place, "key": key, "budget": budget}
-        for place, (budget, key) in enumerate((b, k) for b in budgets for k in ("a", "b", "c", None))
+        for place, (budget, key) in enumerate(product(budgets, ("a", "b", "c", None)))
     ]
     stock = frame(spark, {"key": TEXT, "price": DOUBLE, "score": INT}, items)
     answers = best_within_budget(

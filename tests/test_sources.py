@@ -1,5 +1,6 @@
 """Journals, scratch storage, the landing folder and CSV exports."""
 
+from itertools import product
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -36,7 +37,9 @@ def test_a_replayed_commit_writes_nothing(spark, tmp_path):
 def test_a_failed_commit_leaves_the_table_as_it_was(spark, tmp_path):
     table = UpsertTable(spark, tmp_path, ENTRY, ["key"])
     table.commit(entries(spark, a=1))
-    failing = spark.range(2).selectExpr("'a' AS key", "int(if(id = 1, raise_error('stop'), 5)) value")
+    failing = spark.range(2).selectExpr(
+        "'a' AS key", "int(if(id = 1, raise_error('stop'), 5)) value"
+    )
     with pytest.raises(PySparkException, match="stop"):
         table.commit(failing)
     assert rows_of(table.read()) == [{"key": "a", "value": 1}]
@@ -78,12 +81,16 @@ def test_archived_files_come_back_unchanged_from_a_real_folder(spark, tmp_path):
 
 def test_unpacking_stays_inside_its_folder(spark, tmp_path):
     escaping = {**odd_files()[0], "file_path": "data/../../escaped.csv"}
-    replay.unpack_landing_files(frame(spark, INPUTS["landing_files"], [escaping]), tmp_path / "root")
+    replay.unpack_landing_files(
+        frame(spark, INPUTS["landing_files"], [escaping]), tmp_path / "root"
+    )
     assert [path.name for path in tmp_path.iterdir()] == ["root"]
 
 
 def test_odd_titles_survive_a_csv_export(spark, tmp_path):
-    rows = [{"place": place, "title": title} for place, title in enumerate(ODD_TEXTS["title"])]
+    awkward = ["".join(text) for text in product(' ,"\\#\n\r\0', repeat=3)]
+    titles = ODD_TEXTS["title"] + awkward
+    rows = [{"place": place, "title": title} for place, title in enumerate(titles)]
     csv_writer(frame(spark, {"place": INT, "title": TEXT}, rows)).save(f"{tmp_path}/out")
     assert_same_rows(read_csv(spark, f"{tmp_path}/out"), rows)
 

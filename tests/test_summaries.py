@@ -84,7 +84,8 @@ def test_a_fact_sheet_states_the_last_offer_and_its_history(spark):
     (facts,) = product_facts(silver_frame(spark, months)).collect()
     assert facts.fact_sheet == (
         "Zenko Aria KT100 1.5 L Kettle (Black). Category: Kettle. Specifications: 1.5 l. "
-        "Price on 2025-02-06: ₹999. That is its lowest price so far. List price ₹1,999, so 50% off. "
+        "Price on 2025-02-06: ₹999. That is its lowest price so far. "
+        "List price ₹1,999, so 50% off. "
         "Its price has ranged from ₹999 to ₹1,499. Rated 4.1 of 5 in 1,332 reviews. "
         "78% gave four or five stars. 13% gave one or two. "
         "Bought at least 300 times in the month before."
