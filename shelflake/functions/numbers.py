@@ -19,10 +19,9 @@ SIGNED_DECIMAL = rf"[+-]?{DECIMAL}"
 
 
 def decimal_number(text: Column, padding: str = r"\s") -> Column:
-    """The value of text that is nothing but an optionally signed decimal amid padding."""
-    number = text.try_cast("double")
+    """The value, possibly infinite, of text that is just a signed decimal amid padding."""
     readable = matches_whole(text, f"{padding}*+{SIGNED_DECIMAL}{padding}*+")
-    return F.when(readable & (F.abs(number) < math.inf), number)
+    return F.when(readable, text.try_cast("double"))
 
 
 def review_count(text: Column, data_type: str = "int") -> Column:
@@ -57,7 +56,8 @@ def money(text: Column, data_type: str = "float") -> Column:
 
 def legacy_money(text: Column) -> Column:
     """An amount that holds nothing else than rupee signs, garbled or not, and commas."""
-    return decimal_number(F.regexp_replace(text, f"{GARBLED_RUPEE}|{RUPEE}|,", ""))
+    amount = decimal_number(F.regexp_replace(text, f"{GARBLED_RUPEE}|{RUPEE}|,", ""))
+    return F.when(F.abs(amount) < math.inf, amount)
 
 
 def legacy_rating(text: Column) -> Column:

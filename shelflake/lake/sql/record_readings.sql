@@ -6,8 +6,9 @@ WITH texts AS (
         regexp_extract(replace(number_of_reviews, ',', ''), '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1)
             AS reviews_text,
         regexp_extract(bought_last_month, '(\d+\.?\d*)K', 1) AS thousands_text,
-        try_cast(regexp_replace(price_after_discount, '[^0-9.]', '', 'g') AS DOUBLE) AS wide_price,
-        try_cast(regexp_replace(mrp, '[^0-9.]', '', 'g') AS DOUBLE) AS wide_mrp
+        nullif(try_cast(regexp_replace(price_after_discount, '[^0-9.]', '', 'g') AS DOUBLE), 'inf')
+            AS wide_price,
+        nullif(try_cast(regexp_replace(mrp, '[^0-9.]', '', 'g') AS DOUBLE), 'inf') AS wide_mrp
     FROM dated_records
     LEFT JOIN star_dictionaries USING (star_rating_percentage)
 )
@@ -20,8 +21,8 @@ SELECT
         ELSE try_cast(regexp_extract(bought_last_month, '\d+') AS INTEGER)
     END AS read_bought,
     round(try_cast(regexp_extract(rating, '\d+(\.\d+)?') AS DECIMAL(38, 24)), 1)::DOUBLE AS read_rating,
-    try_cast(nullif(wide_price, 'inf') AS FLOAT) AS read_price,
-    try_cast(nullif(wide_mrp, 'inf') AS FLOAT) AS read_mrp,
+    try_cast(wide_price AS FLOAT) AS read_price,
+    try_cast(wide_mrp AS FLOAT) AS read_mrp,
     [
         try_cast(regexp_extract(replace(star, '%', ''), '^\s*([+-]?[\d.]+)\s*$', 1) AS FLOAT)
         FOR star IN star_texts

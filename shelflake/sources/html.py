@@ -1,4 +1,4 @@
-"""Find elements in stored HTML by CSS selector, in one pass and without building a tree.
+"""Find elements in stored HTML by CSS selector, in one linear pass and without building a tree.
 
 Stored pages are not XML, so Spark's ``xpath`` functions cannot read them. This helper follows the
 browser's rules for what such pages hold: comments, scripts, void elements, omitted end tags and
@@ -9,33 +9,31 @@ descendant and child combinators.
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Mapping, Sequence, Set
 from html import unescape
 from html.entities import html5
+from operator import attrgetter
 from typing import NamedTuple
 
-
-def _tags(names: str) -> frozenset[str]:
-    return frozenset(names.split())
-
-
 # Groups of elements, as the HTML standard's tree construction rules define them.
-_VOID = _tags("area base br col embed hr img input link meta param source track wbr")
-_HEADINGS = _tags("h1 h2 h3 h4 h5 h6")
-_BLOCKS = _HEADINGS | _tags(
+_VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+_BLOCKS = _HEADINGS | set(
     "address article aside blockquote center dd details dialog div dl dt fieldset figcaption "
-    "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul"
+    "figure footer form header hgroup hr li main menu nav ol p pre section summary table ul".split()
 )
-_FORMATTING = _tags("a b big code em font i nobr s small strike strong tt u")
-_TABLE_PARTS = _tags("caption tbody td tfoot th thead tr")
-_SCOPES = _tags("caption object table td th")
-_STRUCTURAL = _BLOCKS | _TABLE_PARTS | _SCOPES | _tags("button")
+_FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
+_TABLE_PARTS = {"caption", "table", "tbody", "td", "tfoot", "th", "thead", "tr"}
+_SCOPES = {"caption", "object", "table", "td", "th"}
+_STRUCTURAL = _BLOCKS | _TABLE_PARTS | _SCOPES | {"button"}
 _NO_ELEMENTS_INSIDE = "script|style|title|textarea|template|noscript|iframe"
 
 _TAG_REST = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))"
-    rf"|<({_NO_ELEMENTS_INSIDE})(?=[\s/>]){_TAG_REST}>.*?(?:</\1(?=[\s/>])[^>]*+>|\Z)"
+    rf"|<({_NO_ELEMENTS_INSIDE})(?=[\s/>]){_TAG_REST}>.*?(?:</\1(?=[\s/>])[^>]*+>?|\Z)"
     rf"|(</?[a-z]{_TAG_REST}>)"
     r"|<[a-z].*|<[!?/][^>]*+>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
@@ -43,9 +41,12 @@ _MARKUP = re.compile(
 _TAG_NAME = re.compile(r"<(/?)([^\s/>]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#\w+;?|(\w+[;=]?))", re.ASCII)
-_SELECTOR_PART = re.compile(r"""\.([\w-]+)|#([\w-]+)|\[([\w-]+)="([^"]*)"\]|(\w+)""")
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
+_SELECTOR_STEP = re.compile(r"( > | |\A)([^ ]+)")
+_SELECTOR_PART = re.compile(r'[.#]?[\w-]+|\[[\w-]+="[^"]*"\]')
 
 _CACHED_TAGS = 10_000
+_START = attrgetter("start")
 
 
 class Element:
@@ -60,78 +61,47 @@ class Element:
     @property
     def text(self) -> str:
         """All text inside, with entities decoded and white space collapsed and trimmed."""
-        return " ".join("".join(map(unescape, self._texts[self.start : self.end])).split())
+        return " ".join("".join(map(_decode, self._texts[self.start : self.end])).split())
 
-    def holds(self, others: Sequence[Element]) -> list[Element]:
-        """Those of ``others`` that are descendants of this element."""
-        return [other for other in others if self.start < other.start < self.end]
+    def holds(self, others: list[Element]) -> list[Element]:
+        """Those of a selector's matches that are descendants of this element."""
+        first = bisect_right(others, self.start, key=_START)
+        return others[first : bisect_left(others, self.end, first, key=_START)]
 
 
 class _Tag(NamedTuple):
     name: str
     is_start: bool
     attributes: Mapping[str, str]
+    # One bit for each selector step that the tag fits.
     steps: int
     # Pairs of (names, barriers): end the nearest open element so named, unless behind a barrier.
-    ends: Sequence[tuple[frozenset[str], frozenset[str]]]
+    ends: Sequence[tuple[Set[str], Set[str]]]
 
 
 class Selectors:
-    """A set of named selectors. Each step of each selector is one bit of the masks below."""
+    """A set of named selectors. Each step of each selector is one bit of a mask."""
 
     def __init__(self, selectors: Mapping[str, str]) -> None:
-        self._steps: list[list[tuple[str, ...]]] = []
-        self._first = self._descendant = self._child = 0
-        self._last: dict[str, int] = {}
+        self.steps_after = {"": 0, " ": 0, " > ": 0}
+        self.last_steps: dict[str, int] = {}
+        self._demands: dict[int, set[str]] = {}
         self._seen: dict[str, _Tag] = {}
         for name, selector in selectors.items():
-            for combinator, step in re.findall(r"( > | |\A)([^ ]+)", selector):
-                bit = 1 << len(self._steps)
-                self._steps.append(_SELECTOR_PART.findall(step))
-                self._first |= bit * (combinator == "")
-                self._descendant |= bit * (combinator == " ")
-                self._child |= bit * (combinator == " > ")
-                self._last[name] = bit
-        self._any_last = sum(self._last.values())
+            for combinator, step in _SELECTOR_STEP.findall(selector):
+                bit = 1 << len(self._demands)
+                self._demands[bit] = set(_SELECTOR_PART.findall(step))
+                self.steps_after[combinator] |= bit
+                self.last_steps[name] = bit
 
     def find(self, html: str | None) -> dict[str, list[Element]]:
         """The matches of each selector, in document order."""
         pieces = _MARKUP.split(html or "")
-        texts = pieces[::3]
-        found: dict[str, list[Element]] = {name: [] for name in self._last}
-        # Per open element: its tag, the steps open to descendants and to children, its match.
-        stack: list[tuple[_Tag, int, int, Element | None]] = []
-        interrupted: dict[str, _Tag] = {}
+        page = _Page(self, texts=pieces[::3])
         for position, source in enumerate(pieces[2::3], start=1):
-            if source is None:
-                continue
-            tag = self._seen.get(source) or self._read_tag(source)
-            for names, barriers in tag.ends:
-                _end_nearest(stack, names, barriers, position, interrupted)
-            if interrupted and tag.name not in _STRUCTURAL:
-                # Formatting that was cut short by an outer end tag resumes at the next inline tag.
-                interrupted.pop(tag.name, None)
-                while tag.is_start and interrupted:
-                    self._start(interrupted.popitem()[1], stack, texts, position, found)
-            if tag.is_start:
-                self._start(tag, stack, texts, position, found)
-        return found
-
-    def _start(self, tag: _Tag, stack: list, texts: list[str], position: int, found: dict) -> None:
-        _, inherited, from_parent, _ = stack[-1] if stack else (None, self._first, 0, None)
-        reached = tag.steps & (inherited | from_parent)
-        element = None
-        if reached & self._any_last:
-            element = Element(tag.attributes, texts, position)
-            for name, bit in self._last.items():
-                if reached & bit:
-                    found[name].append(element)
-        if tag.name not in _VOID:
-            following = reached << 1
-            inherited |= following & self._descendant
-            stack.append((tag, inherited, following & self._child, element))
-        elif element:
-            element.end = position
+            if source:
+                page.visit(self._seen.get(source) or self._read_tag(source), position)
+        return page.found
 
     def _read_tag(self, source: str) -> _Tag:
         """Pages repeat the same few tags, so each distinct one is read once."""
@@ -140,9 +110,10 @@ class Selectors:
         attributes: dict[str, str] = {}
         for key, *values in _ATTRIBUTE.findall(source, head.end()):
             attributes.setdefault(key.lower(), _decode_attribute("".join(values)))
-        classes = attributes.get("class", "").split()
-        fitting = (_fits(step, name, classes, attributes) for step in self._steps)
-        steps = sum(fits << bit for bit, fits in enumerate(fitting))
+        traits = {name, f"#{attributes.get('id', '')}"}
+        traits.update(f".{class_name}" for class_name in attributes.get("class", "").split())
+        traits.update(f'[{key}="{value}"]' for key, value in attributes.items())
+        steps = sum(bit for bit, demands in self._demands.items() if demands <= traits)
         ends = _ended_by_start(name) if is_start else _ended_by_end(name)
         if len(self._seen) >= _CACHED_TAGS:
             self._seen.clear()
@@ -150,57 +121,93 @@ class Selectors:
         return tag
 
 
-def _fits(step: list[tuple[str, ...]], name: str, classes: list[str], attributes: dict) -> bool:
-    for class_name, element_id, key, value, tag_name in step:
-        if (
-            (tag_name and tag_name != name)
-            or (class_name and class_name not in classes)
-            or (element_id and attributes.get("id") != element_id)
-            or (key and attributes.get(key) != value)
-        ):
-            return False
-    return True
+class _Page:
+    """The elements that are open at some point of a page, and the matches up to there."""
+
+    def __init__(self, selectors: Selectors, texts: Sequence[str]) -> None:
+        self.found: dict[str, list[Element]] = {name: [] for name in selectors.last_steps}
+        self._texts = texts
+        self._last_steps = selectors.last_steps
+        self._any_last_step = sum(selectors.last_steps.values())
+        first, self._descendant, self._child = selectors.steps_after.values()
+        # Per open element: its tag, the steps open to descendants and to children, its match.
+        self._open: list[tuple[_Tag | None, int, int, Element | None]] = [(None, first, 0, None)]
+        self._depths: dict[str, list[int]] = defaultdict(lambda: [0])
+        self._interrupted: dict[str, _Tag] = {}
+
+    def visit(self, tag: _Tag, position: int) -> None:
+        for names, barriers in tag.ends:
+            depth = self._innermost(names)
+            if depth and (depth == len(self._open) - 1 or depth >= self._innermost(barriers)):
+                self._end(depth, position)
+        if self._interrupted and tag.name not in _STRUCTURAL:
+            # Formatting that was cut short by an outer end tag resumes at the next inline tag.
+            self._interrupted.pop(tag.name, None)
+            while tag.is_start and self._interrupted:
+                self._start(self._interrupted.popitem()[1], position)
+        if tag.is_start:
+            self._start(tag, position)
+
+    def _innermost(self, names: Set[str]) -> int:
+        innermost = 0
+        for name in names:
+            if (depth := self._depths[name][-1]) > innermost:
+                innermost = depth
+        return innermost
+
+    def _start(self, tag: _Tag, position: int) -> None:
+        _, inherited, from_parent, _ = self._open[-1]
+        reached = tag.steps & (inherited | from_parent)
+        element = None
+        if reached & self._any_last_step:
+            element = Element(tag.attributes, self._texts, position)
+            for name, bit in self._last_steps.items():
+                if reached & bit:
+                    self.found[name].append(element)
+        following = reached << 1
+        self._depths[tag.name].append(len(self._open))
+        inherited |= following & self._descendant
+        self._open.append((tag, inherited, following & self._child, element))
+        if tag.name in _VOID:
+            self._end(len(self._open) - 1, position)
+
+    def _end(self, depth: int, position: int) -> None:
+        while len(self._open) > depth:
+            tag, _, _, element = self._open.pop()
+            if element:
+                element.end = position
+            if self._depths[tag.name].pop() > depth and tag.name in _FORMATTING:
+                self._interrupted[tag.name] = tag
+
+
+def _decode(text: str) -> str:
+    """Decode entities. Python refuses to read a number of thousands of digits."""
+    return unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text
 
 
 def _decode_attribute(value: str) -> str:
     """Decode only complete entities: in a URL, ``&copy=1`` is a parameter."""
-    return _ENTITY.sub(lambda m: m[0] if m[1] and m[1] not in html5 else unescape(m[0]), value)
+    return _ENTITY.sub(lambda m: m[0] if m[1] and m[1] not in html5 else _decode(m[0]), value)
 
 
-def _ended_by_start(name: str) -> list[tuple[frozenset[str], frozenset[str]]]:
-    ends = [(_tags("p"), _SCOPES | _tags("button"))] if name in _BLOCKS else []
+def _ended_by_start(name: str) -> list[tuple[Set[str], Set[str]]]:
+    ends = [({"p"}, _SCOPES | {"button"})] if name in _BLOCKS else []
     if name in ("li", "dd", "dt"):
-        siblings = _tags("li" if name == "li" else "dd dt")
-        ends.append((siblings, _STRUCTURAL - _tags("address div p")))
+        siblings = {"li"} if name == "li" else {"dd", "dt"}
+        ends.append((siblings, _STRUCTURAL - {"address", "div", "p"}))
     elif name in ("td", "th", "tr"):
-        ends.append((_tags("tr" if name == "tr" else "td th"), _tags("table")))
+        ends.append(({"tr"} if name == "tr" else {"td", "th"}, {"table"}))
     elif name == "a":
-        ends.append((_tags("a"), _STRUCTURAL))
+        ends.append(({"a"}, _STRUCTURAL))
     return ends
 
 
-def _ended_by_end(name: str) -> list[tuple[frozenset[str], frozenset[str]]]:
+def _ended_by_end(name: str) -> list[tuple[Set[str], Set[str]]]:
     if name in ("body", "html"):
         return []
-    if name == "table" or name in _TABLE_PARTS:
-        return [(_tags(name), _tags("table"))]
+    if name in _TABLE_PARTS:
+        return [({name}, {"table"})]
     if name == "li":
-        return [(_tags(name), _SCOPES | _tags("ol ul"))]
-    names = _HEADINGS if name in _HEADINGS else frozenset([name])
+        return [({name}, _SCOPES | {"ol", "ul"})]
+    names = _HEADINGS if name in _HEADINGS else {name}
     return [(names, _SCOPES if name in _STRUCTURAL else _STRUCTURAL)]
-
-
-def _end_nearest(
-    stack: list, names: frozenset[str], barriers: frozenset[str], position: int, interrupted: dict
-) -> None:
-    depth = len(stack) - 1
-    while depth >= 0 and (name := stack[depth][0].name) not in names:
-        if name in barriers:
-            return
-        depth -= 1
-    while 0 <= depth < len(stack):
-        tag, _, _, element = stack.pop()
-        if element:
-            element.end = position
-        if len(stack) > depth and tag.name in _FORMATTING:
-            interrupted[tag.name] = tag

@@ -1,6 +1,7 @@
 """From stored pages to raw listing files, against a reading of the parsed tree."""
 
 import csv
+import time
 from itertools import count
 
 import pytest
@@ -36,6 +37,9 @@ def histograms(data_dir):
         ('[k="a>b"]', '<i k="a>b"> 1 &lt; 2&nbsp;&#8377;\n</i>', ["1 < 2 ₹"]),
         ("div", "<div>a < b<img src=x></span><b>c</div>d", ["a < bc"]),
         ("span", "<div><span>never closed</div>outside", ["never closed"]),
+        ("a > span", "<p><a>one</p><span>resumed</span>", ["resumed"]),
+        ("td", "<table><tr><td>one<td>two</div><tr><td>three</table>", ["one", "two", "three"]),
+        pytest.param("b", f"<b>&#{'9' * 5000};</b>", ["\ufffd"], id="overlong entity"),
         ("span", '<span>cut off <a href="x', ["cut off"]),
     ],
 )
@@ -43,6 +47,13 @@ def test_selectors_read_markup_as_a_browser_does(selector, html, texts):
     assert [found.text for found in Selectors({"it": selector}).find(html)["it"]] == texts
 
 
+def test_a_deeply_nested_page_is_read_in_linear_time():
+    html = "<b>" + "<div>" * 50_000 + "</b><span>deep</span>" * 20_000
+    start = time.process_time()
+    assert len(Selectors({"it": "div span"}).find(html)["it"]) == 20_000
+    assert time.process_time() - start < 10
+
+
 def test_a_url_keeps_parameters_that_look_like_entities():
     (image,) = Selectors({"it": "img"}).find('<img src="/i?a=1&amp;b=2&copy=3" src="second">')["it"]
     assert image.attributes["src"] == "/i?a=1&b=2&copy=3"
