@@ -29,15 +29,17 @@ def search_titles(
     search = F.concat(phrase, _scope(F.col("category"))).alias("search")
     asked = requests.where("keywords IS NOT NULL").select("request_id", search)
 
-    titles = materialize(offers.select(*_SHOWN, words(F.col("title")).alias("words")))
+    offer_id = F.monotonically_increasing_id().alias("offer")
+    titles = materialize(offers.select(offer_id, *_SHOWN, words(F.col("title")).alias("words")))
     scopes = F.array(_scope(F.col("category")), _scope(F.lit(None)))
     postings = titles.select(
-        "*", F.explode(scopes).alias("scope"), F.explode("words").alias("word")
+        "offer", F.explode(scopes).alias("scope"), F.explode("words").alias("word")
     )
 
     anchored = _anchor_on_rarest_word(asked.select("search").distinct(), postings)
-    searches, holders = assign_tiles(anchored, postings, _ANCHOR, "search", "title", tile_side)
-    matches = join_tiles(searches, holders, _ANCHOR).where("size(array_except(wanted, words)) = 0")
+    searches, holders = assign_tiles(anchored, postings, _ANCHOR, "search", "offer", tile_side)
+    candidates = join_tiles(searches, holders.join(titles, "offer"), _ANCHOR)
+    matches = candidates.where("size(array_except(wanted, words)) = 0")
     answers = attach(asked, _best_matches(matches, count), ["search"], spread_by="request_id")
     return answers.select("request_id", "place", *_SHOWN, "matches")
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.operators.lookup import Lookup
-from shelflake.sources.scratch import materialize
+from shelflake.sources.scratch import write_scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -42,7 +42,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplify(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(ordered.where("a <> b").distinct())
+    # A checkpoint would keep the planner's size estimate. Every join multiplies that, and within a
+    # few passes it has so many digits that planning takes longer than the work.
+    return write_scratch_table(ordered.where("a <> b").distinct(), "edges")
 
 
 def _rename(pairs: DataFrame, end: str, other_end: str, groups: Lookup) -> DataFrame:
