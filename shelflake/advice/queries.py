@@ -47,12 +47,12 @@ def cheaper_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def buy_now_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each current price compares with that product's own past prices."""
-    return timing.price_signals(inputs.offers(spark, data_dir))
+    return timing.price_signals(inputs.prices(spark, data_dir))
 
 
 def title_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes and capacities in each offer's title, and its price per unit."""
-    return unit_prices.price_per_unit(inputs.offers(spark, data_dir))
+    return unit_prices.price_per_unit(inputs.prices(spark, data_dir))
 
 
 def assistant_product_mart(spark: SparkSession, data_dir: str) -> DataFrame:

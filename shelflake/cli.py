@@ -65,7 +65,9 @@ def _run(spark: SparkSession, options: Namespace) -> None:
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Rebuild the dates of silver and gold that no longer agree with bronze."""
-    rebuilt = repair.backfill(_lake(spark, options), options.dates)
+    lake = _lake(spark, options)
+    rebuilt = repair.backfill(lake, options.dates)
+    catalog.register_all(lake)
     print(f"dates rebuilt: {', '.join(map(str, rebuilt)) or 'none'}")
 
 
@@ -97,8 +99,7 @@ def _validate(spark: SparkSession, options: Namespace) -> int:
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run SQL over products_silver, products_gold and products_gold_latest."""
     lake = _lake(spark, options)
-    catalog.register_silver(lake)
-    catalog.register_gold(lake)
+    catalog.register_all(lake)
     spark.catalog.setCurrentDatabase(lake.database)
     _deliver(spark.sql(options.statement), options)
 

@@ -51,7 +51,7 @@ def discount_sales_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices far from their category's norm, which are mostly scraping errors or accessories."""
-    return market_figures.outlying_prices(inputs.offers(spark, data_dir))
+    return market_figures.outlying_prices(inputs.prices(spark, data_dir))
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:

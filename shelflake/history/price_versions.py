@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelflake.operators.lookup import with_keys_of
 from shelflake.plans.offers import (
     OFFER_KEY,
     PRODUCT,
-    WINNER_SCHEMA,
+    listed_prices,
     product_timeline,
-    usable_listings,
     winning_listings,
 )
 from shelflake.sources.journal import UpsertTable
 from shelflake.sources.scratch import materialize
 
-_OFFER_SCHEMA = f"category string, title string, scrape_month date, {WINNER_SCHEMA}"
+_OFFER_SCHEMA = (
+    "category string, title string, scrape_month date, run_timestamp string, price double, "
+    "mrp double"
+)
 _VERSION_SCHEMA = (
     "category string, title string, version_no int, price double, mrp double, "
     "valid_from date, valid_to date, is_current boolean, offers int"
@@ -66,11 +69,10 @@ class PriceHistory:
 
     def merge(self, silver: DataFrame) -> None:
         """Work newly arrived silver rows in. After a stop, merge the same rows again."""
-        offers = materialize(
-            winning_listings(usable_listings(silver), OFFER_KEY, arrived=F.lit(True))
-        )
+        arrivals = winning_listings(listed_prices(silver), OFFER_KEY, arrived=F.lit(True))
+        offers = materialize(arrivals)
         if self.offers.commits():
-            known = self.offers.read().join(offers, PRODUCT, "left_semi")
+            known = with_keys_of(self.offers.read(), offers, PRODUCT)
             both = known.unionByName(offers, allowMissingColumns=True)
             offers = materialize(winning_listings(both, OFFER_KEY, arrived=F.max("arrived")))
         self.offers.commit(offers.where("arrived").drop("arrived"))

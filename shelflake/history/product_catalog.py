@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.plans.offers import PRODUCT, WINNER_SCHEMA, usable_listings, winning_listings
+from shelflake.operators.lookup import with_keys_of
+from shelflake.plans.offers import PRODUCT, usable_listings, winning_listings
 from shelflake.sources.journal import UpsertTable
 from shelflake.sources.scratch import materialize
 
-_SCHEMA = f"category string, title string, first_seen date, last_seen date, {WINNER_SCHEMA}"
+_SCHEMA = (
+    "category string, title string, first_seen date, last_seen date, run_timestamp string, "
+    "price double, mrp double, reviews int, rating double, bought int"
+)
 
 
 class ProductCatalog:
@@ -32,7 +36,7 @@ class ProductCatalog:
         entries = _one_entry_each(usable_listings(silver).withColumns(seen))
         if self.table.commits():
             entries = materialize(entries)
-            known = self.table.read().join(entries, PRODUCT, "left_semi")
+            known = with_keys_of(self.table.read(), entries, PRODUCT)
             entries = _one_entry_each(known.unionByName(entries))
         self.table.commit(entries)
 

@@ -32,22 +32,22 @@ def price_history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_price_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free monthly price series per product, carrying prices over missed crawls."""
-    return price_moves.panel(inputs.offers(spark, data_dir))
+    return price_moves.panel(inputs.prices(spark, data_dir))
 
 
 def price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rise and fall of a product's price from one sighting to the next."""
-    return price_moves.changes(inputs.offers(spark, data_dir))
+    return price_moves.changes(inputs.prices(spark, data_dir))
 
 
 def inflated_mrp_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advertised discounts that come from a raised list price and not from a lower price."""
-    return price_moves.inflated_list_prices(inputs.offers(spark, data_dir))
+    return price_moves.inflated_list_prices(inputs.prices(spark, data_dir))
 
 
 def assortment_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that enter, stay in, return to and leave each category from crawl to crawl."""
-    return assortment.churn(inputs.offers(spark, data_dir))
+    return assortment.churn(inputs.prices(spark, data_dir))
 
 
 def search_rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def repeat_placements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many months the new products of each category stay listed."""
-    return assortment.survival(inputs.offers(spark, data_dir))
+    return assortment.survival(inputs.prices(spark, data_dir))
 
 
 def review_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,9 +77,9 @@ def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A chained like-for-like monthly price index per category."""
-    return price_index.chained_index(inputs.offers(spark, data_dir))
+    return price_index.chained_index(inputs.prices(spark, data_dir))
 
 
 def quality_adjusted_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's monthly price level, fitted on all sightings and free of product mix."""
-    return price_index.fixed_effects_index(inputs.offers(spark, data_dir))
+    return price_index.fixed_effects_index(inputs.prices(spark, data_dir))

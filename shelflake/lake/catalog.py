@@ -42,6 +42,12 @@ def register_gold(lake: Lake) -> DataFrame:
     return mart
 
 
+def register_all(lake: Lake) -> None:
+    """Register or refresh both tables and the view."""
+    register_silver(lake)
+    register_gold(lake)
+
+
 def describe_database(spark: SparkSession, database: str) -> DataFrame:
     """Every column of the database's tables and views, with its type and its object's size."""
     listed = spark.sql(f"SHOW TABLES IN {_quote(database)}").where("NOT isTemporary").collect()

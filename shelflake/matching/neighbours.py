@@ -34,7 +34,7 @@ FIRST_TREES = 3
 CHECKED_TITLES = 400
 
 _PAIR_SCHEMA = "id bigint, other bigint, similarity double"
-_WORDS_PER_SLICE = 2048
+_WORDS_PER_SLICE = 1024
 # Similarities are rounded to this many places, so that the order of adding decides no tie.
 _PLACES = 14
 

@@ -57,6 +57,17 @@ def attach(
     return Lookup(table, keys).attach(rows, spread_by, how)
 
 
+def with_keys_of(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key occurs in a materialized batch. No key may be very common.
+
+    The keys of a small batch are broadcast, so that it costs a scan of the table and no shuffle.
+    """
+    wanted = batch.select(*keys)
+    if _measure(wanted) <= broadcast_limit(batch.sparkSession):
+        wanted = F.broadcast(wanted)
+    return stored.join(wanted, list(keys), "left_semi")
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

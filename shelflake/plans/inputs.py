@@ -40,6 +40,11 @@ def offers(spark: SparkSession, data_dir: str) -> DataFrame:
     return offer_plans.monthly_offers(silver(spark, data_dir))
 
 
+def prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One price and list price per product and month."""
+    return offer_plans.monthly_prices(silver(spark, data_dir))
+
+
 def latest_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's newest date. Older records are cleaned only if the last crawl gave nothing."""
     records = bronze(spark, data_dir)

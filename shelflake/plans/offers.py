@@ -16,14 +16,7 @@ PRODUCT = ["category", "title"]
 OFFER_KEY = [*PRODUCT, "scrape_month"]
 CATEGORY_MONTH = ["category", "scrape_month"]
 
-# What ``winning_listings`` keeps of a group's winner.
-WINNER_SCHEMA = (
-    "run_timestamp string, price double, mrp double, reviews int, rating double, bought int"
-)
-
-# The greatest of these structs wins: the newest run, then the lowest price, then the highest of
-# each other value. A null sorts lowest, so a known value beats an unknown one.
-_PREFERENCE = "struct(run_timestamp, -price AS cheapness, mrp, reviews, rating, bought)"
+_POPULARITY = ("reviews", "rating", "bought")
 
 
 def usable_listings(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -42,23 +35,34 @@ def usable_listings(silver: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def listed_prices(silver: DataFrame) -> DataFrame:
+    """``usable_listings`` without reviews, rating and purchases, which are then never read.
+
+    Those only break ties between listings of equal prices, so the winning prices are the same.
+    """
+    return usable_listings(silver).drop(*_POPULARITY)
+
+
 def winning_listings(listings: DataFrame, keys: Sequence[str], **others: Column) -> DataFrame:
     """Reduce each group to its preferred listing, with the aggregates in ``others`` beside it.
 
+    The newest run wins, then the lowest price, then the highest of each other value. A null sorts
+    lowest, so a known value beats an unknown one.
+
     This is an aggregate and not a window, so a product that is listed very often is reduced before
     the shuffle. Winners can be fed in again along with newer listings.
     """
+    values = [name for name in ("mrp", *_POPULARITY) if name in listings.columns]
     winners = listings.groupBy(*keys).agg(
-        F.max(F.expr(_PREFERENCE)).alias("winner"),
+        F.expr(f"max(struct(run_timestamp, -price AS cheapness, {', '.join(values)})) AS winner"),
         *(column.alias(name) for name, column in others.items()),
     )
-    values = [f"winner.{name} AS {name}" for name in ("mrp", "reviews", "rating", "bought")]
     return winners.selectExpr(
         *keys,
         *others,
         "winner.run_timestamp AS run_timestamp",
         "-winner.cheapness AS price",
-        *values,
+        *(f"winner.{name} AS {name}" for name in values),
     )
 
 
@@ -69,6 +73,11 @@ def monthly_offers(silver: DataFrame) -> DataFrame:
     return winners.drop("run_timestamp")
 
 
+def monthly_prices(silver: DataFrame) -> DataFrame:
+    """Just the price and list price of each monthly offer, which is cheaper to compute."""
+    return winning_listings(listed_prices(silver), OFFER_KEY).drop("run_timestamp")
+
+
 def current_offers(silver: DataFrame) -> DataFrame:
     """The offers of the newest month. Older listings are dropped before the shuffle."""
     newest = usable_listings(silver).agg(month_start(F.max("scrape_date"))).scalar()

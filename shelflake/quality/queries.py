@@ -100,4 +100,4 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of twenty offers from every category, for checking by hand."""
-    return sampling.sample_per_category(inputs.offers(spark, data_dir))
+    return sampling.sample_per_category(inputs.prices(spark, data_dir))

@@ -6,6 +6,7 @@ time order, one delivery after another.
 
 from __future__ import annotations
 
+import posixpath
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -84,12 +85,15 @@ def as_archived(rows: DataFrame) -> DataFrame:
 
 
 def _write_files(location: str, batch: pa.RecordBatch) -> None:
-    """Each file appears whole or not at all, so a retried task does no harm."""
+    """Each file appears whole or not at all and is never replaced, so a retry does no harm."""
     system, root = fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location.removeprefix("file:")))
     for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
-        parent = f"{root}/{path}".rpartition("/")[0]
+        target = f"{root}/{path}"
+        if system.get_file_info(target).is_file:
+            continue
+        parent = posixpath.dirname(target)
         system.create_dir(parent)
         unfinished = f"{parent}/.{uuid.uuid4().hex}"
         with system.open_output_stream(unfinished, compression=None) as stream:
             stream.write(text.as_buffer())
-        system.move(unfinished, f"{root}/{path}")
+        system.move(unfinished, target)

@@ -32,8 +32,7 @@ def run_all_layers(lake: Lake, landing_dir: str, files_per_batch: int | None = N
     """
     batches = catch_up(landing_to_bronze(lake, landing_dir, files_per_batch))
     follow_bronze(lake)
-    catalog.register_silver(lake)
-    catalog.register_gold(lake)
+    catalog.register_all(lake)
     return sum(seen.refused_files for batch in batches for seen in batch.observedMetrics.values())
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelflake.operators.lookup import with_keys_of
 from shelflake.operators.running import with_preceding
 from shelflake.plans.offers import PRODUCT, usable_listings
 from shelflake.sources.journal import Journal, UpsertTable
@@ -51,7 +52,7 @@ class PriceDropAlerts:
         # A product's first row of the batch, the one with nothing preceding, reports its new low.
         is_new_low = F.expr("preceding IS NULL AND (low IS NULL OR total < low)")
         events = materialize(
-            running.join(self.lows.read(), PRODUCT, "left")
+            running.join(with_keys_of(self.lows.read(), arrivals, PRODUCT), PRODUCT, "left")
             .withColumn("previous_low", F.least("preceding", "low"))
             .where(is_drop | is_new_low)
         )

@@ -1,6 +1,7 @@
 """What holds for every named query."""
 
 import inspect
+import re
 
 import pytest
 
@@ -11,6 +12,9 @@ from tests.support.tables import write_inputs
 
 QUERIES = named_queries()
 
+# Joins of all pairs, Python called row by row, and data that only an executor holds.
+UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|InMemoryRelation"
+
 ROWS_WITHOUT_INPUT = {
     "bronze_summary_stats": 11,
     "catalog_listing": 48,
@@ -25,9 +29,13 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_returns_what_its_sql_states(spark, data_dir, stated, name):
+def test_query_returns_what_its_sql_states(spark, data_dir, stated, capsys, name):
+    result = QUERIES[name](spark, data_dir)
     assert stated(name)
-    assert_same_rows(QUERIES[name](spark, data_dir), stated(name))
+    assert_same_rows(result, stated(name))
+
+    result.explain()
+    assert not re.search(UNSCALABLE_STEPS, capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", QUERIES)
