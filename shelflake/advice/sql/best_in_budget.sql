@@ -2,7 +2,9 @@
 -- uses: current_offers, request_limits
 SELECT
     request_id,
-    (row_number() OVER (PARTITION BY request_id ORDER BY rating DESC, reviews DESC, price, title))::INTEGER
+    (row_number() OVER (
+        PARTITION BY request_id ORDER BY rating DESC, reviews DESC, price, title
+    ))::INTEGER
         AS place,
     title, price, rating, reviews
 FROM request_limits

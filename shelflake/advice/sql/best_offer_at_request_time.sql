@@ -15,7 +15,9 @@ chosen AS (
     LEFT JOIN product_monthly_offers AS offer
         ON offer.category = dated.category AND offer.scrape_month = dated.scrape_month
         AND price <= budget AND reviews > 0 AND rating BETWEEN min_rating AND 5
-    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY rating DESC, reviews DESC, price, title) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY request_id ORDER BY rating DESC, reviews DESC, price, title
+    ) = 1
 )
 SELECT request_id, chosen.scrape_month, chosen.title, chosen.price, later.price AS next_price
 FROM chosen

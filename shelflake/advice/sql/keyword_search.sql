@@ -11,7 +11,8 @@ SELECT
     reviews,
     count(*) OVER (PARTITION BY request_id) AS matches
 FROM (
-    SELECT *, regexp_extract_all(lower(keywords), '[\p{L}\p{M}\p{Nd}]+') AS wanted FROM shopper_requests
+    SELECT *, regexp_extract_all(lower(keywords), '[\p{L}\p{M}\p{Nd}]+') AS wanted
+    FROM shopper_requests
 ) AS request
 JOIN (
     SELECT *, unnest(held) AS word

@@ -1,4 +1,4 @@
-"""Whether now is a good time to buy, judged by each product's own past prices."""
+"""Whether now is a good time to buy, going by each product's own past prices."""
 
 from __future__ import annotations
 

@@ -36,9 +36,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _land(spark: SparkSession, options: Namespace) -> None:
-    """Turn stored result pages and popovers into one CSV file per crawl run."""
+    """Turn stored result pages and popovers into one CSV file per new crawl run."""
     pages, popovers = spark.read.parquet(options.pages), spark.read.parquet(options.popovers)
-    run_files.land_runs(run_files.run_records(pages, popovers), options.landing)
+    print(f"runs landed: {run_files.land_new_runs(pages, popovers, options.landing)}")
 
 
 def _bronze(spark: SparkSession, options: Namespace) -> None:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from shelflake.crawl.extract import card_histograms, explode_cards, with_cards
 from shelflake.functions.dates import format_run_timestamp, run_file_name
 from shelflake.functions.stars import EMPTY_HISTOGRAM
+from shelflake.operators.lookup import attach
 from shelflake.operators.running import with_offset
 from shelflake.schemas import RAW_COLUMNS, RAW_HEADERS, ddl
 from shelflake.sources.exports import csv_writer, read_csv
 from shelflake.sources.files import Folder
 from shelflake.sources.journal import new_token
+from shelflake.sources.landing import list_files
 from shelflake.sources.scratch import materialize
 
 _RUN_FOLDER = "file_name="
@@ -62,19 +64,32 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
     return written.toDF(*RAW_COLUMNS, "file_name").select("file_name", *RAW_COLUMNS)
 
 
-def land_runs(records: DataFrame, landing_dir: str) -> None:
-    """Write the runs into a landing folder as ``<run>.csv``, further parts as ``<run>_2.csv``.
+def land_new_runs(pages: DataFrame, popovers: DataFrame, landing_dir: str) -> int:
+    """Write each run that a landing folder lacks into it as ``<run>.csv``; return their number.
 
-    Each file appears whole. A run that has landed before is an error and is never replaced.
+    Each file appears whole and is never replaced. Further parts of a very large run are named
+    ``<run>_2.csv`` and so on, and land before the first.
     """
-    folder = Folder(records.sparkSession, landing_dir)
+    folder = Folder(pages.sparkSession, landing_dir)
+    folder.create()
     staging = f"_staging/{new_token()}"
-    write_runs(records, folder / staging)
-    for run in (name for name in folder.names(staging) if name.startswith(_RUN_FOLDER)):
+    write_runs(run_records(_not_landed(pages, folder), popovers), folder / staging)
+    runs = [name for name in folder.names(staging) if name.startswith(_RUN_FOLDER)]
+    for run in runs:
         stem = run.removeprefix(_RUN_FOLDER).removesuffix(".csv")
-        for number, part in enumerate(folder.names(f"{staging}/{run}"), start=1):
-            suffix = f"_{number}" if number > 1 else ""
-            folder.move(f"{staging}/{run}/{part}", f"{stem}{suffix}.csv")
+        first, *further = folder.names(f"{staging}/{run}")
+        for number, part in enumerate(further, start=2):
+            folder.move(f"{staging}/{run}/{part}", f"{stem}_{number}.csv")
+        folder.move(f"{staging}/{run}/{first}", f"{stem}.csv")
+    return len(runs)
+
+
+def _not_landed(pages: DataFrame, folder: Folder) -> DataFrame:
+    files = list_files(pages.sparkSession, folder.path)
+    landed = files.select(F.substring_index("file_path", "/", -1).alias("file_name"))
+    file_name = run_file_name(format_run_timestamp(F.col("run_ended_at")))
+    named = pages.withColumn("file_name", file_name)
+    return attach(named, landed, ["file_name"], spread_by="page_id", how="left_anti")
 
 
 def _positions(pages: DataFrame) -> DataFrame:

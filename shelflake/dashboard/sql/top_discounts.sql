@@ -8,7 +8,8 @@ SELECT
     ))::INTEGER AS place,
     product_name, mrp, current_price, discount_amount, discount_percentage
 FROM (
-    SELECT DISTINCT product_category, product_name, mrp, current_price, discount_amount, discount_percentage
+    SELECT DISTINCT product_category, product_name, mrp, current_price, discount_amount,
+        discount_percentage
     FROM gold_latest_view
     WHERE product_category IS NOT NULL AND current_price > 0 AND mrp > current_price
 )

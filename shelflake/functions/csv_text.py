@@ -1,7 +1,7 @@
 """Split CSV text into records and fields.
 
 Spark's CSV source applies one header to all files of a scan, fails the scan on a file that differs
-and hides how many fields a record had. Landing files each have their own header and must be judged
+and hides how many fields a record had. Landing files each have their own header and must be checked
 one by one, so they are read whole and split with these expressions.
 
 The dialect is the crawler's: commas, LF or CRLF, quotes doubled inside quoted fields, backslashes

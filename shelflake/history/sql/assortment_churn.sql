@@ -9,7 +9,9 @@ compared AS (
     SELECT
         *,
         coalesce(lag(titles) OVER crawls, []) AS previous,
-        coalesce(flatten(list(titles) OVER (crawls ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)), [])
+        coalesce(flatten(list(titles) OVER (
+            crawls ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        )), [])
             AS earlier
     FROM months
     WINDOW crawls AS (PARTITION BY category ORDER BY scrape_month)

@@ -4,7 +4,8 @@ WITH months AS (
     SELECT
         category,
         title,
-        unnest(generate_series(min(scrape_month), max(scrape_month), INTERVAL 1 MONTH))::DATE AS scrape_month
+        unnest(generate_series(min(scrape_month), max(scrape_month), INTERVAL 1 MONTH))::DATE
+            AS scrape_month
     FROM product_monthly_offers
     GROUP BY category, title
 )

@@ -4,7 +4,8 @@ WITH islands AS (
     SELECT
         *,
         row_number() OVER (PARTITION BY category, title ORDER BY scrape_month)
-        - row_number() OVER (PARTITION BY category, title, price, mrp ORDER BY scrape_month) AS island
+        - row_number() OVER (PARTITION BY category, title, price, mrp ORDER BY scrape_month)
+            AS island
     FROM product_monthly_offers
 ),
 versions AS (

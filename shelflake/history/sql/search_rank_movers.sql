@@ -14,7 +14,8 @@ SELECT
     category,
     this.scrape_month,
     (row_number() OVER (
-        PARTITION BY category, this.scrape_month ORDER BY this.best_position - earlier.best_position, title
+        PARTITION BY category, this.scrape_month
+        ORDER BY this.best_position - earlier.best_position, title
     ))::INTEGER AS place,
     title,
     earlier.best_position AS previous_position,

@@ -17,7 +17,8 @@ SELECT
     object_name,
     column_name,
     object_kind,
-    CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' ELSE lower(column_type) END
+    CASE column_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int'
+        ELSE lower(column_type) END
         AS data_type,
     object_kind = 'table' AND column_name = 'scrape_date' AS is_partition,
     row_count

@@ -18,7 +18,8 @@ parts AS (
     SELECT
         *,
         regexp_extract(
-            cell, '(?s)^(?:"((?:[^"]|"")*)(?:"|$))?(.*?)(,|\r?\n|\r|)$', ['quoted', 'plain', 'ending']
+            cell, '(?s)^(?:"((?:[^"]|"")*)(?:"|$))?(.*?)(,|\r?\n|\r|)$',
+            ['quoted', 'plain', 'ending']
         ) AS part
     FROM tokens
 ),

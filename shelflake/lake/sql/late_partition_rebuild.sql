@@ -11,7 +11,8 @@ WITH dates AS (
 )
 SELECT
     scrape_date,
-    CASE rows_before WHEN 0 THEN 'added' WHEN rows_after THEN 'untouched' ELSE 'rebuilt' END AS action,
+    CASE rows_before WHEN 0 THEN 'added' WHEN rows_after THEN 'untouched' ELSE 'rebuilt' END
+        AS action,
     rows_before,
     rows_after,
     price_total

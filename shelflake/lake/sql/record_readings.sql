@@ -20,7 +20,8 @@ SELECT
         THEN try_cast(trunc(try_cast(thousands_text AS DECIMAL(30, 18)) * 1000) AS INTEGER)
         ELSE try_cast(regexp_extract(bought_last_month, '\d+') AS INTEGER)
     END AS read_bought,
-    round(try_cast(regexp_extract(rating, '\d+(\.\d+)?') AS DECIMAL(38, 24)), 1)::DOUBLE AS read_rating,
+    round(try_cast(regexp_extract(rating, '\d+(\.\d+)?') AS DECIMAL(38, 24)), 1)::DOUBLE
+        AS read_rating,
     try_cast(wide_price AS FLOAT) AS read_price,
     try_cast(wide_mrp AS FLOAT) AS read_mrp,
     [

@@ -13,14 +13,18 @@ entries AS (
             AS literals
     FROM texts
     WHERE regexp_full_match(
-        regexp_replace(star_rating_percentage, $$\s*('[^'\n]*'|"[^"\n]*"|\d+\.?\d*|None)\s*$$, '@', 'g'),
+        regexp_replace(
+            star_rating_percentage, $$\s*('[^'\n]*'|"[^"\n]*"|\d+\.?\d*|None)\s*$$, '@', 'g'
+        ),
         '\s*\{(@:@,)*(@:@)?\s*\}\s*'
     )
 )
 SELECT
     star_rating_percentage,
     [
-        trim(nullif(list_reverse(literals)[list_position(list_reverse(keys), star)], 'None'), $$'"$$)
+        trim(
+            nullif(list_reverse(literals)[list_position(list_reverse(keys), star)], 'None'), $$'"$$
+        )
         FOR star IN ['5', '4', '3', '2', '1']
     ] AS star_texts
 FROM entries

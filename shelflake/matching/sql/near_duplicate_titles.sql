@@ -1,7 +1,8 @@
 -- By comparing all titles of a category: the pairs that share four fifths of their words.
 -- uses: product_monthly_offers
 WITH products AS (
-    SELECT category, title, list_distinct(regexp_extract_all(lower(title), '[\p{L}\p{M}\p{Nd}]+')) AS words
+    SELECT category, title, list_distinct(regexp_extract_all(lower(title), '[\p{L}\p{M}\p{Nd}]+'))
+        AS words
     FROM product_monthly_offers
     GROUP BY category, title
 ),

@@ -1,4 +1,4 @@
-"""What a product should cost, judging by its description alone.
+"""What a product should cost, going by its description alone.
 
 The log price is a sum of effects, each fitted to what those before it leave unexplained: the
 category, then size, rating and review count, then the brand, then the product line. An effect is a
@@ -61,7 +61,7 @@ class FairPriceModel:
         return rows.withColumn("estimate", F.lit(self.overall))
 
 
-def judge_newcomers(offers: DataFrame, since: date) -> DataFrame:
+def price_newcomers(offers: DataFrame, since: date) -> DataFrame:
     """Learn from the months before ``since``, and price the products first seen from then on."""
     # The median over a product's months ignores a price that was scraped wrongly once.
     earlier_prices = F.collect_list(F.when(F.col("scrape_month") < since, F.col("price")))

@@ -10,13 +10,13 @@ from shelflake.models import categories, fair_price, outlook, segments, star_sha
 from shelflake.plans import inputs
 from shelflake.sources.tables import read_table
 
-# Models of titles learn from the months before this one, and are judged on later products.
+# Models of titles learn from the months before this one, and are tested on later products.
 HOLDOUT_FROM = date(2026, 3, 1)
 
 
 def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each newcomer should cost by its description, beside what it does cost."""
-    return fair_price.judge_newcomers(inputs.offers(spark, data_dir), HOLDOUT_FROM)
+    return fair_price.price_newcomers(inputs.offers(spark, data_dir), HOLDOUT_FROM)
 
 
 def category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ SELECT
     CASE
         WHEN coalesce(number_of_reviews, '') IN ('', 'null') THEN 0
         ELSE try_cast(trunc(try_cast(
-            regexp_extract(replace(number_of_reviews, ',', ''), '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1)
+            regexp_extract(
+                replace(number_of_reviews, ',', ''), '^\s*([+-]?(\d+\.?\d*|\.\d+))\s*$', 1
+            )
             AS DECIMAL(38, 18)
         )) AS BIGINT)
     END AS number_of_reviews,
@@ -22,7 +24,11 @@ SELECT
     star_texts[3] AS "3_star_percentage",
     star_texts[4] AS "2_star_percentage",
     star_texts[5] AS "1_star_percentage",
-    (SELECT as_bought FROM legacy_readings WHERE raw_text IS NOT DISTINCT FROM export.bought_last_month)
+    (
+        SELECT as_bought
+        FROM legacy_readings
+        WHERE raw_text IS NOT DISTINCT FROM export.bought_last_month
+    )
         AS bought_last_month_numeric
 FROM legacy_listings AS export
 LEFT JOIN star_dictionaries USING (star_rating_percentage)

@@ -1,6 +1,7 @@
 -- What each legacy rule reads from every text in the data that one of them is applied to.
 WITH texts AS (
-    SELECT unnest([rating, bought_last_month, price_after_discount, mrp]) AS raw_text FROM raw_listings
+    SELECT unnest([rating, bought_last_month, price_after_discount, mrp]) AS raw_text
+    FROM raw_listings
     UNION
     SELECT unnest([rating, bought_last_month, price_after_discount, mrp]) FROM legacy_listings
 )

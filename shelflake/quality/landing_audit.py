@@ -36,14 +36,14 @@ def ledger_diff(files: DataFrame, ledger: DataFrame) -> DataFrame:
 
 
 def audit_files(files: DataFrame) -> DataFrame:
-    """Judge every file by name and header, count its records, and name the file it is a copy of.
+    """Check every file's name and header, count its records, and name the file it is a copy of.
 
     Copies are found by digest, so no file's text is shuffled.
     """
     eligible = is_eligible(F.col("file_path"))
     status = F.when(eligible, header_status()).otherwise("ignored")
     is_ok = F.col("status") == "ok"
-    judged = materialize(
+    checked = materialize(
         with_header(files).select(
             "file_path",
             "modified_at",
@@ -53,7 +53,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
     first_landed = F.min(F.struct("modified_at", "file_path"))["file_path"]
     originals = (
-        judged.where(is_ok)
+        checked.where(is_ok)
         .groupBy("digest")
         .agg(first_landed.alias("original"), F.count("*").alias("files"))
         .where("files > 1")
@@ -69,7 +69,7 @@ def audit_files(files: DataFrame) -> DataFrame:
         .agg(*(count.alias(name) for name, count in counts.items()))
     )
     return (
-        attach(judged, originals, ["digest"], spread_by="file_path", how="left")
+        attach(checked, originals, ["digest"], spread_by="file_path", how="left")
         .join(counted, "file_path", "left")
         .select(
             "file_path",

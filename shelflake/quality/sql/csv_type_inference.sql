@@ -1,7 +1,8 @@
 -- The type that each column of each eligible landing file has by its values.
 -- uses: landing_lines, landing_headers
 WITH names AS (
-    SELECT file_path, generate_subscripts(header, 1)::INTEGER AS column_no, unnest(header) AS column_name
+    SELECT file_path, generate_subscripts(header, 1)::INTEGER AS column_no, unnest(header)
+        AS column_name
     FROM landing_headers
 ),
 cells AS (
@@ -15,8 +16,10 @@ SELECT
     column_name,
     CASE
         WHEN count(cell) = 0 THEN 'empty'
-        WHEN count(try_cast(regexp_extract(cell, '^[+-]?\d+$') AS BIGINT)) = count(cell) THEN 'bigint'
-        WHEN bool_and(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'double'
+        WHEN count(try_cast(regexp_extract(cell, '^[+-]?\d+$') AS BIGINT)) = count(cell)
+            THEN 'bigint'
+        WHEN bool_and(regexp_full_match(cell, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?'))
+            THEN 'double'
         ELSE 'string'
     END AS inferred_type,
     count(cell) AS value_count,

@@ -1,6 +1,7 @@
 -- Each file's missing share per field, against that of all other files.
 WITH files AS (
-    SELECT source_file, column_name, count(*) AS row_count, row_count - count(nullif(cell, 'null')) AS absent
+    SELECT source_file, column_name, count(*) AS row_count, row_count - count(nullif(cell, 'null'))
+        AS absent
     FROM raw_listings
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (
         title, number_of_reviews, rating, bought_last_month, price_after_discount, mrp, image_url

@@ -12,7 +12,9 @@ failures AS (
         count(*) FILTER (avg_rating < 0 OR avg_rating > 5) AS rating_range,
         count(*) FILTER (list_min(stars) < 0 OR list_max(stars) > 100) AS star_range,
         count(*) FILTER (list_count(stars) BETWEEN 1 AND 4) AS stars_together,
-        count(*) FILTER (total_reviews > 0 AND list_count(stars) = 5 AND abs(list_sum(stars) - 100) > 3)
+        count(*) FILTER (
+            total_reviews > 0 AND list_count(stars) = 5 AND abs(list_sum(stars) - 100) > 3
+        )
             AS star_sum,
         count(*) FILTER (
             product_name || product_category || image IS NULL

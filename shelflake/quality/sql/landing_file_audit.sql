@@ -1,6 +1,6 @@
 -- Each landing file's status, record counts and original.
 -- uses: landing_headers, landing_records
-WITH judged AS (
+WITH checked AS (
     SELECT
         landing_files.*,
         CASE
@@ -18,7 +18,7 @@ counted AS (
         count(field_count) AS records,
         count(*) FILTER (field_count <> 11) AS ragged_records,
         count(scrape_date) AS loadable_records
-    FROM judged
+    FROM checked
     LEFT JOIN landing_records USING (file_path)
     WHERE status = 'ok'
     GROUP BY file_path
@@ -30,7 +30,8 @@ SELECT
     ragged_records,
     loadable_records,
     CASE WHEN status = 'ok' THEN nullif(
-        first(file_path) OVER (PARTITION BY status, file_text ORDER BY modified_at, file_path), file_path
+        first(file_path) OVER (PARTITION BY status, file_text ORDER BY modified_at, file_path),
+        file_path
     ) END AS copy_of
-FROM judged
+FROM checked
 LEFT JOIN counted USING (file_path)

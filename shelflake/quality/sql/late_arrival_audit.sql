@@ -9,7 +9,8 @@ WITH deliveries AS (
 marked AS (
     SELECT
         *,
-        (SELECT max(scrape_date) FROM deliveries WHERE arrived_at::DATE < this.arrived_at::DATE) AS prior_mark,
+        (SELECT max(scrape_date) FROM deliveries WHERE arrived_at::DATE < this.arrived_at::DATE)
+            AS prior_mark,
         arrived_at > min(arrived_at) OVER (PARTITION BY source_file) AS redelivered
     FROM deliveries AS this
 )

@@ -4,7 +4,8 @@ SELECT
     column_name,
     raw_text,
     silver_value,
-    CASE column_name WHEN 'rating' THEN as_rating WHEN 'bought_last_month' THEN as_bought ELSE as_money END
+    CASE column_name WHEN 'rating' THEN as_rating WHEN 'bought_last_month' THEN as_bought
+        ELSE as_money END
         AS legacy_value,
     count(*) AS row_count
 FROM value_readings

@@ -6,7 +6,8 @@ FROM (
         scrape_date,
         unnest(['number_of_reviews', 'rating', 'bought_last_month', 'price_after_discount', 'mrp'])
             AS column_name,
-        unnest([number_of_reviews, rating, bought_last_month, price_after_discount, mrp]) AS raw_text,
+        unnest([number_of_reviews, rating, bought_last_month, price_after_discount, mrp])
+            AS raw_text,
         unnest([read_reviews, read_rating, read_bought, read_price, read_mrp]) AS stored_value,
         unnest([read_reviews, read_rating, read_bought, wide_price, wide_mrp]) AS silver_value
     FROM record_readings

@@ -33,11 +33,11 @@ MART_RULES = {
 
 def rejected_records(raw: DataFrame) -> DataFrame:
     """The raw records that never reach silver, with the layer that drops them and why."""
-    judged = (
+    rejected = (
         with_readings(raw).withColumn("reason", _rejection_reason()).where("reason IS NOT NULL")
     )
     layer = F.when(F.col("reason") == "bad_timestamp", "bronze").otherwise("silver")
-    return judged.select(layer.alias("layer"), "reason", *raw.columns)
+    return rejected.select(layer.alias("layer"), "reason", *raw.columns)
 
 
 def reconcile_files(raw: DataFrame) -> DataFrame:

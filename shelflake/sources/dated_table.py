@@ -96,6 +96,9 @@ class DatedTable:
 
     def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
         """A sink that appends a stream exactly once."""
+        # Once the sink keeps a log, readers would no longer see the files of earlier batch jobs.
+        if self.dates() and not self.is_stream_output():
+            raise ValueError(f"{self.path} is written by batch jobs and takes no stream")
         return rows.writeStream.format(self.format).partitionBy(PARTITION).option("path", self.path)
 
     def append(self, rows: DataFrame) -> None:

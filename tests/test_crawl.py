@@ -118,15 +118,13 @@ def test_gaps(spark, data_dir, pages):
 
 
 def test_a_run_lands_as_one_plain_csv_file_and_never_twice(spark, tmp_path):
-    records = run_files.run_records(
-        frame(spark, INPUTS["result_pages"], odd_pages()),
-        frame(spark, INPUTS["rating_popovers"], odd_popovers()),
-    )
-    run_files.land_runs(records, tmp_path)
+    fetches = frame(spark, INPUTS["result_pages"], odd_pages())
+    popovers = frame(spark, INPUTS["rating_popovers"], odd_popovers())
+    assert run_files.land_new_runs(fetches, popovers, tmp_path) == 1
     with (tmp_path / "20251206_130000.csv").open(encoding="utf-8", newline="") as landed:
         rows = list(csv.DictReader(landed))
     assert list(rows[0]) == list(RAW_HEADERS.values())
     assert [row["Product_ID"] for row in rows] == list("12345678")
     assert (rows[0]["Title"], rows[0]["Category"]) == ('Tea & "Café", 🔥 \\', 'Tea, "Café"')
-    with pytest.raises(FileExistsError):
-        run_files.land_runs(records, tmp_path)
+    assert run_files.land_new_runs(fetches, popovers, tmp_path) == 0
+    assert len(list(tmp_path.glob("*.csv"))) == 1

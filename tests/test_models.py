@@ -1,4 +1,4 @@
-"""Models, judged on rows that they have not learned from and against plain baselines."""
+"""Models, tested on rows that they have not learned from and against plain baselines."""
 
 import math
 from statistics import fmean, median

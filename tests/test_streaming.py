@@ -126,6 +126,13 @@ def test_late_and_same_day_files_reach_gold_after_a_stop(lake, tmp_path):
         lake.gold.append(lake.gold.read())
 
 
+def test_a_stream_never_takes_over_a_table_of_batch_jobs(spark, lake, tmp_path):
+    lake.bronze.append(to_bronze(raw_frame(spark, [listing()])))
+    with pytest.raises(ValueError, match="takes no stream"):
+        layers.run_all_layers(lake, str(tmp_path))
+    assert lake.bronze.read().count() == 1
+
+
 def test_the_landing_run_equals_reading_every_file_with_a_csv_reader(spark, data_dir):
     records = []
     for file in read_input(data_dir, "landing_files"):
