@@ -21,6 +21,7 @@ def deduplicate_bronze(lake: Lake) -> DataFrame:
     """Replace repeated bronze rows by one each, and return the distinct rows with ``copies``.
 
     Dates without repeats stay as stored. Of several files that held a row, the first is kept.
+    After a stop, run it again.
     """
     groups = lake.bronze.read().groupBy(*BRONZE)
     distinct = materialize(
@@ -28,7 +29,7 @@ def deduplicate_bronze(lake: Lake) -> DataFrame:
     )
     repeated = dates_of(distinct.where("copies > 1"))
     if repeated:
-        lake.bronze.replace_dates(cluster_by_date(on_dates(distinct, repeated).drop("copies")))
+        lake.bronze.supersede_dates(cluster_by_date(on_dates(distinct, repeated).drop("copies")))
     return distinct.drop("file_path")
 
 

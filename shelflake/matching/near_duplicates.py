@@ -58,7 +58,9 @@ def near_duplicate_pairs(products: DataFrame, threshold: Fraction = MIN_SIMILARI
         "length + size(other_words) AS lengths",
     )
     shared, either = F.col("shared"), F.col("lengths") - F.col("shared")
-    return compared.where(shared >= _share_of(either, threshold)).select(
+    # This form of the test names the intersection once, so the join computes it once per pair.
+    is_similar = shared >= _share_of(F.col("lengths"), threshold / (1 + threshold))
+    return compared.where(is_similar).select(
         "category", "title_a", "title_b", (shared / either).alias("similarity")
     )
 

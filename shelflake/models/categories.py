@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import is_missing, words
-from shelflake.operators.lookup import Lookup
+from shelflake.operators.lookup import Lookup, shuffle_partitions
 from shelflake.operators.ranking import top_k
 from shelflake.plans.offers import PRODUCT
 from shelflake.sources.scratch import materialize
@@ -44,7 +44,7 @@ class CategoryModel:
     def predict(self, titles: DataFrame) -> DataFrame:
         """Add ``predicted_category`` to distinct rows; the largest one if no word is known."""
         # Spread by title first, so that with broadcast votes no ballot is ever shuffled.
-        titles = titles.repartition("title")
+        titles = titles.repartition(shuffle_partitions(titles.sparkSession), "title")
         ballots = titles.withColumn("word", F.explode_outer(words(F.col("title"))))
         tallies = (
             self.votes.attach(ballots, spread_by="title", how="left")

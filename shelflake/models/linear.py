@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 # Just enough ridge penalty to keep a fit defined when features are constant or collinear.
 RIDGE = 1e-4
+# Every iteration is a pass over the examples, and closer convergence hardly moves a chance.
+TOLERANCE = 1e-4
 
 
 def fit_regression(
@@ -32,7 +34,7 @@ def fit_probability(examples: DataFrame, features: Sequence[Column], outcome: Co
     """The logistic estimate of the chance of ``outcome``; one half if there are no examples."""
     if examples.isEmpty():
         return F.lit(0.5)
-    estimator = LogisticRegression(family="binomial", regParam=RIDGE)
+    estimator = LogisticRegression(family="binomial", regParam=RIDGE, tol=TOLERANCE)
     model = estimator.fit(_vectors(examples, features, outcome))
     return 1 / (1 + F.exp(-_weighted_sum(features, model.coefficients, model.intercept)))
 

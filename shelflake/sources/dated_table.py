@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from shelflake.schemas import ddl
 from shelflake.sources.files import Folder, one_listing_task_per_core
-from shelflake.sources.journal import Journal
+from shelflake.sources.journal import Journal, new_token
 from shelflake.sources.tables import no_rows
 
 # Rows join a table by moving files into it, so a format with a log of its own would not see them.
@@ -21,6 +21,7 @@ PARTITION = "scrape_date"
 
 # Spark's readers skip folders whose name starts with an underscore.
 _STAGING = "_staging"
+_SUPERSEDED = "_superseded"
 _STREAM_LOG = "_spark_metadata"
 
 
@@ -106,10 +107,26 @@ class DatedTable:
         self._writer(rows).mode("append").save(self.path)
 
     def replace_dates(self, rows: DataFrame) -> None:
-        """Replace the dates that occur in ``rows`` and leave all others as stored."""
+        """Replace the dates that occur in ``rows`` and leave all others as stored.
+
+        A stop at the wrong moment leaves a date empty, so this is for tables that can be rebuilt.
+        """
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
 
+    def supersede_dates(self, rows: DataFrame) -> None:
+        """Like ``replace_dates``, but a stop can only leave rows twice and never lose one.
+
+        The new files join each date first. Then the old ones are set aside, and not deleted.
+        """
+        token = new_token()
+        for day in self.stage(rows, token).dates():
+            partition = f"{PARTITION}={day}"
+            old_files = self.folder.names(partition)
+            self._publish(token, partition)
+            for name in old_files:
+                self.folder.move(f"{partition}/{name}", f"{_SUPERSEDED}/{partition}/{name}")
+
     def stage(self, rows: DataFrame, token: str) -> DatedTable:
         """Write rows where readers do not see them yet, and return them as a table.
 
@@ -130,15 +147,18 @@ class DatedTable:
         commits = journal.commits()
         if not commits:
             return
-        staging = f"{_STAGING}/{commits[-1].token}"
-        for partition in self.folder.names(staging):
-            if not partition.startswith(PARTITION):
-                continue
-            if not self.folder.exists(partition):
-                self.folder.move(f"{staging}/{partition}", partition)
-                continue
-            for name in self.folder.names(f"{staging}/{partition}"):
-                self.folder.move(f"{staging}/{partition}/{name}", f"{partition}/{name}")
+        token = commits[-1].token
+        for name in self.folder.names(f"{_STAGING}/{token}"):
+            if name.startswith(PARTITION):
+                self._publish(token, name)
+
+    def _publish(self, token: str, partition: str) -> None:
+        staged = f"{_STAGING}/{token}/{partition}"
+        if not self.folder.exists(partition):
+            self.folder.move(staged, partition)
+            return
+        for name in self.folder.names(staged):
+            self.folder.move(f"{staged}/{name}", f"{partition}/{name}")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._refuse_stream_output()

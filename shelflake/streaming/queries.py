@@ -38,8 +38,8 @@ def landing_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the landing folder and load each CSV file into bronze exactly once."""
     lake, root = scratch_lake(spark), scratch_folder(spark, "landing")
-    landing_dir = replay.unpack_landing_files(read_table(spark, data_dir, "landing_files"), root)
-    catch_up(layers.landing_to_bronze(lake, landing_dir))
+    for files in replay.deliveries(read_table(spark, data_dir, "landing_files"), "modified_at"):
+        catch_up(layers.landing_to_bronze(lake, replay.unpack_landing_files(files, root)))
     return replay.as_archived(lake.bronze.read())
 
 

@@ -126,6 +126,15 @@ def test_backfill_rebuilds_only_late_dates_and_resumes_after_a_stop(lake):
     assert files_of(lake.gold, MARCH) == untouched
 
 
+@pytest.mark.parametrize("move", [1, 2])
+def test_deduplication_loses_nothing_after_a_stop(lake, move):
+    load(lake, dated(JANUARY, "a"), dated(JANUARY, "a"), dated(JANUARY, "b"))
+    with stopped_at(Folder, "move", move):
+        repair.deduplicate_bronze(lake)
+    repair.deduplicate_bronze(lake)
+    assert values_of(lake.bronze.read(), "title") == ["a", "b"]
+
+
 def test_deduplication_rewrites_only_dates_with_repeats(lake):
     load(lake, *[dated(JANUARY, None)] * 3, dated(JANUARY, ""), dated(FEBRUARY))
     untouched = files_of(lake.bronze, FEBRUARY)
