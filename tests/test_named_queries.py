@@ -2,12 +2,13 @@
 
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelflake.registry import named_queries
 from shelflake.sqlspec import has_sql
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import write_inputs
 
 QUERIES = named_queries()
@@ -23,24 +24,44 @@ ROWS_WITHOUT_INPUT = {
 }
 
 
+def run_side_by_side(request, spark, folder):
+    """Start the queries of the selected tests that use a fixture; alone, each idles most cores."""
+
+    def run(name):
+        result = QUERIES[name](spark, folder)
+        return result, rows_of(result)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def runs_on_samples(request, spark, data_dir):
+    yield from run_side_by_side(request, spark, data_dir)
+
+
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def runs_on_empty_tables(request, spark, tmp_path_factory):
+    yield from run_side_by_side(request, spark, write_inputs(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
-def test_query_returns_what_its_sql_states(spark, data_dir, stated, capsys, name):
-    result = QUERIES[name](spark, data_dir)
-    assert stated(name)
-    assert_same_rows(result, stated(name))
+def test_query_returns_what_its_sql_states(runs_on_samples, stated, capsys, name):
+    result, rows = runs_on_samples[name].result()
+    assert rows
+    assert_same_rows(rows, stated(name))
 
     result.explain()
     assert not re.search(UNSCALABLE_STEPS, capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_runs_on_empty_tables(runs_on_empty_tables, name):
+    _, rows = runs_on_empty_tables[name].result()
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 def test_every_query_is_described_and_takes_a_data_folder():
