@@ -45,9 +45,14 @@ def short_name(title: Column) -> Column:
     return F.substring_index(title, " ", SHORT_NAME_WORDS)
 
 
+def words_in_order(text: Column) -> Column:
+    """The lower-cased runs of Unicode letters, marks and digits, repeats included."""
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), 0)
+
+
 def words(text: Column) -> Column:
-    """The distinct lower-cased runs of Unicode letters, marks and digits."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(WORD), 0))
+    """The distinct words of a text."""
+    return F.array_distinct(words_in_order(text))
 
 
 def brand(title: Column) -> Column:

@@ -1,4 +1,8 @@
-"""Tell a product's category from its title, by letting its words vote."""
+"""Tell a product's category from its title, by letting the title's phrases vote.
+
+A phrase is a word or two neighbouring words. It takes the pairs to tell a compact laptop from a
+laptop, because "compact" alone occurs in dozens of categories.
+"""
 
 from __future__ import annotations
 
@@ -7,65 +11,72 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.functions.text import is_missing, words
+from shelflake.functions.text import is_missing, words_in_order
 from shelflake.operators.lookup import Lookup, shuffle_partitions
 from shelflake.operators.ranking import top_k
 from shelflake.plans.offers import PRODUCT
 from shelflake.sources.scratch import materialize
 
-# A word speaks for a category if at least this share of its uses are there. Words that are spread
-# more thinly carry no signal, and no word can speak for more than twenty categories.
+# A phrase speaks for a category if at least this share of its uses are there. Phrases that are
+# spread more thinly carry no signal, and none can speak for more than twenty categories.
 MIN_SHARE = 0.05
+# Shares are computed as if every phrase had this many uses more, which discounts rare ones.
+PRIOR_USES = 2
 # Votes are whole numbers, so that their sum does not depend on the order of adding.
 FULL_VOTE = 1_000_000
 
 
 class CategoryModel:
-    """Fitted on rows of ``category``, ``title`` and ``weight``, the number of sightings.
+    """Fitted on distinct rows of ``category`` and ``title``.
 
-    A word's vote for a category is the square of the share of its uses that fall there, so one
-    telling word outweighs several vague ones.
+    A phrase's vote for a category is the square of the share of its uses that fall there, so one
+    telling phrase outweighs several vague ones.
     """
 
     def __init__(self, examples: DataFrame) -> None:
-        uses = materialize(
-            examples.select("category", "weight", F.explode(words(F.col("title"))).alias("word"))
-            .groupBy("word", "category")
-            .agg(F.sum("weight").alias("uses"))
-        )
-        totals = uses.groupBy("word").agg(F.sum("uses").alias("all_uses"))
-        share = F.col("uses") / (F.col("all_uses") + 1)
+        uses = materialize(_with_phrases(examples).groupBy("phrase", "category").count())
+        totals = uses.groupBy("phrase").agg(F.sum("count").alias("total"))
+        share = F.col("count") / (F.col("total") + PRIOR_USES)
         vote = (share * share * FULL_VOTE).cast("bigint").alias("vote")
-        votes = uses.join(totals, "word").where(share >= MIN_SHARE).select("word", "category", vote)
-        self.votes = Lookup(votes, ["word"])
-        sizes = examples.groupBy("category").agg(F.sum("weight").alias("size"))
-        self.largest_category = sizes.orderBy(F.desc("size"), "category").limit(1).drop("size")
+        telling = uses.join(totals, "phrase").where(share >= MIN_SHARE)
+        self.votes = Lookup(telling.select("phrase", "category", vote), ["phrase"])
+        sizes = examples.groupBy("category").count()
+        self.largest_category = sizes.orderBy(F.desc("count"), "category").limit(1).drop("count")
 
     def predict(self, titles: DataFrame) -> DataFrame:
-        """Add ``predicted_category`` to distinct rows; the largest one if no word is known."""
-        # Spread by title first, so that with broadcast votes no ballot is ever shuffled.
-        titles = titles.repartition(shuffle_partitions(titles.sparkSession), "title")
-        ballots = titles.withColumn("word", F.explode_outer(words(F.col("title"))))
+        """Add ``predicted_category`` to rows of ``title``; the largest if no phrase is known."""
+        numbered = materialize(titles.withColumn("id", F.monotonically_increasing_id()))
+        # Spread by id first, so that with broadcast votes no ballot is ever shuffled.
+        spread = numbered.repartition(shuffle_partitions(titles.sparkSession), "id")
         tallies = (
-            self.votes.attach(ballots, spread_by="title", how="left")
-            .groupBy(*titles.columns, "category")
+            self.votes.attach(_with_phrases(spread), spread_by="id")
+            .groupBy("id", "category")
             .agg(F.sum("vote").alias("votes"))
         )
-        winners = top_k(tallies, titles.columns, [F.desc("votes"), "category"], 1)
+        winners = top_k(tallies, ["id"], [F.desc("votes"), "category"], 1)
         predicted = F.coalesce("category", self.largest_category.scalar())
-        return winners.select(*titles.columns, predicted.alias("predicted_category"))
+        return numbered.join(winners, "id", "left").select(
+            *titles.columns, predicted.alias("predicted_category")
+        )
 
 
-def categorise_exports(offers: DataFrame, exports: DataFrame, since: date) -> DataFrame:
+def categorise_exports(listings: DataFrame, exports: DataFrame, since: date) -> DataFrame:
     """Learn from the months before ``since``, and give every title of the exports a category.
 
-    The offer titles first seen from then on are predicted too, as a holdout to check the model by.
+    The titles first listed from then on are predicted too, as a holdout to check the model by.
     """
-    products = materialize(
-        offers.groupBy(*PRODUCT).agg(F.count_if(F.col("scrape_month") < since).alias("weight"))
-    )
-    holdout = products.groupBy("title").agg(F.sum("weight").alias("weight")).where("weight = 0")
+    is_known = (F.min("scrape_month") < since).alias("is_known")
+    products = materialize(listings.groupBy(*PRODUCT).agg(is_known))
+    holdout = products.groupBy("title").agg(F.bool_or("is_known").alias("seen")).where("NOT seen")
     titled = exports.where(~is_missing(F.col("title")) & (F.col("title") != ""))
     legacy = titled.selectExpr("'legacy' AS origin", "title").distinct()
     titles = legacy.unionByName(holdout.selectExpr("'holdout' AS origin", "title"))
-    return CategoryModel(products.where("weight > 0")).predict(titles)
+    return CategoryModel(products.where("is_known")).predict(titles)
+
+
+def _with_phrases(titles: DataFrame) -> DataFrame:
+    """One row per title and distinct ``phrase`` in it."""
+    following = F.slice("words", 2, F.size("words"))
+    pairs = F.zip_with("words", following, lambda word, after: F.concat_ws(" ", word, after))
+    split = titles.withColumn("words", words_in_order(F.col("title")))
+    return split.withColumn("phrase", F.explode(F.array_union("words", pairs))).drop("words")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.models import categories, fair_price, outlook, segments, star_shares, tiers
 from shelflake.plans import inputs
+from shelflake.plans.offers import usable_listings
 from shelflake.sources.tables import read_table
 
 # Models of titles learn from the months before this one, and are tested on later products.
@@ -22,7 +23,8 @@ def fair_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories for the older exports, which were saved without one, and for a holdout."""
     exports = read_table(spark, data_dir, "legacy_listings")
-    return categories.categorise_exports(inputs.offers(spark, data_dir), exports, HOLDOUT_FROM)
+    listings = usable_listings(inputs.silver(spark, data_dir))
+    return categories.categorise_exports(listings, exports, HOLDOUT_FROM)
 
 
 def purchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

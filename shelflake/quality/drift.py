@@ -58,9 +58,9 @@ def reader_disagreements(bronze: DataFrame) -> DataFrame:
     wide_money = partial(numbers.money, data_type="double")
     silver_readers = {**SILVER_READERS, "price_after_discount": wide_money, "mrp": wide_money}
     texts = _distinct_texts(bronze, LEGACY_READERS).where("raw_text <> ''")
-    read = with_costly_columns(
-        texts, silver_value=_read(silver_readers), legacy_value=_read(LEGACY_READERS)
-    )
+    # In one step, both rule sets would make a generated method too long for the JVM to compile.
+    read = with_costly_columns(texts, silver_value=_read(silver_readers))
+    read = with_costly_columns(read, legacy_value=_read(LEGACY_READERS))
     return read.where("NOT silver_value <=> legacy_value").select(
         "column_name", "raw_text", "silver_value", "legacy_value", "row_count"
     )

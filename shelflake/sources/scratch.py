@@ -45,5 +45,6 @@ def _shared_root(spark: SparkSession) -> str:
         return configured
     if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelflake-"))
+    local_disk = Folder(spark, f"file:{tempfile.gettempdir()}")
+    context.setCheckpointDir(local_disk.create_temporary(f"shelflake-{uuid.uuid4().hex}"))
     return context.getCheckpointDir()

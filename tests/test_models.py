@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from shelflake.models import queries
+from shelflake.models.categories import CategoryModel
 from shelflake.models.queries import HOLDOUT_FROM
 from shelflake.models.star_shares import ESTIMATES
 from shelflake.models.tiers import assign_tiers
@@ -78,6 +79,14 @@ def test_categories_are_right_on_the_holdout_and_never_absent(spark, market, off
     }
 
 
+def test_word_pairs_tell_look_alike_categories_apart(spark):
+    kinds = [f"{size}Kind{number}" for number in range(30) for size in ("", "Compact ")]
+    examples = [offer(f"M{model} {kind}", category=kind) for kind in kinds for model in range(5)]
+    titles = frame(spark, OFFER, [offer("New Compact Kind7"), offer("M3 Kind7")]).select("title")
+    predictions = CategoryModel(frame(spark, OFFER, examples)).predict(titles).collect()
+    assert dict(predictions) == {"New Compact Kind7": "Compact Kind7", "M3 Kind7": "Kind7"}
+
+
 def test_the_forecast_beats_last_month_without_seeing_the_answer(spark, market, tmp_path):
     forecasts = rows_of(queries.purchase_forecast(spark, market))
 

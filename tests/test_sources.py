@@ -2,6 +2,7 @@
 
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -61,6 +62,14 @@ def test_scratch_data_lies_in_the_shared_folder(spark):
     assert Path(urlparse(spark.sparkContext.getCheckpointDir()).path).parent == shared
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.sparkContext.master = "yarn"
+    cluster.sparkContext.getCheckpointDir.return_value = cluster.conf.get.return_value = None
+    with pytest.raises(RuntimeError, match=scratch.CHECKPOINT_SETTING):
+        scratch.scratch_folder(cluster, "test")
+
+
 def test_a_move_never_replaces_its_target(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.create_marker("a")
