@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -17,6 +19,8 @@ POPOVER_WAIT = "10 minutes"
 # How far out of time order each of the two streams may be.
 MAX_DISORDER = "1 hour"
 
+_MICROS_BEFORE_1970 = (datetime(1970, 1, 1) - datetime.min) // timedelta(microseconds=1)
+
 _CARD = ["page_id", "card_no"]
 _CARD_SCHEMA = (
     "page_id bigint, card_no int, category string, title string, matched boolean, "
@@ -121,5 +125,5 @@ def _rate_cards(sessions: DataFrame) -> DataFrame:
 
 
 def _event_time(moment: Column) -> Column:
-    """Watermarks need instants, so zone-free times are read as UTC."""
-    return F.timestamp_micros(epoch_micros(moment)).alias("time")
+    """A zone-free time as an instant for watermarks, which treat anything before 1970 as late."""
+    return F.timestamp_micros(epoch_micros(moment) + _MICROS_BEFORE_1970).alias("time")

@@ -61,7 +61,7 @@ def odd_tables(newest_run: str) -> dict[str, list[dict]]:
         "landing_files": odd_files(),
         "ingest_ledger": [{"file_path": "data/vanished.csv"}, {"file_path": "data/odd copy.csv"}],
         "crawl_categories": [{"category": name} for name in ("", "a&b=c", "a&b=c", " Kettle")],
-        "result_pages": odd_pages(),
+        "result_pages": [*odd_pages(), fetch(-1, card_html(), fetched_at=datetime(1960, 1, 1))],
         "rating_popovers": odd_popovers(),
         "shopper_requests": odd_requests(),
     }
