@@ -72,13 +72,13 @@ def _first_in_reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         ranks[codes] = np.concatenate([edges["a_rank"], edges["b_rank"]])
         order = np.argsort(ranks)
         nodes = ends.dictionary.take(order)
-        first = _least_connected(np.argsort(order)[codes].reshape(2, len(edges)), len(nodes))
+        first = least_connected(np.argsort(order)[codes].reshape(2, len(edges)), len(nodes))
         yield pa.record_batch(
             {"node": nodes, "rank": ranks[order][first], "first": nodes.take(first)}
         )
 
 
-def _least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
+def least_connected(ends: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least number connected to each: hook roots, then compress."""
     root = np.arange(nodes)
     while (root[ends[0]] != root[ends[1]]).any():
