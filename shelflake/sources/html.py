@@ -38,6 +38,9 @@ _MARKUP = re.compile(
     r"|<[a-z].*|<[!?/][^>]*+>?",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
+# Inside svg and math, unlike in HTML, a tag can close itself.
+_SELF_CLOSED = re.compile(rf"<(?:{_NO_ELEMENTS_INSIDE})(?=[\s/])[^<>]*+(?<=/)>", _MARKUP.flags)
+_FOREIGN_ROOT = re.compile(r"<(/?)(?:svg|math)(?=[\s>]).*(?<!/)>", _MARKUP.flags)
 _TAG_NAME = re.compile(r"<(/?)([^\s/>]+)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _ENTITY = re.compile(r"&(?:#\w+;?|(\w+[;=]?))", re.ASCII)
@@ -96,7 +99,7 @@ class Selectors:
 
     def find(self, html: str | None) -> dict[str, list[Element]]:
         """The matches of each selector, in document order."""
-        pieces = _MARKUP.split(html or "")
+        pieces = _MARKUP.split(_without_self_closed(html or ""))
         page = _Page(self, texts=pieces[::3])
         for position, source in enumerate(pieces[2::3], start=1):
             if source:
@@ -180,6 +183,24 @@ class _Page:
                 self._interrupted[tag.name] = tag
 
 
+def _without_self_closed(html: str) -> str:
+    """Drop tags like ``<title/>`` inside svg and math, which would swallow the rest of the page."""
+    if not _SELF_CLOSED.search(html):
+        return html
+    kept, copied, position, depth = [], 0, 0, 0
+    while (position := html.find("<", position)) >= 0:
+        if depth and (closed := _SELF_CLOSED.match(html, position)):
+            kept.append(html[copied:position])
+            position = copied = closed.end()
+        elif markup := _MARKUP.match(html, position):
+            if root := _FOREIGN_ROOT.fullmatch(markup[0]):
+                depth = max(depth - 1, 0) if root[1] else depth + 1
+            position = markup.end()
+        else:
+            position += 1
+    return "".join([*kept, html[copied:]])
+
+
 def _decode(text: str) -> str:
     """Decode entities. Python refuses to read a number of thousands of digits."""
     return unescape(_OVERLONG_ENTITY.sub("\ufffd", text)) if "&" in text else text

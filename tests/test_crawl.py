@@ -6,12 +6,12 @@ from itertools import count
 
 import pytest
 
-from shelflake.crawl import queries, run_files
+from shelflake.crawl import extract, queries, run_files
 from shelflake.schemas import RAW_HEADERS
 from shelflake.sources.html import Selectors
-from tests.support.compare import assert_same_rows, grouped
+from tests.support.compare import assert_same_rows, grouped, values_of
 from tests.support.odd_rows import odd_pages, odd_popovers
-from tests.support.pages import NO_HISTOGRAM, cards_of, histogram_of
+from tests.support.pages import NO_HISTOGRAM, card_html, cards_of, fetch, histogram_of
 from tests.support.tables import INPUTS, frame, read_input
 
 
@@ -40,6 +40,8 @@ def histograms(data_dir):
         ("a > span", "<p><a>one</p><span>resumed</span>", ["resumed"]),
         ("td", "<table><tr><td>one<td>two</div><tr><td>three</table>", ["one", "two", "three"]),
         pytest.param("b", f"<b>&#{'9' * 5000};</b>", ["\ufffd"], id="overlong entity"),
+        ("b", "<b>1</b><svg><title/></svg><b>2</b><math><style a='' /></math><b>3", list("123")),
+        ("b", "<svg></svg><svg/><script/><b>in script</b></script><b>1</b>", ["1"]),
         ("span", '<span>cut off <a href="x', ["cut off"]),
     ],
 )
@@ -47,6 +49,13 @@ def test_selectors_read_markup_as_a_browser_does(selector, html, texts):
     assert [found.text for found in Selectors({"it": selector}).find(html)["it"]] == texts
 
 
+def test_cards_after_an_icon_with_self_closed_tags_are_found(spark):
+    icons = ["<svg><title/></svg>", "<svg><style/></svg>", ""]
+    html = "".join(card_html(title, extra=icon) for title, icon in zip("abc", icons))
+    cards = extract.page_cards(frame(spark, INPUTS["result_pages"], [fetch(1, html)]))
+    assert values_of(cards, "title") == ["a", "b", "c"]
+
+
 def test_a_deeply_nested_page_is_read_in_linear_time():
     html = "<b>" + "<div>" * 50_000 + "</b><span>deep</span>" * 20_000
     start = time.process_time()
