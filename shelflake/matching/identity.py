@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.operators.components import connected_components
-from shelflake.operators.lookup import attach
+from shelflake.operators.lookup import attach, shuffle_partitions
 from shelflake.plans.silver import DEFAULT_IMAGE
 from shelflake.sources.scratch import materialize
 
@@ -46,6 +46,7 @@ def category_overlaps(products: DataFrame) -> DataFrame:
 
     Titles are reduced to the distinct sets of categories that they occur in, so each set is
     expanded once however many titles have it. Every pair that a set yields is a row of the result.
+    The expansion is dealt out by category and set, so one category's pairs come from many tasks.
     """
     memberships = materialize(
         products.groupBy("title")
@@ -58,7 +59,7 @@ def category_overlaps(products: DataFrame) -> DataFrame:
     later = F.slice("categories", F.col("place") + 2, F.size("categories"))
     shared = (
         members.select("category_a", "titles", later.alias("later"))
-        .repartition("category_a")
+        .repartition(shuffle_partitions(products.sparkSession), "category_a", "later")
         .select("category_a", "titles", F.explode("later").alias("category_b"))
         .groupBy("category_a", "category_b")
         .agg(F.sum("titles").alias("shared_titles"))

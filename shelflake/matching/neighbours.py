@@ -1,19 +1,14 @@
 """Each product's nearest neighbours in its category, by the cosine of their weighted title words.
 
-Titles are compared in blocks of bounded size, each as one matrix product inside a task, and only
-each title's best few leave the task. A category that fits one block is searched exactly.
-
-A larger category is searched as in an LSH forest (Bawa, Condie and Ganesan, WWW 2005). Each tree
-draws an order of the words in which heavy ones tend to come first, sorts the titles by their words
-in that order, and cuts the sorted list into blocks, so that alike titles tend to meet. The work per
-tree is linear in the number of titles. The number of trees is not fixed: some titles are also
-searched exactly, and trees are added until their neighbours show that the accuracy is reached.
+The search is an LSH forest (Bawa, Condie and Ganesan, WWW 2005), the same for categories of every
+size. Each tree draws an order of the words in which heavy ones tend to come first, sorts the titles
+by their words in that order, and cuts the sorted list into blocks, so that alike titles tend to
+meet. A block is compared as one matrix product inside a task, and only each title's best few leave
+the task. So every title costs ``trees * block_size`` comparisons at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,12 +21,8 @@ from shelflake.operators.running import with_offset
 from shelflake.sources.scratch import materialize
 
 NEIGHBOURS = 5
-ACCURACY = 0.95
-
-BLOCK_SIZE = 1000
-FIRST_TREES = 3
-# The accuracy measured on this many titles has a standard error of about half a percent.
-CHECKED_TITLES = 400
+TREES = 12
+BLOCK_SIZE = 256
 
 _PAIR_SCHEMA = "id bigint, other bigint, similarity double"
 _WORDS_PER_SLICE = 1024
@@ -40,23 +31,17 @@ _PLACES = 14
 
 
 def nearest_titles(
-    products: DataFrame,
-    count: int = NEIGHBOURS,
-    accuracy: float = ACCURACY,
-    block_size: int = BLOCK_SIZE,
+    products: DataFrame, count: int = NEIGHBOURS, trees: int = TREES, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """The ``count`` most similar other products of each distinct product's category.
+    """The ``count`` most similar other products found in each distinct product's category.
 
     A word held by ``d`` of a category's ``n`` titles weighs ``ln(n / d)``. Every similarity is
-    exact. In large categories, those found add up to about ``accuracy`` times the best possible.
+    exact, but a closer neighbour may be missed; more trees or larger blocks miss fewer.
     """
-    if not 0 < accuracy < 1:
-        raise ValueError("accuracy must lie between 0 and 1")
     titles = materialize(_as_unit_vectors(rarest_first(products)))
-    fits = F.col("category_size") <= block_size
-    pairs = _best_in_blocks(titles.where(fits), ["category"], count)
-    if not titles.where(~fits).isEmpty():
-        pairs = pairs.unionByName(_search_forest(titles.where(~fits), count, accuracy, block_size))
+    blocks = _cut_into_blocks(titles, trees, block_size).groupBy("category", "tree", "block")
+    found = blocks.applyInArrow(lambda block: _most_similar(block, count), _PAIR_SCHEMA)
+    pairs = found.groupBy("id", "other").agg(F.max("similarity").alias("similarity"))
 
     others = titles.selectExpr("id AS other", "title AS similar_title")
     named = attach(materialize(pairs), others, ["other"], spread_by="id")
@@ -82,94 +67,52 @@ def _as_unit_vectors(titles: DataFrame) -> DataFrame:
         "id",
         "category",
         "title",
-        "category_size",
         F.xxhash64("category", "title").alias("lot"),
         F.array_compact(F.zip_with("words", "holders", entry)).alias("vector"),
     )
 
 
-def _search_forest(titles: DataFrame, count: int, accuracy: float, block_size: int) -> DataFrame:
-    titles = titles.where(F.size("vector") > 0).select("id", "category", "lot", "vector")
-    checked = materialize(titles.orderBy("lot").limit(CHECKED_TITLES))
-    goal = accuracy * _total(_best(_search_exactly(checked.toArrow(), titles, count), count))
-    trees, found = range(FIRST_TREES), None
-    while True:
-        blocks = _cut_into_blocks(titles, trees, block_size)
-        pairs = _best_in_blocks(blocks, ["category", "tree", "block"], count)
-        found = materialize(_best(pairs if found is None else pairs.unionByName(found), count))
-        if _total(found.join(F.broadcast(checked.select("id")), "id")) >= goal:
-            return found
-        trees = range(trees.stop, 2 * trees.stop)
-
-
-def _cut_into_blocks(titles: DataFrame, trees: Sequence[int], block_size: int) -> DataFrame:
+def _cut_into_blocks(titles: DataFrame, trees: int, block_size: int) -> DataFrame:
     def drawn(entry: Column) -> Column:
         # An exponential race, which a word wins with the share that it has of the squared norm.
         uniform = (F.xxhash64("tree", entry["word"]).bitwiseAND(2**32 - 1) + 1) / 2**32
         time = -F.log(uniform) / entry["weight"] ** 2
         return F.struct(time.alias("time"), entry["word"].alias("word"))
 
-    placed = titles.withColumn("tree", F.explode(F.lit(list(trees)))).withColumns(
+    weighted = titles.where(F.size("vector") > 0).select("id", "category", "lot", "vector")
+    placed = weighted.withColumn("tree", F.explode(F.lit(list(range(trees))))).withColumns(
         {"path": F.sort_array(F.transform("vector", drawn))["word"], "turn": F.hash("tree", "lot")}
     )
     numbered = with_offset(placed, ["tree", "category"], ["path", "turn"], F.lit(1))
-    return numbered.withColumn("block", F.floor(F.col("offset") / block_size))
-
-
-def _best_in_blocks(titles: DataFrame, block: Sequence[str], count: int) -> DataFrame:
-    def compare(members: pa.Table) -> pa.Table:
-        members = members.sort_by("lot")
-        return _most_similar(members, members, count)
-
-    blocks = titles.select(*block, "id", "lot", "vector").groupBy(*block)
-    return blocks.applyInArrow(compare, _PAIR_SCHEMA)
-
-
-def _search_exactly(checked: pa.Table, titles: DataFrame, count: int) -> DataFrame:
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _most_similar(checked, pa.table(batch), count).to_batches()
+    block = F.floor(F.col("offset") / block_size).alias("block")
+    return numbered.select(*weighted.columns, "tree", block)
 
-    return titles.select("id", "vector").mapInArrow(compare, _PAIR_SCHEMA)
 
-
-def _best(pairs: DataFrame, count: int) -> DataFrame:
-    distinct = pairs.groupBy("id", "other").agg(F.max("similarity").alias("similarity"))
-    return top_k(distinct, ["id"], [F.desc("similarity"), "other"], count).drop("place")
-
-
-def _total(pairs: DataFrame) -> float:
-    return pairs.agg(F.sum("similarity")).first()[0] or 0.0
-
-
-def _most_similar(titles: pa.Table, others: pa.Table, count: int) -> pa.Table:
-    """For each of ``titles``, its ``count`` most similar of ``others``, itself excepted."""
-    ids, other_ids = titles["id"].to_numpy(), others["id"].to_numpy()
-    cosines = _cosines(titles["vector"].combine_chunks(), others["vector"].combine_chunks())
-    cosines[ids[:, None] == other_ids] = 0
+def _most_similar(block: pa.Table, count: int) -> pa.Table:
+    """For each title of a block, its ``count`` most similar others."""
+    block = block.sort_by("lot")
+    ids, cosines = block["id"].to_numpy(), _cosines(block["vector"].combine_chunks())
+    np.fill_diagonal(cosines, 0)
     rows, places = np.arange(len(ids)), []
     for _ in range(count):
         best = cosines.argmax(axis=1)
         similarity = np.minimum(cosines[rows, best], 1.0)
-        place = pa.table({"id": ids, "other": other_ids[best], "similarity": similarity})
+        place = pa.table({"id": ids, "other": ids[best], "similarity": similarity})
         places.append(place.filter(similarity > 0))
         cosines[rows, best] = 0
     return pa.concat_tables(places)
 
 
-def _cosines(vectors: pa.ListArray, others: pa.ListArray) -> np.ndarray:
-    """Multiply over the words that both sides hold, a slice at a time to bound the memory."""
-    shared = np.intersect1d(vectors.flatten().field("word"), others.flatten().field("word"))
-    cosines = np.zeros((len(vectors), len(others)))
+def _cosines(vectors: pa.ListArray) -> np.ndarray:
+    """Multiply over the words that two titles or more hold, a slice at a time to bound memory."""
+    held, weights = (field.to_numpy() for field in vectors.flatten().flatten())
+    rows = vectors.value_parent_indices().to_numpy()
+    distinct, holders = np.unique(held, return_counts=True)
+    shared = distinct[holders > 1]
+    cosines = np.zeros((len(vectors), len(vectors)))
     for start in range(0, len(shared), _WORDS_PER_SLICE):
         words = shared[start : start + _WORDS_PER_SLICE]
-        cosines += _dense(vectors, words) @ _dense(others, words).T
+        wanted, matrix = np.isin(held, words), np.zeros((len(vectors), len(words)))
+        matrix[rows[wanted], np.searchsorted(words, held[wanted])] = weights[wanted]
+        cosines += matrix @ matrix.T
     return cosines.round(_PLACES)
-
-
-def _dense(vectors: pa.ListArray, words: np.ndarray) -> np.ndarray:
-    held, weights = (field.to_numpy() for field in vectors.flatten().flatten())
-    rows, wanted = vectors.value_parent_indices().to_numpy(), np.isin(held, words)
-    matrix = np.zeros((len(vectors), len(words)))
-    matrix[rows[wanted], np.searchsorted(words, held[wanted])] = weights[wanted]
-    return matrix

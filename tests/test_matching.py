@@ -2,16 +2,20 @@
 
 import math
 import random
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from shelflake.advice.search import search_titles
+from shelflake.matching.identity import category_overlaps
 from shelflake.matching.near_duplicates import near_duplicate_pairs
 from shelflake.matching.neighbours import nearest_titles
-from tests.support.compare import assert_same_rows, grouped, rows_of, words_of
+from shelflake.plans import inputs
+from tests.support.compare import assert_same_rows, grouped, rows_of, values_of, words_of
 from tests.support.odd_rows import ODD_TEXTS
 from tests.support.tables import INPUTS, OFFER, frame, offer, request
 
@@ -49,6 +53,25 @@ def true_cosines(products):
     return cosines
 
 
+def best_total(titles):
+    """The sum over every title's five greatest similarities, from an exact inverted index."""
+    holders = defaultdict(list)
+    for number, title in enumerate(titles):
+        for word in words_of(title):
+            holders[word].append(number)
+    holders = {word: np.array(numbers) for word, numbers in holders.items()}
+    squares = {word: math.log(len(titles) / len(held)) ** 2 for word, held in holders.items()}
+    norms = np.sqrt([sum(map(squares.get, words_of(title))) or 1 for title in titles])
+    total = 0
+    for number, title in enumerate(titles):
+        products = np.zeros(len(titles))
+        for word in words_of(title):
+            products[holders[word]] += squares[word]
+        products[number] = 0
+        total += np.sort(products / norms)[-5:].sum() / norms[number]
+    return total
+
+
 def accuracy_of(neighbours, products):
     """Check that each list is well formed; return its share of the best possible similarity."""
     cosines, rows = true_cosines(products), sorted(rows_of(neighbours), key=lambda r: r["place"])
@@ -67,10 +90,31 @@ def test_neighbours_are_exact_in_categories_that_fit_a_block(spark, products):
 
 
 def test_neighbours_reach_the_accuracy_in_larger_categories(spark, products):
-    found = nearest_titles(frame(spark, OFFER, products), accuracy=0.98, block_size=20)
+    found = nearest_titles(frame(spark, OFFER, products), block_size=20)
     assert accuracy_of(found, products) >= 0.98
 
 
+@pytest.mark.parametrize("merged", [False, True], ids=["as crawled", "as one category"])
+def test_neighbours_reach_nine_tenths_of_the_best_on_the_sample(spark, samples, merged):
+    offers = inputs.current_offers(spark, f"{samples}/sf0.1").select("category", "title")
+    if merged:
+        offers = offers.selectExpr("'all' AS category", "title").distinct()
+    categories = grouped(rows_of(offers), "category").values()
+    assert not merged or max(map(len, categories)) > 5000
+    best = sum(best_total([row["title"] for row in members]) for members in categories)
+    assert 0.9 * best <= sum(values_of(nearest_titles(offers), "similarity")) <= best + 1e-6
+
+
+def test_a_category_that_overlaps_all_others_is_expanded_by_many_tasks(spark, capsys):
+    shelves = spark.range(3000).selectExpr(
+        "string(id) AS title", "explode(array('A hot one', 'c' || id % 300)) AS category"
+    )
+    overlaps = category_overlaps(shelves)
+    assert values_of(overlaps, "jaccard") == [10 / 3000] * 300
+    overlaps.explain()
+    assert re.search(r"hashpartitioning\(category_a#\d+, later#", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
 def test_near_duplicates_are_exactly_the_pairs_above_the_threshold(spark, products, threshold):
     expected = []
