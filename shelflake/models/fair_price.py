@@ -1,8 +1,9 @@
 """What a product should cost, going by its description alone.
 
 The log price is a sum of effects, each fitted to what those before it leave unexplained: the
-category, then size, rating and review count, then the brand, then the product line. An effect is a
-table with one row per group, so the model grows with the assortment and is applied by joins.
+category, then all sizes in the title, the rating and the review count, then the brand, then every
+word of the title. An effect is a table with one row per group or word, so the model grows with the
+assortment and is applied by joins.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.functions.specs import first_specification
+from shelflake.functions.specs import specifications
 from shelflake.functions.text import brand, words
 from shelflake.history.price_moves import median_of
 from shelflake.models.linear import clip, fit_regression
@@ -20,11 +21,11 @@ from shelflake.operators.lookup import Lookup
 from shelflake.plans.offers import PRODUCT
 from shelflake.sources.scratch import materialize
 
-# Brand, series and model code: the words that variants and relistings of one product start with.
-LINE_WORDS = 3
+# Each effect is shrunk as if it also had this many products that need no correction.
+PRIOR_PRODUCTS = {"category": 0.1, "brand": 2.0, "term": 0.25}
 
-# Each group's effect is shrunk as if it also had this many products that need no correction.
-PRIOR_PRODUCTS = {"category": 0.1, "brand": 2.0, "line": 0.25}
+# The variance of the log price among products that share a term, before any have been seen.
+PRIOR_VARIANCE = 0.01
 
 # Bounds that keep every feature and every fair price finite.
 _LARGEST_AMOUNT = 1e9
@@ -37,28 +38,33 @@ class FairPriceModel:
     def __init__(self, products: DataFrame) -> None:
         examples = materialize(_describe(products))
         self.overall = examples.agg(F.avg(F.log("price"))).first()[0] or 0.0
-        sizes = examples.groupBy("category", "unit").agg(F.avg("size").alias("typical_size"))
+        sizes = _sizes(examples).groupBy("category", "unit").agg(F.avg("size").alias("typical"))
         self.sizes = Lookup(sizes, ["category", "unit"])
 
-        examples = self._start(examples)
+        examples = materialize(self._start(examples))
         self.categories = _fit_effects(examples, "category")
         examples = materialize(_add_effects(examples, self.categories))
         self.numeric = fit_regression(examples, _features(), _residual(), untrained=F.lit(0.0))
         examples = _add(examples, self.numeric)
         self.brands = _fit_effects(examples, "brand")
-        self.lines = _fit_effects(_add_effects(examples, self.brands), "line")
+        self.terms = _fit_terms(_add_effects(examples, self.brands))
 
     def predict(self, products: DataFrame) -> DataFrame:
         """Add ``fair_price``. Whatever the model has not seen has no effect on it."""
-        rows = _add_effects(self._start(_describe(products)), self.categories)
-        rows = _add(materialize(rows), self.numeric)
-        rows = _add_effects(_add_effects(rows, self.brands), self.lines)
+        rows = _add_effects(self._start(materialize(_describe(products))), self.categories)
+        rows = materialize(_add_effects(_add(materialize(rows), self.numeric), self.brands))
+        votes = self.terms.attach(_terms(rows), spread_by="product").groupBy("product")
+        effect = F.sum(F.col("effect") * F.col("weight")) / F.sum("weight")
+        rows = rows.join(votes.agg(effect.alias("effect")), "product", "left")
+        rows = _add(rows, F.coalesce("effect", F.lit(0.0)))
         level = clip(F.col("estimate"), -_LARGEST_LOG_PRICE, _LARGEST_LOG_PRICE)
         return rows.select(*products.columns, F.exp(level).alias("fair_price"))
 
     def _start(self, described: DataFrame) -> DataFrame:
-        rows = self.sizes.attach(described, spread_by="title", how="left")
-        return rows.withColumn("estimate", F.lit(self.overall))
+        """Add a first estimate, and how far the title's sizes exceed those of its category."""
+        sizes = self.sizes.attach(_sizes(described), spread_by="product").groupBy("product")
+        larger = sizes.agg(F.avg(F.col("size") - F.col("typical")).alias("larger"))
+        return described.join(larger, "product", "left").withColumn("estimate", F.lit(self.overall))
 
 
 def price_newcomers(offers: DataFrame, since: date) -> DataFrame:
@@ -79,20 +85,37 @@ def price_newcomers(offers: DataFrame, since: date) -> DataFrame:
 
 
 def _describe(products: DataFrame) -> DataFrame:
-    title, spec = F.col("title"), first_specification(F.col("title"))
     return products.withColumns(
-        {
-            "brand": brand(title),
-            "line": F.concat_ws(" ", "category", F.slice(words(title), 1, LINE_WORDS)),
-            "unit": spec["unit"],
-            "size": F.when(spec["amount"] < _LARGEST_AMOUNT, F.log1p(spec["amount"])),
-        }
+        {"product": F.monotonically_increasing_id(), "brand": brand(F.col("title"))}
     )
 
 
+def _sizes(products: DataFrame) -> DataFrame:
+    found = products.select("product", "category", F.inline(specifications(F.col("title"))))
+    return found.where(F.col("amount") < _LARGEST_AMOUNT).withColumn("size", F.log1p("amount"))
+
+
+def _terms(products: DataFrame) -> DataFrame:
+    """One row per word of a title. Its ``term`` is the word as that brand uses it in that category.
+
+    So a series or model code ties variants and relistings of one product together.
+    """
+    worded = products.withColumn("word", F.explode(words(F.col("title"))))
+    return worded.withColumn("term", F.xxhash64("category", "brand", "word"))
+
+
+def _fit_terms(examples: DataFrame) -> Lookup:
+    """A term weighs the more, the rarer it is and the better its products agree on its effect."""
+    products = F.count("*")
+    effect = F.sum(_residual()) / (products + PRIOR_PRODUCTS["term"])
+    weight = 1 / (F.var_pop(_residual()) * products + PRIOR_VARIANCE)
+    terms = _terms(examples).groupBy("term").agg(effect.alias("effect"), weight.alias("weight"))
+    return Lookup(terms, ["term"])
+
+
 def _features() -> list[Column]:
     return [
-        clip(F.col("size") - F.col("typical_size"), -2.0, 2.0),
+        clip(F.col("larger"), -2.0, 2.0),
         clip(F.col("rating"), 0.0, 5.0),
         clip(F.log1p("reviews"), 0.0, 15.0),
     ]

@@ -1,17 +1,18 @@
 """What next month holds for a product: its purchases, and the chance of a lower price.
 
-Every feature looks back along the product's own offers and never ahead.
+Every feature looks back along all of the product's own offers and never ahead.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from shelflake.history.price_moves import median_of
 from shelflake.models.linear import clip, fit_probability, fit_regression
+from shelflake.operators.running import EARLIER_ROWS
 from shelflake.plans.offers import (
     OFFER_KEY,
     PRODUCT,
@@ -21,21 +22,22 @@ from shelflake.plans.offers import (
 )
 from shelflake.sources.scratch import materialize
 
-RECENT_OFFERS = 12
+# In a product's usual demand, a month counts half as much as one that is this many months newer.
+HALF_LIFE_MONTHS = 6
 DROP_PERCENT = 5
 # Larger changes of the log price are mostly scraping errors.
 LARGEST_MOVE = 0.5
 
 
-def forecast_purchases(offers: DataFrame) -> DataFrame:
+def forecast_purchases(offers: DataFrame, half_life_months: float = HALF_LIFE_MONTHS) -> DataFrame:
     """Predict the newest month's purchases of the products that have a count for the month before.
 
-    The shop's counts are coarse and often missing, so a product's recent average says more than
+    The shop's counts are coarse and often missing, so a product's decayed average says more than
     its last count. A price below its usual one adds to that. The fit is on the log scale.
     """
     demand = {
         "previous_bought": in_month_before("bought"),
-        "usual_demand": F.avg(F.log1p("bought")).over(_recent_offers()),
+        "usual_demand": _usual_demand(half_life_months),
     }
     history = materialize(_with_price_context(offers).withColumns(demand))
     is_current = F.col("scrape_month") == _newest_month(history)
@@ -86,9 +88,9 @@ def drop_chances(offers: DataFrame, percent: int = DROP_PERCENT) -> DataFrame:
 
 
 def _with_price_context(offers: DataFrame) -> DataFrame:
-    """Add how each offer's price stands to its list price and to the product's recent prices."""
-    recent = F.collect_list("price").over(_recent_offers())
-    price, prices = F.col("price"), F.col("recent_prices")
+    """Add how each offer's price stands to its list price and to the product's earlier prices."""
+    earlier = F.collect_list("price").over(_earlier_offers())
+    price, prices = F.col("price"), F.col("past_prices")
     benchmarks = {
         "over_last": F.try_element_at(prices, F.lit(-1)),
         "over_usual": median_of(prices),
@@ -100,11 +102,24 @@ def _with_price_context(offers: DataFrame) -> DataFrame:
     }
     context["discount"] = clip(1 - F.try_divide(price, F.col("mrp")), 0.0, 1.0)
     context["is_first"] = F.size(prices) == 0
-    return offers.withColumn("recent_prices", recent).withColumns(context).drop("recent_prices")
+    return offers.withColumn("past_prices", earlier).withColumns(context).drop("past_prices")
 
 
-def _recent_offers() -> WindowSpec:
-    return product_timeline().rowsBetween(-RECENT_OFFERS, -1)
+def _usual_demand(half_life_months: float) -> Column:
+    """The mean log of all earlier purchase counts, with weights that decay with their age."""
+    counted = F.when(F.isnotnull("bought"), F.struct("scrape_month", "bought"))
+    earlier = F.collect_list(counted).over(_earlier_offers())
+    newest = F.array_max(earlier)["scrape_month"]
+
+    def add(sums: Column, offer: Column) -> Column:
+        weight = F.pow(0.5, F.months_between(newest, offer["scrape_month"]) / half_life_months)
+        return F.array(sums[0] + weight * F.log1p(offer["bought"]), sums[1] + weight)
+
+    return F.aggregate(earlier, F.lit([0.0, 0.0]), add, lambda sums: F.try_divide(sums[0], sums[1]))
+
+
+def _earlier_offers() -> WindowSpec:
+    return product_timeline().rowsBetween(*EARLIER_ROWS)
 
 
 def _newest_month(offers: DataFrame) -> date | None:

@@ -1,19 +1,17 @@
 """Budget, middle and premium tiers that follow each category's own price groups.
 
 The tiers are k-means clusters of the log prices. They depend only on how many offers have each
-distinct price, so the iterations run on those counts. A category with few enough distinct prices is
-clustered within one task; a larger one takes a distributed pass per iteration, with equal result.
+distinct price, so the iterations run on those counts. Each iteration is one distributed pass over
+the categories whose tiers still move.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.operators.columns import sorted_structs
-from shelflake.operators.lookup import Lookup, attach
+from shelflake.operators.lookup import Lookup
 from shelflake.operators.running import price_at, with_price_ranks
 from shelflake.plans.offers import PRODUCT
 from shelflake.sources.scratch import materialize
@@ -22,74 +20,47 @@ from shelflake.sources.scratch import materialize
 STARTING_SIXTHS = (1, 3, 5)
 MAX_ITERATIONS = 50
 
-# The counts of this many distinct prices take 8 MB.
-PRICES_PER_TASK = 500_000
 
-_TIER_SCHEMA = "category string, lowest double, centre double"
-
-
-def assign_tiers(offers: DataFrame, prices_per_task: int = PRICES_PER_TASK) -> DataFrame:
+def assign_tiers(offers: DataFrame) -> DataFrame:
     """Each offer's ``tier``, counted from the cheapest, and that tier's geometric mean price."""
     products = materialize(offers.select(*PRODUCT, "price"))
-    counts = products.groupBy("category", "price").count()
-    sizes = counts.groupBy("category").count()
-    large = Lookup(sizes.where(F.col("count") > prices_per_task).select("category"), ["category"])
-
-    small_counts = large.attach(counts, spread_by="price", how="left_anti")
-    tiers = small_counts.groupBy("category").applyInPandas(_cluster_in_task, _TIER_SCHEMA)
-    if not large.is_empty():
-        large_counts = large.attach(counts, spread_by="price")
-        tiers = tiers.unionByName(_cluster_in_passes(large_counts))
-
+    tiers = _cluster(products.groupBy("category", "price").count())
     reached = F.filter("tiers", lambda tier: tier["lowest"] <= F.col("price"))
-    return attach(products, _per_category(tiers), ["category"], spread_by="title").select(
+    return tiers.attach(products, spread_by="title").select(
         *products.columns,
         F.size(reached).alias("tier"),
         F.exp(F.array_max(reached)["centre"]).alias("tier_price"),
     )
 
 
-def _cluster_in_task(counts: pd.DataFrame) -> pd.DataFrame:
-    counts = counts.sort_values("price")
-    prices, weights = counts["price"].to_numpy(), counts["count"].to_numpy()
-    levels = np.log(prices)
-    positions = -(-weights.sum() * np.array(STARTING_SIXTHS) // 6)
-    centres = np.unique(levels[np.searchsorted(weights.cumsum(), positions)])
-    starts = None
-    for _ in range(MAX_ITERATIONS):
-        nearest = np.abs(levels[:, None] - centres).argmin(axis=1)
-        previous, starts = starts, np.unique(nearest, return_index=True)[1]
-        if np.array_equal(previous, starts):
-            break
-        centres = np.add.reduceat(levels * weights, starts) / np.add.reduceat(weights, starts)
-    return pd.DataFrame(
-        {"category": counts["category"].iloc[0], "lowest": prices[starts], "centre": centres}
-    )
-
-
-def _cluster_in_passes(counts: DataFrame) -> DataFrame:
+def _cluster(counts: DataFrame) -> Lookup:
+    """Each category's ``tiers`` in order, with the ``centre`` and ``lowest`` price of each."""
     ranked = materialize(with_price_ranks(counts, ["category"]))
     level, weight = F.log("price"), F.col("count")
-    seeds = F.array(
-        *(price_at(F.ceil(F.col("total") * sixth / 6) - 1) for sixth in STARTING_SIXTHS)
-    )
-    tiers = (
-        ranked.groupBy("category")
-        .agg(F.explode(F.array_distinct(seeds)).alias("price"))
-        .select("category", F.lit(None).cast("double").alias("lowest"), level.alias("centre"))
-    )
     distances = F.transform("tiers", lambda tier: F.abs(level - tier["centre"]))
     nearest = F.array_position(distances, F.array_min(distances)).alias("nearest")
+    centre = (F.sum(level * weight) / F.sum(weight)).alias("centre")
+
+    tiers = Lookup(_starting_tiers(ranked), ["category"])
     for _ in range(MAX_ITERATIONS):
-        assigned = attach(ranked, _per_category(tiers), ["category"], spread_by="price")
-        moved = assigned.groupBy("category", nearest).agg(
-            F.min("price").alias("lowest"), (F.sum(level * weight) / F.sum(weight)).alias("centre")
+        moved = (
+            tiers.attach(ranked, spread_by="price")
+            .groupBy("category", F.col("tiers.lowest").alias("before"), nearest)
+            .agg(F.min("price").alias("lowest"), centre)
+            .groupBy("category", "before")
+            .agg(sorted_structs("centre", "lowest").alias("tiers"))
         )
-        previous, tiers = tiers, materialize(moved.drop("nearest"))
-        if previous.join(tiers, ["category", "lowest"], "left_anti").isEmpty():
+        tiers = Lookup(moved, ["category"])
+        # Tiers are ranges of prices, so with the same lowest prices no offer has changed its tier.
+        if tiers.table.where("tiers.lowest <> before").isEmpty():
             break
     return tiers
 
 
-def _per_category(tiers: DataFrame) -> DataFrame:
-    return tiers.groupBy("category").agg(sorted_structs("centre", "lowest").alias("tiers"))
+def _starting_tiers(ranked: DataFrame) -> DataFrame:
+    def tier(price: Column) -> Column:
+        return F.struct(F.log(price).alias("centre"), F.lit(-1.0).alias("lowest"))
+
+    seeds = (price_at(F.ceil(F.col("total") * sixth / 6) - 1) for sixth in STARTING_SIXTHS)
+    tiers = F.transform(F.array_distinct(F.array(*seeds)), tier)
+    return ranked.groupBy("category").agg(tiers.alias("tiers"))

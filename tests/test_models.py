@@ -5,6 +5,7 @@ from statistics import fmean, median
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelflake.models import queries
 from shelflake.models.categories import CategoryModel
@@ -28,6 +29,11 @@ def market(tmp_path_factory):
     return write_inputs(folder, raw_listings=market_listings(), legacy_listings=exports)
 
 
+@pytest.fixture(scope="module")
+def sample(samples):
+    return f"{samples}/sf0.1"
+
+
 @pytest.fixture(scope="module")
 def offers(spark, market):
     return rows_of(inputs.offers(spark, market))
@@ -169,8 +175,8 @@ def plain_tiers(members):
         yield {**product, "tier": centres.index(centre) + 1, "tier_price": math.exp(centre)}
 
 
-@pytest.mark.parametrize("prices_per_task", [1000, 3])
-def test_tiers_equal_plain_k_means_in_one_task_and_in_passes(spark, prices_per_task):
+@pytest.mark.usefixtures("any_join_strategy")
+def test_tiers_equal_plain_k_means(spark):
     prices = {
         "spread": [90, 99, 110, 110, 150, 400, 450, 480, 520, 700, 3000, 3300, 3_000_000],
         "two prices": [10, 10, 10, 10, 50, 50],
@@ -184,4 +190,32 @@ def test_tiers_equal_plain_k_means_in_one_task_and_in_passes(spark, prices_per_t
     expected = [
         row for group in grouped(products, "category").values() for row in plain_tiers(group)
     ]
-    assert_same_rows(assign_tiers(frame(spark, OFFER, products), prices_per_task), expected)
+    assert_same_rows(assign_tiers(frame(spark, OFFER, products)), expected)
+
+
+def test_tiers_of_the_sample_equal_plain_k_means(spark, sample):
+    categories = grouped(rows_of(inputs.current_offers(spark, sample)), "category").values()
+    expected = [row for members in categories for row in plain_tiers(members)]
+    assert_same_rows(queries.price_tiers(spark, sample), expected)
+
+
+def test_fair_prices_of_the_sample_beat_the_category_median(spark, sample):
+    known = inputs.prices(spark, sample).where(F.col("scrape_month") < HOLDOUT_FROM)
+    medians = known.groupBy("category").agg(F.median("price").alias("guess"))
+    errors = (f"median(abs(ln({name} / price)))" for name in ("fair_price", "guess"))
+    newcomers = queries.fair_price_model(spark, sample).join(medians, "category")
+    error, baseline = newcomers.selectExpr(*errors).first()
+    assert error < baseline / 2
+
+
+def test_the_forecast_of_the_sample_beats_last_month(spark, sample):
+    names = ("predicted_bought", "previous_bought")
+    errors = (f"sqrt(avg(pow(log1p({name}) - log1p(bought), 2)))" for name in names)
+    error, baseline = queries.purchase_forecast(spark, sample).selectExpr(*errors).first()
+    assert error < 0.9 * baseline
+
+
+def test_drop_chances_of_the_sample_rank_real_drops_higher(spark, sample):
+    outcomes = grouped(rows_of(queries.price_drop_odds(spark, sample)), "dropped")
+    drops, others = (np.array([r["drop_chance"] for r in outcomes[(o,)]]) for o in (True, False))
+    assert (drops[:, None] > others).mean() >= 0.6
