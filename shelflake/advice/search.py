@@ -1,8 +1,14 @@
-"""Keyword search over product titles, for all requests at once."""
+"""Keyword search over product titles, for all requests at once.
+
+Requests with the same words and category share one search, and searches meet shelves, not titles.
+A shelf stands for a set of words in one category or in all. A search for at most one word has a
+shelf of its own. For longer searches, each title is cut down to the words that they ask for, and
+titles that are then equal share a shelf. Such a search tries the shelves with its rarest word.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import words
@@ -20,28 +26,58 @@ _ANCHOR = ["scope", "word"]
 def search_titles(
     offers: DataFrame, requests: DataFrame, count: int = RESULTS, tile_side: int = TILE_SIDE
 ) -> DataFrame:
-    """The most reviewed offers whose titles hold all of a request's words, and how many match.
+    """The most reviewed offers whose titles hold all of a request's words, and how many match."""
+    worded = requests.where(F.size(words(F.col("keywords"))) > 0)
+    asked = worded.select("request_id", search_of_request())
+    shelved, routes = shelve(offers.select(_SHOWN), asked, tile_side)
+
+    order = [F.desc("reviews"), "price", "title", "category"]
+    sizes = shelved.groupBy("shelf").count()
+    leaders = top_k(shelved, ["shelf"], order, count).join(sizes, "shelf")
+    finalists = attach(routes, leaders, ["shelf"], spread_by="search")
+    totals = finalists.where("place = 1").groupBy("search").agg(F.sum("count").alias("matches"))
+    answers = top_k(finalists, ["search"], order, count).join(totals, "search")
+    answered = attach(asked, answers.drop("shelf", "count"), ["search"], spread_by="request_id")
+    return answered.select("request_id", "place", *_SHOWN, "matches")
+
+
+def search_of_request() -> Column:
+    """A request's ``keywords`` and ``category`` as one text, equal for equal searches."""
+    return _name(words(F.col("keywords")), _scope(F.col("category"))).alias("search")
+
+
+def shelve(
+    offers: DataFrame, searches: DataFrame, tile_side: int = TILE_SIDE
+) -> tuple[DataFrame, DataFrame]:
+    """The offers with each ``shelf`` that they stand on, and each ``search`` with its shelves.
 
-    Requests with the same words and category share one search. Each search looks only at the
-    titles that hold its rarest word, which is an inverted-index lookup done as a join.
+    Every match of a search, and nothing else, stands on exactly one of the search's shelves. A
+    search without words matches all offers in its scope.
     """
-    phrase = F.array_join(F.sort_array(words(F.col("keywords"))), " ")
-    search = F.concat(phrase, _scope(F.col("category"))).alias("search")
-    asked = requests.where("keywords IS NOT NULL").select("request_id", search)
-
-    offer_id = F.monotonically_increasing_id().alias("offer")
-    titles = materialize(offers.select(offer_id, *_SHOWN, words(F.col("title")).alias("words")))
-    scopes = F.array(_scope(F.col("category")), _scope(F.lit(None)))
-    postings = titles.select(
-        "offer", F.explode(scopes).alias("scope"), F.explode("words").alias("word")
+    terms = materialize(_terms(searches.select("search").distinct(), "search"))
+    is_long = F.size("words") > 1
+    asked_words = terms.groupBy(*_ANCHOR).agg(
+        F.bool_or(~is_long).alias("alone"), F.bool_or(is_long).alias("with_others")
     )
+    numbered = materialize(offers.withColumn("offer", F.monotonically_increasing_id()))
+    postings = numbered.select(
+        "offer",
+        F.explode(F.array(_scope(F.col("category")), _scope(F.lit(None)))).alias("scope"),
+        # Every title holds the empty word, which is all that a search without words asks for.
+        F.explode(F.array_append(words(F.col("title")), "")).alias("word"),
+    )
+    held = attach(postings, asked_words, _ANCHOR, spread_by="offer").groupBy("offer", "scope").agg(
+        F.collect_list(F.when(F.col("alone"), F.concat("word", "scope"))).alias("shelves"),
+        F.collect_list(F.when(F.col("with_others"), F.col("word"))).alias("words"),
+    )
+    shelves = F.array_append("shelves", F.when(is_long, _name(F.col("words"), F.col("scope"))))
+    placed = held.select("offer", F.explode(F.array_compact(shelves)).alias("shelf"))
+    shelved = materialize(placed.join(numbered, "offer").drop("offer"))
 
-    anchored = _anchor_on_rarest_word(asked.select("search").distinct(), postings)
-    searches, holders = assign_tiles(anchored, postings, _ANCHOR, "search", "offer", tile_side)
-    candidates = join_tiles(searches, holders.join(titles, "offer"), _ANCHOR)
-    matches = candidates.where("size(array_except(wanted, words)) = 0")
-    answers = attach(asked, _best_matches(matches, count), ["search"], spread_by="request_id")
-    return answers.select("request_id", "place", *_SHOWN, "matches")
+    stocked = _terms(shelved.select("shelf").distinct(), "shelf").where(is_long)
+    visits = _shelves_holding_all(terms.where(is_long), materialize(stocked), tile_side)
+    own = terms.where(~is_long).selectExpr("search", "search AS shelf")
+    return shelved, materialize(own.union(visits))
 
 
 def _scope(category: Column) -> Column:
@@ -49,34 +85,27 @@ def _scope(category: Column) -> Column:
     return F.concat_ws("=", F.lit("/"), category)
 
 
-def _anchor_on_rarest_word(searches: DataFrame, postings: DataFrame) -> DataFrame:
-    # No word holds a slash, so a search is its words up to the first one and then its scope.
-    wanted = F.split(F.substring_index("search", "/", 1), " ")
-    scope = F.expr("substring(search, instr(search, '/'))").alias("scope")
-    counted = attach(
-        searches.select("search", scope, F.explode(wanted).alias("word")),
-        postings.groupBy(*_ANCHOR).count(),
-        _ANCHOR,
-        spread_by="search",
-        how="left",
-    )
-    # A word that no title holds has a null count, which sorts first and then finds nothing.
-    rarest = F.min(F.struct("count", "word"))["word"].alias("word")
-    return materialize(counted.groupBy("search", "scope").agg(rarest).withColumn("wanted", wanted))
+def _name(word_set: Column, scope: Column) -> Column:
+    return F.concat(F.concat_ws(" ", F.sort_array(word_set)), scope)
 
 
-def _best_matches(matches: DataFrame, count: int) -> DataFrame:
-    """Count and rank within each tile, where the join left the rows, and then across tiles."""
-    order = [F.desc("reviews"), "price", "title", "category"]
-    # Sorts compare a short prefix first, and a leading hash lets that prefix tell searches apart.
-    in_tile = Window.partitionBy("hash", "search", *_ANCHOR, "tile").orderBy(*order)
-    whole_tile = in_tile.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = matches.withColumn("hash", F.xxhash64("search")).select(
-        "search",
-        *_SHOWN,
-        F.row_number().over(in_tile).alias("place"),
-        F.count("*").over(whole_tile).alias("found"),
-    )
-    finalists = materialize(ranked.where(F.col("place") <= count))
-    totals = finalists.where("place = 1").groupBy("search").agg(F.sum("found").alias("matches"))
-    return top_k(finalists, ["search"], order, count).join(totals, "search").drop("found")
+def _terms(named: DataFrame, name: str) -> DataFrame:
+    """One row per ``word`` of each search or shelf, with its ``scope`` and all its ``words``."""
+    # No word holds a slash, so a name is its words up to the first one and then its scope.
+    return named.select(
+        name,
+        F.substr(name, F.instr(name, "/")).alias("scope"),
+        F.split(F.substring_index(name, "/", 1), " ").alias("words"),
+    ).withColumn("word", F.explode("words"))
+
+
+def _shelves_holding_all(searches: DataFrame, shelves: DataFrame, tile_side: int) -> DataFrame:
+    """Pairs of ``search`` and ``shelf``, by an inverted-index lookup that is done as a join."""
+    counts = shelves.groupBy(*_ANCHOR).count()
+    counted = attach(searches, counts, _ANCHOR, spread_by="search", how="left")
+    # A word that no shelf holds has a null count, which sorts first and then finds nothing.
+    rarest = top_k(counted, ["search"], ["count", "word"], 1)
+    anchored = materialize(rarest.selectExpr("search", *_ANCHOR, "words AS wanted"))
+    tiles = assign_tiles(anchored, shelves, _ANCHOR, "search", "shelf", tile_side)
+    candidates = join_tiles(*tiles, _ANCHOR)
+    return candidates.where("size(array_except(wanted, words)) = 0").select("search", "shelf")
