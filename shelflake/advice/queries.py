@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelflake.advice import assistant_mart, requests, search, shortlists, timing, unit_prices
+from shelflake.advice.full_advice import write_advice
+from shelflake.lake.full_load import load_silver
+from shelflake.lake.layout import scratch_lake
 from shelflake.plans import inputs
-from shelflake.sources.scratch import write_scratch_table
+from shelflake.sources.scratch import scratch_folder, write_scratch_table
 from shelflake.sources.tables import read_table
 
 
@@ -30,6 +33,14 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_titles(inputs.current_offers(spark, data_dir), _requests(spark, data_dir))
 
 
+def shopper_advice_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer each whole request from stored silver: what to buy, and if its price is good now."""
+    lake = scratch_lake(spark)
+    load_silver(lake, inputs.raw(spark, data_dir))
+    path = f"{scratch_folder(spark, 'advice')}/answers"
+    return write_advice(lake, _requests(spark, data_dir), path)
+
+
 def weighted_rating_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's best-rated products, where a few reviews cannot beat thousands."""
     return shortlists.rating_leaders(inputs.current_offers(spark, data_dir))

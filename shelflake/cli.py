@@ -11,8 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelflake.advice.full_advice import write_advice
 from shelflake.crawl import run_files
-from shelflake.lake import catalog, incremental, ingest, repair
+from shelflake.lake import catalog, incremental, ingest, reconcile, repair
 from shelflake.lake.layout import DEFAULT_DATABASE, LAYERS, Lake
 from shelflake.plans import legacy
 from shelflake.quality import profiles, validation
@@ -21,9 +22,11 @@ from shelflake.reports import REPORTS, publish_reports
 from shelflake.session import build_session
 from shelflake.sources.dated_table import DEFAULT_FORMAT, FORMATS
 from shelflake.sources.exports import csv_writer
-from shelflake.streaming.layers import run_all_layers
+from shelflake.streaming.landing_watch import file_report
+from shelflake.streaming.layers import run_all_layers, run_crawl
 
 SHOWN_ROWS = 20
+SHOWN_CHARS = 80
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -43,8 +46,7 @@ def _land(spark: SparkSession, options: Namespace) -> None:
 
 def _bronze(spark: SparkSession, options: Namespace) -> None:
     """Load the landing files that no earlier run has loaded."""
-    report = ingest.ingest_new_files(_lake(spark, options), options.landing)
-    print(f"files loaded: {report.loaded}, refused: {report.refused.total()}")
+    _print_files(ingest.ingest_new_files(_lake(spark, options), options.landing))
 
 
 def _silver(spark: SparkSession, options: Namespace) -> None:
@@ -59,8 +61,21 @@ def _gold(spark: SparkSession, options: Namespace) -> None:
 
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Stream all new landing files through bronze, silver and gold, then end."""
-    refused = run_all_layers(_lake(spark, options), options.landing, options.files_per_batch)
-    print(f"files refused: {refused}")
+    lake = _lake(spark, options)
+    report = run_all_layers(lake, options.landing, options.files_per_batch, options.drop_repeats)
+    _print_files(report)
+
+
+def _run_crawl(spark: SparkSession, options: Namespace) -> None:
+    """Land each new crawl run from its pages and popovers, and stream it through to gold."""
+    pages, popovers = spark.read.parquet(options.pages), spark.read.parquet(options.popovers)
+    _print_files(run_crawl(_lake(spark, options), pages, popovers, options.landing))
+
+
+def _files(spark: SparkSession, options: Namespace) -> None:
+    """List what became of each landing file, those that are still refused first."""
+    report = file_report(_lake(spark, options))
+    _deliver(report.orderBy(report.final_outcome == "loaded", "file_path"), options)
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -96,6 +111,23 @@ def _validate(spark: SparkSession, options: Namespace) -> int:
     return 1 if failed else 0
 
 
+def _reconcile(spark: SparkSession, options: Namespace) -> int:
+    """Check each stored layer against its source, and end with status 1 if any date differs."""
+    raw = spark.read.parquet(options.raw)
+    report = reconcile.write_reconciliation(_lake(spark, options), raw, options.output)
+    # The report has one row per layer and calendar day.
+    failed = report.where("NOT passed").orderBy("scrape_date", "layer").collect()
+    for row in failed:
+        difference = f"{row.missing_rows} missing, {row.surplus_rows} surplus"
+        print(f"{row.scrape_date} {row.layer}: {difference}")
+    return 1 if failed else 0
+
+
+def _advise(spark: SparkSession, options: Namespace) -> None:
+    """Answer shopper requests from stored silver: what to buy, and if its price is good now."""
+    write_advice(_lake(spark, options), spark.read.parquet(options.requests), options.output)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run SQL over products_silver, products_gold and products_gold_latest."""
     lake = _lake(spark, options)
@@ -127,20 +159,25 @@ def _lake(spark: SparkSession, options: Namespace) -> Lake:
     )
 
 
+def _print_files(report: ingest.IngestReport) -> None:
+    print(f"files loaded: {report.loaded}, refused: {report.refused.total()}")
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.explain:
         rows.explain("formatted")
     elif options.output:
         rows.write.parquet(options.output)
     else:
-        rows.show(options.rows)
+        rows.show(options.rows, truncate=SHOWN_CHARS)
 
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("shelflake", description="A lakehouse for scraped shop listings.")
     parser.add_argument("--master", help="Spark master URL; by default that of spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    lake, landing, result = _lake_options(), _landing_options(), _result_options()
+    lake, landing = _lake_options(), _landing_options()
+    crawl, result = _crawl_options(), _result_options()
 
     def add(name: str, command: Command, *shared: ArgumentParser) -> ArgumentParser:
         summary = inspect.getdoc(command)
@@ -148,13 +185,15 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    land = add("land", _land, landing)
-    land.add_argument("--pages", required=True, help="Parquet table of fetched result pages")
-    land.add_argument("--popovers", required=True, help="Parquet table of rating popovers")
+    add("land", _land, crawl, landing)
     add("bronze", _bronze, lake, landing)
     add("silver", _silver, lake)
     add("gold", _gold, lake)
-    add("run", _run, lake, landing).add_argument("--files-per-batch", type=int)
+    run = add("run", _run, lake, landing)
+    run.add_argument("--files-per-batch", type=int, default=ingest.FILES_PER_LOAD)
+    run.add_argument("--drop-repeats", action="store_true", help="load each record only once")
+    add("run-crawl", _run_crawl, crawl, lake, landing)
+    add("files", _files, lake, result)
     add("backfill", _backfill, lake).add_argument(
         "--dates", nargs="+", type=date.fromisoformat, help="check only these dates"
     )
@@ -163,6 +202,12 @@ def _parser() -> ArgumentParser:
     add("validate", _validate, lake).add_argument(
         "--tolerance", type=float, default=0.0, help="share of a date's rows that may fail a rule"
     )
+    check = add("reconcile", _reconcile, lake)
+    check.add_argument("--raw", required=True, help="Parquet table of the raw records")
+    check.add_argument("--output", required=True, help="new folder for the report")
+    advise = add("advise", _advise, lake)
+    advise.add_argument("--requests", required=True, help="Parquet table of shopper requests")
+    advise.add_argument("--output", required=True, help="new folder for the answers")
     add("sql", _sql, lake, result).add_argument("statement")
     publish = add("publish", _publish, lake)
     publish.add_argument("--output", required=True, help="new folder for this run's reports")
@@ -192,6 +237,13 @@ def _lake_options() -> ArgumentParser:
     return options
 
 
+def _crawl_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--pages", required=True, help="Parquet table of fetched result pages")
+    options.add_argument("--popovers", required=True, help="Parquet table of rating popovers")
+    return options
+
+
 def _landing_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--landing", required=True, help="folder of the crawl runs' CSV files")

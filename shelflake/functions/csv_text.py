@@ -2,7 +2,7 @@
 
 Spark's CSV source applies one header to all files of a scan, fails the scan on a file that differs
 and hides how many fields a record had. Landing files each have their own header and must be checked
-one by one, so they are read whole and split with these expressions.
+one by one, so they are read in pieces of whole records and split with these expressions.
 
 The dialect is the crawler's: commas, LF or CRLF, quotes doubled inside quoted fields, backslashes
 as plain text. A quote that is never closed runs to the end of the text. All repetition in the
@@ -11,6 +11,9 @@ patterns is possessive, so time is linear and stack use constant however long a
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable, Iterator
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +23,26 @@ _FIELD = rf"{_QUOTED_PART}(?:[^,\r\n]++|\r(?!\n|\z))*+"
 # A record starts neither at a byte-order mark nor on a blank line.
 _RECORD = rf"(?!\A\uFEFF|\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 
+_ENDED_LINE = rf"{_QUOTED_PART}[^,\n]*+(?:,{_QUOTED_PART}[^,\n]*+)*+\n"
+_ENDED_LINES = re.compile(rf"(?:{_ENDED_LINE})*+".encode())
+_ENDED_HEADER = re.compile(rf"(?:\xef\xbb\xbf)?+(?:\r?\n)*+{_ENDED_LINE}".encode())
+
+
+def pieces(read: Callable[[int], bytes], size: int) -> Iterator[bytes]:
+    """Cut a file into one or more of about ``size`` bytes, each with the header and whole records.
+
+    Only a single record that is longer makes a piece much longer.
+    """
+    header, unsent = b"", read(size)
+    while more := read(max(size, len(unsent) // 2)):
+        if not header and (found := _ENDED_HEADER.match(unsent)):
+            header, unsent = found[0], unsent[found.end() :]
+        if header and (end := _ENDED_LINES.match(unsent).end()):
+            yield header + unsent[:end]
+            unsent = unsent[end:]
+        unsent += more
+    yield header + unsent
+
 
 def records(text: Column) -> Column:
     """All records of a file as text, the header first."""

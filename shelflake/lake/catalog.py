@@ -3,45 +3,44 @@
 from __future__ import annotations
 
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.lake.layout import Lake
 from shelflake.operators.columns import one_row_each
+from shelflake.sources.catalog_entry import quoted_name, quoted_text
 from shelflake.sources.dated_table import PARTITION, DatedTable
 from shelflake.sources.files import Folder
 
-SILVER_TABLE = "products_silver"
-GOLD_TABLE = "products_gold"
 LATEST_VIEW = "products_gold_latest"
 
 
-def full_name(database: str, name: str) -> str:
-    """A catalog object's name, quoted for SQL."""
-    return f"{_quote(database)}.{_quote(name)}"
-
-
 def register_silver(lake: Lake) -> DataFrame:
     """Register or refresh ``products_silver``, and return it as read through that name."""
-    return _register(lake, SILVER_TABLE, lake.silver)
+    return _register(lake, lake.silver)
 
 
 def register_gold(lake: Lake) -> DataFrame:
-    """Register or refresh ``products_gold`` and its view of the newest date; return the table.
+    """Register or refresh ``products_gold``, define the view of its newest date, and return it.
 
-    The view looks the newest date up whenever it is read, so it follows later appends.
+    The view is defined once. It looks the newest date up whenever it is read.
     """
-    mart = _register(lake, GOLD_TABLE, lake.gold)
-    table = full_name(lake.database, GOLD_TABLE)
-    lake.spark.sql(
-        f"CREATE OR REPLACE VIEW {full_name(lake.database, LATEST_VIEW)} AS "
-        f"SELECT * FROM {table} WHERE {PARTITION} = (SELECT max({PARTITION}) FROM {table})"
-    )
+    mart = _register(lake, lake.gold)
+    view, table = quoted_name(lake.database, LATEST_VIEW), lake.gold.entry.name
+    if not lake.spark.catalog.tableExists(view):
+        lake.spark.sql(
+            f"CREATE OR REPLACE VIEW {view} AS "
+            f"SELECT * FROM {table} WHERE {PARTITION} = (SELECT max({PARTITION}) FROM {table})"
+        )
     return mart
 
 
+def latest_view(lake: Lake) -> DataFrame:
+    """The mart's newest scrape date, read through the view that ``register_gold`` has defined."""
+    return lake.spark.table(quoted_name(lake.database, LATEST_VIEW))
+
+
 def register_all(lake: Lake) -> None:
     """Register or refresh both tables and the view."""
     register_silver(lake)
@@ -50,8 +49,8 @@ def register_all(lake: Lake) -> None:
 
 def describe_database(spark: SparkSession, database: str) -> DataFrame:
     """Every column of the database's tables and views, with its type and its object's size."""
-    listed = spark.sql(f"SHOW TABLES IN {_quote(database)}").where("NOT isTemporary").collect()
-    views = {view.viewName for view in spark.sql(f"SHOW VIEWS IN {_quote(database)}").collect()}
+    listed = spark.sql(f"SHOW TABLES IN {quoted_name(database)}").where("NOT isTemporary").collect()
+    views = {view.viewName for view in spark.sql(f"SHOW VIEWS IN {quoted_name(database)}").collect()}
     if not listed:
         raise ValueError(f"database {database} holds no table or view")
     described = [
@@ -62,7 +61,7 @@ def describe_database(spark: SparkSession, database: str) -> DataFrame:
 
 
 def _describe_object(spark: SparkSession, database: str, name: str, is_view: bool) -> DataFrame:
-    qualified = full_name(database, name)
+    qualified = quoted_name(database, name)
     # DESCRIBE lists all columns, then lines that start with "#", then the partition columns again.
     lines = spark.sql(f"DESCRIBE TABLE {qualified}").collect()
     names = [line.col_name for line in lines]
@@ -81,29 +80,7 @@ def _describe_object(spark: SparkSession, database: str, name: str, is_view: boo
     )
 
 
-def _register(lake: Lake, name: str, table: DatedTable) -> DataFrame:
-    spark, qualified = lake.spark, full_name(lake.database, name)
-    home = Folder(spark, lake.state) / "database"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(lake.database)} LOCATION {_text(home)}")
-    table.folder.create()
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {qualified} ({table.stored_schema}) USING {table.format} "
-        f"PARTITIONED BY ({PARTITION}) LOCATION {_text(table.path)}"
-    )
-    details = spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect()
-    location = next(line.data_type for line in details if line.col_name == "Location")
-    if unquote(Folder(spark, location).path) != unquote(table.path):
-        raise ValueError(f"{qualified} is already registered over {location}")
-    if table.is_stream_output():
-        spark.catalog.refreshTable(qualified)
-    else:
-        spark.catalog.recoverPartitions(qualified)
-    return spark.table(qualified).select(*table.columns)
-
-
-def _quote(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _register(lake: Lake, table: DatedTable) -> DataFrame:
+    home = quoted_text(Folder(lake.spark, lake.state) / "database")
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(lake.database)} LOCATION {home}")
+    return table.register()

@@ -22,6 +22,11 @@ def build_silver(lake: Lake) -> None:
     _fill(lake.silver, to_silver(lake.bronze.read()))
 
 
+def load_silver(lake: Lake, raw: DataFrame) -> None:
+    """Clean raw records straight into an empty silver table, for a lake that needs no bronze."""
+    _fill(lake.silver, to_silver(cluster_by_date(to_bronze(raw))))
+
+
 def build_gold(lake: Lake) -> DataFrame:
     """Shape all of ``products_silver`` into an empty mart; register it and return it."""
     _fill(lake.gold, to_gold(catalog.register_silver(lake)))

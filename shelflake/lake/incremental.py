@@ -2,7 +2,8 @@
 
 A run reads only the partitions after its mark. It stages its rows, commits the new mark, and then
 moves the rows into the table, so a stop at any point neither loses nor repeats a row. Rows that
-arrive late for a date behind the mark are not seen; ``repair.backfill`` brings those in.
+arrive late for a date behind the mark are not seen; ``repair.backfill`` brings those in. Full loads
+and backfills leave the mark alone, so a run replaces the dates that they have stored ahead of it.
 """
 
 from __future__ import annotations
@@ -63,14 +64,13 @@ def _advance(
 ) -> date:
     journal, mark = _marks(lake, layer), load_mark(lake, layer)
     target.publish_committed(journal)
-    # A full load or a backfill may have stored dates ahead of the mark.
-    stored = [day for day in target.dates() if day > mark]
-    scrape_date = F.col("scrape_date")
-    rows = transform(source.where((scrape_date > mark) & ~scrape_date.isin(stored)))
+    rows = transform(source.where(F.col("scrape_date") > mark))
     if rows.isEmpty():
         return mark
     token = new_token()
-    mark = target.stage(rows, token).dates()[-1]
+    dates = target.stage(rows, token).dates()
+    target.set_aside(dates)
+    mark = dates[-1]
     entry = lake.spark.sql("SELECT ? AS layer, ? AS last_date", args=[layer, mark])
     journal.commit(entry, token=token)
     target.publish_committed(journal)

@@ -11,20 +11,22 @@ from collections import Counter
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelflake.lake.layout import Lake
 from shelflake.plans.bronze import to_bronze
 from shelflake.sources import landing
 from shelflake.sources.dated_table import cluster_by_date
 from shelflake.sources.journal import Journal, new_token
+from shelflake.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# A backlog is worked off in loads of this many files. That bounds both what a stop can undo and
-# the list of file names that a load holds in memory.
+# A backlog is worked off in loads of this many files, which bounds what a stop can undo.
 FILES_PER_LOAD = 50_000
 
-LEDGER_SCHEMA = "file_path string, modified_at timestamp, status string"
+# What became of a file: ``status`` is ``ok`` or the reason for refusing it, in run ``run_no``.
+LEDGER_SCHEMA = f"{landing.FILE_SCHEMA}, status string, run_no bigint"
 
 
 @dataclass
@@ -34,16 +36,26 @@ class IngestReport:
     loaded: int = 0
     refused: Counter[str] = field(default_factory=Counter)
 
+    def add(self, entries: DataFrame) -> int:
+        """Count new ledger entries in, log the refusals, and return how many entries there are."""
+        outcomes = entries.groupBy("status").agg(F.count("*"), F.min("file_path")).collect()
+        for status, files, first_path in outcomes:
+            if status == "ok":
+                self.loaded += files
+            else:
+                self.refused[status] += files
+                log.warning("refused as %s: %s and %d more", status, first_path, files - 1)
+        return sum(files for _, files, _ in outcomes)
+
 
 def ledger(lake: Lake) -> Journal:
-    """Every file that a run has looked at, with status ``ok`` or the reason it was refused."""
+    """Every file that a batch run has looked at, and what became of it."""
     return Journal(lake.spark, f"{lake.state}/ledger", LEDGER_SCHEMA)
 
 
 def adopt_ledger(lake: Lake, loaded: DataFrame) -> None:
     """Record each ``file_path`` as loaded without loading it, to take over from another loader."""
-    entries = loaded.selectExpr("file_path", "timestamp(NULL) AS modified_at", "'ok' AS status")
-    ledger(lake).commit(entries)
+    ledger(lake).commit(loaded.selectExpr("file_path", "'ok' AS status", "0L AS run_no"))
 
 
 def ingest_new_files(
@@ -51,36 +63,45 @@ def ingest_new_files(
 ) -> IngestReport:
     """Append the records of all new CSV files in ``landing_dir`` to bronze, in path order.
 
-    A file with a wrong header is refused without stopping the others. The ledger names it, and it
-    is tried again once it has changed. With no new file, nothing is written.
+    A file that is empty or has a wrong header is refused without stopping the others. The ledger
+    names it, and it is tried again once it has changed. With no new file, nothing is written.
     """
     journal, report = ledger(lake), IngestReport()
     lake.bronze.publish_committed(journal)
+    listed, run_no = landing.list_files(lake.spark, landing_dir), next_run_no(journal.read())
     while True:
-        waiting = _unseen(landing.list_files(lake.spark, landing_dir), journal.read())
-        uris = [file.uri for file in waiting.orderBy("file_path").take(files_per_load)]
-        if uris:
-            _load(lake, landing.read_files(lake.spark, landing_dir, uris), journal, report)
-        if len(uris) < files_per_load:
+        waiting = unsettled(listed, journal.read()).orderBy("file_path").limit(files_per_load)
+        entries = ledger_entries(waiting, landing_dir, run_no)
+        files = report.add(entries)
+        if files:
+            token = new_token()
+            rows = to_bronze(accepted_records(entries, landing_dir), keep=["file_path"])
+            lake.bronze.stage(cluster_by_date(rows), token)
+            journal.commit(entries.hint("rebalance"), token=token)
+            lake.bronze.publish_committed(journal)
+        if files < files_per_load:
             return report
 
 
-def _unseen(files: DataFrame, seen: DataFrame) -> DataFrame:
-    settled = (seen.status == "ok") | (seen.modified_at == files.modified_at)
-    return files.join(seen, (seen.file_path == files.file_path) & settled, "left_anti")
+def unsettled(files: DataFrame, seen: DataFrame) -> DataFrame:
+    """The listed files that a ledger shows neither as loaded, nor as refused in this state."""
+    unchanged = (seen.size == files.size) & (seen.modified_at == files.modified_at)
+    settled = (seen.file_path == files.file_path) & ((seen.status == "ok") | unchanged)
+    return files.join(seen, settled, "left_anti")
 
 
-def _load(lake: Lake, files: DataFrame, journal: Journal, report: IngestReport) -> None:
-    token, files = new_token(), landing.with_header(files)
-    rows = to_bronze(landing.raw_records(files), keep=["file_path"])
-    lake.bronze.stage(cluster_by_date(rows), token)
-    verdicts = files.select("file_path", "modified_at", landing.header_status().alias("status"))
-    journal.commit(verdicts.hint("rebalance"), token=token)
-    lake.bronze.publish_committed(journal)
+def next_run_no(seen: DataFrame) -> int:
+    """The number of the run after those of a ledger. Runs that find nothing new are not counted."""
+    return (seen.agg(F.max("run_no")).first()[0] or 0) + 1
+
+
+def ledger_entries(files: DataFrame, landing_dir: str, run_no: int) -> DataFrame:
+    """Decide once, by its header, whether each listed file is loaded or refused."""
+    checked = landing.check_headers(files, landing_dir)
+    return materialize(checked.withColumn("run_no", F.lit(run_no).cast("bigint")))
+
 
-    for file in journal.read_last().select("file_path", "status").collect():
-        if file.status == "ok":
-            report.loaded += 1
-        else:
-            report.refused[file.status] += 1
-            log.warning("refused %s: %s", file.file_path, file.status)
+def accepted_records(entries: DataFrame, landing_dir: str) -> DataFrame:
+    """The raw records of the files that a table or stream of ledger entries accepts."""
+    pieces = landing.read_files(entries.where("status = 'ok'"), landing_dir)
+    return landing.raw_records(landing.with_header(pieces))

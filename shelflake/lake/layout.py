@@ -7,10 +7,13 @@ import posixpath
 from pyspark.sql import SparkSession
 
 from shelflake.schemas import GOLD, LANDED_BRONZE, SILVER
+from shelflake.sources.catalog_entry import quoted_name
 from shelflake.sources.dated_table import DEFAULT_FORMAT, DatedTable
 from shelflake.sources.scratch import scratch_folder
 
 DEFAULT_DATABASE = "shelflake"
+SILVER_TABLE = "products_silver"
+GOLD_TABLE = "products_gold"
 LAYERS = ("bronze", "silver", "gold")
 
 
@@ -32,10 +35,14 @@ class Lake:
         storage_format: str = DEFAULT_FORMAT,
         database: str = DEFAULT_DATABASE,
     ) -> None:
+        def table(path: str, columns: dict[str, str], name: str | None = None) -> DatedTable:
+            catalog_name = name and quoted_name(database, name)
+            return DatedTable(spark, path, columns, storage_format, catalog_name)
+
         self.spark = spark
-        self.bronze = DatedTable(spark, bronze or f"{root}/bronze", LANDED_BRONZE, storage_format)
-        self.silver = DatedTable(spark, silver or f"{root}/silver", SILVER, storage_format)
-        self.gold = DatedTable(spark, gold or f"{root}/gold", GOLD, storage_format)
+        self.bronze = table(bronze or f"{root}/bronze", LANDED_BRONZE)
+        self.silver = table(silver or f"{root}/silver", SILVER, SILVER_TABLE)
+        self.gold = table(gold or f"{root}/gold", GOLD, GOLD_TABLE)
         self.state = state or f"{root}/state"
         self.database = database
 

@@ -5,10 +5,12 @@ Each sets up a scratch lake from the input tables, runs its job there, and retur
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelflake.lake import catalog, full_load, incremental, ingest, repair
+from shelflake.lake import catalog, full_load, incremental, ingest, reconcile, repair
 from shelflake.lake.layout import Lake, scratch_lake
 from shelflake.plans import inputs
 from shelflake.plans.bronze import to_bronze
@@ -19,6 +21,13 @@ from shelflake.sources.dated_table import cluster_by_date, dates_of
 from shelflake.sources.scratch import materialize, scratch_folder
 from shelflake.sources.tables import read_table
 
+# In the lake that ``stored_lake_validation`` checks, each layer missed what arrived from then on.
+DRIFTED_SINCE = {
+    "bronze": datetime(2026, 1, 6, 12),
+    "silver": datetime(2025, 12, 6, 12),
+    "gold": datetime(2025, 11, 6, 12),
+}
+
 
 def bronze_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the whole crawl history into bronze, dropping records without a usable timestamp."""
@@ -30,9 +39,9 @@ def bronze_ingest_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = scratch_lake(spark)
     files = read_table(spark, data_dir, "landing_files")
     landing_dir = replay.unpack_landing_files(files, scratch_folder(spark, "landing"))
-    ingest.adopt_ledger(lake, replay.as_unpacked(read_table(spark, data_dir, "ingest_ledger")))
+    ingest.adopt_ledger(lake, read_table(spark, data_dir, "ingest_ledger"))
     ingest.ingest_new_files(lake, landing_dir)
-    return replay.as_archived(lake.bronze.read())
+    return lake.bronze.read()
 
 
 def silver_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,16 +69,15 @@ def gold_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = _lake_with_silver(spark, data_dir)
     incremental.adopt_mark(lake, "gold", read_table(spark, data_dir, "layer_marks"))
     mark = incremental.run_gold(lake)
-    mart = spark.table(catalog.full_name(lake.database, catalog.GOLD_TABLE))
-    return mart.withColumn("new_mark", F.lit(mark))
+    return spark.table(lake.gold.entry.name).withColumn("new_mark", F.lit(mark))
 
 
 def gold_latest_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mart's newest scrape date, read through the catalog view."""
     lake = scratch_lake(spark)
-    lake.gold.append(to_gold(_clustered_silver(spark, data_dir)))
     catalog.register_gold(lake)
-    return spark.table(catalog.full_name(lake.database, catalog.LATEST_VIEW))
+    lake.gold.append(to_gold(to_silver(cluster_by_date(inputs.bronze(spark, data_dir)))))
+    return catalog.latest_view(lake)
 
 
 def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +124,19 @@ def late_partition_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stored_lake_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a lake whose layers have drifted apart, for lost, repeated or altered rows per date."""
+    lake, raw = scratch_lake(spark), inputs.raw(spark, data_dir)
+    seen = {
+        layer: to_bronze(replay.deliveries(raw, "arrived_at", [since])[0])
+        for layer, since in DRIFTED_SINCE.items()
+    }
+    lake.bronze.append(cluster_by_date(seen["bronze"].distinct()))
+    lake.silver.append(to_silver(cluster_by_date(seen["silver"])))
+    lake.gold.append(to_gold(to_silver(cluster_by_date(seen["gold"]))))
+    return reconcile.write_reconciliation(lake, raw, f"{scratch_folder(spark, 'checks')}/report")
+
+
 def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
     lake = scratch_lake(spark)
     full_load.append_history(lake, inputs.raw(spark, data_dir))
@@ -124,9 +145,5 @@ def _lake_with_bronze(spark: SparkSession, data_dir: str) -> Lake:
 
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:
     lake = scratch_lake(spark)
-    lake.silver.append(_clustered_silver(spark, data_dir))
+    full_load.load_silver(lake, inputs.raw(spark, data_dir))
     return lake
-
-
-def _clustered_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_silver(cluster_by_date(inputs.bronze(spark, data_dir)))

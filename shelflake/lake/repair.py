@@ -6,13 +6,13 @@ from collections.abc import Collection
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.lake.layout import Lake
 from shelflake.plans.gold import to_gold
 from shelflake.plans.silver import to_silver
-from shelflake.schemas import BRONZE
+from shelflake.schemas import BRONZE, GOLD, SILVER
 from shelflake.sources.dated_table import cluster_by_date, dates_of, on_dates
 from shelflake.sources.scratch import materialize
 
@@ -34,25 +34,22 @@ def deduplicate_bronze(lake: Lake) -> DataFrame:
 
 
 def stale_dates(lake: Lake, candidates: Collection[date] | None = None) -> list[date]:
-    """The dates for which silver or gold holds another number of rows than bronze now yields.
+    """The dates for which silver or gold holds other rows than bronze now yields.
 
-    ``candidates`` limits the check, and the reading, to the dates that late files have touched.
+    Each date is compared by the sum of its rows' hashes, so no row is shuffled. ``candidates``
+    limits the check, and the reading, to the dates that late files have touched.
     """
-    layers = {
-        "due": to_silver(lake.bronze.read()),
-        "silver": lake.silver.read(),
-        "gold": lake.gold.read(),
-    }
-    rows = reduce(
-        DataFrame.unionByName,
-        (layer.select("scrape_date", F.lit(name).alias("layer")) for name, layer in layers.items()),
-    )
+    due = to_silver(lake.bronze.read()).withColumn("silver", _row_hash(SILVER))
+    terms = [
+        to_gold(due, keep=["silver"]).select("scrape_date", "silver", _row_hash(GOLD), F.lit(True)),
+        lake.silver.read().select("scrape_date", -_row_hash(SILVER), F.lit(0), F.lit(False)),
+        lake.gold.read().select("scrape_date", F.lit(0), -_row_hash(GOLD), F.lit(False)),
+    ]
+    rows = reduce(DataFrame.union, terms).toDF("scrape_date", "silver", "gold", "is_due")
     if candidates is not None:
         rows = on_dates(rows, candidates)
-    counts = rows.groupBy("scrape_date").agg(
-        *(F.count_if(F.col("layer") == name).alias(name) for name in layers)
-    )
-    return dates_of(counts.where("due > 0 AND (silver <> due OR gold <> due)"))
+    is_stale = F.expr("any(is_due) AND (sum(silver) <> 0 OR sum(gold) <> 0)")
+    return dates_of(rows.groupBy("scrape_date").agg(is_stale.alias("stale")).where("stale"))
 
 
 def backfill(lake: Lake, candidates: Collection[date] | None = None) -> list[date]:
@@ -66,3 +63,8 @@ def backfill(lake: Lake, candidates: Collection[date] | None = None) -> list[dat
         lake.silver.replace_dates(to_silver(on_dates(lake.bronze.read(), dates)))
         lake.gold.replace_dates(to_gold(on_dates(lake.silver.read(), dates)))
     return dates
+
+
+def _row_hash(columns: Collection[str]) -> Column:
+    """Spark's hash skips nulls, so which columns are null is hashed as well."""
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from shelflake.schemas import ddl
+from shelflake.sources.catalog_entry import CatalogEntry
 from shelflake.sources.files import Folder, one_listing_task_per_core
 from shelflake.sources.journal import Journal, new_token
 from shelflake.sources.tables import no_rows
@@ -46,7 +47,8 @@ def on_dates(rows: DataFrame, dates: Collection[date]) -> DataFrame:
 class DatedTable:
     """A table that is written either by batch jobs or by one stream, and read by both.
 
-    ``columns`` maps names to types in the table's column order.
+    ``columns`` maps names to types in the table's column order. Once the table is registered under
+    ``catalog_name``, every batch write keeps that entry, and so the views over it, up to date.
     """
 
     def __init__(
@@ -55,6 +57,7 @@ class DatedTable:
         path: str,
         columns: dict[str, str],
         storage_format: str = DEFAULT_FORMAT,
+        catalog_name: str | None = None,
     ) -> None:
         if storage_format not in FORMATS:
             raise ValueError(f"the storage format must be one of {', '.join(FORMATS)}")
@@ -65,6 +68,7 @@ class DatedTable:
         # Spark puts partition columns last, and a stream fails if its schema says otherwise.
         in_files = {name: kind for name, kind in columns.items() if name != PARTITION}
         self.stored_schema = ddl({**in_files, PARTITION: "date"})
+        self.entry = catalog_name and CatalogEntry(spark, catalog_name, self.folder, PARTITION)
 
     @property
     def path(self) -> str:
@@ -81,13 +85,23 @@ class DatedTable:
         stored = (name for name in self.folder.names() if name.startswith(prefix))
         return [date.fromisoformat(name.removeprefix(prefix)) for name in stored]
 
-    def read(self) -> DataFrame:
-        """All rows. A table that was never written is empty."""
+    def register(self) -> DataFrame:
+        """Create or refresh the catalog entry, and return the table as read through it."""
+        self.entry.register(self.stored_schema, self.format)
+        # Readers of a stream's output find its files in its log, and not through the catalog.
+        self.entry.refresh([] if self.is_stream_output() else self.dates())
+        return self.spark.table(self.entry.name).select(*self.columns)
+
+    def read(self, skip_lost_files: bool = False) -> DataFrame:
+        """All rows. A table that was never written is empty.
+
+        A file that a stream's log lists but that is gone fails the read, unless it is skipped.
+        """
         if not self.folder.exists():
             return no_rows(self.spark, ddl(self.columns))
         reader = self.spark.read.format(self.format).schema(self.stored_schema)
         with one_listing_task_per_core(self.spark):
-            return reader.load(self.path).select(*self.columns)
+            return reader.load(self.path, ignoreMissingFiles=skip_lost_files).select(*self.columns)
 
     def read_stream(self) -> DataFrame:
         """The rows of each new file, once."""
@@ -105,6 +119,7 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows. To survive a stop without repeats, use ``stage`` instead."""
         self._writer(rows).mode("append").save(self.path)
+        self._update_catalog()
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in ``rows`` and leave all others as stored.
@@ -113,6 +128,7 @@ class DatedTable:
         """
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").save(self.path)
+        self._update_catalog()
 
     def supersede_dates(self, rows: DataFrame) -> None:
         """Like ``replace_dates``, but a stop can only leave rows twice and never lose one.
@@ -126,6 +142,14 @@ class DatedTable:
             self._publish(token, partition)
             for name in old_files:
                 self.folder.move(f"{partition}/{name}", f"{_SUPERSEDED}/{partition}/{name}")
+        self._update_catalog()
+
+    def set_aside(self, dates: Collection[date]) -> None:
+        """Take the files of these dates out of the table, without deleting them."""
+        for day in set(dates).intersection(self.dates()):
+            partition = f"{PARTITION}={day}"
+            for name in self.folder.names(partition):
+                self.folder.move(f"{partition}/{name}", f"{_SUPERSEDED}/{partition}/{name}")
 
     def stage(self, rows: DataFrame, token: str) -> DatedTable:
         """Write rows where readers do not see them yet, and return them as a table.
@@ -151,6 +175,11 @@ class DatedTable:
         for name in self.folder.names(f"{_STAGING}/{token}"):
             if name.startswith(PARTITION):
                 self._publish(token, name)
+        self._update_catalog()
+
+    def _update_catalog(self) -> None:
+        if self.entry and self.entry.is_registered():
+            self.entry.refresh(self.dates())
 
     def _publish(self, token: str, partition: str) -> None:
         staged = f"{_STAGING}/{token}/{partition}"

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -29,6 +32,11 @@ def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_LISTING_TASKS)
 
 
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a ``Folder`` path, with which a task can open files."""
+    return FileSystem.from_uri(quote(re.sub(r"\As3[an]:", "s3:", path), safe=":/@"))
+
+
 class Folder:
     """A folder, which need not exist yet. Names given to its methods are relative to it."""
 
@@ -60,6 +68,10 @@ class Folder:
         """Create an empty file, failing if there is one already."""
         self._system.create(self._resolve(name), False).close()
 
+    def set_time(self, name: str, milliseconds: int) -> None:
+        """Set when a file was last modified, which is the order in which a stream reads files."""
+        self._system.setTimes(self._resolve(name), milliseconds, -1)
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder. An existing target is never replaced."""
         if self.exists(target):

@@ -1,56 +1,67 @@
 """The landing folder, in which every crawl run leaves one CSV file.
 
-Files are handled as rows of ``file_path`` and ``file_text``, whether they come from a real folder,
-from a stream over it or from a table that archives it. A path is the folder's own name and the
-file's, such as ``data/20250106_181500.csv``, so it stays valid when the folder moves. Spark
-passes over a file of zero bytes, so a batch job sees such a file only once it has content.
+Files are handled as rows of ``file_path`` and ``file_text``, whether they come from a real folder
+or from a table that archives it. A path is the folder's own name and the file's, such as
+``data/20250106_181500.csv``, so it stays valid when the folder moves.
+
+A real folder is listed and read through Arrow. Spark's file sources pass over empty files and names
+that start with ``_`` or ``.``, and fail on names that hold a colon.
 """
 
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Collection
+from collections.abc import Iterator
+from itertools import islice
 
+import pyarrow as pa
+from pyarrow.fs import FileSelector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.functions import csv_text
-from shelflake.functions.text import matches_whole, percent_decode
+from shelflake.functions.text import matches_whole
 from shelflake.operators.columns import with_costly_columns
+from shelflake.operators.lookup import shuffle_partitions
 from shelflake.schemas import RAW_HEADERS
-from shelflake.sources.files import Folder
+from shelflake.sources.files import Folder, arrow_location
 
 LANDING_NAME = "data"
+PIECE_BYTES = 4 << 20
+
+FILE_SCHEMA = "file_path string, size bigint, modified_at timestamp"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-_CSV_FILES = {"pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-_ANY_AGE = "36500d"
+_HEADER_BYTES = 1024
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, ``uri`` and ``modified_at`` of the folder's CSV files; none is opened."""
-    return _describe(_scan(spark, folder), folder).drop("file_text")
+    """``FILE_SCHEMA`` for the CSV files directly in the folder; none is opened."""
+    system, root = arrow_location(Folder(spark, folder).path)
+    entries = system.get_file_info(FileSelector(root))
+    files = [entry for entry in entries if entry.is_file and entry.base_name.endswith(".csv")]
+    listing = {
+        "file_path": [f"{posixpath.basename(root)}/{file.base_name}" for file in files],
+        "size": [file.size for file in files],
+        "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+    }
+    return spark.createDataFrame(pa.table(listing), FILE_SCHEMA)
 
 
-def read_files(spark: SparkSession, folder: str, uris: Collection[str] | None = None) -> DataFrame:
-    """The CSV files directly in the folder. With ``uris``, no other file is opened."""
-    files = _scan(spark, folder)
-    if uris is not None:
-        # One SQL list instead of ``isin``, which calls into the JVM once for every value.
-        listed = ", ".join(f'"{uri}"' for uri in uris) or "NULL"
-        files = files.where(f"_metadata.file_path IN ({listed})")
-    return _describe(files, folder).drop("uri")
+def check_headers(files: DataFrame, folder: str) -> DataFrame:
+    """Add each listed file's ``header_status`` as ``status``, reading only its beginning."""
+    beginnings = with_header(_read(files, folder, _HEADER_BYTES, most_pieces=1))
+    return beginnings.select(*files.columns, header_status().alias("status"))
 
 
-def stream_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The CSV files directly in the folder as a stream, however old they are when they land."""
-    Folder(spark, folder).create()
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    files = reader.options(maxFileAge=_ANY_AGE, **_CSV_FILES).load(folder)
-    return _describe(files, folder).drop("uri")
+def read_files(files: DataFrame, folder: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """``file_path`` and ``file_text`` for a table or stream of listed files.
+
+    A large file comes as many rows, each with the header and whole records. One task reads through
+    it, as a quoted line break shows only from the start, and the pieces are parsed by all.
+    """
+    pieces = _read(files.select("file_path"), folder, piece_bytes)
+    tasks = shuffle_partitions(files.sparkSession)
+    return pieces.repartition(tasks, "file_path", "piece_no").drop("piece_no")
 
 
 def is_eligible(file_path: Column) -> Column:
@@ -90,18 +101,21 @@ def raw_records(files: DataFrame) -> DataFrame:
     return split.selectExpr("file_path", "size(fields) AS field_count", *columns)
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").options(**_CSV_FILES).load(folder)
-
-
-def _describe(files: DataFrame, folder: str) -> DataFrame:
+def _read(
+    files: DataFrame, folder: str, piece_bytes: int, most_pieces: int | None = None
+) -> DataFrame:
     location = Folder(files.sparkSession, folder).path
-    uri = F.col("_metadata.file_path")
-    path = percent_decode(uri)
-    name = F.substring_index(path, "/", -1)
-    return files.where(path == F.concat(F.lit(f"{location}/"), name)).select(
-        F.concat(F.lit(f"{posixpath.basename(location)}/"), name).alias("file_path"),
-        uri.alias("uri"),
-        F.col("modificationTime").alias("modified_at"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-    )
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = arrow_location(location)
+        for batch in batches:
+            for row, file_path in enumerate(batch["file_path"].to_pylist()):
+                with system.open_input_stream(f"{root}/{posixpath.basename(file_path)}") as file:
+                    pieces = islice(csv_text.pieces(file.read, piece_bytes), most_pieces)
+                    for number, piece in enumerate(pieces):
+                        numbered = batch.slice(row, 1).append_column("piece_no", [number])
+                        yield numbered.append_column("file_text", [piece])
+
+    spread = files.repartition(shuffle_partitions(files.sparkSession), "file_path")
+    pieces = spread.mapInArrow(read, f"{files.schema.toDDL()}, piece_no bigint, file_text binary")
+    return pieces.withColumn("file_text", F.make_valid_utf8(F.col("file_text").cast("string")))

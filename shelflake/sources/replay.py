@@ -7,51 +7,65 @@ time order, one delivery after another.
 from __future__ import annotations
 
 import posixpath
-import re
+import time
 import uuid
 from collections.abc import Iterator, Sequence
 from datetime import datetime
+from itertools import count
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.dates import wall_clock
-from shelflake.functions.text import matches_whole, percent_decode
-from shelflake.sources.files import Folder
+from shelflake.functions.text import matches_whole
+from shelflake.operators.lookup import shuffle_partitions
+from shelflake.sources.files import Folder, arrow_location
 from shelflake.sources.landing import LANDING_NAME
 from shelflake.sources.scratch import scratch_folder
 
 # The named queries that replay a history stop their job at this moment and then start it again.
 RESTART_AT = datetime(2025, 12, 6, 12)
 
-_INSIDE_LANDING = f"{LANDING_NAME}(?:/[^/]++)++"
-# Hadoop hides names that start with "_" or "." and cannot open names that hold ":".
-_NAME_ESCAPES = (("%", "%25"), (":", "%3A"), ("(?<=/)_", "%5F"), (r"(?<=/)\.", "%2E"))
+FILES_PER_BATCH = 1000
+
+_INSIDE_LANDING = rf"{LANDING_NAME}(?:/(?!\.\.?(?:/|\z))[^/]++)++"
 
 
 def deliveries(
-    rows: DataFrame, time: str, cuts: Sequence[datetime] = (RESTART_AT,)
+    rows: DataFrame, moment: str, cuts: Sequence[datetime] = (RESTART_AT,)
 ) -> list[DataFrame]:
     """Split rows at the given moments into consecutive parts; equal times stay together."""
     parts = []
     for cut in cuts:
-        earlier = F.col(time) < wall_clock(cut)
+        earlier = F.col(moment) < wall_clock(cut)
         parts.append(rows.where(earlier))
         rows = rows.where(~earlier)
     return [*parts, rows]
 
 
 def arrivals(
-    rows: DataFrame, time: str, cuts: Sequence[datetime] = (RESTART_AT,)
+    rows: DataFrame,
+    moment: str,
+    cuts: Sequence[datetime] = (RESTART_AT,),
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> Iterator[DataFrame]:
-    """Put one delivery after another into a folder, yielding the folder's stream after each."""
+    """Put one delivery after another into a folder, yielding the folder's stream after each.
+
+    Each file holds a range of times, and the stream takes the files in order. So whatever the
+    batch size, batches follow each other in time and equal times stay together.
+    """
     spark = rows.sparkSession
-    inbox = scratch_folder(spark, "inbox")
-    for delivery in deliveries(rows, time, cuts):
-        delivery.write.mode("append").parquet(inbox)
-        yield spark.readStream.schema(rows.schema).parquet(inbox)
+    inbox = Folder(spark, scratch_folder(spark, "inbox"))
+    clock = count(int(time.time()) * 1000, step=1000)
+    for delivery in deliveries(rows, moment, cuts):
+        earlier_files = set(inbox.names())
+        ranges = delivery.repartitionByRange(shuffle_partitions(spark), moment)
+        ranges.write.mode("append").parquet(inbox.path)
+        for name in sorted(set(inbox.names()) - earlier_files):
+            inbox.set_time(name, next(clock))
+        reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch)
+        yield reader.parquet(inbox.path)
 
 
 def unpack_landing_files(files: DataFrame, root: str) -> str:
@@ -65,31 +79,19 @@ def unpack_landing_files(files: DataFrame, root: str) -> str:
             _write_files(location, batch)
             yield batch.select(["file_path"])
 
-    inside = as_unpacked(files.where(matches_whole(F.col("file_path"), _INSIDE_LANDING)))
+    inside = files.where(matches_whole(F.col("file_path"), _INSIDE_LANDING))
     written = inside.select("file_path", "file_text").mapInArrow(write, "file_path string")
     written.write.format("noop").mode("append").save()
     return folder / LANDING_NAME
 
 
-def as_unpacked(rows: DataFrame) -> DataFrame:
-    """Percent-encode what Hadoop cannot handle in ``file_path``, ``..`` steps included."""
-    path = F.col("file_path")
-    for pattern, escape in _NAME_ESCAPES:
-        path = F.regexp_replace(path, pattern, escape)
-    return rows.withColumn("file_path", path)
-
-
-def as_archived(rows: DataFrame) -> DataFrame:
-    """Give ``file_path`` back the spelling that it has in the archive."""
-    return rows.withColumn("file_path", percent_decode(F.col("file_path")))
-
-
 def _write_files(location: str, batch: pa.RecordBatch) -> None:
-    """Each file appears whole or not at all and is never replaced, so a retry does no harm."""
-    system, root = fs.FileSystem.from_uri(re.sub(r"\As3a:", "s3:", location.removeprefix("file:")))
+    """A file appears whole or not at all, and one with content stays, so a retry does no harm."""
+    system, root = arrow_location(location)
     for path, text in zip(batch["file_path"].to_pylist(), batch["file_text"]):
         target = f"{root}/{path}"
-        if system.get_file_info(target).is_file:
+        present = system.get_file_info(target)
+        if present.is_file and (present.size or not text.as_buffer().size):
             continue
         parent = posixpath.dirname(target)
         system.create_dir(parent)

@@ -12,7 +12,7 @@ from shelflake.crawl.extract import card_count, page_cards, with_histogram
 from shelflake.functions.dates import epoch_micros, hour_start
 from shelflake.sources.files import Folder
 from shelflake.sources.journal import UpsertTable
-from shelflake.streaming.runner import keep_current
+from shelflake.streaming.runner import catch_up, keep_current
 
 # A popover belongs to a card if it was captured at most this long after the page was fetched.
 POPOVER_WAIT = "10 minutes"
@@ -51,11 +51,17 @@ class RatedCards:
         """The cards written so far."""
         return self.spark.read.schema(_CARD_SCHEMA).parquet(self.folder / "cards")
 
-    def end_crawl(self, pages: DataFrame) -> None:
-        """Declare that the crawl of ``pages`` is over, and that none starts within two hours."""
+    def end_crawl(self, join: DataStreamWriter, crawled: DataFrame) -> int:
+        """Run the ``join`` of ``follow`` to the end of the crawl whose pages are ``crawled``.
+
+        No crawl may start within the next two hours. Time moves on only after the streams' backlog
+        is drained, which would otherwise count as late. Returns the number of late rows.
+        """
+        late_rows = catch_up(join)
         quiet_until = _event_time(F.max("fetched_at")) + F.expr(f"2 * INTERVAL {MAX_DISORDER}")
-        end = pages.agg(quiet_until.alias("time")).dropna()
+        end = crawled.agg(quiet_until.alias("time")).dropna()
         end.write.mode("append").parquet(self.folder / "crawl_ends")
+        return late_rows + catch_up(join)
 
     def follow(self, pages: DataFrame, popovers: DataFrame) -> DataStreamWriter:
         """Join the streams. Watermarks bound the state to the cards of about the last hour."""

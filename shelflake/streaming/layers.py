@@ -11,29 +11,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from shelflake.crawl.run_files import land_new_runs
 from shelflake.lake import catalog
+from shelflake.lake.ingest import FILES_PER_LOAD, IngestReport
 from shelflake.lake.layout import Lake
 from shelflake.operators.lookup import attach
 from shelflake.plans.bronze import to_bronze
 from shelflake.plans.gold import to_gold
 from shelflake.plans.silver import to_silver
 from shelflake.schemas import BRONZE
-from shelflake.sources import landing
 from shelflake.sources.dated_table import DatedTable, cluster_by_date, dates_of, on_dates
 from shelflake.sources.scratch import materialize
+from shelflake.streaming.landing_watch import LandingWatch
 from shelflake.streaming.runner import catch_up, for_each_batch
 
 
-def run_all_layers(lake: Lake, landing_dir: str, files_per_batch: int | None = None) -> int:
+def run_crawl(lake: Lake, pages: DataFrame, popovers: DataFrame, landing_dir: str) -> IngestReport:
+    """The whole monthly job: land each new crawl run as its CSV file, and carry it to the mart."""
+    land_new_runs(pages, popovers, landing_dir)
+    return run_all_layers(lake, landing_dir)
+
+
+def run_all_layers(
+    lake: Lake, landing_dir: str, files_per_batch: int = FILES_PER_LOAD, drop_repeats: bool = False
+) -> IngestReport:
     """Carry all new landing files through to the mart, and register the tables and the view.
 
-    Returns the number of files refused for their header, in the batches that Spark still keeps
-    progress reports of: by default the last hundred.
+    A refused file is stored with its reason, and tried again once it has changed. With
+    ``drop_repeats``, which must be the same in all runs of a lake, bronze takes each record once.
     """
-    batches = catch_up(landing_to_bronze(lake, landing_dir, files_per_batch))
+    report = follow_landing(lake, landing_dir, files_per_batch, drop_repeats)
     follow_bronze(lake)
     catalog.register_all(lake)
-    return sum(seen.refused_files for batch in batches for seen in batch.observedMetrics.values())
+    return report
+
+
+def follow_landing(
+    lake: Lake, landing_dir: str, files_per_batch: int = FILES_PER_LOAD, drop_repeats: bool = False
+) -> IngestReport:
+    """Stream each CSV file that has landed into bronze exactly once, and then end."""
+    watch = LandingWatch(lake, landing_dir, files_per_batch)
+    append = unseen_records_to_bronze if drop_repeats else records_to_bronze
+    stream = append(lake, watch.records())
+    report = watch.look()
+    catch_up(stream)
+    return report
 
 
 def follow_bronze(lake: Lake) -> None:
@@ -42,22 +64,9 @@ def follow_bronze(lake: Lake) -> None:
     catch_up(silver_to_gold(lake))
 
 
-def landing_to_bronze(
-    lake: Lake, landing_dir: str, files_per_batch: int | None = None
-) -> DataStreamWriter:
-    """Load each CSV file once as it lands.
-
-    A file with a wrong header adds nothing, and is counted in the stream's ``landing`` metric.
-    """
-    files = landing.with_header(landing.stream_files(lake.spark, landing_dir, files_per_batch))
-    refused = F.count_if(landing.header_status() != "ok").alias("refused_files")
-    records = to_bronze(landing.raw_records(files.observe("landing", refused)), keep=["file_path"])
-    return _append(lake, "bronze", lake.bronze, cluster_by_date(records))
-
-
 def records_to_bronze(lake: Lake, raw: DataFrame) -> DataStreamWriter:
     """Date a stream of raw records and append it to bronze."""
-    return _append(lake, "bronze", lake.bronze, cluster_by_date(to_bronze(raw)))
+    return _append(lake, "bronze", lake.bronze, cluster_by_date(_dated(raw)))
 
 
 def bronze_to_silver(lake: Lake) -> DataStreamWriter:
@@ -79,12 +88,19 @@ def unseen_records_to_bronze(lake: Lake, raw: DataFrame) -> DataStreamWriter:
     """
 
     def append_unseen(batch: DataFrame, _: int) -> None:
-        rows = materialize(batch.distinct())
+        rows = materialize(batch.groupBy(*BRONZE).agg(F.min("file_path").alias("file_path")))
         if lake.bronze.dates():
             rows = _not_yet_in(lake.bronze, rows)
         lake.bronze.append(cluster_by_date(rows))
 
-    return for_each_batch(to_bronze(raw), append_unseen, _checkpoint(lake, "bronze"))
+    return for_each_batch(_dated(raw), append_unseen, _checkpoint(lake, "bronze"))
+
+
+def _dated(raw: DataFrame) -> DataFrame:
+    """Bronze rows with their ``file_path``, which is null if the records come from no file."""
+    if "file_path" not in raw.columns:
+        raw = raw.withColumn("file_path", F.lit(None).cast("string"))
+    return to_bronze(raw, keep=["file_path"])
 
 
 def _not_yet_in(bronze: DatedTable, rows: DataFrame) -> DataFrame:
@@ -93,7 +109,8 @@ def _not_yet_in(bronze: DatedTable, rows: DataFrame) -> DataFrame:
     same_runs = attach(same_dates, runs, ["run_timestamp"], spread_by="product_id")
     # Inside a struct, null equals null.
     whole = F.struct(*BRONZE).alias("row")
-    return rows.select(whole).join(same_runs.select(whole), "row", "left_anti").select("row.*")
+    unseen = rows.select("file_path", whole).join(same_runs.select(whole), "row", "left_anti")
+    return unseen.select("file_path", "row.*")
 
 
 def _append(lake: Lake, layer: str, table: DatedTable, rows: DataFrame) -> DataStreamWriter:

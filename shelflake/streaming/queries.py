@@ -1,6 +1,6 @@
 """Named queries that run the streaming jobs over the input tables and return their final tables.
 
-The jobs that keep state get their input in two deliveries, and are stopped and started in between.
+The jobs that keep state are stopped and started again on the way.
 """
 
 from __future__ import annotations
@@ -8,9 +8,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelflake.history.product_catalog import ProductCatalog
-from shelflake.lake import catalog
 from shelflake.lake.layout import scratch_lake
 from shelflake.plans import inputs
 from shelflake.plans.bronze import to_bronze
@@ -22,6 +22,7 @@ from shelflake.sources.tables import read_documents, read_table, stream_table
 from shelflake.streaming import layers
 from shelflake.streaming.budget_alerts import BudgetAlerts
 from shelflake.streaming.crawl_streams import CrawlHealth, RatedCards
+from shelflake.streaming.landing_watch import file_report
 from shelflake.streaming.live_tables import LiveFigures, upsert_products
 from shelflake.streaming.price_drops import PriceDropAlerts
 from shelflake.streaming.runner import catch_up
@@ -32,15 +33,34 @@ def landing_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     lake, root = scratch_lake(spark), scratch_folder(spark, "landing")
     for files in replay.deliveries(read_table(spark, data_dir, "landing_files"), "modified_at"):
         layers.run_all_layers(lake, replay.unpack_landing_files(files, root))
-    return spark.table(catalog.full_name(lake.database, catalog.GOLD_TABLE))
+    return spark.table(lake.gold.entry.name)
+
+
+def refused_file_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What two runs did with each landing file, of which the first met unfinished uploads."""
+    lake, root = scratch_lake(spark), scratch_folder(spark, "landing")
+    earlier, later = replay.deliveries(read_table(spark, data_dir, "landing_files"), "modified_at")
+    for files in (earlier.union(later.withColumn("file_text", F.lit(""))), later):
+        layers.run_all_layers(lake, replay.unpack_landing_files(files, root))
+    return file_report(lake)
+
+
+def pages_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the monthly job from fetched pages to the mart, and again after more crawls."""
+    lake, landing_dir = scratch_lake(spark), scratch_folder(spark, "landing")
+    pages = read_documents(spark, data_dir, "result_pages")
+    popovers = read_documents(spark, data_dir, "rating_popovers")
+    for crawled in (replay.deliveries(pages, "run_ended_at")[0], pages):
+        layers.run_crawl(lake, crawled, popovers, landing_dir)
+    return spark.table(lake.gold.entry.name)
 
 
 def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the landing folder and load each CSV file into bronze exactly once."""
     lake, root = scratch_lake(spark), scratch_folder(spark, "landing")
     for files in replay.deliveries(read_table(spark, data_dir, "landing_files"), "modified_at"):
-        catch_up(layers.landing_to_bronze(lake, replay.unpack_landing_files(files, root)))
-    return replay.as_archived(lake.bronze.read())
+        layers.follow_landing(lake, replay.unpack_landing_files(files, root))
+    return lake.bronze.read()
 
 
 def stream_bronze_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,13 +115,11 @@ def stream_budget_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_card_popover_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Join product cards with their star histograms while pages and popovers stream in apart."""
     cards = RatedCards(spark, scratch_folder(spark, "rated_cards"))
-    pages = read_documents(spark, data_dir, "result_pages")
-    popovers = read_documents(spark, data_dir, "rating_popovers")
-    streams = zip(replay.arrivals(pages, "fetched_at"), replay.arrivals(popovers, "captured_at"))
-    catch_up(cards.follow(*next(streams)))
-    last_delivery = next(streams)
-    cards.end_crawl(pages)
-    catch_up(cards.follow(*last_delivery))
+    pages = read_table(spark, data_dir, "result_pages")
+    popovers = read_table(spark, data_dir, "rating_popovers")
+    (page_stream,) = replay.arrivals(pages, "fetched_at", cuts=())
+    (popover_stream,) = replay.arrivals(popovers, "captured_at", cuts=())
+    cards.end_crawl(cards.follow(page_stream, popover_stream), pages)
     return cards.read()
 
 

@@ -1,5 +1,7 @@
 """The command line, from stored pages to published reports."""
 
+import re
+
 import pytest
 
 from shelflake import cli
@@ -9,7 +11,7 @@ from shelflake.reports import REPORTS, publish_reports
 from shelflake.sqlspec import has_sql
 from tests.support.compare import assert_same_rows
 from tests.support.pages import card_html, fetch
-from tests.support.tables import csv_text, listing, write_inputs
+from tests.support.tables import csv_text, listing, request, write_inputs
 
 
 @pytest.fixture
@@ -51,12 +53,41 @@ def test_the_streaming_run_takes_another_storage_format(run, spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "run.csv").write_text(csv_text([listing()]))
     (tmp_path / "in" / "other.csv").write_text("Title,Colour\n")
-    assert run("run LAKE --landing @/in --format orc --gold @/mart") == "files refused: 1\n"
+    outcome = run("run LAKE --landing @/in --format orc --gold @/mart")
+    assert outcome == "files loaded: 1, refused: 1\n"
+    assert re.search(r"in/other.csv\| *bad_header", run("files LAKE --format orc --rows 1"))
     assert list((tmp_path / "mart").glob("scrape_date=2025-01-06/*.orc"))
     run("publish LAKE --format orc --gold @/mart --output @/reports --reports top_discounts")
     assert spark.read.parquet(f"{tmp_path}/reports/top_discounts").count() == 1
 
 
+def test_the_monthly_job_runs_from_pages_to_the_view(run, tmp_path):
+    write_inputs(tmp_path, result_pages=[fetch(1, card_html("Zenko Kettle"))])
+    tables = "--pages @/result_pages.parquet --popovers @/rating_popovers.parquet"
+    for files in (1, 0):
+        assert run(f"run-crawl LAKE {tables} --landing @/in").startswith(f"files loaded: {files},")
+    assert "Zenko Kettle" in run("sql LAKE", "SELECT product_name FROM products_gold_latest")
+
+
+def test_a_stored_lake_drops_repeats_advises_and_shows_a_lost_file(run, spark, tmp_path):
+    records = [listing(title="Zenko Kettle")] * 2
+    write_inputs(tmp_path, raw_listings=records, shopper_requests=[request(1, keywords="zenko")])
+    (tmp_path / "in").mkdir()
+    for name in ("run.csv", "run copy.csv"):
+        (tmp_path / "in" / name).write_text(csv_text(records))
+        run("run LAKE --landing @/in --drop-repeats")
+    check = "reconcile LAKE --raw @/raw_listings.parquet --output"
+    assert run(f"{check} @/sound") == ""
+
+    run("advise LAKE --requests @/shopper_requests.parquet --output @/answers")
+    (answer,) = spark.read.parquet(f"{tmp_path}/answers").collect()
+    assert (answer.place, answer.title, answer.verdict) == (1, "Zenko Kettle", "new")
+
+    (data_file,) = tmp_path.glob("lake/gold/scrape_date=*/*.parquet")
+    data_file.unlink()
+    assert run(f"{check} @/damaged", status=1) == "2025-01-06 gold: 1 missing, 0 surplus\n"
+
+
 def test_exports_are_cleaned_into_csv(run, tmp_path):
     (tmp_path / "old.csv").write_text('Title,MRP\n"Pad, wired","₹2,499"\n', encoding="utf-8")
     run("clean-exports @/old.csv @/cleaned")

@@ -5,13 +5,14 @@ from datetime import date
 
 import pytest
 
-from shelflake.lake import catalog, full_load, incremental, ingest, repair
+from shelflake.lake import catalog, full_load, incremental, ingest, reconcile, repair
 from shelflake.lake.layout import Lake
+from shelflake.plans.gold import to_gold
 from shelflake.sources.dated_table import DatedTable
 from shelflake.sources.files import Folder
 from tests.support.compare import values_of
 from tests.support.stops import stopped_at
-from tests.support.tables import csv_text, listing, raw_frame
+from tests.support.tables import csv_text, listing, raw_frame, silver_frame
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 6) for month in (1, 2, 3))
 
@@ -58,6 +59,16 @@ def test_a_refused_file_is_reported_and_tried_again_once_it_changes(lake, tmp_pa
     assert values_of(lake.bronze.read(), "title") == ["good", "mended"]
 
 
+def test_ingest_takes_any_file_name_and_reports_empty_files(lake, tmp_path):
+    names = [".h.csv", "2025-01-06 10:00.csv", "50% [a]+{b}#?.csv", "_u.csv"]
+    for name in names:
+        (tmp_path / name).write_text(csv_text([dated(JANUARY)]))
+    (tmp_path / "empty.csv").touch()
+    (tmp_path / "folder.csv").mkdir()
+    assert ingest.ingest_new_files(lake, str(tmp_path)) == ingest.IngestReport(4, {"empty": 1})
+    assert values_of(lake.bronze.read(), "file_path") == [f"{tmp_path.name}/{n}" for n in names]
+
+
 @pytest.mark.parametrize(("step", "call"), STOPS)
 def test_ingest_loses_and_repeats_nothing_after_a_stop(lake, tmp_path, step, call):
     (tmp_path / "a.csv").write_text(csv_text([dated(JANUARY), dated(FEBRUARY)]))
@@ -96,13 +107,39 @@ def test_an_incremental_run_after_a_full_load_repeats_nothing(lake):
         full_load.build_silver(lake)
 
 
-def test_the_latest_view_follows_the_mart(spark, lake):
-    view = catalog.full_name(lake.database, catalog.LATEST_VIEW)
+@pytest.mark.parametrize("stop", [None, *STOPS])
+def test_a_run_replaces_the_dates_that_a_backfill_stored_ahead_of_its_mark(lake, stop):
+    load(lake, dated(JANUARY, "a"))
+    repair.backfill(lake)
+    load(lake, dated(JANUARY, "b"))
+    if stop:
+        with stopped_at(Folder, *stop):
+            incremental.run_silver(lake)
+    assert incremental.run_silver(lake) == incremental.run_gold(lake) == JANUARY
+    for layer in (lake.silver, lake.gold):
+        assert values_of(layer.read(), "product_name") == ["a", "b"]
+
+
+def test_the_latest_view_follows_appends_without_being_defined_again(spark, lake):
+    def mart(day, title):
+        return to_gold(silver_frame(spark, [dated(day, title)]))
+
+    lake.gold.append(mart(JANUARY, "a"))
+    catalog.register_gold(lake)
+    steps = [(FEBRUARY, "b", ["b"]), (FEBRUARY, "c", ["b", "c"]), (JANUARY, "late", ["b", "c"])]
+    for day, title, newest in steps:
+        lake.gold.append(mart(day, title))
+        assert values_of(catalog.latest_view(lake), "product_name") == newest
+    lake.gold.replace_dates(mart(MARCH, "d"))
+    assert values_of(catalog.latest_view(lake), "product_name") == ["d"]
+
+
+def test_the_latest_view_follows_the_mart(lake):
     for day in (JANUARY, FEBRUARY):
         load(lake, dated(day))
         incremental.run_silver(lake)
         incremental.run_gold(lake)
-        assert values_of(spark.table(view), "scrape_date") == [day]
+        assert values_of(catalog.latest_view(lake), "scrape_date") == [day]
 
 
 def test_a_table_name_is_never_taken_over_from_another_lake(spark, lake, tmp_path):
@@ -126,6 +163,21 @@ def test_backfill_rebuilds_only_late_dates_and_resumes_after_a_stop(lake):
     assert files_of(lake.gold, MARCH) == untouched
 
 
+def test_backfill_sees_changed_rows_although_their_number_is_the_same(lake):
+    load(lake, dated(JANUARY, "a"), dated(JANUARY, "a"))
+    full_load.build_silver(lake)
+    full_load.build_gold(lake)
+    load(lake, dated(JANUARY, "b"))
+    repair.deduplicate_bronze(lake)
+
+    raw = raw_frame(lake.spark, [dated(JANUARY, title) for title in "aab"])
+    (drift,) = reconcile.reconcile(lake, raw).where("NOT passed").collect()
+    assert drift == ("silver", JANUARY, 2, 2, 1, 1, False)
+    assert repair.backfill(lake, [JANUARY]) == [JANUARY]
+    assert values_of(lake.gold.read(), "product_name") == ["a", "b"]
+    assert values_of(reconcile.reconcile(lake, raw), "passed") == [True] * 3
+
+
 @pytest.mark.parametrize("move", [1, 2])
 def test_deduplication_loses_nothing_after_a_stop(lake, move):
     load(lake, dated(JANUARY, "a"), dated(JANUARY, "a"), dated(JANUARY, "b"))

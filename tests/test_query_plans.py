@@ -51,5 +51,5 @@ def test_the_latest_view_prunes_partitions(spark, lake, plan_of):
     full_load.append_history(lake, raw_frame(spark, [listing()]))
     full_load.build_silver(lake)
     full_load.build_gold(lake)
-    view = spark.table(catalog.full_name(lake.database, catalog.LATEST_VIEW))
+    view = catalog.latest_view(lake)
     assert re.search(r"PartitionFilters: \[.*scrape_date#\d+ = Subquery", plan_of(view))

@@ -82,10 +82,22 @@ def test_a_move_never_replaces_its_target(spark, tmp_path):
 def test_archived_files_come_back_unchanged_from_a_real_folder(spark, tmp_path):
     archive = frame(spark, INPUTS["landing_files"], odd_files())
     folder = replay.unpack_landing_files(archive, tmp_path / "a folder")
-    found = replay.as_archived(landing.read_files(spark, folder))
-    eligible = archive.where(landing.is_eligible(F.col("file_path"))).where("file_text <> ''")
-    assert (tmp_path / "a folder" / "data" / "empty.csv").read_bytes() == b""
-    assert_same_rows(found.drop("modified_at"), eligible.drop("modified_at"))
+    found = landing.read_files(landing.list_files(spark, folder), folder)
+    eligible = archive.where(landing.is_eligible(F.col("file_path")))
+    assert all((tmp_path / "a folder" / row.file_path).is_file() for row in eligible.collect())
+    assert_same_rows(found, eligible.drop("modified_at"))
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 700])
+def test_files_read_in_pieces_give_the_same_records(spark, tmp_path, piece_bytes):
+    archive = frame(spark, INPUTS["landing_files"], odd_files())
+    archive = archive.where(landing.is_eligible(F.col("file_path")))
+    folder = replay.unpack_landing_files(archive, tmp_path)
+    pieces = landing.read_files(landing.list_files(spark, folder), folder, piece_bytes)
+    assert_same_rows(*(landing.raw_records(landing.with_header(f)) for f in (pieces, archive)))
+
+    tasks = pieces.select("file_path", F.spark_partition_id()).distinct().collect()
+    assert sum(task.file_path == "data/odd.csv" for task in tasks) > 4
 
 
 def test_unpacking_stays_inside_its_folder(spark, tmp_path):

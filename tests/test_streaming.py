@@ -8,20 +8,25 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from shelflake.crawl.queries import crawl_to_raw_csv
 from shelflake.history.product_catalog import ProductCatalog
+from shelflake.lake.ingest import IngestReport
 from shelflake.plans.bronze import to_bronze
 from shelflake.plans.gold import to_gold
 from shelflake.plans.silver import to_silver
 from shelflake.schemas import RAW_HEADERS
+from shelflake.sources import replay
 from shelflake.sources.dated_table import DatedTable
 from shelflake.sources.files import Folder
-from shelflake.streaming import layers, queries
+from shelflake.sources.tables import read_table
+from shelflake.streaming import crawl_streams, layers, queries
 from shelflake.streaming.budget_alerts import BudgetAlerts
+from shelflake.streaming.landing_watch import LandingWatch, file_outcomes
 from shelflake.streaming.live_tables import LiveFigures, upsert_products
 from shelflake.streaming.price_drops import PriceDropAlerts
 from shelflake.streaming.runner import catch_up
 from tests.support.compare import assert_same_rows, grouped, values_of
-from tests.support.pages import cards_of, histogram_of
+from tests.support.pages import card_html, cards_of, fetch, histogram_of
 from tests.support.stops import stopped_at
 from tests.support.tables import (
     INPUTS,
@@ -126,6 +131,57 @@ def test_late_and_same_day_files_reach_gold_after_a_stop(lake, tmp_path):
         lake.gold.append(lake.gold.read())
 
 
+def test_each_outcome_is_stored_once_and_a_mended_file_reaches_gold(lake, tmp_path):
+    def run():
+        return layers.run_all_layers(lake, str(tmp_path), files_per_batch=1)
+
+    files = {"_a.csv": csv_text([listing(title="a")]), "b:1.csv": "", ".csv": "x"}
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    assert run() == IngestReport(1, {"empty": 1, "bad_header": 1})
+    (tmp_path / "b:1.csv").write_text(csv_text([listing(title="b")]))
+    with stopped_at(LandingWatch, "look", after=True):
+        run()
+    assert run() == IngestReport()
+
+    assert values_of(lake.gold.read(), "product_name") == ["a", "b"]
+    outcomes = [(os.path.basename(path), *rest) for path, *rest in file_outcomes(lake).collect()]
+    assert sorted(outcomes) == [
+        (".csv", 1, "bad_header"),
+        ("_a.csv", 1, "loaded"),
+        ("b:1.csv", 1, "empty"),
+        ("b:1.csv", 2, "loaded"),
+    ]
+
+
+def test_two_monthly_runs_equal_cleaning_the_records_of_all_pages(spark, data_dir):
+    expected = to_gold(to_silver(to_bronze(crawl_to_raw_csv(spark, data_dir))))
+    assert_same_rows(queries.pages_to_gold_run(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize(("owner", "step"), [(Folder, "move"), (layers, "catch_up")])
+def test_the_monthly_job_loads_each_crawl_once_after_a_stop(spark, lake, tmp_path, owner, step):
+    crawls = [fetch(day, card_html(f"day {day}"), run_ended_at=arrival(day)) for day in (1, 2)]
+    pages = frame(spark, INPUTS["result_pages"], crawls)
+    popovers = frame(spark, INPUTS["rating_popovers"], [])
+    with stopped_at(owner, step, after=True):
+        layers.run_crawl(lake, pages, popovers, str(tmp_path))
+    layers.run_crawl(lake, pages, popovers, str(tmp_path))
+    assert values_of(lake.gold.read(), "product_name") == ["day 1", "day 2"]
+
+
+def test_alerts_are_the_same_in_small_batches(spark, data_dir, stated, tmp_path):
+    history = read_table(spark, data_dir, "raw_listings")
+    (raw,) = replay.arrivals(history, "arrived_at", cuts=(), files_per_batch=2)
+    silver = to_silver(to_bronze(raw, keep=["arrived_at"]), keep=["arrived_at"])
+    drops, matches = PriceDropAlerts(spark, f"{tmp_path}/a"), BudgetAlerts(spark, f"{tmp_path}/b")
+    catch_up(drops.follow(silver))
+    catch_up(matches.follow(silver, read_table(spark, data_dir, "shopper_requests")))
+    assert drops.alerts.next_number() == matches.alerts.next_number() == 4
+    assert_same_rows(drops.read(), stated("stream_price_drop_alerts"))
+    assert_same_rows(matches.read(), stated("stream_budget_alerts"))
+
+
 def test_a_stream_never_takes_over_a_table_of_batch_jobs(spark, lake, tmp_path):
     lake.bronze.append(to_bronze(raw_frame(spark, [listing()])))
     with pytest.raises(ValueError, match="takes no stream"):
@@ -144,7 +200,8 @@ def test_the_landing_run_equals_reading_every_file_with_a_csv_reader(spark, data
     assert_same_rows(queries.landing_to_gold_run(spark, data_dir), expected)
 
 
-def test_cards_meet_the_popovers_captured_within_the_wait(spark, data_dir):
+@pytest.fixture(scope="module")
+def rated_cards(data_dir):
     popovers = grouped(read_input(data_dir, "rating_popovers"), "page_id", "card_no")
     expected = []
     for page in read_input(data_dir, "result_pages"):
@@ -164,7 +221,39 @@ def test_cards_meet_the_popovers_captured_within_the_wait(spark, data_dir):
                     "star_rating_percentage": min(in_time, default=None),
                 }
             )
-    assert_same_rows(queries.stream_card_popover_join(spark, data_dir), expected)
+    return expected
+
+
+def test_cards_meet_the_popovers_captured_within_the_wait(spark, data_dir, rated_cards):
+    assert_same_rows(queries.stream_card_popover_join(spark, data_dir), rated_cards)
+
+
+def test_no_card_is_lost_with_one_file_per_batch_and_stops(spark, data_dir, rated_cards, tmp_path):
+    cards = crawl_streams.RatedCards(spark, str(tmp_path))
+    pages, popovers = (read_table(spark, data_dir, t) for t in ("result_pages", "rating_popovers"))
+    streams = zip(
+        replay.arrivals(pages, "fetched_at", files_per_batch=1),
+        replay.arrivals(popovers, "captured_at", files_per_batch=1),
+    )
+    assert catch_up(cards.follow(*next(streams))) == 0
+    join = cards.follow(*next(streams))
+    with stopped_at(crawl_streams, "catch_up", call=2):
+        cards.end_crawl(join, pages)
+    assert cards.end_crawl(join, pages) == 0
+    assert_same_rows(cards.read(), rated_cards)
+
+
+def test_a_page_that_comes_after_the_end_of_its_crawl_is_reported(spark, tmp_path):
+    def stream(table):
+        write_table(tmp_path / table / "none.parquet", table, [])
+        reader = spark.readStream.schema(frame(spark, INPUTS[table], []).schema)
+        return reader.parquet(str(tmp_path / table))
+
+    cards = crawl_streams.RatedCards(spark, f"{tmp_path}/cards")
+    join = cards.follow(stream("result_pages"), stream("rating_popovers"))
+    cards.end_crawl(join, frame(spark, INPUTS["result_pages"], [fetch(1, "")]))
+    write_table(tmp_path / "result_pages" / "late.parquet", "result_pages", [fetch(2, card_html())])
+    assert catch_up(join) == 1
 
 
 def test_crawl_health_counts_every_fetch_in_its_hour(spark, data_dir):
