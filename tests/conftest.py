@@ -7,18 +7,21 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import cache
 from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql import DataFrameWriter as Writer
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from shelflake.lake.layout import Lake, scratch_lake
 from shelflake.session import build_session
 from shelflake.sqlspec import load_sql
-from tests.support.compare import settings
+from tests.support.compare import UNSCALABLE_STEPS, settings
 from tests.support.odd_rows import odd_tables
 from tests.support.tables import INPUTS, read_input, write_inputs
 
@@ -41,6 +44,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def scalable_intermediate_plans() -> Iterator[None]:
+    """Check every plan that is checkpointed or written, since later plans no longer show it."""
+
+    def checked(method: Callable, rows_of: Callable[[object], DataFrame]) -> Callable:
+        def check_and_call(owner: object, *arguments: object, **options: object) -> object:
+            plan = rows_of(owner)._jdf.queryExecution().executedPlan().toString()
+            assert not re.search(UNSCALABLE_STEPS, plan), plan
+            return method(owner, *arguments, **options)
+
+        return check_and_call
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "checkpoint", checked(DataFrame.checkpoint, lambda rows: rows))
+        patch.setattr(Writer, "parquet", checked(Writer.parquet, lambda writer: writer._df))
+        yield
+
+
 @pytest.fixture(scope="session")
 def samples() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -8,14 +8,11 @@ import pytest
 
 from shelflake.registry import named_queries
 from shelflake.sqlspec import has_sql
-from tests.support.compare import assert_same_rows, rows_of
+from tests.support.compare import UNSCALABLE_STEPS, assert_same_rows, rows_of
 from tests.support.tables import write_inputs
 
 QUERIES = named_queries()
 
-# Joins of all pairs, Python called row by row, and data that only an executor holds.
-UNSCALABLE_STEPS = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|InMemoryRelation"
-
 ROWS_WITHOUT_INPUT = {
     "bronze_summary_stats": 11,
     "catalog_listing": 48,
