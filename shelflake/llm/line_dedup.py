@@ -79,8 +79,10 @@ def _first_occurrences(docs: DataFrame, match: LineMatch) -> DataFrame:
 
     A line so short that any edit makes it dissimilar can match only itself, and gets no fingerprint.
     """
+    # The key is taken in a step of its own, or else each line would carry its whole document.
+    keyed = docs.select(document_key().alias("key"), "text")
     sketched = (
-        docs.select(document_key().alias("key"), F.posexplode(_lines("text")).alias("no", "text"))
+        keyed.select("key", F.posexplode(_lines("text")).alias("no", "text"))
         .where(match.applies_to(F.col("text")))
         .select("key", "no", blockwise(sketches, SKETCH_TYPE)("text").alias("sketch"))
     )
