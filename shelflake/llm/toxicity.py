@@ -4,8 +4,8 @@
   that leans to the pooled frequencies (Monroe, Colaresi and Quinn, 2008). Words that are not
   significantly toxic are pooled into one, whose score is negative.
 * One linear scan finds all maximal-scoring segments of a text (Ruzzo and Tompa, 1999).
-* In clean text of ``n`` words, ``rate * n * exp(-decay * s)`` segments are expected to score ``s``
-  or more, so the best follows a Gumbel law (Karlin and Altschul, 1990). A segment is a toxic passage
+* In clean text of ``n`` words, ``rate * n * exp(-s)`` segments are expected to reach log-odds of
+  ``s``, so the best follows a Gumbel law (Karlin and Altschul, 1990). A segment is a toxic passage
   if that E-value is small, which keeps long clean texts from being flagged for their length.
 * A document's evidence is the sum of ``-ln E`` over its passages, and a logistic curve turns the
   evidence into the chance that the document is toxic.
@@ -25,16 +25,19 @@ from pyspark.sql import functions as F
 
 from shelflake.llm.corpus import store, whole_text
 from shelflake.llm.text_arrays import blocks, blockwise, find_words, lists, structs
+from shelflake.operators.columns import with_costly_columns
+from shelflake.operators.ranking import top_k
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 100_000
 MAX_VOCABULARY = 100_000
-PRIOR_WORDS = 10_000.0
+PRIOR_WORDS = 1000.0
 MAX_E_VALUE = 0.05
 
 _PASSAGE = "struct<start: bigint, stop: bigint, log_odds: double, e_value: double>"
 _FINDINGS = f"struct<n_words: bigint, evidence: double, passages: array<{_PASSAGE}>>"
 _CURVE_STEPS = 100
+_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -45,7 +48,6 @@ class ToxicityModel:
     log_odds: np.ndarray
     other_log_odds: float
     rate: float = 1.0
-    decay: float = 1.0
     max_e_value: float = math.inf
     intercept: float = -math.inf
     slope: float = 0.0
@@ -64,7 +66,7 @@ class ToxicityModel:
         starts, stops, scores = self._segments(entries, words.first)
 
         n_words = np.diff(words.first)
-        surprise = self.decay * scores - np.log(self.rate * n_words[words.text_of(starts)])
+        surprise = scores - np.log(self.rate * n_words[words.text_of(starts)])
         significant = surprise >= -math.log(self.max_e_value)
         starts, stops, surprise = starts[significant], stops[significant], surprise[significant]
         start, stop = words.char_spans(starts, stops)
@@ -105,7 +107,7 @@ def fit_toxicity(
 
     At most ``max_examples`` labels are used, picked by a hash of the id, and the model holds at
     most ``max_vocabulary`` words. The prior weighs as much as ``prior_words`` words of text. Null
-    labels and ids are ignored. Equal texts count once, as toxic if any of their labels says so.
+    labels and ids are ignored. A document is toxic if any of its labels says so.
     If no word is significantly toxic, as without labels of both kinds, every text scores 0.
     """
     examples = store(_examples(docs, labels, max_examples), "toxicity_examples")
@@ -168,7 +170,23 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
         .limit(max_examples)
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    return labelled.groupBy(whole_text().alias("text")).agg(F.max("toxic").alias("toxic"))
+    return _without_copies(labelled.select(whole_text().alias("text"), "toxic"))
+
+
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """Thin out exact and near copies, which would make every word of a much-copied text toxic.
+
+    Near copies mostly share the least or the greatest hash of their shingles.
+    """
+    worded = with_costly_columns(examples, words=F.split("text", r"\s+"))
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words") - _SHINGLE_WORDS + 1, F.lit(1)))
+    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice("words", at, _SHINGLE_WORDS)))
+    rows = with_costly_columns(worded, hashes=hashes).select(
+        *examples.columns, F.array_min("hashes").alias("least"), F.array_max("hashes").alias("most")
+    )
+    for extreme in ("least", "most"):
+        rows = top_k(rows, [extreme, "toxic"], ["text"], 1)
+    return rows.select(examples.columns)
 
 
 def _fit_word_scores(examples: DataFrame, max_vocabulary: int, prior_words: float) -> ToxicityModel:
@@ -230,18 +248,16 @@ def _likelihood_ratio(in_toxic: Column, in_clean: Column, n_toxic: int, n_clean:
 
 
 def _fit_extreme_values(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit how often segments arise in clean text, and the exponential tail of their scores.
+    """Fit the ``rate`` at which half of the clean segments reach their median score.
 
-    One imagined segment of score 1 is added. Alone it gives the decay of 1 that theory predicts.
+    One segment is added, so that the rate is never 0. By theory it is at most 1.
     """
     clean = examples.where("NOT toxic").select(model.findings("text").alias("found"))
-    words, segments, total_score = clean.selectExpr(
-        "sum(found.n_words)",
-        "sum(size(found.passages))",
-        "sum(aggregate(found.passages, 0D, (total, passage) -> total + passage.log_odds))",
+    scores = clean.selectExpr("found.n_words", "posexplode_outer(found.passages.log_odds)")
+    words, segments, median = scores.selectExpr(
+        "sum(n_words) FILTER (WHERE nvl(pos, 0) = 0)", "count(col)", "nvl(median(round(col, 2)), 0)"
     ).first()
-    rate, decay = (segments + 1) / (words + 1), (segments + 1) / (total_score + 1)
-    return replace(model, rate=rate, decay=decay)
+    return replace(model, rate=math.exp(min(math.log((segments / 2 + 1) / words) + median, 0)))
 
 
 def _fit_curve(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
