@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -29,8 +29,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.llm.corpus import store_bucketed, whole_text
-from shelflake.llm.text_arrays import blocks, blockwise, cut_bytes, flat_bytes, lists, offsets_of
+from shelflake.llm.text_arrays import (
+    Batches,
+    blocks,
+    blockwise,
+    cut_bytes,
+    flat_bytes,
+    lists,
+    map_batches,
+    offsets_of,
+)
 from shelflake.llm.vocabulary import ID_LISTS, WordMemo, read_vocabulary
+from shelflake.operators.columns import sorted_structs
 from shelflake.operators.lookup import shuffle_partitions
 
 # The pre-tokens of GPT-2: contractions, letters, digits, other signs, and white space.
@@ -38,11 +48,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK_BYTES = 8 << 20
 
 # ``content`` is the bytes of the words on the way out, and their ids on the way back.
-_PACKET_FIELDS = ("slots", "lengths", "content")
-_PACKET = ", ".join(f"{name} binary" for name in _PACKET_FIELDS)
+_PACKET = "task int, lengths binary, content binary"
+_PACKETS = pa.list_(pa.struct({"task": "int32", "lengths": "binary", "content": "binary"}))
 _PACKED_BYTES_AT_ONCE = 1 << 20
 _WORDS_AT_ONCE = 1 << 18
 
+# Libraries disagree on whether the newest Unicode characters are letters. A text that holds one
+# travels as a single word, and is split where it is encoded, as tiktoken splits it.
+_NEW_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\p{Cc}\p{Cf}\p{Co}]"
+_WHOLE_WORD = "(?s).+"
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """The tokens of a ``.tiktoken`` file. A token's rank is its id and its turn to be merged."""
@@ -66,24 +81,24 @@ def encode(
     tasks = shuffle_partitions(spark)
     texts = docs.select("doc_id", whole_text().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    split = texts.mapInArrow(
+    split = map_batches(
+        texts,
         partial(_split_blocks, pattern, tasks, block_bytes),
         f"doc_ids array<{id_type}>, word_counts array<int>, positions binary, "
-        f"packets array<struct<task int, {_PACKET}>>",
+        f"tasks binary, packets array<struct<{_PACKET}>>",
     )
     split = split.withColumn("block", F.monotonically_increasing_id())
     split = store_bucketed(split, "block", "word_blocks")
 
-    encode_words = partial(_encode_packets, spark.sparkContext.broadcast(dict(ranks)))
+    encode_words = partial(_encode_packets, pattern, spark.sparkContext.broadcast(dict(ranks)))
+    sent = split.select("block", F.inline("packets")).repartitionById(tasks, F.col("task"))
     encoded = (
-        split.select("block", F.inline("packets"))
-        .repartitionById(tasks, F.col("task"))
-        .mapInArrow(encode_words, f"block bigint, {_PACKET}")
+        map_batches(sent, encode_words, f"block bigint, {_PACKET}")
         .groupBy("block")
-        .agg(F.collect_list(F.struct(*_PACKET_FIELDS)).alias("packets"))
+        .agg(sorted_structs("task", "lengths", "content").alias("packets"))
     )
     joined = split.drop("packets").join(encoded.hint("merge"), "block", "left")
-    return joined.mapInArrow(_reassemble, f"doc_id {id_type}, ids array<int>")
+    return map_batches(joined, _reassemble, f"doc_id {id_type}, ids array<int>")
 
 
 def decode(spark: SparkSession, ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
@@ -104,50 +119,58 @@ def decode(spark: SparkSession, ids: Column | str, ranks: Mapping[bytes, int]) -
     return blockwise(join_tokens, "binary")(ids)
 
 
-def _split_blocks(
-    pattern: str, tasks: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _split_blocks(pattern: str, tasks: int, block_bytes: int, batches: Batches) -> Batches:
     split = regex.compile(pattern).findall
     for batch in batches:
         for block in blocks(batch["text"], block_bytes):
             docs = batch[block]
-            words = [pa.array(split(text.as_py()), pa.string()) for text in docs["text"]]
+            words = [
+                pa.array([text] if unsplit else split(text), pa.string())
+                for text, unsplit in _with_new_character_flags(docs["text"])
+            ]
             coded = pa.concat_arrays(words).dictionary_encode()
+            task_of = _hashes(coded.dictionary) % tasks
             whole = np.array([0, len(docs)])
             yield pa.record_batch(
                 {
                     "doc_ids": lists(whole, docs["doc_id"]),
                     "word_counts": lists(whole, pa.array(map(len, words), pa.int32())),
                     "positions": [_pack(coded.indices.to_numpy())],
-                    "packets": _address_words(coded.dictionary, tasks),
+                    "tasks": [_pack(task_of)],
+                    "packets": pa.array([_packets_of(coded.dictionary, task_of)], _PACKETS),
                 }
             )
 
 
-def _address_words(words: pa.Array, tasks: int) -> pa.ListArray:
-    """One list of packets: for each task, the words whose hash names it."""
-    hashes = map(xxhash.xxh32_intdigest, words.cast(pa.binary()).to_pylist())
-    task_of = np.fromiter(hashes, np.int64) % tasks
+def _with_new_character_flags(texts: pa.Array) -> Iterator[tuple[str, bool]]:
+    flags = pc.match_substring_regex(texts, _NEW_CHARACTER).to_numpy(zero_copy_only=False)
+    return zip(texts.to_pylist(), flags.tolist())
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh32_intdigest, words.cast(pa.binary()).to_pylist()), np.int64)
+
+
+def _packets_of(words: pa.Array, task_of: np.ndarray) -> list[tuple[int, bytes, bytes]]:
+    """Each task's words in the order of their slots, so the slots themselves need not travel."""
     order = np.argsort(task_of, kind="stable")
     used, starts = np.unique(task_of[order], return_index=True)
     packets = []
     for task, slots in zip(used.tolist(), np.split(order, starts[1:])):
         data, offsets = flat_bytes(words.take(slots))
-        packets.append((task, _pack(slots), _pack(np.diff(offsets)), zstandard.compress(data)))
-    fields = [("task", pa.int32()), *((name, pa.binary()) for name in _PACKET_FIELDS)]
-    return pa.array([packets], pa.list_(pa.struct(fields)))
+        packets.append((task, _pack(np.diff(offsets)), zstandard.compress(data)))
+    return packets
 
 
-def _encode_packets(
-    ranks: Broadcast, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    # The words are split already, so this pattern takes each as a whole.
-    merger = tiktoken.Encoding(
-        "words", pat_str="(?s).+", mergeable_ranks=ranks.value, special_tokens={}
-    )
+def _encode_packets(pattern: str, ranks: Broadcast, batches: Batches) -> Batches:
+    @cache
+    def merger(unsplit: bool) -> tiktoken.Encoding:
+        words = pattern if unsplit else _WHOLE_WORD
+        return tiktoken.Encoding("", pat_str=words, mergeable_ranks=ranks.value, special_tokens={})
 
     def merge(words: pa.Array) -> pa.ListArray:
-        return pa.array(map(merger.encode_ordinary, words.cast(pa.string()).to_pylist()), ID_LISTS)
+        flagged = _with_new_character_flags(words.cast(pa.string()))
+        return pa.array((merger(flag).encode_ordinary(word) for word, flag in flagged), ID_LISTS)
 
     memo = WordMemo(merge)
     for batch in batches:
@@ -160,18 +183,18 @@ def _encode_packets(
             yield pa.record_batch(
                 {
                     "block": packets["block"],
-                    "slots": packets["slots"],
+                    "task": packets["task"],
                     "lengths": [_pack(answer.value_lengths().to_numpy()) for answer in answers],
                     "content": [_pack(answer.flatten().to_numpy()) for answer in answers],
                 }
             )
 
 
-def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reassemble(batches: Batches) -> Batches:
     for batch in batches:
-        columns = (batch[name] for name in ("doc_ids", "word_counts", "positions", "packets"))
-        for doc_ids, word_counts, positions, packets in zip(*columns):
-            ids_by_slot = _ids_by_slot(packets.values)
+        names = ("doc_ids", "word_counts", "positions", "tasks", "packets")
+        for doc_ids, word_counts, positions, tasks, packets in zip(*batch.select(names).columns):
+            ids_by_slot = _ids_by_slot(packets.values, _unpack(tasks))
             slots = lists(offsets_of(word_counts.values.to_numpy()), _unpack(positions))
             for block in blocks(slots, _WORDS_AT_ONCE):
                 words = ids_by_slot.take(slots[block].flatten())
@@ -180,13 +203,14 @@ def _reassemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.record_batch({"doc_id": doc_ids.values[block], "ids": ids})
 
 
-def _ids_by_slot(packets: pa.StructArray | None) -> pa.ListArray:
+def _ids_by_slot(packets: pa.StructArray | None, task_of: np.ndarray) -> pa.ListArray:
     if packets is None:
         return pa.array([], ID_LISTS)
-    slots, lengths, ids = (
-        np.concatenate([_unpack(packed) for packed in field]) for field in packets.flatten()
+    lengths, ids = (
+        np.concatenate(list(map(_unpack, packets.field(name)))) for name in ("lengths", "content")
     )
-    return lists(offsets_of(lengths), ids).take(np.argsort(slots))
+    slots_as_sent = np.argsort(task_of, kind="stable")
+    return lists(offsets_of(lengths), ids).take(np.argsort(slots_as_sent))
 
 
 def _pack(numbers: np.ndarray) -> bytes:

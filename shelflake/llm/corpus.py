@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.operators.lookup import shuffle_partitions
 from shelflake.operators.ranking import top_k
 from shelflake.sources.scratch import scratch_folder, write_scratch_table
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STORING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def whole_text(text: Column | str = "text") -> Column:
@@ -45,15 +50,26 @@ def unpack(rows: DataFrame, **changes: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    """Write a step's result to shared storage, and free the shuffle files that it replaces."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
+@contextmanager
+def session_settings(spark: SparkSession, changes: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in changes}
     try:
-        return write_scratch_table(rows, label)
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def store(rows: DataFrame, label: str) -> DataFrame:
+    """Write a step's result to shared storage, and free the shuffle files that it replaces.
+
+    Python gets its rows in small batches meanwhile, as documents are far wider than most rows.
+    """
+    with session_settings(rows.sparkSession, _STORING):
+        return write_scratch_table(rows, label)
 
 
 def store_bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.llm import bpe
+from shelflake.llm.corpus import store
 from shelflake.llm.decontamination import find_contamination
 from shelflake.llm.line_dedup import drop_repeated_lines
 from shelflake.llm.quality import judge_quality
@@ -32,12 +33,13 @@ SHARDS = 256
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again; digests of both prove that nothing was lost."""
     ranks = bpe.read_ranks(vocabulary_file(RANKS_FILE))
-    return bpe.encode(read_documents(spark, data_dir, "documents"), ranks).select(
+    digests = bpe.encode(read_documents(spark, data_dir, "documents"), ranks).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
         F.sha2(bpe.decode(spark, "ids", ranks), 256).alias("decoded_sha256"),
     )
+    return store(digests, "round_trips")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

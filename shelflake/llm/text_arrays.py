@@ -9,9 +9,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Batches = Iterator[pa.RecordBatch]
+
 BLOCK_SIZE = 2 << 20
 
 # Maps A-Z to a-z, and every other ASCII byte that is no letter or digit to zero.
@@ -31,11 +33,22 @@ def blockwise(compute: Callable[..., pa.Array], returns: str) -> Callable[..., C
 
     def over_blocks(*columns: pa.Array) -> pa.Array:
         parts = [compute(*(column[block] for column in columns)) for block in blocks(columns[0])]
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(over_blocks, returns)
 
 
+def map_batches(rows: DataFrame, process: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow``, after which the worker gives back memory that it would hold while idle."""
+
+    def process_and_release(batches: Batches) -> Batches:
+        yield from process(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(process_and_release, schema)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths start, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
