@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Callable
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shelflake.llm.text_arrays import cut_bytes, flat_bytes, lists, offsets_of
-from shelflake.llm.vocabulary import ID_LISTS, WordMemo
+from shelflake.llm.text_arrays import blocks, cut_bytes, flat_bytes, lists, offsets_of
+from shelflake.llm.vocabulary import ID_LISTS, WordMemo, read_vocabulary
 
-_WORDS_PER_SEQUENCE = 256
+# Each call goes over all remembered words once, so this much text should come with it.
+BYTES_AT_ONCE = 8 << 20
+
+_WORDS_PER_RUN = 64
+_BYTES_PER_CALL = 8 << 10
 _LAST_WHITE_SPACE = 0x3000
 
 
@@ -58,16 +65,15 @@ class TextEncoder:
         return lists(words.offsets.to_numpy()[np.searchsorted(cuts, offsets)], words.values)
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        """Encode many words per call, and tell their ids apart by the bytes that they cover."""
-        texts, ids = words.cast(pa.string()).to_pylist(), []
-        for start in range(0, len(texts), _WORDS_PER_SEQUENCE):
-            sequence = texts[start : start + _WORDS_PER_SEQUENCE]
-            (encoding,) = self._tokenizer.encode_batch_fast(
-                [sequence], is_pretokenized=True, add_special_tokens=False
-            )
-            ids += encoding.ids
-        ids = np.array(ids, np.int32)
-        return lists(np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1]), ids)
+        """Encode runs of words as one text, and tell their ids apart by the bytes they cover."""
+        data, offsets = flat_bytes(words)
+        may_fuse = ~self._cuts_within(data)[offsets[1:-1] - 1]
+        cuts = np.unique([*offsets[1:-1][may_fuse], *offsets[::_WORDS_PER_RUN], offsets[-1]])
+        runs = cut_bytes(data, cuts).cast(pa.string())
+        ids = np.concatenate(
+            [self._encode_whole(runs[block]).values for block in blocks(runs, _BYTES_PER_CALL)]
+        )
+        return lists(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
     def _cuts_within(self, data: np.ndarray) -> np.ndarray:
         return self._boundaries.take(data[:-1].astype(np.uint16) << 8 | data[1:])
@@ -102,6 +108,21 @@ class TextEncoder:
         return np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
 
+def encoder_per_worker(
+    spark: SparkSession, tokenizer_file: str | Path, special_as_text: bool = False
+) -> Callable[[], TextEncoder]:
+    """A function for tasks to call. All tasks of one Python worker get the same encoder."""
+    shared = spark.sparkContext.broadcast({"definition": read_vocabulary(tokenizer_file)})
+
+    def encoder() -> TextEncoder:
+        # A worker keeps its copy of a broadcast from task to task, and so what is added to it.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = TextEncoder(shared.value["definition"], special_as_text)
+        return shared.value["encoder"]
+
+    return encoder
+
+
 def _sure_boundaries() -> np.ndarray:
     """For each pair of bytes, whether byte-level splitting always starts a word between them.
 

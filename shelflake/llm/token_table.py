@@ -9,7 +9,6 @@ file, and is written last.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
@@ -17,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.llm.corpus import whole_text
-from shelflake.llm.text_arrays import blocks
-from shelflake.llm.text_encoder import TextEncoder
-from shelflake.llm.vocabulary import read_vocabulary
+from shelflake.llm.text_arrays import Batches, blocks, map_batches
+from shelflake.llm.text_encoder import BYTES_AT_ONCE, encoder_per_worker
 from shelflake.operators.lookup import attach
 from shelflake.operators.running import with_offset
 
@@ -42,14 +40,13 @@ def write_token_table(
     ``special_as_text`` see ``TextEncoder``.
     """
     spark = docs.sparkSession
-    definition = spark.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    encoder = encoder_per_worker(spark, tokenizer_file, special_as_text)
 
-    def encode_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, written = None, 0
+    def encode_part(batches: Batches) -> Batches:
+        written = 0
         for batch in batches:
-            encoder = encoder or TextEncoder(definition.value, special_as_text)
-            for block in blocks(batch["text"]):
-                ids = encoder.encode(batch["text"][block], end_id)
+            for block in blocks(batch["text"], BYTES_AT_ONCE):
+                ids = encoder().encode(batch["text"][block], end_id)
                 starts = ids.offsets.to_numpy()[:-1].astype("int64") + written
                 columns = [batch["doc_id"][block], starts, ids.value_lengths(), ids]
                 yield pa.record_batch(columns, ["doc_id", "start_in_part", "n_tokens", "ids"])
@@ -61,7 +58,7 @@ def write_token_table(
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
     id_type = texts.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, start_in_part bigint, n_tokens int, ids array<int>"
-    tokens = ordered.select("doc_id", whole_text().alias("text")).mapInArrow(encode_part, schema)
+    tokens = map_batches(ordered.select("doc_id", whole_text().alias("text")), encode_part, schema)
     options = {
         "compression": "zstd",
         "orc.stripe.size": stripe_bytes,
