@@ -8,13 +8,12 @@ it and where its first one began, so a document may span any number of blocks.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from functools import partial
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +21,7 @@ from shelflake.llm.corpus import store
 from shelflake.llm.text_arrays import lists
 from shelflake.operators.lookup import shuffle_partitions
 from shelflake.operators.running import EARLIER_ROWS
+from shelflake.sources.files import arrow_location
 
 ID_TYPE = "<u2"
 BLOCK_TOKENS = 4 << 20
@@ -64,11 +64,6 @@ def count_tokens(
     return _stitch(store(scanned, "document_ends"))
 
 
-def open_uri(uri: str) -> tuple[FileSystem, str]:
-    """Arrow's file system and path for a URI as Spark spells it."""
-    return FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
-
-
 def _find_ends(
     end_id: int, id_type: np.dtype, block_tokens: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -77,7 +72,7 @@ def _find_ends(
         for number, block in enumerate(batch.to_pylist()):
             first = block["first"]
             stop = min(first + block_tokens, block["size"])
-            system, path = open_uri(block["path"])
+            system, path = arrow_location(unquote(block["path"]))
             with system.open_input_file(path) as file:
                 data = file.read_at((stop - first) * id_type.itemsize, first * id_type.itemsize)
             ids = np.frombuffer(data, id_type, count=stop - first)
