@@ -5,7 +5,9 @@ dealt into ``n`` blocks, two codes that differ in ``d`` positions agree on ``n -
 So they meet in one of the grids made of that many blocks, and no close pair is missed.
 
 Pairs never leave a task: it returns a spanning forest of the links that it found. A crowded cell is
-cut into tiles of bounded size, which go to different tasks and together hold all of its pairs.
+dealt into chunks of bounded size, which go to different tasks. That alone connects nearly all of a
+large group of near copies. A second step then compares only what is left outside the cell's largest
+component with the rest of the cell, one pair of chunks to a tile, so the result is exact.
 """
 
 from __future__ import annotations
@@ -18,13 +20,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.operators.components import least_connected
-from shelflake.operators.lookup import attach, shuffle_partitions
+from shelflake.llm.corpus import store
+from shelflake.operators.components import connected_components, least_connected
+from shelflake.operators.lookup import Lookup, attach, shuffle_partitions
 
 CHUNK_SIZE = 1000
 
 # Cell sizes only steer the tiling, so they are estimated, from this many points per chunk.
 _COUNTED_PER_CHUNK = 25
+_CELL = ["_mask", "_cell"]
 
 Verifier = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
@@ -47,54 +51,75 @@ def link_close_codes(
     verify: Verifier | None = None,
     chunk_size: int = CHUNK_SIZE,
 ) -> DataFrame:
-    """Edges ``(a, b)`` between values of ``node`` that connect exactly what all links connect.
+    """Edges ``(a, b)`` between the 64-bit ids in ``node`` that connect what all links connect.
 
     Two points link if they share a cell, their codes differ in at most ``radius`` bits, and
     ``verify(rows, left, right)`` is true for them; it gets rows with the columns of ``points`` and
-    two arrays of row numbers. ``points`` is read twice, so store it first.
+    two arrays of row numbers. ``points`` is read more than once, so store it first.
     """
-    placed = _place_in_tiles(points, node, code, masks, chunk_size)
-    tile = F.xxhash64("_mask", code.bitwiseAND(F.col("_mask")), "_tile")
-    tiles = (
-        placed.repartition(shuffle_partitions(points.sparkSession), tile)
-        .sortWithinPartitions(tile)
-        .select(*points.columns, tile.alias("_tile"), code.alias("_code"))
-    )
-
-    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_tiles(batches):
-            root = _connect(rows, radius, verify)
-            linked = np.flatnonzero(root != np.arange(len(rows)))
-            nodes = rows[node]
-            yield pa.record_batch({"a": nodes.take(root[linked]), "b": nodes.take(linked)})
-
-    node_type = points.schema[node].dataType.simpleString()
-    return tiles.mapInArrow(forests, f"a {node_type}, b {node_type}")
-
-
-def _place_in_tiles(
-    points: DataFrame, node: str, code: Column, masks: Sequence[int], chunk_size: int
-) -> DataFrame:
-    """Copy each point to every grid, and in a crowded cell to one tile per pair of chunks."""
 
     def in_cells(rows: DataFrame) -> DataFrame:
         grids = F.explode(F.lit(list(masks)).cast("array<bigint>"))
         return rows.withColumn("_mask", grids).withColumn("_cell", code.bitwiseAND(F.col("_mask")))
 
+    def link(placed: DataFrame, tile: Column, name: str) -> DataFrame:
+        tiled = placed.select(*dict.fromkeys([*points.columns, name]), "_mask", tile.alias("_tile"))
+        return _link_in_tiles(tiled, name, code, radius, verify)
+
     stride = max(1, chunk_size // _COUNTED_PER_CHUNK)
-    crowded = (
-        in_cells(points.where(F.pmod(F.xxhash64(node), stride) == 0))
-        .groupBy("_mask", "_cell")
-        .agg(F.ceil(F.count("*") * stride / chunk_size).alias("_chunks"))
-        .where("_chunks > 2")
+    counted = in_cells(points.where(F.pmod(F.xxhash64(node), stride) == 0)).groupBy(_CELL)
+    chunks = F.ceil(F.count("*") * stride / chunk_size).alias("_chunks")
+    crowded = Lookup(counted.agg(chunks).where("_chunks > 2"), _CELL)
+    lot = F.xxhash64("_mask", node)
+    edges = link(crowded.attach(in_cells(points), node, "left"), F.pmod(lot, "_chunks"), node)
+    if crowded.is_empty():
+        return edges
+
+    edges = store(edges, "links")
+    labelled = points.join(connected_components(edges).toDF(node, "_component"), node, "left")
+    labelled = labelled.withColumn("_component", F.coalesce("_component", node))
+    members = store(crowded.attach(in_cells(labelled), node, "left_semi"), "crowded_cells")
+    tiled = _open_tiles(members, node, lot, chunk_size)
+    return edges.union(link(tiled, F.col("_tile"), "_component"))
+
+
+def _open_tiles(members: DataFrame, node: str, lot: Column, chunk_size: int) -> DataFrame:
+    """Copy points to each ``_tile`` of two chunks that are not both of the largest component."""
+    sizes = members.groupBy(*_CELL, "_component").count()
+    plans = sizes.groupBy(_CELL).agg(
+        F.max_by("_component", "count").alias("_largest"),
+        F.ceil(F.max("count") / chunk_size).alias("_inside"),
+        F.ceil((F.sum("count") - F.max("count")) / chunk_size).alias("_outside"),
+    )
+    planned = attach(members, plans.where("_outside > 0"), _CELL, spread_by=node)
+
+    # The chunks outside the largest component are numbered first.
+    inside, outside = F.col("_inside"), F.col("_outside")
+    is_inside = F.col("_component") == F.col("_largest")
+    own = F.when(is_inside, outside + F.pmod(lot, inside)).otherwise(F.pmod(lot, outside))
+    partners = F.when(is_inside, outside).otherwise(outside + inside)
+    paired = planned.withColumn("_other", F.explode(F.sequence(F.lit(0), partners - 1)))
+    tile = F.least(own, "_other") * (outside + inside) + F.greatest(own, "_other")
+    return paired.withColumn("_tile", tile)
+
+
+def _link_in_tiles(
+    points: DataFrame, node: str, code: Column, radius: int, verify: Verifier | None
+) -> DataFrame:
+    def forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tiles(batches):
+            nodes = rows[node].to_numpy()
+            roots = nodes[_connect(rows, nodes, radius, verify)]
+            yield pa.record_batch({"a": roots, "b": nodes}).filter(roots != nodes)
+
+    tile = F.xxhash64("_mask", code.bitwiseAND(F.col("_mask")), "_tile")
+    return (
+        points.repartition(shuffle_partitions(points.sparkSession), tile)
+        .sortWithinPartitions(tile)
+        .withColumns({"_tile": tile, "_code": code})
+        .drop("_mask")
+        .mapInArrow(forests, "a bigint, b bigint")
     )
-    sized = attach(in_cells(points), crowded, ["_mask", "_cell"], node, "left")
-    chunks = F.col("_chunks")
-    own = F.pmod(F.xxhash64("_mask", node), chunks)
-    others = F.array_remove(F.sequence(F.lit(0), chunks - 1), own)
-    sized = sized.withColumn("_other", F.explode_outer(others))
-    tile = F.least(own, "_other") * chunks + F.greatest(own, "_other")
-    return sized.select(*points.columns, "_mask", tile.alias("_tile"))
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,7 +135,9 @@ def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from unfinished
 
 
-def _connect(rows: pa.RecordBatch, radius: int, verify: Verifier | None) -> np.ndarray:
+def _connect(
+    rows: pa.RecordBatch, nodes: np.ndarray, radius: int, verify: Verifier | None
+) -> np.ndarray:
     """For each row, the first row of its tile that it is connected to.
 
     Step ``gap`` compares every row with the one so many places on. Pairs that are connected already
@@ -125,7 +152,7 @@ def _connect(rows: pa.RecordBatch, radius: int, verify: Verifier | None) -> np.n
         if not len(active):
             break
         left = active[np.bitwise_count(codes[active] ^ codes[active + gap]) <= radius]
-        left = left[root[left] != root[left + gap]]
+        left = left[(root[left] != root[left + gap]) & (nodes[left] != nodes[left + gap])]
         if verify and len(left):
             left = left[verify(rows, left, left + gap)]
         if len(left):
