@@ -38,6 +38,8 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     Of rows equal in id and text, the one whose other columns sort first as text is taken.
     """
     keyed = docs.select(document_key().alias("key"), F.struct("*").alias("row"))
+    # Stored keys have nullable fields. A join with them would cast this key, and shuffle again.
+    keyed = keyed.withColumn("key", F.col("key").cast(keyed.schema["key"].dataType.simpleString()))
     other_columns = F.col("row").dropFields("text").cast("string")
     return top_k(keyed, ["key"], [other_columns], 1).drop("place")
 

@@ -19,6 +19,7 @@ SKETCH_TYPE = "struct<digest: binary, n_words: bigint, fingerprint: bigint>"
 MAX_WEIGHT = 8
 
 _VOTES_PER_COUNTER = np.iinfo(np.uint16).max // MAX_WEIGHT
+_BIT_PER_COUNTER = (np.arange(16)[:, None] >> np.arange(4) & 1).astype(np.uint16).view(np.uint64)
 
 
 def normal_forms(lines: pa.Array) -> pa.Array:
@@ -80,15 +81,15 @@ def _simhashes(words: Words) -> np.ndarray:
     if not len(entry):
         return fingerprints
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64)
-    weights = np.minimum(pc.binary_length(vocabulary).to_numpy(), MAX_WEIGHT)
-    bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
-    lanes = (bits * weights.astype(np.uint16)[:, None]).view(np.uint64).T.copy()
+    weights = np.minimum(pc.binary_length(vocabulary).to_numpy(), MAX_WEIGHT).astype(np.uint64)
+    nibbles = (hashes.view(np.int64) >> shift & 15 for shift in range(0, 64, 4))
+    lanes = (_BIT_PER_COUNTER.take(nibble) * weights for nibble in nibbles)
 
     line_starts = np.flatnonzero(np.diff(line, prepend=-1))
     run_starts = np.union1d(line_starts, np.arange(0, len(entry), _VOTES_PER_COUNTER))
-    runs = np.stack([np.add.reduceat(lane[entry], run_starts) for lane in lanes], axis=1)
+    runs = np.stack([np.add.reduceat(lane.take(entry), run_starts) for lane in lanes], axis=1)
     first_runs = np.searchsorted(run_starts, line_starts)
-    votes = np.add.reduceat(runs.view(np.uint16), first_runs, dtype=np.int64)
-    totals = np.add.reduceat(weights[entry], line_starts)
-    fingerprints[line[line_starts]] = np.packbits(2 * votes > totals[:, None]).view(np.int64)
+    votes = np.add.reduceat(runs.view(np.uint16), first_runs, dtype=np.uint64)
+    majority = 2 * votes > np.add.reduceat(weights.take(entry), line_starts)[:, None]
+    fingerprints[line[line_starts]] = np.packbits(majority, bitorder="little").view(np.int64)
     return fingerprints
