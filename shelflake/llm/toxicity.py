@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.llm.corpus import store, whole_text
-from shelflake.llm.text_arrays import blocks, blockwise, find_words, lists, structs
+from shelflake.llm.text_arrays import blocks, blockwise, find_words, lists, map_batches, structs
 from shelflake.operators.columns import with_costly_columns
 from shelflake.operators.ranking import top_k
 
@@ -34,6 +34,9 @@ MAX_VOCABULARY = 100_000
 PRIOR_WORDS = 1000.0
 MAX_E_VALUE = 0.05
 
+# A toxic word is so many times as common in toxic text. With much data, any excess is significant.
+MIN_EXCESS = 2
+
 _PASSAGE = "struct<start: bigint, stop: bigint, log_odds: double, e_value: double>"
 _FINDINGS = f"struct<n_words: bigint, evidence: double, passages: array<{_PASSAGE}>>"
 _CURVE_STEPS = 100
@@ -193,7 +196,7 @@ def _fit_word_scores(examples: DataFrame, max_vocabulary: int, prior_words: floa
     figures = ["toxic_uses", "clean_uses", "toxic_texts", "clean_texts"]
     schema = ", ".join(["word binary", *(f"{name} double" for name in figures)])
     sums = [F.sum(name).alias(name) for name in figures]
-    counts = store(examples.mapInArrow(_count_words, schema).groupBy("word").agg(*sums), "words")
+    counts = store(map_batches(examples, _count_words, schema).groupBy("word").agg(*sums), "words")
     n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     n_words, toxic_total, clean_total = counts.agg(F.count("*"), *sums[:2]).first()
     if not (toxic_total and clean_total):
@@ -207,9 +210,11 @@ def _fit_word_scores(examples: DataFrame, max_vocabulary: int, prior_words: floa
     # Texts are counted, not uses, so that one text cannot make a word toxic by repeating it. By
     # chance alone, less than one word of the whole vocabulary is expected to pass this bar.
     statistic = _likelihood_ratio(F.col("toxic_texts"), F.col("clean_texts"), n_toxic, n_clean)
+    excess_uses = MIN_EXCESS * toxic_total / clean_total
+    excess_texts = MIN_EXCESS * n_toxic / n_clean
     chosen = (
-        counts.where(F.col("toxic_uses") / toxic_total > F.col("clean_uses") / clean_total)
-        .where(F.col("toxic_texts") / n_toxic > F.col("clean_texts") / n_clean)
+        counts.where(F.col("toxic_uses") > F.col("clean_uses") * excess_uses)
+        .where(F.col("toxic_texts") > F.col("clean_texts") * excess_texts)
         .where(statistic > 2 * math.log(n_words))
         .orderBy(statistic.desc(), "word")
         .limit(max_vocabulary)
@@ -248,14 +253,14 @@ def _likelihood_ratio(in_toxic: Column, in_clean: Column, n_toxic: int, n_clean:
 
 
 def _fit_extreme_values(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit the ``rate`` at which half of the clean segments reach their median score.
+    """Fit the ``rate`` to the clean texts' best segments, half of which reach their median.
 
     One segment is added, so that the rate is never 0. By theory it is at most 1.
     """
     clean = examples.where("NOT toxic").select(model.findings("text").alias("found"))
-    scores = clean.selectExpr("found.n_words", "posexplode_outer(found.passages.log_odds)")
-    words, segments, median = scores.selectExpr(
-        "sum(n_words) FILTER (WHERE nvl(pos, 0) = 0)", "count(col)", "nvl(median(round(col, 2)), 0)"
+    maxima = clean.selectExpr("found.n_words", "round(array_max(found.passages.log_odds), 2) best")
+    words, segments, median = maxima.selectExpr(
+        "sum(n_words)", "count(best)", "nvl(median(best), 0)"
     ).first()
     return replace(model, rate=math.exp(min(math.log((segments / 2 + 1) / words) + median, 0)))
 
