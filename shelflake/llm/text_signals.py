@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 REPEAT_WINDOW = 8
 
+_START_BITS = (1 << 31) - 1
+
 
 def text_signals(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """The ``carried`` columns and these counts over each whole text, all 0 for a null text.
@@ -21,46 +25,83 @@ def text_signals(docs: DataFrame, *carried: Column | str) -> DataFrame:
     * ``n_lines`` and ``n_dup_lines``: the lines with a word, and those equal to an earlier one.
     * ``n_repeat_words``: the words in any window of 8 words that occurs twice or more.
     """
-    rows = docs.select(F.struct(*carried).alias("carried"), whole_text().alias("text"))
+    text = F.col("text")
     rows = with_costly_columns(
-        rows,
-        words=F.regexp_extract_all("text", F.lit(WORD), 0),
-        lines=F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)),
+        docs.select(F.struct(*carried).alias("carried"), whole_text().alias("text")),
+        words=_let(F.regexp_extract_all(text, F.lit(WORD), 0), _word_counts),
+        lines=_let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _line_counts),
+        n_symbols=F.regexp_count(text, F.lit(SYMBOL)).cast("bigint"),
     )
-    rows = with_costly_columns(rows, hashes=F.transform("words", lambda word: F.xxhash64(word)))
-    rows = with_costly_columns(rows, windows=_sorted_windows(F.col("words"), F.col("hashes")))
-    rows = with_costly_columns(rows, starts=_repeated_starts(F.col("windows")))
-    counts = {
-        "n_words": F.size("words"),
-        "word_chars": F.length(F.concat_ws("", "words")),
-        "n_symbols": F.regexp_count("text", F.lit(SYMBOL)),
-        "n_lines": F.size("lines"),
-        "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
-        "n_repeat_words": _words_covered(F.col("starts")),
-    }
-    return rows.select("carried.*", *(n.cast("bigint").alias(name) for name, n in counts.items()))
-
-
-def _sorted_windows(words: Column, hashes: Column) -> Column:
-    """All windows with their starts, equal ones side by side; none if hashes show no repeat."""
-    n_windows = F.size(words) - REPEAT_WINDOW + 1
-    starts = F.sequence(F.lit(1), n_windows)
-    window_hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(hashes, at, REPEAT_WINDOW)))
-    may_repeat = (n_windows > 1) & (F.size(F.array_distinct(window_hashes)) < n_windows)
-
-    def window(at: Column) -> Column:
-        text = F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW))
-        return F.struct(text.alias("text"), at.alias("start"))
-
-    return F.sort_array(F.transform(F.when(may_repeat, starts).otherwise(F.array()), window))
-
-
-def _repeated_starts(windows: Column) -> Column:
-    def repeats(window: Column, place: Column) -> Column:
-        before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-        return (window["text"] == before["text"]) | (window["text"] == after["text"])
-
-    return F.sort_array(F.filter(windows, repeats)["start"])
+    return rows.select(
+        "carried.*",
+        "words.n_words",
+        "words.word_chars",
+        "n_symbols",
+        "lines.n_lines",
+        "lines.n_dup_lines",
+        "words.n_repeat_words",
+    )
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once however often it is used, without copying it into a row."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _counts(**counts: Column) -> Column:
+    return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
+
+
+def _line_counts(lines: Column) -> Column:
+    n_lines = F.size(lines)
+    return _counts(n_lines=n_lines, n_dup_lines=n_lines - F.size(F.array_distinct(lines)))
+
+
+def _word_counts(words: Column) -> Column:
+    return _counts(
+        n_words=F.size(words),
+        word_chars=F.length(F.concat_ws("", words)),
+        n_repeat_words=_let(_repeated_starts(words), _words_covered),
+    )
+
+
+def _repeated_starts(words: Column) -> Column:
+    """Where the windows that occur twice start, in order.
+
+    Each window is first just a number, part hash and part start. Only those that share their hash
+    with another are spelled out and compared.
+    """
+
+    def as_numbers(hashes: Column) -> Column:
+        def number(_: Column, start: Column) -> Column:
+            window_hash = F.xxhash64(F.slice(hashes, start + 1, REPEAT_WINDOW))
+            return window_hash.bitwiseAND(~_START_BITS).bitwiseOR(start)
+
+        n_windows = F.greatest(F.size(hashes) - REPEAT_WINDOW + 1, F.lit(0))
+        return F.transform(F.slice(hashes, 1, n_windows), number)
+
+    def spelled_out(number: Column) -> Column:
+        start = number.bitwiseAND(_START_BITS).cast("int")
+        text = F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW))
+        return F.struct(text.alias("text"), start.alias("start"))
+
+    numbers = _let(F.transform(words, lambda word: F.xxhash64(word)), as_numbers)
+    suspects = _not_unique(numbers, lambda number: number.bitwiseAND(~_START_BITS))
+    repeated = _not_unique(F.transform(suspects, spelled_out), lambda window: window["text"])
+    return F.sort_array(repeated["start"])
+
+
+def _not_unique(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. Values must sort by their key first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def is_shared(value: Column, place: Column) -> Column:
+            before, after = F.get(ordered, place - 1), F.get(ordered, place + 1)
+            return (key(value) == key(before)) | (key(value) == key(after))
+
+        return F.filter(ordered, is_shared)
+
+    return _let(F.sort_array(values), beside_an_equal)
 
 
 def _words_covered(starts: Column) -> Column:
