@@ -33,9 +33,9 @@ def fold_events(events: DataFrame) -> DataFrame:
     """The final messages: ``conv_id``, ``message_id``, ``role``, ``text`` and their first ``seq``.
 
     The role is the first that a message's events name. A null role or text is empty, a null
-    ``seq`` comes first, and a null id is an id like any other. An event that was logged twice counts
-    once, and one of an unknown kind not at all. At equal ``seq``, restarts come before deltas, and
-    the rest is ordered by kind and text. Other columns are ignored.
+    ``seq`` comes first, and a null id is an id like any other. An event that was logged twice
+    counts once, and one of an unknown kind not at all. At equal ``seq``, restarts come before
+    deltas, and the rest is ordered by kind and text. Other columns are ignored.
 
     Superseded events are dropped before the fold, so it gathers only the pieces of one final text.
     """

@@ -156,7 +156,7 @@ def _bounded_parts(benchmark: DataFrame, index_bytes: int) -> Iterator[pa.Table]
     """The items, in one or more tables that exceed ``index_bytes`` by less than one item."""
     items = benchmark.select(F.col("item_id").cast("string"), whole_text().alias("text"))
     size = F.octet_length(F.concat_ws(" ", "item_id", "text")) + 1
-    placed = with_offset(items.withColumn("all", F.lit(0)), ["all"], ["item_id", "text"], size)
+    placed = with_offset(items, [], ["item_id", "text"], size)
     parts = materialize(placed.withColumn("part", F.expr(f"`offset` div {index_bytes:d}")))
     for (part,) in sorted(parts.select("part").distinct().collect()) or [(0,)]:
         yield parts.where(F.col("part") == part).select("item_id", "text").toArrow()

@@ -77,7 +77,7 @@ def _lines(text: str) -> Column:
 def _first_occurrences(docs: DataFrame, match: LineMatch) -> DataFrame:
     """One numbered ``line`` per normal form, with the ``place`` where it first occurs.
 
-    A line so short that any edit makes it dissimilar can match only itself, and gets no fingerprint.
+    A line so short that any edit makes it dissimilar matches only itself, and gets no fingerprint.
     """
     # The key is taken in a step of its own, or else each line would carry its whole document.
     keyed = docs.select(document_key().alias("key"), "text")

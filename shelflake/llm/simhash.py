@@ -2,7 +2,7 @@
 
 A fingerprint is cut into 32 segments of two bits, and embedded as the point that holds the number
 of set bits in each. A flipped bit moves one coordinate by one, so the Manhattan distance of two
-points never exceeds the Hamming distance of their fingerprints. A range join on the points therefore
+points never exceeds the Hamming distance of their fingerprints. So a range join on the points
 finds every close pair, and the fingerprints themselves then decide.
 
 One grid over 32 dimensions would have hundreds of thousands of neighbouring cells to probe. The

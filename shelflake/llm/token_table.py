@@ -84,5 +84,5 @@ def read_token_table(spark: SparkSession, path: str) -> DataFrame:
 
 def _write_part_starts(spark: SparkSession, path: str) -> None:
     sizes = spark.read.orc(f"{path}/tokens").groupBy("part").agg(F.sum("n_tokens").alias("size"))
-    placed = with_offset(sizes.withColumn("table", F.lit(0)), ["table"], ["part"], F.col("size"))
+    placed = with_offset(sizes, [], ["part"], F.col("size"))
     placed.select("part", F.col("offset").alias("part_start")).write.orc(f"{path}/parts")
