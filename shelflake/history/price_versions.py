@@ -69,11 +69,14 @@ class PriceHistory:
 
     def merge(self, silver: DataFrame) -> None:
         """Work newly arrived silver rows in. After a stop, merge the same rows again."""
-        arrivals = winning_listings(listed_prices(silver), OFFER_KEY, arrived=F.lit(True))
-        offers = materialize(arrivals)
+        arrivals = winning_listings(listed_prices(silver), OFFER_KEY)
         if self.offers.commits():
-            known = with_keys_of(self.offers.read(), offers, PRODUCT)
-            both = known.unionByName(offers, allowMissingColumns=True)
+            arrivals = materialize(arrivals.withColumn("arrived", F.lit(True)))
+            known = with_keys_of(self.offers.read(), arrivals, PRODUCT)
+            both = known.unionByName(arrivals, allowMissingColumns=True)
             offers = materialize(winning_listings(both, OFFER_KEY, arrived=F.max("arrived")))
-        self.offers.commit(offers.where("arrived").drop("arrived"))
+            self.offers.commit(offers.where("arrived").drop("arrived"))
+        else:
+            self.offers.commit(arrivals)
+            offers = self.offers.read()
         self.versions.commit(price_versions(offers))

@@ -22,7 +22,7 @@ def register_silver(lake: Lake) -> DataFrame:
 
 
 def register_gold(lake: Lake) -> DataFrame:
-    """Register or refresh ``products_gold``, define the view of its newest date, and return it.
+    """Register or refresh ``products_gold`` and its view of the newest date; return the table.
 
     The view is defined once. It looks the newest date up whenever it is read.
     """
@@ -49,8 +49,9 @@ def register_all(lake: Lake) -> None:
 
 def describe_database(spark: SparkSession, database: str) -> DataFrame:
     """Every column of the database's tables and views, with its type and its object's size."""
-    listed = spark.sql(f"SHOW TABLES IN {quoted_name(database)}").where("NOT isTemporary").collect()
-    views = {view.viewName for view in spark.sql(f"SHOW VIEWS IN {quoted_name(database)}").collect()}
+    quoted = quoted_name(database)
+    listed = spark.sql(f"SHOW TABLES IN {quoted}").where("NOT isTemporary").collect()
+    views = {view.viewName for view in spark.sql(f"SHOW VIEWS IN {quoted}").collect()}
     if not listed:
         raise ValueError(f"database {database} holds no table or view")
     described = [

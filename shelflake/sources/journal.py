@@ -78,10 +78,6 @@ class Journal:
         """All committed rows."""
         return self._rows(self.commits()).drop(COMMIT_COLUMN)
 
-    def read_last(self) -> DataFrame:
-        """The rows of the newest commit alone."""
-        return self._rows(self.commits()[-1:]).drop(COMMIT_COLUMN)
-
     def compact(self) -> None:
         """Write the table as one snapshot, after which earlier commits are no longer read."""
         commits = self.commits()

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from shelflake.lake import ingest
 from shelflake.lake.layout import Lake
@@ -17,6 +18,8 @@ from shelflake.sources import landing
 from shelflake.sources.files import Folder
 from shelflake.sources.tables import no_rows
 
+LOOK_SECONDS = 60
+
 
 class LandingWatch:
     """One lake's watch on a landing folder. A micro-batch has at most ``files_per_batch`` files."""
@@ -39,6 +42,12 @@ class LandingWatch:
             writer.mode("append").parquet(_outcome_folder(self.lake).path)
         return report
 
+    def keep_looking(self, stream: StreamingQuery, seconds: int = LOOK_SECONDS) -> None:
+        """Look at the folder every so many seconds, for as long as a stream of its records runs."""
+        self.look()
+        while not stream.awaitTermination(seconds):
+            self.look()
+
     def records(self) -> DataFrame:
         """The stream of the accepted files' records: ``file_path`` and the raw columns as text."""
         reader = self.lake.spark.readStream.schema(ingest.LEDGER_SCHEMA)

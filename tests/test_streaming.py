@@ -4,6 +4,7 @@ import csv
 import io
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 
 import pytest
@@ -154,6 +155,21 @@ def test_each_outcome_is_stored_once_and_a_mended_file_reaches_gold(lake, tmp_pa
     ]
 
 
+def test_a_running_stream_loads_files_as_they_land(lake, tmp_path):
+    watch = LandingWatch(lake, str(tmp_path))
+    stream = layers.records_to_bronze(lake, watch.records()).start()
+    with ThreadPoolExecutor() as pool:
+        looking = pool.submit(watch.keep_looking, stream, seconds=1)
+        try:
+            (tmp_path / "run.csv").write_text(csv_text([listing(title="landed")]))
+            while file_outcomes(lake).where("outcome = 'loaded'").isEmpty() and not looking.done():
+                stream.awaitTermination(1)
+            stream.processAllAvailable()
+        finally:
+            stream.stop()
+    assert values_of(lake.bronze.read(), "title") == ["landed"]
+
+
 def test_two_monthly_runs_equal_cleaning_the_records_of_all_pages(spark, data_dir):
     expected = to_gold(to_silver(to_bronze(crawl_to_raw_csv(spark, data_dir))))
     assert_same_rows(queries.pages_to_gold_run(spark, data_dir), expected)
