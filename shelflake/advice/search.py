@@ -3,7 +3,8 @@
 Requests with the same words and category share one search, and searches meet shelves, not titles.
 A shelf stands for a set of words in one category or in all. A search for at most one word has a
 shelf of its own. For longer searches, each title is cut down to the words that they ask for, and
-titles that are then equal share a shelf. Such a search tries the shelves with its rarest word.
+titles that are then equal share a shelf. Such a search meets only the shelves that hold both of its
+two longest words, so a search for two words meets nothing but its matches.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import words
+from shelflake.operators.columns import sorted_structs
 from shelflake.operators.lookup import attach
 from shelflake.operators.ranking import top_k
 from shelflake.operators.tiled_join import TILE_SIDE, assign_tiles, join_tiles
@@ -34,7 +36,8 @@ def search_titles(
     order = [F.desc("reviews"), "price", "title", "category"]
     sizes = shelved.groupBy("shelf").count()
     leaders = top_k(shelved, ["shelf"], order, count).join(sizes, "shelf")
-    finalists = attach(routes, leaders, ["shelf"], spread_by="search")
+    # No shelf is a hot key: only searches for a subset of its words lead to it.
+    finalists = routes.join(leaders, "shelf")
     totals = finalists.where("place = 1").groupBy("search").agg(F.sum("count").alias("matches"))
     answers = top_k(finalists, ["search"], order, count).join(totals, "search")
     answered = attach(asked, answers.drop("shelf", "count"), ["search"], spread_by="request_id")
@@ -100,12 +103,19 @@ def _terms(named: DataFrame, name: str) -> DataFrame:
 
 
 def _shelves_holding_all(searches: DataFrame, shelves: DataFrame, tile_side: int) -> DataFrame:
-    """Pairs of ``search`` and ``shelf``, by an inverted-index lookup that is done as a join."""
+    """Pairs of ``search`` and ``shelf``, by a join with an inverted index of pairs of words."""
     counts = shelves.groupBy(*_ANCHOR).count()
     counted = attach(searches, counts, _ANCHOR, spread_by="search", how="left")
     # A word that no shelf holds has a null count, which sorts first and then finds nothing.
-    rarest = top_k(counted, ["search"], ["count", "word"], 1)
-    anchored = materialize(rarest.selectExpr("search", *_ANCHOR, "words AS wanted"))
-    tiles = assign_tiles(anchored, shelves, _ANCHOR, "search", "shelf", tile_side)
-    candidates = join_tiles(*tiles, _ANCHOR)
+    rarest_first = sorted_structs("count", "word")["word"].alias("wanted")
+    rarest = [F.col("wanted")[place] for place in (0, 1)]
+    anchored = materialize(
+        counted.groupBy("search", "scope")
+        .agg(rarest_first)
+        .withColumns({"word": F.least(*rarest), "second_word": F.greatest(*rarest)})
+    )
+    pairs = shelves.withColumn("second_word", F.explode("words")).where("word < second_word")
+    anchor = [*_ANCHOR, "second_word"]
+    tiles = assign_tiles(anchored, pairs, anchor, "search", "shelf", tile_side)
+    candidates = join_tiles(*tiles, anchor)
     return candidates.where("size(array_except(wanted, words)) = 0").select("search", "shelf")

@@ -10,7 +10,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shelflake.advice.search import search_titles
+from shelflake.advice.search import search_of_request, search_titles, shelve
 from shelflake.matching.identity import category_overlaps
 from shelflake.matching.near_duplicates import near_duplicate_pairs
 from shelflake.matching.neighbours import nearest_titles
@@ -156,3 +156,14 @@ def test_keyword_search_counts_and_ranks_across_tiles(spark, products):
         ]
     requests = frame(spark, INPUTS["shopper_requests"], wishes)
     assert_same_rows(search_titles(frame(spark, OFFER, products), requests, tile_side=3), expected)
+
+
+def test_searches_for_words_that_every_title_holds_meet_few_shelves(spark):
+    offers = spark.range(20_000).selectExpr(
+        "'Kettle' AS category", "'Steel kettle M' || id || if(id % 2 = 0, ' red', ' blue') AS title"
+    )
+    phrases = ["steel", "kettle", "steel kettle", "red kettle", "blue steel kettle", "red blue"]
+    wishes = [request(number, keywords=phrase) for number, phrase in enumerate(phrases * 100)]
+    searches = frame(spark, INPUTS["shopper_requests"], wishes).select(search_of_request())
+    shelved, routes = shelve(offers, searches)
+    assert (shelved.count(), routes.count()) == (3 * 20_000, 6)
