@@ -60,6 +60,10 @@ class Folder:
         entries = self._system.listStatus(self._resolve(name))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self, name: str = "") -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._system.getContentSummary(self._resolve(name)).getLength()
+
     def create(self, name: str = "") -> None:
         """Create this folder or a subfolder, unless it exists."""
         self._system.mkdirs(self._resolve(name))

@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelflake.sources.files import Folder
+
+# Spark cuts a file no finer than this, unless the session says otherwise.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table."""
@@ -19,7 +24,10 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     rows = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+    if len(rows.inputFiles()) >= cores:
+        return rows
+    is_small = Folder(spark, data_dir).size(f"{name}.parquet") < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores) if is_small else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
