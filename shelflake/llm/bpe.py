@@ -7,6 +7,7 @@
 
 A word travels once per block, however often it occurs, so no word is a hot key. The words that go
 from one block to one task travel as one compressed row, and the positions are never shuffled.
+A task's memory of encoded words is bounded; once it is full, a rare word may be encoded again.
 """
 
 from __future__ import annotations
@@ -47,6 +48,9 @@ from shelflake.operators.lookup import shuffle_partitions
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 8 << 20
 
+# Over more tasks, a block's words would travel nearly one by one. These tasks stream their input.
+MAX_WORD_TASKS = 4096
+
 # ``content`` is the bytes of the words on the way out, and their ids on the way back.
 _PACKET = "task int, lengths binary, content binary"
 _PACKETS = pa.list_(pa.struct({"task": "int32", "lengths": "binary", "content": "binary"}))
@@ -78,7 +82,7 @@ def encode(
     null or repeat, and other columns are ignored.
     """
     spark = docs.sparkSession
-    tasks = shuffle_partitions(spark)
+    tasks = min(shuffle_partitions(spark), MAX_WORD_TASKS)
     texts = docs.select("doc_id", whole_text().alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
     split = map_batches(

@@ -99,10 +99,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by rules that reject at most 5% of each language's good text."""
-    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    docs = read_documents(spark, data_dir, "documents")
+    verdicts = judge_quality(docs, read_table(spark, data_dir, "labels"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     failed_rules = F.array_join("failed_rules", ",").alias("failed_rules")
-    verdicts = judge_quality(docs, labels)
     return verdicts.select("doc_id", *counts, "base_failed", "kept", failed_rules)
 
 
