@@ -8,7 +8,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelflake.history.product_catalog import ProductCatalog
 from shelflake.lake.layout import scratch_lake
@@ -22,7 +21,6 @@ from shelflake.sources.tables import read_documents, read_table, stream_table
 from shelflake.streaming import layers
 from shelflake.streaming.budget_alerts import BudgetAlerts
 from shelflake.streaming.crawl_streams import CrawlHealth, RatedCards
-from shelflake.streaming.landing_watch import file_report
 from shelflake.streaming.live_tables import LiveFigures, upsert_products
 from shelflake.streaming.price_drops import PriceDropAlerts
 from shelflake.streaming.runner import catch_up
@@ -36,15 +34,6 @@ def landing_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(lake.gold.entry.name)
 
 
-def refused_file_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What two runs did with each landing file, of which the first met unfinished uploads."""
-    lake, root = scratch_lake(spark), scratch_folder(spark, "landing")
-    earlier, later = replay.deliveries(read_table(spark, data_dir, "landing_files"), "modified_at")
-    for files in (earlier.union(later.withColumn("file_text", F.lit(""))), later):
-        layers.run_all_layers(lake, replay.unpack_landing_files(files, root))
-    return file_report(lake)
-
-
 def pages_to_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the monthly job from fetched pages to the mart, and again after more crawls."""
     lake, landing_dir = scratch_lake(spark), scratch_folder(spark, "landing")

@@ -1,4 +1,6 @@
-"""Raw records, written briefly."""
+"""Raw records and landing files, written briefly."""
+
+from datetime import datetime
 
 from tests.support.tables import listing
 
@@ -21,6 +23,11 @@ def seen(title: str | None = "a", month: int = 1, **values: object) -> dict:
     return listing(**{"title": title, "run_timestamp": f"2025-{month:02d}-06 10:00:00", **changes})
 
 
+def landed(name: str, text: str = "", day: int = 1) -> dict:
+    """A file that landed on a day of January 2025."""
+    return {"file_path": f"data/{name}", "modified_at": datetime(2025, 1, day), "file_text": text}
+
+
 def shares(*percentages: int) -> str:
     """The text of a star histogram, from five stars down."""
     return str({5 - place: f"{share}%" for place, share in enumerate(percentages)})

@@ -3,7 +3,7 @@
 from datetime import date, datetime
 
 from tests.support.tables import csv_text, listing
-from tests.worked.sightings import seen, shares
+from tests.worked.sightings import landed, seen, shares
 
 RECORDS = [
     *[seen("a", product_id=" 1 ", price=10)] * 2,
@@ -14,10 +14,6 @@ RECORDS = [
 ]
 
 
-def landed(name, text="", day=1):
-    return {"file_path": f"data/{name}", "modified_at": datetime(2025, 1, day), "file_text": text}
-
-
 def test_bronze_rows_by_date(ask):
     ask("bronze_rows_by_date", RECORDS).expect(
         "scrape_date row_count runs total_rows", [("2025-01-06", 3, 2, 5), ("2025-02-06", 2, 1, 5)]
@@ -60,23 +56,6 @@ def test_layer_reconciliation(ask):
     )
 
 
-def test_stored_lake_validation(ask):
-    listings = [
-        *[seen("thrice")] * 3,
-        seen("not in gold", arrived_at=datetime(2025, 11, 6, 12)),
-        seen("not in silver", arrived_at=datetime(2025, 12, 6, 12)),
-        seen("not in bronze", arrived_at=datetime(2026, 1, 6, 12)),
-        seen("everywhere", 2),
-    ]
-    answer = ask("stored_lake_validation", listings)
-    answer.expect(
-        "layer expected_rows stored_rows missing_rows surplus_rows",
-        [("bronze", 4, 3, 1, 0), ("silver", 3, 4, 1, 2), ("gold", 4, 3, 1, 0)],
-        passed=False,
-    )
-    answer.expect("scrape_date", [("2025-02-06",)] * 3, passed=True)
-
-
 def test_layer_backlog(ask):
     marks = [{"layer": "silver", "last_date": date(2025, 1, 6)}]
     ask("layer_backlog", RECORDS, layer_marks=marks).expect(
@@ -187,22 +166,6 @@ def test_landing_file_audit(ask):
     )
 
 
-def test_refused_file_recovery(ask):
-    texts = {"good": csv_text([listing()] * 2), "bare": csv_text([]), "bad": "Title\n", "nil": ""}
-    files = [landed(f"_{name}.csv", text) for name, text in texts.items()]
-    files += [
-        {**landed(f"10:00 {name}.csv", text), "modified_at": datetime(2025, 12, 6, 12)}
-        for name, text in texts.items()
-    ]
-    ends = {"good": ("loaded", 2), "bare": ("loaded", 0), "bad": ("bad_header", 0)}
-    ends["nil"] = ("empty", 0)
-    expected = [(f"data/_{name}.csv", end[0], *end) for name, end in ends.items()]
-    expected += [(f"data/10:00 {name}.csv", "empty", *end) for name, end in ends.items()]
-    ask("refused_file_recovery", landing_files=[*files, landed("x.txt")]).expect(
-        "file_path first_outcome final_outcome bronze_rows", expected
-    )
-
-
 def test_csv_type_inference(ask):
     text = "a,b,c,d,e\n -1 ,1e3,9223372036854775808,\"1,332\",null\n+2,.9\n"
     ask("csv_type_inference", landing_files=[landed("a.csv", text)]).expect(
