@@ -2,7 +2,8 @@
 
 * Each word scores its log-odds of coming from toxic rather than clean text, under a Dirichlet prior
   that leans to the pooled frequencies (Monroe, Colaresi and Quinn, 2008). Words that are not
-  significantly toxic are pooled into one, whose score is negative.
+  significantly toxic are pooled by their stem, which catches rare forms of an insult. If that is
+  not toxic either, they are pooled with all others, whose score is negative.
 * One linear scan finds all maximal-scoring segments of a text (Ruzzo and Tompa, 1999).
 * In clean text of ``n`` words, ``rate * n * exp(-s)`` segments are expected to reach log-odds of
   ``s``, so the best follows a Gumbel law (Karlin and Altschul, 1990). A segment is a toxic passage
@@ -27,6 +28,7 @@ from shelflake.llm.corpus import store, whole_text
 from shelflake.llm.text_arrays import blocks, blockwise, find_words, lists, map_batches, structs
 from shelflake.operators.columns import with_costly_columns
 from shelflake.operators.ranking import top_k
+from shelflake.sources.scratch import materialize
 
 THRESHOLD = 0.3
 MAX_EXAMPLES = 100_000
@@ -37,6 +39,10 @@ MAX_E_VALUE = 0.05
 # A toxic word is so many times as common in toxic text. With much data, any excess is significant.
 MIN_EXCESS = 2
 
+# A stem is a word's first bytes. It must stand out more, as one text can hold many of its forms.
+STEM_BYTES = 6
+MIN_STEM_EXCESS = 10
+
 _PASSAGE = "struct<start: bigint, stop: bigint, log_odds: double, e_value: double>"
 _FINDINGS = f"struct<n_words: bigint, evidence: double, passages: array<{_PASSAGE}>>"
 _CURVE_STEPS = 100
@@ -45,9 +51,10 @@ _SHINGLE_WORDS = 5
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The scores of the toxic ``words`` and of all others, and the two calibrations."""
+    """The scores of toxic ``words``, then ``stems``, and of all others; and the calibrations."""
 
     words: pa.Array
+    stems: pa.Array
     log_odds: np.ndarray
     other_log_odds: float
     rate: float = 1.0
@@ -65,7 +72,9 @@ class ToxicityModel:
 
     def _scan(self, texts: pa.Array) -> pa.Array:
         words = find_words(texts, beyond_ascii=True)
-        entries = pc.index_in(words.values, self.words).fill_null(-1).to_numpy()
+        stems = pc.binary_slice(words.values, 0, STEM_BYTES)
+        by_stem = pc.add(pc.index_in(stems, self.stems), len(self.words))
+        entries = pc.coalesce(pc.index_in(words.values, self.words), by_stem, -1).to_numpy()
         starts, stops, scores = self._segments(entries, words.first)
 
         n_words = np.diff(words.first)
@@ -109,13 +118,13 @@ def fit_toxicity(
     """Learn from the documents for which ``labels`` has a ``doc_id`` and a ``toxic`` of 0 or 1.
 
     At most ``max_examples`` labels are used, picked by a hash of the id, and the model holds at
-    most ``max_vocabulary`` words. The prior weighs as much as ``prior_words`` words of text. Null
-    labels and ids are ignored. A document is toxic if any of its labels says so.
+    most ``max_vocabulary`` words and as many stems. The prior weighs as much as ``prior_words``
+    words of text. Null labels and ids are ignored. A document is toxic if any of its labels says so.
     If no word is significantly toxic, as without labels of both kinds, every text scores 0.
     """
     examples = store(_examples(docs, labels, max_examples), "toxicity_examples")
     model = _fit_word_scores(examples, max_vocabulary, prior_words)
-    if not len(model.words):
+    if not len(model.log_odds):
         return model
     model = replace(_fit_extreme_values(model, examples), max_e_value=max_e_value)
     return _fit_curve(model, examples)
@@ -200,7 +209,8 @@ def _fit_word_scores(examples: DataFrame, max_vocabulary: int, prior_words: floa
     n_toxic, n_clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
     n_words, toxic_total, clean_total = counts.agg(F.count("*"), *sums[:2]).first()
     if not (toxic_total and clean_total):
-        return ToxicityModel(pa.array([], pa.binary()), np.empty(0), 0.0)
+        none = pa.array([], pa.binary())
+        return ToxicityModel(none, none, np.empty(0), 0.0)
 
     def log_odds(toxic_uses: np.ndarray, clean_uses: np.ndarray) -> np.ndarray:
         prior = prior_words * (toxic_uses + clean_uses) / (toxic_total + clean_total)
@@ -210,19 +220,27 @@ def _fit_word_scores(examples: DataFrame, max_vocabulary: int, prior_words: floa
     # Texts are counted, not uses, so that one text cannot make a word toxic by repeating it. By
     # chance alone, less than one word of the whole vocabulary is expected to pass this bar.
     statistic = _likelihood_ratio(F.col("toxic_texts"), F.col("clean_texts"), n_toxic, n_clean)
-    excess_uses = MIN_EXCESS * toxic_total / clean_total
-    excess_texts = MIN_EXCESS * n_toxic / n_clean
-    chosen = (
-        counts.where(F.col("toxic_uses") > F.col("clean_uses") * excess_uses)
-        .where(F.col("toxic_texts") > F.col("clean_texts") * excess_texts)
-        .where(statistic > 2 * math.log(n_words))
-        .orderBy(statistic.desc(), "word")
-        .limit(max_vocabulary)
-        .toArrow()
+
+    def significant(table: DataFrame, excess: float) -> DataFrame:
+        usual_uses = F.col("clean_uses") * toxic_total / clean_total
+        return materialize(
+            table.where(F.col("toxic_uses") > excess * usual_uses)
+            .where(F.col("toxic_texts") > F.col("clean_texts") * excess * n_toxic / n_clean)
+            .where(statistic > 2 * math.log(n_words))
+            .orderBy(statistic.desc(), "word")
+            .limit(max_vocabulary)
+        )
+
+    words = significant(counts, MIN_EXCESS)
+    stem = F.substring("word", 1, STEM_BYTES).alias("word")
+    pooled = counts.join(F.broadcast(words), "word", "left_anti").groupBy(stem).agg(*sums)
+    chosen = [words.toArrow(), significant(pooled, MIN_STEM_EXCESS).toArrow()]
+    toxic_uses, clean_uses = (np.concatenate([t[name] for t in chosen]) for name in figures[:2])
+    return ToxicityModel(
+        *(table["word"].combine_chunks() for table in chosen),
+        log_odds(toxic_uses, clean_uses),
+        log_odds(toxic_total - toxic_uses.sum(), clean_total - clean_uses.sum()),
     )
-    toxic_uses, clean_uses = chosen["toxic_uses"].to_numpy(), chosen["clean_uses"].to_numpy()
-    others = log_odds(toxic_total - toxic_uses.sum(), clean_total - clean_uses.sum())
-    return ToxicityModel(chosen["word"].combine_chunks(), log_odds(toxic_uses, clean_uses), others)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

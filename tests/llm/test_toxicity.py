@@ -60,6 +60,14 @@ def test_every_passage_is_found_wherever_it_lies(spark, model):
     assert row.score > 0.9
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    draw = random.Random(18)
+    docs = [(no, harmless(draw, 60) + f" grobble{no}" * (no < 30)) for no in range(200)]
+    labels = label_table(spark, "toxic", [(no, int(no < 30)) for no in range(200)])
+    unseen = corpus(spark, [(1, "such grobblers"), (2, "such groats")])
+    assert values_of(drop_toxic(unseen, fit_toxicity(corpus(spark, docs), labels)), "doc_id") == [2]
+
+
 def test_length_alone_does_not_make_a_text_toxic(spark, model):
     assert MILD_WORD.encode() in model.words.to_pylist()
     draw = random.Random(12)
@@ -87,8 +95,8 @@ def test_held_out_documents_are_told_apart(spark, samples):
     scores = queries.toxicity_scores(spark, f"{samples}/sf0.1").where("held_out")
     judged = scores.join(read_table(spark, f"{samples}/sf0.1", "labels"), "doc_id")
     caught = dict(judged.groupBy("toxic").agg(F.avg("predicted")).collect())
-    assert caught[1] > 0.85
-    assert caught[0] < 0.02
+    assert caught[1] > 0.9
+    assert caught[0] < 0.01
 
 
 def test_held_out_labels_have_no_influence(spark, samples, tmp_path):
