@@ -1,5 +1,7 @@
 """Prepare text for training a language model: filter, deduplicate, format, tokenize and shard.
 
-A corpus is a DataFrame with a ``doc_id`` and a ``text``. Nothing else in the library imports this
-package, so it can be left out of an installation.
+A corpus is a DataFrame with a ``doc_id`` and a ``text``. Every operator reads texts whole, however
+long, and answers an empty table with an empty one. Further columns may have any name.
+
+Nothing else in the library imports this package, so it can be left out of an installation.
 """

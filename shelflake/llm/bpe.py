@@ -74,12 +74,14 @@ def encode(
     ranks: Mapping[bytes, int],
     pattern: str = SPLIT_PATTERN,
     block_bytes: int = BLOCK_BYTES,
+    decode_again: bool = False,
 ) -> DataFrame:
     """One row per row of ``docs``: its ``doc_id``, and the ``ids`` of its whole text.
 
     Each match of ``pattern``, which may not capture groups, is encoded by itself. There are no
     special tokens. Null and empty texts have no ids. ``doc_id`` is only carried along, so it may be
-    null or repeat, and other columns are ignored.
+    null or repeat, and other columns are ignored. ``decode_again`` adds ``decoded``, as ``decode``
+    gives it, in the same pass.
     """
     spark = docs.sparkSession
     tasks = min(shuffle_partitions(spark), MAX_WORD_TASKS)
@@ -102,7 +104,16 @@ def encode(
         .agg(sorted_structs("task", "lengths", "content").alias("packets"))
     )
     joined = split.drop("packets").join(encoded.hint("merge"), "block", "left")
-    return map_batches(joined, _reassemble, f"doc_id {id_type}, ids array<int>")
+    schema = f"doc_id {id_type}, ids array<int>"
+    if not decode_again:
+        return map_batches(joined, _reassemble, schema)
+    tokens = _token_table(spark, ranks)
+
+    def reassemble_and_decode(batches: Batches) -> Batches:
+        for batch in _reassemble(batches):
+            yield batch.append_column("decoded", _join_tokens(tokens, batch["ids"]))
+
+    return map_batches(joined, reassemble_and_decode, f"{schema}, decoded binary")
 
 
 def decode(spark: SparkSession, ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
@@ -110,17 +121,19 @@ def decode(spark: SparkSession, ids: Column | str, ranks: Mapping[bytes, int]) -
 
     The result is null if the array is, or if it holds a null or an id that no token has.
     """
-    shared = spark.sparkContext.broadcast(
-        pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
-    )
+    tokens = _token_table(spark, ranks)
+    return blockwise(partial(_join_tokens, tokens), "binary")(ids)
+
+
+def _token_table(spark: SparkSession, ranks: Mapping[bytes, int]) -> Broadcast:
+    table = pa.record_batch({"id": pa.array(ranks.values(), pa.int32()), "token": list(ranks)})
+    return spark.sparkContext.broadcast(table)
 
-    def join_tokens(id_lists: pa.ListArray) -> pa.Array:
-        table = shared.value
-        tokens = table["token"].take(pc.index_in(id_lists.flatten(), table["id"]))
-        offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
-        return pc.if_else(id_lists.is_valid(), pc.binary_join(lists(offsets, tokens), b""), None)
 
-    return blockwise(join_tokens, "binary")(ids)
+def _join_tokens(table: Broadcast, id_lists: pa.ListArray) -> pa.Array:
+    tokens = table.value["token"].take(pc.index_in(id_lists.flatten(), table.value["id"]))
+    offsets = offsets_of(id_lists.value_lengths().fill_null(0).to_numpy())
+    return pc.if_else(id_lists.is_valid(), pc.binary_join(lists(offsets, tokens), b""), None)
 
 
 def _split_blocks(pattern: str, tasks: int, block_bytes: int, batches: Batches) -> Batches:

@@ -87,7 +87,9 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     ranks = bpe.read_ranks(vocabulary_file(queries.RANKS_FILE))
     decoded = bpe.decode(spark, "ids", ranks).cast("string").alias("text")
     tokens = corpus_pipeline.run(spark, folder)
-    assert_same_rows(tokens.select("doc_id", decoded), docs.select("doc_id", "text").fillna(""))
+    expected = docs.selectExpr("doc_id", "nvl(text, '') AS text")
+    expected = expected.withColumn("decoded_sha256", F.sha2("text", 256))
+    assert_same_rows(tokens.select("doc_id", decoded, "decoded_sha256"), expected)
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
