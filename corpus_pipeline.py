@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder that
 holds the ``labels`` and ``benchmark`` tables. All but the last return the columns they were given.
-An empty table passes through every stage, and no stage reads a column but ``doc_id`` and ``text``.
+Only ``doc_id`` and ``text`` decide, texts are read whole, and an empty table passes every stage.
 """
 
 from __future__ import annotations
@@ -58,9 +58,14 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``. Null and empty texts have no ids."""
-    encoded = bpe.encode(docs, bpe.read_ranks(vocabulary_file(RANKS_FILE)))
-    return encoded.withColumn("n_tokens", F.size("ids").cast("bigint"))
+    """Each row's token ``ids``, with a digest of what they decode to. A null text has no ids."""
+    encoded = bpe.encode(docs, bpe.read_ranks(vocabulary_file(RANKS_FILE)), decode_again=True)
+    return encoded.select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [
