@@ -121,6 +121,13 @@ class DatedTable:
         self._writer(rows).mode("append").save(self.path)
         self._update_catalog()
 
+    def append_staged(self, rows: DataFrame) -> None:
+        """Like ``append``, but what a stop leaves unpublished never joins a later write."""
+        token = new_token()
+        for day in self.stage(rows, token).dates():
+            self._publish(token, f"{PARTITION}={day}")
+        self._update_catalog()
+
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in ``rows`` and leave all others as stored.
 

@@ -16,6 +16,7 @@ from shelflake.lake import ingest
 from shelflake.lake.layout import Lake
 from shelflake.sources import landing
 from shelflake.sources.files import Folder
+from shelflake.sources.journal import new_token
 from shelflake.sources.tables import no_rows
 
 LOOK_SECONDS = 60
@@ -37,9 +38,7 @@ class LandingWatch:
         waiting = ingest.unsettled(landing.list_files(self.lake.spark, self.landing_dir), seen)
         entries = ingest.ledger_entries(waiting, self.landing_dir, ingest.next_run_no(seen))
         if files := report.add(entries):
-            batches = entries.coalesce(-(-files // self.files_per_batch))
-            writer = batches.write.option("maxRecordsPerFile", self.files_per_batch)
-            writer.mode("append").parquet(_outcome_folder(self.lake).path)
+            self._record(entries.coalesce(-(-files // self.files_per_batch)))
         return report
 
     def keep_looking(self, stream: StreamingQuery, seconds: int = LOOK_SECONDS) -> None:
@@ -54,6 +53,14 @@ class LandingWatch:
         entries = reader.option("maxFilesPerTrigger", 1).parquet(_outcome_folder(self.lake).path)
         return ingest.accepted_records(entries, self.landing_dir)
 
+    def _record(self, entries: DataFrame) -> None:
+        """Move finished files in. A plain append would also commit what a stopped one has left."""
+        folder, staging = _outcome_folder(self.lake), f"_staging/{new_token()}"
+        entries.write.option("maxRecordsPerFile", self.files_per_batch).parquet(folder / staging)
+        for name in folder.names(staging):
+            if name.endswith(".parquet"):
+                folder.move(f"{staging}/{name}", name)
+
 
 def file_outcomes(lake: Lake) -> DataFrame:
     """What each run, streaming or batch, did with each file: ``loaded``, or why it refused it."""

@@ -91,7 +91,7 @@ def unseen_records_to_bronze(lake: Lake, raw: DataFrame) -> DataStreamWriter:
         rows = materialize(batch.groupBy(*BRONZE).agg(F.min("file_path").alias("file_path")))
         if lake.bronze.dates():
             rows = _not_yet_in(lake.bronze, rows)
-        lake.bronze.append(cluster_by_date(rows))
+        lake.bronze.append_staged(cluster_by_date(rows))
 
     return for_each_batch(_dated(raw), append_unseen, _checkpoint(lake, "bronze"))
 

@@ -109,10 +109,11 @@ def test_each_shopper_is_notified_once(spark, silver_stream, tmp_path):
     assert sorted(found) == [(1, arrival(0)), (2, arrival(2)), (3, arrival(3)), (4, arrival(4))]
 
 
-def test_deduplication_remembers_rows_across_batches_and_stops(lake, raw_stream, tmp_path):
+@pytest.mark.parametrize("step", ["stage", "append_staged"])
+def test_deduplication_remembers_rows_across_batches_and_stops(lake, raw_stream, tmp_path, step):
     redelivered = listing(arrived_at=datetime(2030, 1, 1), price_after_discount="1000")
     write_table(tmp_path / "inbox" / "again.parquet", "raw_listings", [redelivered])
-    run_with_a_stop(lambda: layers.unseen_records_to_bronze(lake, raw_stream), DatedTable, "append")
+    run_with_a_stop(lambda: layers.unseen_records_to_bronze(lake, raw_stream), DatedTable, step)
     assert values_of(lake.bronze.read(), "price_after_discount") == ["1000", "700", "855", "950"]
 
 
@@ -141,6 +142,8 @@ def test_each_outcome_is_stored_once_and_a_mended_file_reaches_gold(lake, tmp_pa
         (tmp_path / name).write_text(text)
     assert run() == IngestReport(1, {"empty": 1, "bad_header": 1})
     (tmp_path / "b:1.csv").write_text(csv_text([listing(title="b")]))
+    with stopped_at(Folder, "move"):
+        run()
     with stopped_at(LandingWatch, "look", after=True):
         run()
     assert run() == IngestReport()
