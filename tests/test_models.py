@@ -137,11 +137,8 @@ def test_star_estimates_beat_the_average_histogram(spark, market):
     assert error < 0.8 * np.abs(truth - truth.mean(axis=0)).mean()
 
 
-def test_segments_are_tight_and_repeatable(spark, market):
-    segments = queries.product_segments(spark, market)
-    assert_same_rows(segments, queries.product_segments(spark, market))
-
-    members = segments.join(inputs.current_offers(spark, market), ["category", "title"]).collect()
+def variance_left(spark, folder, segments):
+    members = segments.join(inputs.current_offers(spark, folder), ["category", "title"]).collect()
     points = np.array(
         [
             [math.log(r.price), r.rating, math.log1p(r.reviews), math.log1p(r.bought)]
@@ -151,7 +148,13 @@ def test_segments_are_tight_and_repeatable(spark, market):
     points, labels = points / points.std(axis=0), np.array([row.segment for row in members])
     assert set(labels) <= set(range(1, 9))
     within = sum(points[labels == label].var(axis=0).sum() for label in labels)
-    assert within < 0.4 * points.size
+    return within / points.size
+
+
+def test_segments_are_tight_and_repeatable(spark, market):
+    segments = queries.product_segments(spark, market)
+    assert_same_rows(segments, queries.product_segments(spark, market))
+    assert variance_left(spark, market, segments) < 0.4
 
 
 def test_a_single_offer_forms_one_segment(spark, tmp_path):
@@ -208,6 +211,24 @@ def test_fair_prices_of_the_sample_beat_the_category_median(spark, sample):
     assert error < baseline / 2
 
 
+def test_categories_of_the_sample_are_mostly_right(spark, sample):
+    products = grouped(rows_of(inputs.prices(spark, sample)), "category", "title")
+    holdout = rows_of(queries.category_from_title(spark, sample).where("origin = 'holdout'"))
+    assert fmean((row["predicted_category"], row["title"]) in products for row in holdout) > 0.7
+
+
+def test_star_estimates_of_the_sample_beat_the_average_histogram(spark, sample):
+    estimates = queries.star_histogram_estimates(spark, sample)
+    complete = inputs.latest_gold(spark, sample).dropna(subset=list(GOLD_STARS))
+    both = complete.join(estimates, ["avg_rating", "total_reviews"])
+    truth, guesses = np.hsplit(np.array(both.select(*GOLD_STARS, *ESTIMATES).collect()), 2)
+    assert np.abs(truth - guesses).mean() < 0.8 * np.abs(truth - truth.mean(axis=0)).mean()
+
+
+def test_segments_of_the_sample_are_tight(spark, sample):
+    assert variance_left(spark, sample, queries.product_segments(spark, sample)) < 0.4
+
+
 def test_the_forecast_of_the_sample_beats_last_month(spark, sample):
     names = ("predicted_bought", "previous_bought")
     errors = (f"sqrt(avg(pow(log1p({name}) - log1p(bought), 2)))" for name in names)
