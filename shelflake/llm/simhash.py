@@ -94,8 +94,8 @@ def link_fingerprints(
 
     ``blocks`` and ``chunk_size`` shape the grids and tiles. They change the cost, never the result.
     """
-    if not 0 <= max_distance < SEGMENTS:
-        raise ValueError(f"max_distance must lie between 0 and {SEGMENTS - 1}")
+    if not 0 <= max_distance <= SEGMENTS - 2:
+        raise ValueError(f"max_distance must lie between 0 and {SEGMENTS - 2}")
     blocks = blocks or cheapest_block_count(distinct.count(), max_distance)
     return link_close_codes(
         distinct.select("fingerprint"),
@@ -109,14 +109,17 @@ def link_fingerprints(
 
 
 def cheapest_block_count(points: int, max_distance: int) -> int:
-    """More blocks make more grids to shuffle, but finer ones, with fewer pairs to compare."""
+    """More blocks make more grids to shuffle, but finer ones, with fewer pairs to compare.
+
+    A grid has at least two blocks, so that up to millions of points all take the same plan.
+    """
 
     def cost_per_point(blocks: int) -> float:
         dimensions = SEGMENTS * (blocks - max_distance) / blocks
         comparisons = points * _CHANCE_OF_EQUAL_COUNTS**dimensions / 2
         return math.comb(blocks, max_distance) * (_COMPARISONS_PER_SHUFFLED_ROW + comparisons)
 
-    return min(range(max_distance + 1, SEGMENTS + 1), key=cost_per_point)
+    return min(range(max_distance + 2, SEGMENTS + 1), key=cost_per_point)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:

@@ -93,7 +93,7 @@ def test_the_embedding_measures_manhattan_distance(spark):
 def test_grids_get_finer_as_the_corpus_grows():
     counts = [simhash.cheapest_block_count(10**power, 4) for power in range(12)]
     assert counts == sorted(counts)
-    assert counts[0] == 5 < counts[-1]
+    assert counts[0] == counts[6] == 6 < counts[-1]
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
