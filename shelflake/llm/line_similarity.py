@@ -1,25 +1,36 @@
-"""How alike two lines are: their normal form, its SimHash, and the edit similarity of its words."""
+"""How alike two lines are: their normal form, its SimHash, and the edit similarity of its words.
+
+Each word votes for or against each of 64 bits, and the sign of the sum sets the bit. With votes of
+equal size, a line has so few words that one edit tips many bits. So the sizes are drawn from a
+heavy tail, as in sign stable random projections (Li, Samorodnitsky and Hopcroft, 2013). Each bit
+then rests on a few words, and an edit moves little more than its share of the bits.
+"""
 
 from __future__ import annotations
 
 import math
+import operator
 from collections import Counter
 from collections.abc import Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shelflake.llm.text_arrays import Words, find_words, lists, structs
+from shelflake.llm.text_arrays import Words, find_words, hash_bytes, lists, scramble, structs
 
 SKETCH_TYPE = "struct<digest: binary, n_words: bigint, fingerprint: bigint>"
 
-# A word's vote weighs its length in bytes, up to this. Short words are common and say little.
+# A vote's size is (weight / u) ** TAIL, for u uniform over so many steps up to 1. A word's weight is
+# its length in bytes up to MAX_WEIGHT, as short words are common and say little.
+TAIL = 4
+STEPS = 128
 MAX_WEIGHT = 8
 
-_VOTES_PER_COUNTER = np.iinfo(np.uint16).max // MAX_WEIGHT
-_BIT_PER_COUNTER = (np.arange(16)[:, None] >> np.arange(4) & 1).astype(np.uint16).view(np.uint64)
+_BALLOTS = 4096
+_WORDS_AT_ONCE = 1024
 
 
 def normal_forms(lines: pa.Array) -> pa.Array:
@@ -38,6 +49,14 @@ def sketches(lines: pa.Array) -> pa.Array:
     )
 
 
+@cache
+def ballots() -> np.ndarray:
+    """Fixed rows of 16 votes, each with its opposite. Each quarter of a word's hash picks a row."""
+    draws = scramble(np.arange(1, _BALLOTS * 8 + 1, dtype=np.uint64)).view(np.int64)
+    votes = np.sign(draws) * (STEPS**TAIL // (draws % STEPS + 1) ** TAIL)
+    return np.concatenate([votes, -votes]).reshape(_BALLOTS, 16)
+
+
 def allowed_edits(n_words: int, min_similarity: float) -> int:
     """The most edits that leave two lines similar, the longer of which has ``n_words``."""
     return math.floor(round(n_words * (1 - min_similarity), 9))
@@ -47,8 +66,11 @@ def are_similar(left: Sequence[bytes], right: Sequence[bytes], min_similarity: f
     """Whether 1 - edit distance / greater length, counted in words, reaches ``min_similarity``."""
     longer = max(len(left), len(right))
     limit = allowed_edits(longer, min_similarity)
-    if abs(len(left) - len(right)) > limit:
+    surplus = abs(len(left) - len(right))
+    if surplus > limit:
         return False
+    if surplus + sum(map(operator.ne, left, right)) <= limit:
+        return True
     shared = (Counter(left) & Counter(right)).total()
     return longer - shared <= limit and _within_edits(left, right, limit)
 
@@ -75,21 +97,16 @@ def _joined(words: Words) -> pa.Array:
 
 
 def _simhashes(words: Words) -> np.ndarray:
-    """Each distinct word of a line votes once. A 64-bit sum adds four 16-bit counters at a time."""
-    vocabulary, line, entry, _ = words.counts()
-    fingerprints = np.zeros(len(words.first) - 1, np.int64)
-    if not len(entry):
-        return fingerprints
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64)
-    weights = np.minimum(pc.binary_length(vocabulary).to_numpy(), MAX_WEIGHT).astype(np.uint64)
-    nibbles = (hashes.view(np.int64) >> shift & 15 for shift in range(0, 64, 4))
-    lanes = (_BIT_PER_COUNTER.take(nibble) * weights for nibble in nibbles)
-
-    line_starts = np.flatnonzero(np.diff(line, prepend=-1))
-    run_starts = np.union1d(line_starts, np.arange(0, len(entry), _VOTES_PER_COUNTER))
-    runs = np.stack([np.add.reduceat(lane.take(entry), run_starts) for lane in lanes], axis=1)
-    first_runs = np.searchsorted(run_starts, line_starts)
-    votes = np.add.reduceat(runs.view(np.uint16), first_runs, dtype=np.uint64)
-    majority = 2 * votes > np.add.reduceat(weights.take(entry), line_starts)[:, None]
-    fingerprints[line[line_starts]] = np.packbits(majority, bitorder="little").view(np.int64)
-    return fingerprints
+    """The votes are whole numbers, so a line's sums do not depend on the lines beside it."""
+    n_words = np.diff(words.first)
+    lines = np.repeat(np.arange(len(n_words)), n_words)
+    picks = hash_bytes(words.values).view(np.uint16).reshape(-1, 4) & (_BALLOTS - 1)
+    weights = np.minimum(words.byte_ends - words.byte_starts, MAX_WEIGHT) ** TAIL
+    sums = np.zeros((len(n_words), 64), np.int64)
+    for start in range(0, len(lines), _WORDS_AT_ONCE):
+        run = slice(start, start + _WORDS_AT_ONCE)
+        votes = ballots().take(picks[run], axis=0).reshape(-1, 64)
+        votes *= weights[run, None]
+        firsts = np.flatnonzero(np.diff(lines[run], prepend=-1))
+        sums[lines[run][firsts]] += np.add.reduceat(votes, firsts)
+    return np.packbits(sums > 0, bitorder="little").view(np.int64)

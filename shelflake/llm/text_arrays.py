@@ -68,6 +68,29 @@ def cut_bytes(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def scramble(numbers: np.ndarray) -> np.ndarray:
+    """Mix the bits of unsigned 64-bit numbers one to one, by the finalizer of SplitMix64."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        numbers = (numbers ^ numbers >> shift) * np.uint64(factor)
+    return numbers ^ numbers >> 31
+
+
+def hash_bytes(values: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each whole value, none of which may be null, without a call per value.
+
+    It is the sum over the value's pieces of eight bytes, each scrambled with the bytes left.
+    """
+    data, offsets = flat_bytes(values)
+    n_pieces = (np.diff(offsets) + 7) // 8
+    first = offsets_of(n_pieces)
+    starts = np.repeat(offsets[:-1] - 8 * first[:-1], n_pieces) + 8 * np.arange(first[-1])
+    left = (np.repeat(offsets[1:], n_pieces) - starts).astype(np.uint64)
+    from_each_byte = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    pieces = from_each_byte[starts] << 64 - 8 * np.minimum(left, 8)
+    totals = np.cumsum(np.pad(scramble(pieces ^ scramble(left)), (1, 0)))
+    return np.diff(totals[first])
+
+
 def lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:
     """The runs of ``values`` between offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

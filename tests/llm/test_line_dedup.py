@@ -2,15 +2,16 @@
 
 import random
 import re
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
-import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelflake.llm.line_dedup import LineMatch, drop_repeated_lines
-from shelflake.llm.line_similarity import are_similar, normal_forms, sketches
+from shelflake.llm.line_similarity import are_similar, ballots, normal_forms, sketches
+from shelflake.llm.text_arrays import hash_bytes
 from tests.llm.corpora import corpus, edited, odd_documents, prose, with_clashing_columns
 from tests.llm.graphs import groups_of
 from tests.support.compare import assert_same_rows
@@ -27,13 +28,27 @@ def edit_distance(left, right):
     return row[-1]
 
 
+def plain_scramble(number):
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        number = (number ^ number >> shift) * factor % 2**64
+    return number ^ number >> 31
+
+
+def plain_hash(value):
+    total = 0
+    for at in range(0, len(value), 8):
+        piece = int.from_bytes(value[at : at + 8].rjust(8, b"\0"), "little")
+        total += plain_scramble(piece ^ plain_scramble(len(value) - at))
+    return total % 2**64
+
+
 def plain_simhash(line):
-    votes = {xxhash.xxh3_64_intdigest(word): min(len(word), 8) for word in line.encode().split()}
-    total = sum(votes.values())
-    return sum(
-        (2 * sum(weight for h, weight in votes.items() if h >> bit & 1) > total) << bit
-        for bit in range(64)
-    )
+    sums = [0] * 64
+    for word in line.encode().split():
+        rows = [(plain_hash(word) >> shift) % len(ballots()) for shift in (0, 16, 32, 48)]
+        for bit, vote in enumerate(ballots()[rows].ravel().tolist()):
+            sums[bit] += vote * min(len(word), 8) ** 4
+    return sum((total > 0) << bit for bit, total in enumerate(sums))
 
 
 def texts_of(result):
@@ -52,6 +67,13 @@ def test_normal_forms_ignore_case_spacing_and_punctuation():
     assert normal_forms(lines).to_pylist() == ["été c est ça 2024".encode(), b"", b""]
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.binary(max_size=40)))
+def test_a_value_has_one_hash_wherever_it_stands(values):
+    sliced = pa.array([b"before", *values, b"after"])[1:-1]
+    assert hash_bytes(sliced).tolist() == list(map(plain_hash, values))
+
+
 def test_fingerprints_equal_a_plain_vote_even_for_very_long_lines():
     draw = random.Random(7)
     lines = [prose(draw, n_words) for n_words in (0, 1, 2, 30, 0, 25_000, 5, 0)]
@@ -59,6 +81,15 @@ def test_fingerprints_equal_a_plain_vote_even_for_very_long_lines():
     assert [bits % 2**64 for bits in found] == list(map(plain_simhash, lines))
 
 
+@pytest.mark.parametrize("n_words", [10, 5000])
+def test_unrelated_lines_differ_in_about_half_their_bits(n_words):
+    draw = random.Random(6)
+    lines = pa.array([prose(draw, n_words) for _ in range(41)])
+    prints = sketches(lines).field("fingerprint").to_pylist()
+    distances = [((one ^ other) % 2**64).bit_count() for one, other in pairwise(prints)]
+    assert 29 < sum(distances) / len(distances) < 35
+
+
 @pytest.mark.usefixtures("any_join_strategy")
 def test_each_connected_group_keeps_its_first_line(spark):
     draw = random.Random(8)
@@ -87,14 +118,15 @@ def test_each_connected_group_keeps_its_first_line(spark):
     assert texts_of(drop_repeated_lines(corpus(spark, docs), chunk_size=2)) == expected
 
 
-def test_most_long_lines_with_one_changed_word_are_caught(spark):
+@pytest.mark.parametrize(("n_words", "least_caught"), [(20, 150), (80, 195)])
+def test_most_lines_with_one_changed_word_are_caught(spark, n_words, least_caught):
     draw = random.Random(9)
-    lines = [prose(draw, 80) for _ in range(200)]
+    lines = [prose(draw, n_words) for _ in range(200)]
     docs = [(1, "\n".join(lines)), (2, "\n".join(edited(draw, line) for line in lines))]
     dropped = drop_repeated_lines(corpus(spark, docs)).select("doc_id", "n_dropped_lines")
     dropped = dict(dropped.collect())
     assert dropped[1] == 0
-    assert dropped[2] > 140
+    assert dropped[2] >= least_caught
 
 
 def test_wordless_and_short_lines_stay(spark):
