@@ -4,7 +4,7 @@ Requests with the same words and category share one search, and searches meet sh
 A shelf stands for a set of words in one category or in all. A search for at most one word has a
 shelf of its own. For longer searches, each title is cut down to the words that they ask for, and
 titles that are then equal share a shelf. Such a search meets only the shelves that hold both of its
-two longest words, so a search for two words meets nothing but its matches.
+two rarest words, so a search for two words meets nothing but its matches.
 """
 
 from __future__ import annotations
