@@ -142,9 +142,10 @@ def _kept_lines(distinct: DataFrame, members: DataFrame) -> DataFrame:
 
 def _rebuild(docs: DataFrame, match: LineMatch) -> DataFrame:
     docs = with_costly_columns(docs, lines=_lines("row.text"))
-    exempt = F.transform("lines", lambda line, no: F.when(~match.applies_to(line), no))
-    staying = F.concat(F.array_compact(exempt), F.coalesce("kept", F.array()))
-    docs = with_costly_columns(docs, staying=F.sort_array(staying))
+    kept = F.coalesce("kept", F.array())
+    others = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), kept)
+    exempt = F.filter(others, lambda no: ~match.applies_to(F.get("lines", no)))
+    docs = with_costly_columns(docs, staying=F.sort_array(F.concat(exempt, kept)))
     text = F.array_join(F.transform("staying", lambda no: F.get("lines", no)), "\n")
     has_text = F.col("row.text").isNotNull()
     return unpack(

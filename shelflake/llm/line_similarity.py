@@ -23,7 +23,7 @@ from shelflake.llm.text_arrays import Words, find_words, hash_bytes, lists, scra
 
 SKETCH_TYPE = "struct<digest: binary, n_words: bigint, fingerprint: bigint>"
 
-# A vote's size is (weight / u) ** TAIL, for u uniform over so many steps up to 1. A word's weight is
+# A vote's size is (weight / u) ** TAIL, for u uniform over STEPS values up to 1. A word's weight is
 # its length in bytes up to MAX_WEIGHT, as short words are common and say little.
 TAIL = 4
 STEPS = 128
