@@ -7,11 +7,14 @@ Only ``doc_id`` and ``text`` decide, texts are read whole, and an empty table pa
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelflake.llm import bpe
-from shelflake.llm.corpus import store
+from shelflake.llm.corpus import store, store_once
 from shelflake.llm.decontamination import drop_contaminated
 from shelflake.llm.line_dedup import LineMatch, drop_repeated_lines
 from shelflake.llm.queries import RANKS_FILE
@@ -23,6 +26,8 @@ from shelflake.sources.tables import read_documents, read_table
 # Shorter lines, such as "Yes." or a heading, recur by chance and belong to their documents.
 MIN_LINE_CHARS = 20
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score as toxic. Texts without a toxic passage all score alike."""
@@ -83,3 +88,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = store(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def build(
+    spark: SparkSession, sf_dir: str, output: str, stages: Sequence[Stage] = STAGES
+) -> DataFrame:
+    """As ``run``, but keep each stage's result in ``<output>/<stage name>``.
+
+    Started again after a stop, it goes on behind the last finished stage. It does not notice
+    changed input, so give each corpus a new ``output``.
+    """
+    docs = read_documents(spark, sf_dir, "documents")
+    for name, stage in stages:
+        docs = store_once(spark, output, name, partial(stage, spark, docs, sf_dir))
+    return docs

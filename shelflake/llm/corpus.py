@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shelflake.operators.lookup import shuffle_partitions
 from shelflake.operators.ranking import top_k
+from shelflake.sources.files import Folder
 from shelflake.sources.scratch import scratch_folder, write_scratch_table
 
 _STORING = {
@@ -74,6 +75,23 @@ def store(rows: DataFrame, label: str) -> DataFrame:
         return write_scratch_table(rows, label)
 
 
+def store_once(
+    spark: SparkSession, output: str, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """The lasting table ``<output>/<name>``, which is computed only if no earlier run finished it.
+
+    It gets its name once it is whole, so the file system must rename folders atomically. What a
+    stopped run had written stays under ``_staging``.
+    """
+    folder = Folder(spark, output)
+    if not folder.exists(name):
+        attempt, rows = f"_staging/{name}_{uuid.uuid4().hex}", compute()
+        with session_settings(spark, _STORING):
+            rows.write.parquet(folder / attempt)
+        folder.move(attempt, name)
+    return spark.read.parquet(folder / name)
+
+
 def store_bucketed(rows: DataFrame, key: str, label: str) -> DataFrame:
     """Write few and large rows to shared storage, so that a join on ``key`` need not move them."""
     spark = rows.sparkSession

@@ -92,5 +92,25 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert_same_rows(tokens.select("doc_id", decoded, "decoded_sha256"), expected)
 
 
+def test_a_stopped_build_goes_on_behind_its_last_finished_stage(spark, tmp_path):
+    docs = [(1, "a clean text"), (2, "the answer is blue"), (3, None)]
+    folder = write_folder(spark, tmp_path / "tables", docs, items=[(1, "answer is blue")])
+    output = str(tmp_path / "corpus")
+    (first, decontaminate), (last, tokenize) = corpus_pipeline.STAGES[-2:]
+
+    def stop_while_writing(spark, docs, sf_dir):
+        return docs.select(F.raise_error(F.lit("stopped")).cast("string").alias("text"))
+
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.build(
+            spark, folder, output, [(first, decontaminate), (last, stop_while_writing)]
+        )
+    assert not (tmp_path / "corpus" / last).exists()
+
+    corpus_pipeline.build(spark, folder, output, [(first, stop_while_writing), (last, tokenize)])
+    tokens = spark.read.parquet(f"{output}/{last}").select("doc_id", "n_tokens")
+    assert dict(tokens.collect()) == {1: 3, 3: 0}
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [])).isEmpty()
