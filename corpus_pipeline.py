@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 from shelflake.llm import bpe
 from shelflake.llm.corpus import store, store_once
 from shelflake.llm.decontamination import drop_contaminated
-from shelflake.llm.line_dedup import LineMatch, drop_repeated_lines
+from shelflake.llm.line_dedup import drop_repeated_lines
 from shelflake.llm.queries import RANKS_FILE
 from shelflake.llm.simhash import drop_near_duplicates
 from shelflake.llm.toxicity import drop_toxic, fit_toxicity, is_held_out
 from shelflake.llm.vocabulary import vocabulary_file
 from shelflake.sources.tables import read_documents, read_table
 
-# Shorter lines, such as "Yes." or a heading, recur by chance and belong to their documents.
-MIN_LINE_CHARS = 20
-
 Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
@@ -42,7 +39,7 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     again where the text has changed.
     """
     nested = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
-    cleaned = drop_repeated_lines(nested, LineMatch(min_chars=MIN_LINE_CHARS))
+    cleaned = drop_repeated_lines(nested)
     changed = F.col("n_dropped_lines") > 0
     columns = {name: F.col("others")[name] for name in docs.columns} | {"text": F.col("text")}
     if "n_chars" in columns:

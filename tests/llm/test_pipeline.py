@@ -92,6 +92,21 @@ def test_each_stage_removes_what_was_planted_for_it(spark, tmp_path):
     assert_same_rows(tokens.select("doc_id", decoded, "decoded_sha256"), expected)
 
 
+def test_a_short_line_stays_once_however_often_it_recurs(spark, tmp_path):
+    draw = random.Random(18)
+    bodies = {no: prose(draw, 30) for no in range(30)}
+    docs = corpus(spark, [(no, f"{body}\nShare this\nShare this") for no, body in bodies.items()])
+    kept = corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path))
+    assert dict(kept.collect()) == bodies | {0: f"{bodies[0]}\nShare this"}
+
+
+def test_an_exact_copy_with_a_short_line_leaves_the_pipeline(spark, tmp_path):
+    text = f"{prose(random.Random(19), 30)}\nThe end."
+    folder = write_folder(spark, tmp_path, [(1, text), (2, text)])
+    tokens = corpus_pipeline.run(spark, folder).select("doc_id", "decoded_sha256")
+    assert tokens.collect() == [(1, hashlib.sha256(text.encode()).hexdigest())]
+
+
 def test_a_stopped_build_goes_on_behind_its_last_finished_stage(spark, tmp_path):
     docs = [(1, "a clean text"), (2, "the answer is blue"), (3, None)]
     folder = write_folder(spark, tmp_path / "tables", docs, items=[(1, "answer is blue")])
