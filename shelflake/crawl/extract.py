@@ -1,7 +1,7 @@
 """Read product cards and star histograms out of stored HTML.
 
-Each document is read once, in Arrow batches, where it is stored; only extracted fields are ever
-shuffled.
+Each document is read once, where it is stored; only extracted fields are ever shuffled. Python gets
+about a megabyte of documents at a time, so its memory does not depend on how many a task reads.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 
 from shelflake.functions.stars import histogram_text
 from shelflake.schemas import MISSING, STARS
+from shelflake.session import SMALL_BATCHES, session_settings
 from shelflake.sources.html import Element, Selectors
+from shelflake.sources.scratch import materialize
 
 # The shop's markup: the selector of a product card, and of each field within it.
 CARD = '[data-cy="asin-faceout-container"]'
@@ -58,7 +60,7 @@ def with_cards(pages: DataFrame) -> DataFrame:
     """Replace each page's ``html`` by ``cards``, an array of its cards' fields in page order."""
     card = StructType([StructField(name, StringType()) for name in CARD_FIELDS])
     cards = _from_html({"card": CARD, **CARD_FIELDS}, _read_cards, ArrayType(card))
-    return pages.withColumn("cards", cards).drop("html")
+    return read_in_small_batches(pages.withColumn("cards", cards).drop("html"))
 
 
 def explode_cards(pages: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def explode_cards(pages: DataFrame) -> DataFrame:
 
 
 def card_count() -> Column:
-    """The number of product cards in ``html``, 0 for a lost page."""
+    """The number of cards in ``html``, 0 for a lost page; see ``read_in_small_batches``."""
     return _from_html({"card": CARD}, lambda found: len(found["card"]), IntegerType())
 
 
@@ -77,7 +79,8 @@ def with_histogram(popovers: DataFrame) -> DataFrame:
     """Replace each popover's ``html`` by ``star_rating_percentage``, its histogram as text."""
     shares = _from_html(POPOVER_PARTS, _read_histogram, ArrayType(StringType()))
     read = popovers.withColumn("html", shares)
-    return read.withColumn("star_rating_percentage", histogram_text(F.col("html"))).drop("html")
+    read = read.withColumn("star_rating_percentage", histogram_text(F.col("html")))
+    return read_in_small_batches(read.drop("html"))
 
 
 def card_histograms(popovers: DataFrame) -> DataFrame:
@@ -85,6 +88,17 @@ def card_histograms(popovers: DataFrame) -> DataFrame:
     return with_histogram(popovers.select("page_id", "card_no", "html")).distinct()
 
 
+def read_in_small_batches(extracted: DataFrame) -> DataFrame:
+    """Compute and keep rows that come from HTML. A stream is left to whoever starts it.
+
+    The batch size is a setting of the session, and so holds only for work that is done right here.
+    """
+    if extracted.isStreaming:
+        return extracted
+    with session_settings(extracted.sparkSession, SMALL_BATCHES):
+        return materialize(extracted)
+
+
 def _from_html(
     selectors: Mapping[str, str], read: Callable[[Matches], object], result: DataType
 ) -> Column:

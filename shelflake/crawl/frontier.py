@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.crawl.extract import card_count
+from shelflake.crawl.extract import card_count, read_in_small_batches
 
 SEARCH_URL = "https://shop.example/s?k="
 PAGES_PER_CATEGORY = 19
@@ -66,7 +66,7 @@ def _outcomes_per_search(fetches: DataFrame, pages: int) -> DataFrame:
         card_count().alias("cards"),
     )
     outcome = F.expr("struct(count(*) AS fetches, bool_or(kept) AS kept, max(cards) > 0 AS good)")
-    outcomes = read.groupBy(*_SEARCH, "page_no").agg(outcome.alias("page"))
+    outcomes = read_in_small_batches(read).groupBy(*_SEARCH, "page_no").agg(outcome.alias("page"))
     return outcomes.groupBy(*_SEARCH).agg(
         F.map_from_entries(F.collect_list(F.struct("page_no", "page"))).alias("outcomes"),
         F.max(F.when(F.col("page.good"), page_no)).alias("last_good"),

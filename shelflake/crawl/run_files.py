@@ -30,7 +30,7 @@ def run_records(pages: DataFrame, popovers: DataFrame) -> DataFrame:
     of the pages' card counts, so cards are never sorted.
     """
     run_timestamp = format_run_timestamp(F.col("run_ended_at")).alias("run_timestamp")
-    read = materialize(with_cards(pages.select(run_timestamp, "category", *_PAGE_ORDER, "html")))
+    read = with_cards(pages.select(run_timestamp, "category", *_PAGE_ORDER, "html"))
     cards = (
         explode_cards(read)
         .join(_positions(read), _CARD)
