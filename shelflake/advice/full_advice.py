@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.advice.requests import RECOMMENDABLE, RECOMMENDATIONS, choice, lowest_rating
-from shelflake.advice.search import search_of_request, shelve
+from shelflake.advice.search import search_of_request, shortlist
 from shelflake.advice.timing import price_verdict
 from shelflake.lake.layout import Lake
 from shelflake.operators.budget_join import best_within_budget
-from shelflake.operators.ranking import top_k
 from shelflake.operators.running import EARLIER_ROWS
-from shelflake.operators.tiled_join import assign_tiles, join_tiles
 from shelflake.plans.offers import monthly_offers, product_timeline
 from shelflake.sources.scratch import materialize
 
@@ -24,14 +22,13 @@ def advise(silver: DataFrame, requests: DataFrame, count: int = RECOMMENDATIONS)
 
     A wish that is null or NaN, or keywords without a word, set no limit. ``verdict`` compares an
     offer's price with its product's earlier ones. A request that nothing meets gets one row with
-    ``place`` 0. Requests are never paired with offers: equal searches share their matches, and all
-    budgets of a search are answered in one sweep along the prices.
+    ``place`` 0. Requests are never paired with offers: equal searches share a shortlist of their
+    matches, and all budgets of a search are answered in one sweep along its prices.
     """
     wishes = requests.select("request_id", search_of_request(), "budget", "min_rating")
-    shelved, routes = shelve(_judged_current_offers(silver).where(RECOMMENDABLE), wishes)
-    choices = shelved.select("shelf", "price", choice("category", "verdict"))
-    leaders = materialize(top_k(choices, ["shelf", "price"], ["choice"], count))
-    matches = join_tiles(*assign_tiles(routes, leaders, ["shelf"], "search", "price"), ["shelf"])
+    offers = _judged_current_offers(silver).where(RECOMMENDABLE)
+    choices = offers.select("category", "title", "price", choice("category", "verdict"))
+    matches = shortlist(choices, wishes, count)
 
     good_enough = F.filter("best", lambda offer: offer["rating"] >= lowest_rating())
     shown = [f"offer.{name}" for name in _SHOWN]

@@ -5,14 +5,23 @@ A shelf stands for a set of words in one category or in all. A search for at mos
 shelf of its own. For longer searches, each title is cut down to the words that they ask for, and
 titles that are then equal share a shelf. Such a search meets only the shelves that hold both of its
 two rarest words, so a search for two words meets nothing but its matches.
+
+Under a budget, a shelf cannot be cut to its best few beforehand, and the matches of all searches
+grow with requests times offers. So ``shortlist`` finds and cuts them within the same task.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.functions.text import words
+from shelflake.operators.budget_join import price_limit
 from shelflake.operators.columns import sorted_structs
 from shelflake.operators.lookup import attach
 from shelflake.operators.ranking import top_k
@@ -20,6 +29,8 @@ from shelflake.operators.tiled_join import TILE_SIDE, assign_tiles, join_tiles
 from shelflake.sources.scratch import materialize
 
 RESULTS = 5
+# A tile of ``shortlist`` is searched through an index, so it can be far larger than a join's.
+INDEXED_TILE_SIDE = 32_000
 
 _SHOWN = ["category", "title", "price", "reviews"]
 _ANCHOR = ["scope", "word"]
@@ -65,7 +76,7 @@ def shelve(
     numbered = materialize(offers.withColumn("offer", F.monotonically_increasing_id()))
     postings = numbered.select(
         "offer",
-        F.explode(F.array(_scope(F.col("category")), _scope(F.lit(None)))).alias("scope"),
+        _scopes_of_offer(),
         # Every title holds the empty word, which is all that a search without words asks for.
         F.explode(F.array_append(words(F.col("title")), "")).alias("word"),
     )
@@ -83,6 +94,69 @@ def shelve(
     return shelved, materialize(own.union(visits))
 
 
+def shortlist(
+    offers: DataFrame, wishes: DataFrame, count: int, tile_side: int = INDEXED_TILE_SIDE
+) -> DataFrame:
+    """Matches of each ``search``, among them the ``count`` best within each ``budget`` for it.
+
+    Offers have a ``category``, ``title``, ``price`` and a ``choice`` struct that tells them apart
+    and sorts best first. Each tile of a scope's wishes and offers gives its own best few per wish,
+    as ``search``, ``price`` and ``choice``.
+    """
+    limits = wishes.select("search", price_limit(F.col("budget")).alias("budget")).distinct()
+    asked = materialize(limits).withColumns(
+        {**_parts("search"), "lot": F.xxhash64("search", "budget")}
+    )
+    listed = offers.select(_scopes_of_offer(), "title", "price", "choice")
+    asked, listed = assign_tiles(asked, listed, ["scope"], "lot", "choice", tile_side)
+    listed = listed.withColumn("words", words(F.col("title"))).drop("title")
+
+    tiles = asked.groupBy("scope", "tile").cogroup(listed.groupBy("scope", "tile"))
+    schema = f"search string, {offers.select('price', 'choice').schema.toDDL()}"
+    return tiles.applyInArrow(lambda a, b: _best_affordable(a, b, count), schema).distinct()
+
+
+def _best_affordable(wishes: pa.Table, offers: pa.Table, count: int) -> pa.Table:
+    """The offers of one tile that are among a search's best within one of its budgets."""
+    fields = offers.select(["choice"]).flatten()
+    order = [(at, "ascending") for at in map(pc.field, range(fields.num_columns))]
+    offers = offers.take(pc.sort_indices(fields, order, null_placement="at_start"))
+    prices = offers["price"].to_numpy()
+
+    wishes = wishes.sort_by("search")
+    budgets = wishes["budget"].to_numpy()
+    ends = pc.run_end_encode(wishes["search"].combine_chunks()).run_ends.to_numpy()
+    searches, chosen = wishes.take(ends - 1), []
+    for start, end, rows in zip([0, *ends], ends, _holding_all(searches, offers)):
+        best = set()
+        if len(rows):
+            costs = prices[rows]
+            for budget in budgets[start:end]:
+                best.update(rows[costs <= budget][:count].tolist())
+        chosen.append(list(best))
+    chosen = pa.array(chosen, pa.list_(pa.int64()))
+    found = offers.select(["price", "choice"]).take(chosen.flatten())
+    return found.add_column(0, "search", searches["search"].take(chosen.value_parent_indices()))
+
+
+def _holding_all(searches: pa.Table, offers: pa.Table) -> Iterator[np.ndarray]:
+    """For each search, the ascending rows of the offers whose ``words`` include all of its own."""
+    asked, held = pc.list_flatten(searches["words"]).unique(), offers["words"].combine_chunks()
+    codes = pc.index_in(held.flatten(), asked).fill_null(len(asked)).to_numpy()
+    by_word = held.value_parent_indices().to_numpy()[np.argsort(codes, kind="stable")]
+    ends = np.bincount(codes, minlength=len(asked)).cumsum()
+    holders = {**dict(zip(asked.to_pylist(), np.split(by_word, ends))), "": np.arange(len(held))}
+    for wanted in searches["words"].to_pylist():
+        rows, *commoner = sorted(map(holders.get, wanted), key=len)
+        for others in commoner:
+            rows = rows[others.take(others.searchsorted(rows), mode="clip") == rows]
+        yield rows
+
+
+def _scopes_of_offer() -> Column:
+    return F.explode(F.array(_scope(F.col("category")), _scope(F.lit(None)))).alias("scope")
+
+
 def _scope(category: Column) -> Column:
     """Where to search, as text that joins: ``/`` for all categories, ``/=name`` for one."""
     return F.concat_ws("=", F.lit("/"), category)
@@ -92,14 +166,17 @@ def _name(word_set: Column, scope: Column) -> Column:
     return F.concat(F.concat_ws(" ", F.sort_array(word_set)), scope)
 
 
+def _parts(name: str) -> dict[str, Column]:
+    # No word holds a slash, so a name is its words up to the first one and then its scope.
+    return {
+        "scope": F.substr(name, F.instr(name, "/")),
+        "words": F.split(F.substring_index(name, "/", 1), " "),
+    }
+
+
 def _terms(named: DataFrame, name: str) -> DataFrame:
     """One row per ``word`` of each search or shelf, with its ``scope`` and all its ``words``."""
-    # No word holds a slash, so a name is its words up to the first one and then its scope.
-    return named.select(
-        name,
-        F.substr(name, F.instr(name, "/")).alias("scope"),
-        F.split(F.substring_index(name, "/", 1), " ").alias("words"),
-    ).withColumn("word", F.explode("words"))
+    return named.select(name).withColumns(_parts(name)).withColumn("word", F.explode("words"))
 
 
 def _shelves_holding_all(searches: DataFrame, shelves: DataFrame, tile_side: int) -> DataFrame:
