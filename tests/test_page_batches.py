@@ -3,6 +3,7 @@
 import pytest
 
 from shelflake.crawl import queries as crawl
+from shelflake.streaming import queries as streaming
 from tests.support.compare import rows_of, settings, values_of
 from tests.support.pages import capture, card_html, fetch, popover_html
 from tests.support.tables import write_table
@@ -41,3 +42,7 @@ def bulky_crawl(spark, tmp_path):
 )
 def test_stored_pages_are_read_in_small_batches(spark, bulky_crawl, query, n_rows):
     assert len(rows_of(query(spark, bulky_crawl))) == n_rows
+
+
+def test_streamed_pages_are_read_in_small_batches(spark, bulky_crawl):
+    assert values_of(streaming.stream_crawl_health(spark, bulky_crawl), "cards") == [PAGES]
