@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelflake.lake.layout import Lake
@@ -41,12 +41,12 @@ def write_reconciliation(lake: Lake, raw: DataFrame, path: str) -> DataFrame:
 def _compare(
     layer: str, expected: DataFrame, stored: DataFrame, expect_once: bool = False
 ) -> DataFrame:
-    """Both sides go through one aggregate, which reduces copies of a row before the shuffle."""
+    """Both sides go through one aggregate, which shuffles a digest in place of each whole row."""
     both = expected.withColumn("is_stored", F.lit(False)).unionByName(
         stored.withColumn("is_stored", F.lit(True))
     )
     due = F.count_if(~F.col("is_stored"))
-    copies = both.groupBy(*stored.columns).agg(
+    copies = both.groupBy("scrape_date", _row_digest(stored.dtypes)).agg(
         (F.least(due, F.lit(1)) if expect_once else due).alias("due"),
         F.count_if("is_stored").alias("held"),
     )
@@ -57,3 +57,19 @@ def _compare(
         F.expr("sum(greatest(held - due, 0))").alias("surplus_rows"),
         F.expr("every(due = held)").alias("passed"),
     )
+
+
+def _row_digest(columns: list[tuple[str, str]]) -> Column:
+    """The SHA-256 of a spelling that two rows share only if they are equal in all the columns."""
+
+    def spelled(name: str, kind: str) -> Column:
+        value = F.col(name)
+        if kind == "string":
+            value = F.concat(F.octet_length(value).cast("string"), F.lit(":"), value)
+        elif kind in ("float", "double"):
+            # Adding zero turns -0.0 into the 0.0 that it equals.
+            value = value + F.lit(0).cast(kind)
+        return F.coalesce(value.cast("string"), F.lit(""))
+
+    row = F.concat_ws(",", *(spelled(name, kind) for name, kind in columns))
+    return F.unhex(F.sha2(row, 256)).alias("digest")

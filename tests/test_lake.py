@@ -1,9 +1,11 @@
 """The batch jobs on stored tables: reruns, stops, late data and the catalog."""
 
 import os
+import random
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelflake.lake import catalog, full_load, incremental, ingest, reconcile, repair
 from shelflake.lake.layout import Lake
@@ -13,6 +15,7 @@ from shelflake.sources.files import Folder
 from tests.support.compare import values_of
 from tests.support.stops import stopped_at
 from tests.support.tables import csv_text, listing, raw_frame, silver_frame
+from tests.support.usage import shuffled_bytes
 
 JANUARY, FEBRUARY, MARCH = (date(2025, month, 6) for month in (1, 2, 3))
 
@@ -193,3 +196,39 @@ def test_deduplication_rewrites_only_dates_with_repeats(lake):
     assert values_of(repair.deduplicate_bronze(lake), "copies") == [1, 1, 3]
     assert values_of(repair.deduplicate_bronze(lake), "copies") == [1, 1, 1]
     assert files_of(lake.bronze, FEBRUARY) == untouched
+
+
+def test_reconciliation_shuffles_little_however_wide_the_rows_are(lake):
+    draw = random.Random(5)
+    records = [dated(JANUARY, draw.randbytes(1000).hex()) for _ in range(500)]
+    load(lake, *records)
+    full_load.build_silver(lake)
+    full_load.build_gold(lake)
+    report = reconcile.reconcile(lake, raw_frame(lake.spark, records))
+
+    def check():
+        assert values_of(report, "passed") == [True] * 3
+
+    assert shuffled_bytes(lake.spark, check) < 1000 * len(records)
+
+
+def test_reconciliation_tells_apart_rows_that_only_read_alike(lake):
+    def records(*pairs, last_byte):
+        # The broken UTF-8 is made up for the test.
+        broken = F.unhex(F.lit(last_byte)).cast("string")
+        rows = [listing(title=title, number_of_reviews=reviews) for title, reviews in pairs]
+        last = raw_frame(lake.spark, [listing()]).withColumn("title", broken)
+        return raw_frame(lake.spark, rows).union(last)
+
+    full_load.append_history(lake, records(("a,b", "c"), (None, ""), (None, None), last_byte="FE"))
+    raw = records(("a", "b,c"), ("", None), (None, None), last_byte="FF")
+    (drift,) = reconcile.reconcile(lake, raw).where("layer = 'bronze'").collect()
+    assert drift == ("bronze", JANUARY, 4, 4, 3, 3, False)
+
+
+def test_reconciliation_takes_both_zeros_as_equal(lake):
+    silver = silver_frame(lake.spark, [listing()])
+    lake.silver.append(silver.withColumn("rating", F.lit(0.0)))
+    lake.gold.append(to_gold(silver.withColumn("rating", F.lit(-0.0))))
+    report = reconcile.reconcile(lake, raw_frame(lake.spark, []))
+    assert values_of(report.where("layer = 'gold'"), "passed") == [True]
