@@ -18,6 +18,7 @@ from shelflake.plans import inputs
 from tests.support.compare import assert_same_rows, grouped, rows_of, values_of, words_of
 from tests.support.odd_rows import ODD_TEXTS
 from tests.support.tables import INPUTS, OFFER, frame, offer, request
+from tests.support.usage import shuffled_bytes
 
 VOCABULARY = [f"w{number}" for number in range(60)]
 
@@ -105,6 +106,14 @@ def test_neighbours_reach_nine_tenths_of_the_best_on_the_sample(spark, samples,
     assert 0.9 * best <= sum(values_of(nearest_titles(offers), "similarity")) <= best + 1e-6
 
 
+def test_each_tree_shuffles_a_title_vector_only_once(spark):
+    draw = random.Random(10)
+    titles = [" ".join(f"w{word}" for word in draw.sample(range(5000), 60)) for _ in range(500)]
+    offers = frame(spark, OFFER, map(offer, titles))
+    shuffled = shuffled_bytes(spark, lambda: rows_of(nearest_titles(offers, trees=12)))
+    assert shuffled / (len(titles) * 60 * 12) < 36
+
+
 def test_a_category_that_overlaps_all_others_is_expanded_by_many_tasks(spark, capsys):
     shelves = spark.range(3000).selectExpr(
         "string(id) AS title", "explode(array('A hot one', 'c' || id % 300)) AS category"
