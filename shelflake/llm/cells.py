@@ -46,7 +46,7 @@ def link_close_codes(
     points: DataFrame,
     node: str,
     code: Column,
-    masks: Sequence[int],
+    masks: Sequence[int] | Column,
     radius: int,
     verify: Verifier | None = None,
     chunk_size: int = CHUNK_SIZE,
@@ -55,11 +55,13 @@ def link_close_codes(
 
     Two points link if they share a cell, their codes differ in at most ``radius`` bits, and
     ``verify(rows, left, right)`` is true for them; it gets rows with the columns of ``points`` and
-    two arrays of row numbers. ``points`` is read more than once, so store it first.
+    two arrays of row numbers. ``points`` is read more than once, so store it first. ``masks`` may
+    be a column that holds each point's own grids.
     """
 
     def in_cells(rows: DataFrame) -> DataFrame:
-        grids = F.explode(F.lit(list(masks)).cast("array<bigint>"))
+        listed = masks if isinstance(masks, Column) else F.lit(list(masks))
+        grids = F.explode(listed.cast("array<bigint>"))
         return rows.withColumn("_mask", grids).withColumn("_cell", code.bitwiseAND(F.col("_mask")))
 
     def link(placed: DataFrame, tile: Column, name: str) -> DataFrame:

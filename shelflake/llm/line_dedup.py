@@ -4,6 +4,7 @@
    line that every document holds costs one row per task.
 2. The SimHash fingerprints of the distinct lines are joined on pigeonhole blocks, without text.
 3. Only lines that met a partner there are fetched, and meet again to verify their edit similarity.
+   A pair meets again in the first grid that it shares, and not in all of them.
 4. Verified links form connected groups, and each group keeps its first occurrence.
 """
 
@@ -14,16 +15,20 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelflake.llm.cells import CHUNK_SIZE, Verifier, link_close_codes, pigeonhole_masks
+from shelflake.llm.cell_screening import grids_to_search
+from shelflake.llm.cells import CHUNK_SIZE, link_close_codes, pigeonhole_masks
 from shelflake.llm.corpus import distinct_documents, document_key, store, unpack, whole_text
 from shelflake.llm.line_similarity import SKETCH_TYPE, are_similar, normal_forms, sketches
-from shelflake.llm.text_arrays import blockwise
+from shelflake.llm.text_arrays import blockwise, lists, structs
 from shelflake.operators.columns import with_costly_columns
 from shelflake.operators.components import connected_components
 
+_LINES_TYPE = f"array<struct<sketch: {SKETCH_TYPE}, doubtful: string>>"
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -58,13 +63,17 @@ def drop_repeated_lines(
     loses all lines becomes empty. Rows equal in id and text are one document and come out once.
     """
     distinct = store(_first_occurrences(docs, match), "lines")
-    paired = _link(distinct.where("fingerprint IS NOT NULL").drop("place"), match, chunk_size)
-    paired = paired.select(F.explode(F.array("a", "b")).alias("line")).distinct()
-    suspects = store(distinct.join(paired, "line", "left_semi"), "suspects")
+    code, masks = F.col("fingerprint"), pigeonhole_masks(match.blocks, match.differing_blocks)
+    coded = distinct.where(code.isNotNull())
+    paired = grids_to_search(coded, "line", code, masks, match.max_distance, chunk_size)
+    suspects = store(distinct.join(paired, "line"), "suspects")
     suspects = store(_with_words(suspects, docs), "suspect_words")
 
     verify = partial(_verify, match.min_similarity)
-    groups = connected_components(_link(suspects.drop("place"), match, chunk_size, verify))
+    links = link_close_codes(
+        suspects.drop("place"), "line", code, F.col("masks"), match.max_distance, verify, chunk_size
+    )
+    groups = connected_components(links)
     members = suspects.join(groups.withColumnRenamed("node", "line"), "line")
     kept = store(_kept_lines(distinct, members.select("component", "place")), "kept_lines")
     return _rebuild(distinct_documents(docs).join(kept, "key", "left"), match)
@@ -79,12 +88,14 @@ def _first_occurrences(docs: DataFrame, match: LineMatch) -> DataFrame:
 
     A line so short that any edit makes it dissimilar matches only itself, and gets no fingerprint.
     """
+    lines = blockwise(partial(_sketched_lines, match.min_chars), _LINES_TYPE)(whole_text())
     # The key is taken in a step of its own, or else each line would carry its whole document.
-    keyed = docs.select(document_key().alias("key"), "text")
+    keyed = docs.select(document_key().alias("key"), lines.alias("lines"))
+    doubtful = F.col("line.doubtful")
     sketched = (
-        keyed.select("key", F.posexplode(_lines("text")).alias("no", "text"))
-        .where(match.applies_to(F.col("text")))
-        .select("key", "no", blockwise(sketches, SKETCH_TYPE)("text").alias("sketch"))
+        keyed.select("key", F.posexplode_outer("lines").alias("no", "line"))
+        .where(doubtful.isNull() | match.applies_to(doubtful))
+        .select("key", "no", "line.sketch")
     )
     allows_an_edit = F.round((F.col("sketch.n_words") + 1) * (1 - match.min_similarity), 9) >= 1
     fingerprint = F.when(allows_an_edit, F.col("sketch.fingerprint")).alias("fingerprint")
@@ -96,12 +107,17 @@ def _first_occurrences(docs: DataFrame, match: LineMatch) -> DataFrame:
     )
 
 
-def _link(
-    lines: DataFrame, match: LineMatch, chunk_size: int, verify: Verifier | None = None
-) -> DataFrame:
-    masks = pigeonhole_masks(match.blocks, match.differing_blocks)
-    code = F.col("fingerprint")
-    return link_close_codes(lines, "line", code, masks, match.max_distance, verify, chunk_size)
+def _sketched_lines(min_chars: int, texts: pa.Array) -> pa.Array:
+    """The ``sketch`` of each line of each text.
+
+    A line with an ASCII letter or digit from ``min_chars`` on takes part in the matching for sure.
+    The others are returned as ``doubtful``, so that only ``applies_to`` has to know Unicode.
+    """
+    split = pc.split_pattern(texts, "\n")
+    lines = split.flatten()
+    ends = pc.utf8_slice_codeunits(lines, min_chars - 1) if min_chars > 1 else lines
+    doubtful = pc.if_else(pc.match_substring_regex(ends, "[A-Za-z0-9]"), None, lines)
+    return lists(split.offsets, structs(sketch=sketches(lines), doubtful=doubtful))
 
 
 def _with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
@@ -137,7 +153,8 @@ def _kept_lines(distinct: DataFrame, members: DataFrame) -> DataFrame:
         return F.collect_list(F.when(F.col("role") == role, F.col("no")))
 
     kept = F.concat(F.array_except(numbers("distinct"), numbers("member")), numbers("leader"))
-    return places.groupBy("key").agg(kept.alias("kept"))
+    # A document's lines lie in different tasks, so lists built before the shuffle would hold one.
+    return places.repartition("key").groupBy("key").agg(kept.alias("kept"))
 
 
 def _rebuild(docs: DataFrame, match: LineMatch) -> DataFrame:

@@ -19,7 +19,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from shelflake.llm.text_arrays import Words, find_words, hash_bytes, lists, scramble, structs
+from shelflake.llm.text_arrays import (
+    Words,
+    find_words,
+    hash_bytes,
+    lists,
+    offsets_of,
+    scramble,
+    structs,
+)
 
 SKETCH_TYPE = "struct<digest: binary, n_words: bigint, fingerprint: bigint>"
 
@@ -30,7 +38,9 @@ STEPS = 128
 MAX_WEIGHT = 8
 
 _BALLOTS = 4096
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 512
+# A vote is at most 2 ** 40, so the sum over a run of this many words is exact as a double.
+_RUN_WORDS = 64
 
 
 def normal_forms(lines: pa.Array) -> pa.Array:
@@ -98,15 +108,32 @@ def _joined(words: Words) -> pa.Array:
 
 def _simhashes(words: Words) -> np.ndarray:
     """The votes are whole numbers, so a line's sums do not depend on the lines beside it."""
-    n_words = np.diff(words.first)
-    lines = np.repeat(np.arange(len(n_words)), n_words)
-    picks = hash_bytes(words.values).view(np.uint16).reshape(-1, 4) & (_BALLOTS - 1)
-    weights = np.minimum(words.byte_ends - words.byte_starts, MAX_WEIGHT) ** TAIL
-    sums = np.zeros((len(n_words), 64), np.int64)
-    for start in range(0, len(lines), _WORDS_AT_ONCE):
-        run = slice(start, start + _WORDS_AT_ONCE)
-        votes = ballots().take(picks[run], axis=0).reshape(-1, 64)
-        votes *= weights[run, None]
-        firsts = np.flatnonzero(np.diff(lines[run], prepend=-1))
-        sums[lines[run][firsts]] += np.add.reduceat(votes, firsts)
+    hashes, votes = hash_bytes(words.values), ballots().astype(float)
+    weight_of_length = (np.arange(MAX_WEIGHT + 1) ** TAIL).astype(float)
+    weights = weight_of_length.take(words.byte_ends - words.byte_starts, mode="clip")
+
+    lines, starts, sizes = _runs(words.first)
+    run_sums, buffer = np.empty((len(lines), 64), np.int64), np.empty((4 * _WORDS_AT_ONCE, 16))
+    # Runs of one size are weighed and added up together, as a stack of matrix products.
+    for size in np.unique(sizes):
+        runs = np.flatnonzero(sizes == size)
+        held = starts[runs, None] + np.arange(size)
+        picks, weighed = hashes[held].view(np.uint16) & (_BALLOTS - 1), weights[held][:, None]
+        for at in range(0, len(runs), step := _WORDS_AT_ONCE // size):
+            some = slice(at, at + step)
+            picked = picks[some].ravel()
+            cast = votes.take(picked, axis=0, out=buffer[: len(picked)], mode="clip")
+            run_sums[runs[some]] = (weighed[some] @ cast.reshape(-1, size, 64))[:, 0]
+    sums = np.zeros((len(words.first) - 1, 64), np.int64)
+    is_first = starts == words.first[lines]
+    sums[lines[is_first]] = run_sums[is_first]
+    np.add.at(sums, lines[~is_first], run_sums[~is_first])
     return np.packbits(sums > 0, bitorder="little").view(np.int64)
+
+
+def _runs(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Cut lines into runs of at most ``_RUN_WORDS`` words: each one's line, first word and size."""
+    n_runs = -(-np.diff(first) // _RUN_WORDS)
+    lines = np.repeat(np.arange(len(n_runs)), n_runs)
+    starts = first[lines] + _RUN_WORDS * (np.arange(len(lines)) - offsets_of(n_runs)[lines])
+    return lines, starts, np.minimum(first[lines + 1] - starts, _RUN_WORDS)

@@ -81,14 +81,22 @@ def hash_bytes(values: pa.Array) -> np.ndarray:
     It is the sum over the value's pieces of eight bytes, each scrambled with the bytes left.
     """
     data, offsets = flat_bytes(values)
-    n_pieces = (np.diff(offsets) + 7) // 8
+    from_each_byte = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+    def pieces(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        left = (ends - starts).view(np.uint64)
+        return scramble(from_each_byte[starts] << 64 - 8 * np.minimum(left, 8) ^ scramble(left))
+
+    # Most words are a single piece, so only the longer ones are cut up and summed.
+    hashes = pieces(offsets[:-1], offsets[1:])
+    longer = np.flatnonzero(np.diff(offsets) > 8)
+    starts, ends = offsets[longer] + 8, offsets[longer + 1]
+    n_pieces = (ends - starts + 7) // 8
     first = offsets_of(n_pieces)
-    starts = np.repeat(offsets[:-1] - 8 * first[:-1], n_pieces) + 8 * np.arange(first[-1])
-    left = (np.repeat(offsets[1:], n_pieces) - starts).astype(np.uint64)
-    from_each_byte = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
-    pieces = from_each_byte[starts] << 64 - 8 * np.minimum(left, 8)
-    totals = np.cumsum(np.pad(scramble(pieces ^ scramble(left)), (1, 0)))
-    return np.diff(totals[first])
+    starts = np.repeat(starts - 8 * first[:-1], n_pieces) + 8 * np.arange(first[-1])
+    totals = np.cumsum(np.pad(pieces(starts, np.repeat(ends, n_pieces)), (1, 0)))
+    hashes[longer] += np.diff(totals[first])
+    return hashes
 
 
 def lists(offsets: np.ndarray, values: pa.Array | np.ndarray) -> pa.ListArray:

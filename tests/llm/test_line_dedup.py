@@ -2,19 +2,23 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
+from shelflake.llm.cell_screening import grids_to_search
+from shelflake.llm.cells import pigeonhole_masks
 from shelflake.llm.line_dedup import LineMatch, drop_repeated_lines
 from shelflake.llm.line_similarity import are_similar, ballots, normal_forms, sketches
 from shelflake.llm.text_arrays import hash_bytes
 from tests.llm.corpora import corpus, edited, odd_documents, prose, with_clashing_columns
 from tests.llm.graphs import groups_of
 from tests.support.compare import assert_same_rows
+from tests.support.usage import shuffled_bytes
 
 WORD_LISTS = st.lists(st.sampled_from([b"a", b"b", b"c"]), max_size=12)
 
@@ -129,6 +133,30 @@ def test_most_lines_with_one_changed_word_are_caught(spark, n_words, least_caugh
     assert dropped[2] >= least_caught
 
 
+def test_close_codes_both_keep_a_grid_that_they_share(spark):
+    draw, masks = random.Random(5), pigeonhole_masks(5, 3)
+    centres = [draw.getrandbits(63) for _ in range(100)]
+    # The first task sees a crowded cell, of which the others hold only a code or two.
+    codes = [
+        centre ^ sum(1 << bit for bit in draw.sample(range(63), draw.randrange(5)))
+        for centre in centres[:1] * 100 + centres * 3
+    ]
+    points = spark.range(len(codes), numPartitions=4).withColumn("code", F.lit(codes)[F.col("id")])
+    found = dict(grids_to_search(points, "id", F.col("code"), masks, 7, bucket_size=100).collect())
+    for (a, one), (b, other) in combinations(enumerate(codes), 2):
+        shared = [mask for mask in masks if not (one ^ other) & mask]
+        if shared and (one ^ other).bit_count() <= 7:
+            assert shared[0] in found[a] and shared[0] in found[b]
+
+
+def test_near_copies_are_not_shuffled_to_every_grid(spark):
+    draw = random.Random(4)
+    lines = [prose(draw, 500) for _ in range(100)]
+    docs = list(enumerate([*lines, *(edited(draw, line) for line in lines)]))
+    shuffled = shuffled_bytes(spark, lambda: texts_of(drop_repeated_lines(corpus(spark, docs))))
+    assert shuffled / sum(len(text) for _, text in docs) < 7
+
+
 def test_wordless_and_short_lines_stay(spark):
     docs = [(1, "Yes.\nAll rights reserved\n\n---\nall  RIGHTS reserved!"), (2, "Yes.\n\n---")]
     docs += [(None, "All rights reserved"), (3, None)]
@@ -141,6 +169,11 @@ def test_wordless_and_short_lines_stay(spark):
     }
 
 
+def test_lines_of_any_script_match_and_lines_of_symbols_stay(spark):
+    docs = [(no, "привет мир\n★★★\n你好\n") for no in (1, 2)]
+    assert texts_of(drop_repeated_lines(corpus(spark, docs))) == {1: docs[0][1], 2: "★★★\n"}
+
+
 def test_odd_documents_without_repeats_come_out_once_and_unchanged(spark):
     docs = with_clashing_columns(corpus(spark, odd_documents()))
     cleaned = drop_repeated_lines(docs).drop("n_lines", "n_dropped_lines")
