@@ -46,3 +46,8 @@ def test_stored_pages_are_read_in_small_batches(spark, bulky_crawl, query, n_row
 
 def test_streamed_pages_are_read_in_small_batches(spark, bulky_crawl):
     assert values_of(streaming.stream_crawl_health(spark, bulky_crawl), "cards") == [PAGES]
+
+
+def test_the_monthly_job_reads_its_pages_in_small_batches(spark, bulky_crawl):
+    mart = streaming.pages_to_gold_run(spark, bulky_crawl)
+    assert values_of(mart, "current_price") == [1499] * PAGES
